@@ -1,0 +1,60 @@
+"""Synthetic strikes for load tests. Every value is a function of the event id and a seed."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boltgrid.domain import COORDINATE_TYPE, COVERAGE, RADIANCE_TYPE, REPORT_YEARS, Area
+from boltgrid.functions.draws import uniform, uniform_integer, unit_draw, weighted_choice
+from boltgrid.functions.geometry import make_point
+from boltgrid.functions.times import DAY, SECOND
+
+# The mix of a synthetic record: shares of types and quality flags, the range of radiance, and the relative
+# activity of January to December, which peaks in the monsoon.
+FLASH_TYPE_SHARES = {"CG": 0.6, "IC": 0.3, "CC": 0.1}
+QUALITY_FLAG_SHARES = {0: 0.9, 1: 0.08, 2: 0.02}
+RADIANCE_RANGE = (10.0, 300.0)
+MONTH_ACTIVITY = (1, 1, 1, 1, 2, 4, 4, 4, 4, 2, 1, 1)
+
+_ANY_COMMON_YEAR = 2001
+
+
+def generate_strikes(spark: SparkSession, count: int, seed: int = 0, first_id: int = 1) -> DataFrame:
+    """Exactly ``count`` synthetic strikes with consecutive ids."""
+    return synthesize_strikes(spark.range(first_id, first_id + count).toDF("event_id"), seed)
+
+
+def synthesize_strikes(ids: DataFrame, seed: int = 0, area: Area = COVERAGE, years: range = REPORT_YEARS) -> DataFrame:
+    """One synthetic strike, without a state, for each row's ``event_id``.
+
+    Given a real table, this makes a stand-in of the same size, with the same gaps and repeats in its ids, that
+    holds none of its observations.
+    """
+
+    def draw(purpose: str) -> Column:
+        return unit_draw(F.col("event_id"), F.lit(seed), F.lit(purpose))
+
+    strikes = ids.select(
+        "event_id",
+        uniform(draw("latitude"), area.min_latitude, area.max_latitude).cast(COORDINATE_TYPE).alias("latitude"),
+        uniform(draw("longitude"), area.min_longitude, area.max_longitude).cast(COORDINATE_TYPE).alias("longitude"),
+        seasonal_time(F.col("event_id"), seed, years).alias("strike_time"),
+        uniform(draw("radiance"), *RADIANCE_RANGE).cast(RADIANCE_TYPE).alias("radiance"),
+        weighted_choice(draw("flash_type"), FLASH_TYPE_SHARES).alias("flash_type"),
+        weighted_choice(draw("quality_flag"), QUALITY_FLAG_SHARES).cast("smallint").alias("quality_flag"),
+    )
+    return strikes.withColumns(
+        {"geom": make_point(F.col("longitude"), F.col("latitude")), "state_id": F.lit(None).cast("bigint")}
+    )
+
+
+def seasonal_time(key: Column, seed: int = 0, years: range = REPORT_YEARS) -> Column:
+    """A whole second in UTC: any year equally, months by their activity, and any day but 29 February."""
+    year_draw, month_draw, day_draw, second_draw = (
+        unit_draw(key, F.lit(seed), F.lit(part)) for part in ("year", "month", "day", "second")
+    )
+    month = weighted_choice(month_draw, dict(enumerate(MONTH_ACTIVITY, start=1)))
+    month_length = F.dayofmonth(F.last_day(F.make_date(F.lit(_ANY_COMMON_YEAR), month, F.lit(1))))
+    date = F.make_date(uniform_integer(year_draw, years[0], years[-1]), month, uniform_integer(day_draw, 1, month_length))
+    seconds_per_day = DAY // SECOND
+    second = uniform_integer(second_draw, 0, seconds_per_day - 1)
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * seconds_per_day + second)
