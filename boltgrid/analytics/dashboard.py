@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boltgrid.functions.measures import TALLIES, avg_radiance, merged_tallies
 from boltgrid.functions.times import TimeRange
 from boltgrid.operators.filters import during
-from boltgrid.operators.joins import broadcast_if_small, join_matching_nulls
+from boltgrid.operators.joins import join_lookup, join_matching_nulls
 from boltgrid.operators.views import tally_by_state
 from boltgrid.sources.scratch import stage
 
@@ -87,10 +87,10 @@ def _tallies_per_slice(filters: DataFrame, strikes: DataFrame, states: DataFrame
     pieces = stage(cuts.withColumn("next_cut", F.lead(cut, 1, _FOREVER).over(Window.partitionBy("step").orderBy(cut))))
 
     moment = F.unix_micros("strike_time")
-    in_piece = (_step_start(moment) == F.col("step")) & (moment >= cut) & (moment < F.col("next_cut"))
-    placed = strikes.join(broadcast_if_small(pieces), in_piece, "left")
+    in_piece = (moment >= cut) & (moment < F.col("next_cut"))
+    placed = join_lookup(strikes.withColumn("step", _step_start(moment)), pieces, ["step"], "left", condition=in_piece)
     return (
-        tally_by_state(placed, states, slice=F.coalesce(cut, _step_start(moment)))
+        tally_by_state(placed, states, slice=F.coalesce(cut, "step"))
         .withColumn("scope", F.explode(F.array("state_name", F.lit(None))))
         .groupBy("scope", _block(F.col("slice")).alias("block"), "slice")
         .agg(*merged_tallies())

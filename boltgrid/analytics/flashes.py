@@ -7,38 +7,60 @@ positions if need be. All of it is integer arithmetic, so the limits apply exact
 """
 
 import math
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.functions.grid import MICRODEGREES, microdegrees
+from boltgrid.functions.grid import MICRODEGREES, cell_key, microdegrees
 from boltgrid.functions.numbers import floor_div
 from boltgrid.functions.times import micros, time_slot
-from boltgrid.operators.components import neighbouring_boxes, with_component
-from boltgrid.operators.joins import broadcast_if_small, union_all
+from boltgrid.operators.components import neighbouring_boxes, per_box, with_component
+from boltgrid.operators.joins import join_lookup, union_all
 from boltgrid.sources.scratch import stage
 
 # A part with no more strokes than this is split straight into its single positions.
 _FEW_STROKES = 16
 
 
-def find_flashes(strikes: DataFrame, max_gap: timedelta = timedelta(milliseconds=500), radius: float = 0.05) -> DataFrame:
-    """One row per flash. Two strokes are linked if they are at most ``max_gap`` and ``radius`` degrees apart."""
-    gap, reach = micros(max_gap), round(radius * MICRODEGREES)
-    side = math.isqrt(reach**2 // 2) + 1
+@dataclass(frozen=True)
+class FlashLimits:
+    """Two strokes are linked if they are at most ``max_gap`` and ``radius`` planar degrees apart."""
+
+    max_gap: timedelta = timedelta(milliseconds=500)
+    radius: float = 0.05
+
+    @property
+    def reach(self) -> int:
+        """The radius in microdegrees."""
+        return round(self.radius * MICRODEGREES)
+
+    @property
+    def box_side(self) -> int:
+        """The most microdegrees that a box can span while its opposite corners stay within reach."""
+        return math.isqrt(self.reach**2 // 2) + 1
+
+
+def with_flash(strikes: DataFrame, limits: FlashLimits = FlashLimits()) -> DataFrame:
+    """Add ``flash``, a value that exactly the strokes of one flash share."""
     x, y = microdegrees("longitude"), microdegrees("latitude")
     box = F.struct(
-        time_slot("strike_time", gap + 1).alias("slot"),
-        floor_div(y, side).cast("int").alias("cell_y"),
-        floor_div(x, side).cast("int").alias("cell_x"),
+        time_slot("strike_time", micros(limits.max_gap) + 1).alias("slot"),
+        floor_div(y, limits.box_side).cast("int").alias("cell_y"),
+        floor_div(x, limits.box_side).cast("int").alias("cell_x"),
     )
     boxed = strikes.withColumn("box", box)
-    strokes = boxed.select("box", _part(F.lit(-1), F.lit(0), F.lit(0)), F.unix_micros("strike_time").alias("t"), x.alias("x"), y.alias("y"))
-    pairs = neighbouring_boxes(stage(_extents(strokes)), math.ceil(reach / side))
-    links = _linked_boxes(pairs, strokes, gap, reach, side.bit_length())
+    strokes = boxed.select(
+        "box", F.lit(0).cast("bigint").alias("part"), F.unix_micros("strike_time").alias("t"), x.alias("x"), y.alias("y")
+    )
+    return with_component(boxed, "box", _linked_boxes(strokes, limits), "flash").drop("box")
+
+
+def find_flashes(strikes: DataFrame, limits: FlashLimits = FlashLimits()) -> DataFrame:
+    """One row per flash, with its times, its rows, its distinct event ids and its greatest radiance."""
     return (
-        with_component(boxed, "box", links, "flash")
+        with_flash(strikes, limits)
         .groupBy("flash")
         .agg(
             F.min("event_id").alias("first_event_id"),
@@ -52,17 +74,32 @@ def find_flashes(strikes: DataFrame, max_gap: timedelta = timedelta(milliseconds
     )
 
 
-def _part(shift: Column, x: Column, y: Column) -> Column:
-    return F.struct(shift.alias("shift"), x.cast("int").alias("x"), y.cast("int").alias("y")).alias("part")
+def _linked_boxes(strokes: DataFrame, limits: FlashLimits) -> DataFrame:
+    """The pairs of boxes that have at least one link between their strokes."""
+    pairs = neighbouring_boxes(stage(_extents(strokes)), math.ceil(limits.reach / limits.box_side))
+    part_side = 2 ** limits.box_side.bit_length()
+    links = []
+    while True:
+        verdicts = stage(_compare(pairs, limits))
+        links.append(verdicts.where(F.col("doubt").isNull()).drop("doubt"))
+        doubtful = verdicts.where(F.col("doubt").isNotNull()).select("box_a", "box_b", "doubt.*")
+        if len(links) > 1:
+            # One link between any of their parts settles a pair of boxes.
+            doubtful = stage(doubtful.join(links[-1].distinct(), ["box_a", "box_b"], "left_anti"))
+        if doubtful.isEmpty():
+            return union_all(links)
+        part_side = max(part_side // 4, 1)
+        strokes = stage(_in_finer_parts(strokes, doubtful, part_side))
+        pairs = _pairs_of_finer_parts(doubtful, _extents(strokes, "parent"))
 
 
 def _extents(strokes: DataFrame, *keys: str) -> DataFrame:
     bounds = (pick(axis).alias(f"{end}_{axis}") for axis in "txy" for end, pick in (("min", F.min), ("max", F.max)))
-    return strokes.groupBy("box", "part", *keys).agg(F.count("*").alias("strokes"), *bounds)
+    return per_box(strokes.select("*", "box.*"), F.count("*").alias("strokes"), *bounds, keys=["part", *keys])
 
 
-def _linked_boxes(pairs: DataFrame, strokes: DataFrame, gap: int, reach: int, shift: int) -> DataFrame:
-    """The pairs of boxes that have at least one link between their strokes."""
+def _compare(pairs: DataFrame, limits: FlashLimits) -> DataFrame:
+    """The boxes of the pairs of parts that may be linked. Unless they surely are, ``doubt`` names the parts."""
     a, b = F.col("a"), F.col("b")
 
     def nearest(axis: str) -> Column:
@@ -72,45 +109,29 @@ def _linked_boxes(pairs: DataFrame, strokes: DataFrame, gap: int, reach: int, sh
         return F.greatest(a[f"max_{axis}"] - b[f"min_{axis}"], b[f"max_{axis}"] - a[f"min_{axis}"])
 
     def within_reach(dx: Column, dy: Column) -> Column:
-        return dx * dx + dy * dy <= reach**2
+        return dx * dx + dy * dy <= limits.reach**2
 
-    possible = (nearest("t") <= gap) & within_reach(nearest("x"), nearest("y"))
+    possible = (nearest("t") <= micros(limits.max_gap)) & within_reach(nearest("x"), nearest("y"))
     # If all strokes are close in space, the two that are closest in time make a link.
     certain = within_reach(farthest("x"), farthest("y"))
-    doubt = F.struct(*(side[name].alias(f"{name}_{end}") for end, side in (("a", a), ("b", b)) for name in ("part", "strokes")))
+    parts = F.struct(*(F.col(end)[name].alias(f"{name}_{end}") for end in "ab" for name in ("part", "strokes")))
+    return pairs.where(possible).select(a.box.alias("box_a"), b.box.alias("box_b"), F.when(~certain, parts).alias("doubt"))
 
-    links = []
-    while True:
-        verdicts = stage(
-            pairs.where(possible)
-            .select(a.box.alias("box_a"), b.box.alias("box_b"), F.when(~certain, doubt).alias("doubt"))
-        )
-        links.append(verdicts.where(F.col("doubt").isNull()).drop("doubt"))
-        doubtful = verdicts.where(F.col("doubt").isNotNull())
-        if doubtful.isEmpty():
-            return union_all(links)
-        if len(links) > 1:
-            doubtful = stage(doubtful.join(links[-1].distinct(), ["box_a", "box_b"], "left_anti"))
-        shift = max(shift - 2, 0)
-        pairs, strokes = _split_parts(doubtful.select("box_a", "box_b", "doubt.*"), strokes, shift)
 
-
-def _split_parts(doubtful: DataFrame, strokes: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
-    """Split the parts of doubtful pairs into at most 16 each. Returns the finer pairs and the strokes still needed."""
+def _in_finer_parts(strokes: DataFrame, doubtful: DataFrame, part_side: int) -> DataFrame:
+    """The strokes of the parts in doubt. Each such ``parent`` falls into at most 16 parts, named by their corners."""
     ends = (F.struct(*(F.col(f"{name}_{end}").alias(name) for name in ("box", "part", "strokes"))) for end in "ab")
-    open_parts = doubtful.select(F.inline(F.array(*ends))).distinct()
-    step = F.when(F.col("strokes") <= _FEW_STROKES, 0).otherwise(shift)
-    finer = _part(step, *(F.call_function("shiftright", F.col(axis), step) for axis in "xy"))
-    strokes = stage(
-        strokes.join(broadcast_if_small(stage(open_parts)), ["box", "part"]).select(
-            "box", F.col("part").alias("parent"), finer, "t", "x", "y"
-        )
+    in_doubt = stage(doubtful.select(F.inline(F.array(*ends))).distinct())
+    side = F.when(F.col("strokes") <= _FEW_STROKES, 1).otherwise(part_side)
+    corner = cell_key(*(F.col(axis) - F.pmod(axis, side) for axis in "xy"))
+    return join_lookup(strokes, in_doubt, ["box", "part"]).select(
+        "box", F.col("part").alias("parent"), corner.alias("part"), "t", "x", "y"
     )
-    parts = _extents(strokes, "parent")
+
+
+def _pairs_of_finer_parts(doubtful: DataFrame, parts: DataFrame) -> DataFrame:
     pairs = doubtful
     for end in "ab":
-        children = parts.select(
-            F.col("box").alias(f"box_{end}"), F.col("parent").alias(f"part_{end}"), F.struct("*").alias(end)
-        )
-        pairs = pairs.join(children, [f"box_{end}", f"part_{end}"])
-    return pairs.select("a", "b"), strokes.drop("parent")
+        keys = [f"box_{end}", f"part_{end}"]
+        pairs = pairs.join(parts.select("box", "parent", F.struct("*")).toDF(*keys, end), keys)
+    return pairs.select("a", "b")

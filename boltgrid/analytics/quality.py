@@ -12,6 +12,7 @@ from boltgrid.operators.constraints import repeated_keys
 from boltgrid.operators.joins import union_all
 from boltgrid.operators.sequences import consecutive_pairs
 from boltgrid.operators.views import daily_summary
+from boltgrid.sources.scratch import stage
 
 # The null counts of the monthly profile, and the column that each looks at.
 _NULL_COUNTS = {
@@ -21,6 +22,9 @@ _NULL_COUNTS = {
     "null_state": "state_id",
 }
 
+# The slots in which silences are sought, as powers of two microseconds: about a minute, 8 ms, and single instants.
+_SILENCE_SLOT_BITS = (26, 13, 0)
+
 
 def monthly_profile(strikes: DataFrame, area: Area = COVERAGE) -> DataFrame:
     """Per UTC month: repeats, missing values, doubtful flags, stray positions and rows loaded over a day late."""
@@ -57,17 +61,27 @@ def id_gaps(strikes: DataFrame) -> DataFrame:
 
 
 def longest_silences(strikes: DataFrame, count: int) -> DataFrame:
-    """The ``count`` longest times without any strike, numbered by ``place``, the earlier first among equals."""
-    moments = strikes.select(F.unix_micros("strike_time").alias("moment")).distinct()
-    start, end = F.col("before.moment"), F.col("after.moment")
-    gaps = consecutive_pairs(moments, "moment").select(
-        F.timestamp_micros(start).alias("gap_start"),
-        F.timestamp_micros(end).alias("gap_end"),
-        (end - start).alias("gap_micros"),
-    )
+    """The ``count`` longest times without any strike, numbered by ``place``, the earlier first among equals.
+
+    Only the first and last strike of each slot of time are shuffled. That hides just the silences shorter than a
+    slot, so the slots are made finer only if one of those could belong in the result.
+    """
     longest_first = (F.desc("gap_micros"), F.asc("gap_start"))
-    longest = gaps.orderBy(*longest_first).limit(count)
-    return longest.select(F.row_number().over(Window.orderBy(*longest_first)).alias("place"), *gaps.columns)
+    for slot_bits in _SILENCE_SLOT_BITS:
+        longest = stage(_gaps_between_slots(strikes, slot_bits).orderBy(*longest_first).limit(count))
+        if longest.where(F.col("gap_micros") >= 2**slot_bits).count() == count:
+            break
+    return longest.select(F.row_number().over(Window.orderBy(*longest_first)).alias("place"), "*")
+
+
+def _gaps_between_slots(strikes: DataFrame, slot_bits: int) -> DataFrame:
+    slots = strikes.groupBy(F.shiftright(F.unix_micros("strike_time"), slot_bits).alias("slot")).agg(
+        F.min("strike_time").alias("earliest"), F.max("strike_time").alias("latest")
+    )
+    start, end = F.col("before.latest"), F.col("after.earliest")
+    return consecutive_pairs(slots, "slot", key_bits=64 - slot_bits, bucket_bits=19).select(
+        start.alias("gap_start"), end.alias("gap_end"), (F.unix_micros(end) - F.unix_micros(start)).alias("gap_micros")
+    )
 
 
 def latitude_ranges(rows: DataFrame, batch_size: int = 10_000, area: Area = COVERAGE, slack: float = 0.0001) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boltgrid.functions.numbers import ceil_div
 from boltgrid.functions.times import utc_year
-from boltgrid.operators.joins import broadcast_if_small, join_matching_nulls
+from boltgrid.operators.joins import join_lookup
 from boltgrid.operators.views import with_state_names
 from boltgrid.sources.scratch import stage
 
@@ -59,7 +59,7 @@ def exact_percentiles(strikes: DataFrame, keys: Sequence[str], percents: Sequenc
         *keys, "band", measured, (F.col("upto") - F.col("count")).alias("below_band")
     )
     values = (
-        join_matching_nulls(banded, broadcast_if_small(stage(wanted)), [*keys, "band"])
+        join_lookup(banded, stage(wanted), [*keys, "band"], matching_nulls=True)
         .groupBy(*keys, "measured", "below_band", "radiance")
         .count()
     )

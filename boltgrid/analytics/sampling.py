@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boltgrid.functions.draws import unit_draw
 from boltgrid.functions.grid import map_cell
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
 _DRAWN_COLUMNS = ("event_id", "latitude", "longitude", "strike_time", "radiance")
@@ -23,7 +23,7 @@ def sample_per_cell(strikes: DataFrame, per_cell: int, cell_size: float = 1.0, s
     fingerprint = F.xxhash64(*_DRAWN_COLUMNS, F.lit(seed))
     dealt = strikes.select(*map_cell(cell_size), *_DRAWN_COLUMNS, F.pmod(fingerprint, F.lit(_LOTS_PER_CELL)).alias("lot"))
     quotas = stage(_lot_quotas(dealt.groupBy(*_CELL, "lot").count(), per_cell, seed))
-    distinct_rows = dealt.join(broadcast_if_small(quotas), [*_CELL, "lot"]).groupBy(*quotas.columns, *_DRAWN_COLUMNS).count()
+    distinct_rows = join_lookup(dealt, quotas, [*_CELL, "lot"]).groupBy(*quotas.columns, *_DRAWN_COLUMNS).count()
 
     # Every row waits an exponential time, and the first to arrive are drawn. Equal rows cannot be told apart,
     # so their first arrivals are generated directly: with k copies still waiting, the next comes k times sooner.

@@ -10,7 +10,7 @@ from boltgrid.functions.geometry import distance, make_point, without_noise
 from boltgrid.functions.grid import map_cell
 from boltgrid.functions.measures import summed_count
 from boltgrid.functions.times import micros, slot_start, time_slot
-from boltgrid.operators.components import neighbouring_boxes, with_component
+from boltgrid.operators.components import neighbouring_boxes, per_box, with_component
 from boltgrid.sources.scratch import stage
 
 
@@ -24,13 +24,8 @@ class StormGrid:
 
 def _boxes_with_storm(strikes: DataFrame, grid: StormGrid, *measures: Column) -> DataFrame:
     """One row per occupied ``box``, with the least box of its ``storm``."""
-    cell_x, cell_y = map_cell(grid.cell_size)
-    boxes = stage(
-        strikes.groupBy(time_slot("strike_time", micros(grid.slot)).alias("slot"), cell_y, cell_x)
-        .agg(F.count("*").alias("total_strikes"), *measures)
-        .withColumn("box", F.struct("slot", "cell_y", "cell_x"))
-        .drop("slot", "cell_y", "cell_x")
-    )
+    placed = strikes.select("*", time_slot("strike_time", micros(grid.slot)).alias("slot"), *map_cell(grid.cell_size))
+    boxes = stage(per_box(placed, F.count("*").alias("total_strikes"), *measures))
     touching = neighbouring_boxes(boxes.select("box"), reach=1).select("a.box", "b.box")
     return with_component(boxes, "box", touching, "storm")
 

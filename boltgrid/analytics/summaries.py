@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import shape_area
-from boltgrid.functions.measures import avg_radiance, merged_tallies, tallies
+from boltgrid.functions.measures import RADIANCE_TALLIES, avg_radiance, merged_tallies, radiance_tallies, tallies
 from boltgrid.functions.times import date_in
 from boltgrid.operators.filters import assigned
-from boltgrid.operators.views import tally_by_state, with_state_names
+from boltgrid.operators.views import with_state_names
 
 
 def strike_statistics(strikes: DataFrame) -> DataFrame:
     """One row with the number of strikes and their mean and greatest radiance, also if there are none."""
-    return strikes.agg(*tallies()).select("total_strikes", avg_radiance(), "max_radiance")
+    return strikes.agg(*radiance_tallies()).select("total_strikes", avg_radiance(), "max_radiance")
 
 
 def rank_states(strikes: DataFrame, states: DataFrame | None = None) -> DataFrame:
@@ -20,7 +20,10 @@ def rank_states(strikes: DataFrame, states: DataFrame | None = None) -> DataFram
 
     Leave out ``states`` for rows of the master table, which already carry their names.
     """
-    totals = strikes.groupBy("state_name").agg(*tallies()) if states is None else tally_by_state(strikes, states)
+    # There is one row per state from here on, so a single partition does the rest without further shuffles.
+    totals = strikes.groupBy("state_name" if states is None else "state_id").agg(*radiance_tallies()).coalesce(1)
+    if states is not None:
+        totals = with_state_names(totals, states).groupBy("state_name").agg(*merged_tallies(RADIANCE_TALLIES))
     most_first = F.desc("total_strikes")
     return totals.select(
         "state_name", "total_strikes", avg_radiance(), F.rank().over(Window.orderBy(most_first)).alias("strike_rank")

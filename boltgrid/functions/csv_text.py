@@ -12,11 +12,15 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def split_fields(line: Column) -> Column:
     """Split at commas outside double quotes. Fields keep their quotes, and backslashes are ordinary."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
-def unquote(field: Column) -> Column:
+def split_values(line: Column) -> Column:
+    """The values of a line's fields. Most lines have no quotes and take a much cheaper way."""
+    return F.when(line.contains('"'), F.transform(split_fields(line), _unquote)).otherwise(F.split(line, ","))
+
+
+def _unquote(field: Column) -> Column:
     """A field's value: enclosing quotes go, and a doubled quote inside them is one quote."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')

@@ -5,12 +5,12 @@ A point has fields ``x`` and ``y``, an edge has the points ``a`` and ``b``, and
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.functions.numbers import is_finite
+from boltgrid.functions.sharing import given
 
 # Distances that differ by no more than this are the same distance.
 DISTANCE_NOISE = 1e-9
@@ -68,11 +68,6 @@ def box_covers(box: Column, point: Column) -> Column:
     return point.x.between(box.min_x, box.max_x) & point.y.between(box.min_y, box.max_y)
 
 
-def box_corners(box: Column) -> list[Column]:
-    """The four corners of a box."""
-    return [make_point(x, y) for x in (box.min_x, box.max_x) for y in (box.min_y, box.max_y)]
-
-
 def least_distance_to_box(box: Column, point: Column) -> Column:
     """No point of the box is nearer than this."""
     return _length(
@@ -121,20 +116,11 @@ def as_segment(edge: Column, shape_id: Column) -> Column:
     )
 
 
-def _along(segment: Column, point: Column) -> Column:
-    return (point.x - segment.x) * segment.unit_x + (point.y - segment.y) * segment.unit_y
-
-
 def distance_to_segment(segment: Column, point: Column) -> Column:
     """The distance from a point to the closest point of a segment."""
-    across = (point.x - segment.x) * segment.unit_y - (point.y - segment.y) * segment.unit_x
-    return F.hypot(F.greatest(F.abs(_along(segment, point)) - segment.half_length, F.lit(0.0)), across)
-
-
-def closest_point_on_segment(segment: Column, point: Column) -> Column:
-    """The point of a segment that is closest to the given one."""
-    step = F.least(F.greatest(_along(segment, point), -segment.half_length), segment.half_length)
-    return make_point(segment.x + step * segment.unit_x, segment.y + step * segment.unit_y)
+    dx, dy = point.x - segment.x, point.y - segment.y
+    along, across = dx * segment.unit_x + dy * segment.unit_y, dx * segment.unit_y - dy * segment.unit_x
+    return F.hypot(F.greatest(F.abs(along) - segment.half_length, F.lit(0.0)), across)
 
 
 def segment_distances(segments: Column, point: Column) -> Column:
@@ -157,12 +143,7 @@ def nearest_shape(distances: Column, limit: float = math.inf) -> Column:
         tied = F.filter(entries, lambda entry: entry.distance <= least + DISTANCE_NOISE)
         return F.when(least <= limit, shape_at(least, F.array_min(tied.shape_id)))
 
-    return _given(distances, lambda entries: _given(F.array_min(entries.distance), lambda least: pick(entries, least)))
-
-
-def _given(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no expressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+    return given(distances, lambda entries: given(F.array_min(entries.distance), lambda least: pick(entries, least)))
 
 
 def ring_edges(ring: Column) -> Column:

@@ -5,13 +5,16 @@ That lets reports aggregate before they join, and lets stored summaries take in
 tallies that a report does not use, along with the columns they would read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.domain import FLASH_TYPES, HIGH_RADIANCE, INTENSITY_CLASSES, MEDIUM_RADIANCE
 
+RADIANCE_TALLIES = ("total_strikes", "radiance_count", "radiance_sum", "max_radiance")
 CATEGORY_COUNTS = tuple(f"{value.lower()}_count" for value in (*INTENSITY_CLASSES, *FLASH_TYPES))
-TALLIES = ("total_strikes", "radiance_count", *CATEGORY_COUNTS, "radiance_sum", "max_radiance")
+TALLIES = (*RADIANCE_TALLIES, *CATEGORY_COUNTS)
 
 
 def intensity_category(radiance: Column) -> Column:
@@ -25,25 +28,25 @@ def category_counts(category: Column, values: tuple[str, ...]) -> list[Column]:
     return [F.count_if(category == value).alias(f"{value.lower()}_count") for value in values]
 
 
+def radiance_tallies() -> list[Column]:
+    """Aggregates: the number of strikes in a group, and the tallies of their radiance."""
+    aggregates = F.count("*"), F.count("radiance"), F.sum("radiance"), F.max("radiance")
+    return [aggregate.alias(name) for aggregate, name in zip(aggregates, RADIANCE_TALLIES)]
+
+
 def tallies() -> list[Column]:
-    """Aggregates: the tallies of a group of strikes."""
+    """Aggregates: all tallies of a group of strikes."""
     return [
-        F.count("*").alias("total_strikes"),
-        F.count("radiance").alias("radiance_count"),
+        *radiance_tallies(),
         *category_counts(intensity_category(F.col("radiance")), INTENSITY_CLASSES),
         *category_counts(F.col("flash_type"), FLASH_TYPES),
-        F.sum("radiance").alias("radiance_sum"),
-        F.max("radiance").alias("max_radiance"),
     ]
 
 
-def merged_tallies() -> list[Column]:
-    """Aggregates: the tallies of a group of tallies."""
-    return [
-        *(summed_count(name) for name in ("total_strikes", "radiance_count", *CATEGORY_COUNTS)),
-        F.sum("radiance_sum").alias("radiance_sum"),
-        F.max("max_radiance").alias("max_radiance"),
-    ]
+def merged_tallies(names: Sequence[str] = TALLIES) -> list[Column]:
+    """Aggregates: the named tallies of a group of tallies."""
+    special = {"radiance_sum": F.sum, "max_radiance": F.max}
+    return [special[name](name).alias(name) if name in special else summed_count(name) for name in names]
 
 
 def summed_count(name: str) -> Column:

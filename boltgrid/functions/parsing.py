@@ -4,13 +4,13 @@ Spark's own casts are too forgiving for a feed: they take ``12d`` as a number an
 today. Every cast here therefore stands behind a pattern that states what is accepted.
 """
 
-import math
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import make_point
+from boltgrid.functions.sharing import given
 from boltgrid.functions.times import DAY, HOUR, MINUTE, SECOND, date_in
 
 # The characters with Unicode's White_Space property.
@@ -19,25 +19,26 @@ WHITE_SPACE = "".join(
     for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 )
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INFINITY = r"[+-]?(?i:inf|infinity)"
-_NOT_A_NUMBER = r"[+-]?(?i:nan)"
+_NUMBER = rf"(?i)(?:[+-](?=nan))?({_DECIMAL}|[+-]?inf(?:inity)?|nan)"
 
 _HOURS = r"(?:[01][0-9]|2[0-3])"
 _SIXTIETHS = r":[0-5][0-9]"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-[0-3][0-9]"
 _CLOCK = rf"{_HOURS}(?:{_SIXTIETHS}(?:{_SIXTIETHS}(?:\.[0-9]{{1,6}})?)?)?"
 _OFFSET = rf"(?:Z|[+-]{_HOURS}{_SIXTIETHS}(?:{_SIXTIETHS})?)"
-_TIMESTAMP = rf"{_DATE}(?:(?s:.){_CLOCK}{_OFFSET}?)?"
+_TIMESTAMP = rf"({_DATE}(?:(?s:.){_CLOCK}|\z)){_OFFSET}?"
 
 # How a WGS 84 point begins in extended well-known text.
 _POINT_OPENING = "SRID=4326;POINT("
-_POINT = rf"{re.escape(_POINT_OPENING)}({_DECIMAL}) ({_DECIMAL})\)"
+_POINT = rf"\A{re.escape(_POINT_OPENING)}({_DECIMAL}) ({_DECIMAL})\)\z"
 
 
-def _is_exactly(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _captured(text: Column, pattern: str) -> Column:
+    """The pattern's group if the whole text matches, else null. A cast that fails is far slower than one of null."""
+    return F.nullif(F.regexp_extract(text, rf"\A{pattern}\z", 1), F.lit(""))
 
 
 def strip(text: Column) -> Column:
@@ -46,37 +47,35 @@ def strip(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """An optional sign and ASCII digits that fit 64 bits."""
-    return F.when(_is_exactly(text, _INTEGER), text.try_cast("bigint"))
+    """An optional sign and ASCII digits that fit 64 bits, with any white space around them."""
+    return _captured(text, f"{_PADDING}({_INTEGER}){_PADDING}").try_cast("bigint")
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal with an optional sign and exponent, or nan, inf or infinity in any case."""
-    return F.when(_is_exactly(text, f"{_DECIMAL}|{_INFINITY}"), text.try_cast("double")).when(
-        _is_exactly(text, _NOT_A_NUMBER), math.nan
-    )
+    """A decimal with optional sign and exponent, or nan, inf or infinity in any case, with any white space around."""
+    return _captured(text, f"{_PADDING}{_NUMBER}{_PADDING}").try_cast("double")
 
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO date, optionally with any one separator, a time and an offset. No offset means UTC.
 
-    The instant is added up from its parts, because a cast would use the session's zone and refuses offsets
-    beyond 18 hours.
+    The offset is applied apart, because Spark's cast refuses one beyond 18 hours or after a time without seconds.
     """
-    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
-    after_date = F.substr(text, F.lit(12))
-    clock = F.regexp_extract(after_date, r"^[0-9:.]*", 0)
-    offset = F.regexp_extract(after_date, r"[+-](.*)", 1)
-    direction = F.when(after_date.contains("-"), -1).otherwise(1)
-    since_epoch = days * DAY + _clock_micros(clock) - direction * _clock_micros(offset)
-    return F.when(_is_exactly(text, _TIMESTAMP), F.timestamp_micros(since_epoch))
 
+    def instant(local: Column) -> Column:
+        end = F.length(local) + 1
+        offset = F.substr(text, end)
+        ahead = _micros_as_utc(F.concat(F.lit("1970-01-01"), F.rpad(offset, len("+00:00:00"), ":00")))
+        correction = F.when(offset.startswith("+"), -ahead).when(offset.startswith("-"), ahead).otherwise(0)
+        completed = F.concat(local, F.substr(F.lit("0000-00-00T00:00:00"), end))
+        return F.timestamp_micros(_micros_as_utc(completed) + correction)
 
-def _clock_micros(clock: Column) -> Column:
-    """Microseconds in any leading part of ``HH:MM:SS.ffffff``."""
-    digits = F.rpad(F.replace(F.replace(clock, F.lit(":")), F.lit(".")), 12, "0").try_cast("bigint")
-    hours, minutes = F.floor(digits / 10**10), F.floor(digits / 10**8) % 100
-    return hours * HOUR + minutes * MINUTE + digits % 10**8
+    return given(_captured(text, _TIMESTAMP), instant)
+
+
+def _micros_as_utc(date_and_time: Column) -> Column:
+    standard = F.concat(F.overlay(date_and_time, F.lit("T"), 11), F.lit("Z"))
+    return F.unix_micros(standard.try_cast("timestamp"))
 
 
 def format_timestamp(time: Column) -> Column:
@@ -97,7 +96,7 @@ def parse_point(text: Column) -> Column:
 
 def is_point_text(text: Column) -> Column:
     """Whether :func:`parse_point` accepts the text; null for null."""
-    return _is_exactly(text, _POINT)
+    return text.rlike(_POINT)
 
 
 def format_point(x: Column, y: Column) -> Column:

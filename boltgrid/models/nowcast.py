@@ -1,15 +1,15 @@
 """Predicting whether a map cell that is being struck will be struck again in the next slot of time."""
 
 from datetime import datetime
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.functions.grid import map_cell
 from boltgrid.functions.times import MINUTE, instant, slot_start, time_slot
 from boltgrid.models.inputs import HOLDOUT_START, is_held_out
 from boltgrid.models.linear import Evaluation, Features, LinearModel, fit_classifier
+from boltgrid.operators.components import neighbouring_boxes, per_box
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Store
 
@@ -27,35 +27,53 @@ _TIMING = ("first_minute", "last_minute")
 def cell_activity(strikes: DataFrame) -> DataFrame:
     """One row per cell and slot with strikes: what was known when the slot ended, and ``struck_next``.
 
-    Activity is the number of minutes with a strike, so that the strokes of one flash count once. Each cell hands
-    its activity to the cells and slots that need it, and one grouping gathers it there.
+    Activity is the number of minutes with a strike, so that the strokes of one flash count once.
     """
     minute = F.pmod(time_slot("strike_time", MINUTE), F.lit(SLOT_MINUTES)).cast("int")
-    cells = strikes.groupBy(*map_cell(CELL_SIZE), time_slot("strike_time", _SLOT).alias("slot")).agg(
-        F.count("*").alias("total_strikes"),
-        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), minute))).alias("minutes"),
-        F.min(minute).alias("first_minute"),
-        F.max(minute).alias("last_minute"),
+    boxes = stage(
+        per_box(
+            strikes.select("strike_time", time_slot("strike_time", _SLOT).alias("slot"), *map_cell(CELL_SIZE)),
+            F.count("*").alias("total_strikes"),
+            F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), minute))).alias("own"),
+            F.min(minute).alias("first_minute"),
+            F.max(minute).alias("last_minute"),
+        )
     )
-    routes = [(0, 0, -1, "next")] + [
-        (dx, dy, later, ("around" if dx or dy else "own") + ("_before" if later else ""))
-        for dx, dy, later in product((-1, 0, 1), (-1, 0, 1), (0, 1))
-    ]
-    route_fields = ("dx", "dy", "later", "role")
-    handed = cells.select(
-        "*", F.inline(F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(route, route_fields))) for route in routes)))
+    return stage(
+        boxes.join(_surroundings(boxes.select("box", "own")), "box", "left")
+        .select(
+            "box.cell_x",
+            "box.cell_y",
+            slot_start(F.col("box.slot"), _SLOT).alias("slot_start"),
+            "total_strikes",
+            "struck_next",
+            *_ACTIVITY,
+            *_TIMING,
+        )
+        .fillna({"struck_next": False, **dict.fromkeys(_ACTIVITY, 0)})
     )
-    role = F.col("role")
-    gathered = handed.groupBy(
-        (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-        (F.col("cell_y") + F.col("dy")).alias("cell_y"),
-        slot_start(F.col("slot") + F.col("later"), _SLOT).alias("slot_start"),
-    ).agg(
-        *(F.max(F.when(role == "own", F.col(name))).alias(name) for name in ("total_strikes", *_TIMING)),
-        *(F.sum(F.when(role == name, F.col("minutes")).otherwise(0)).alias(name) for name in _ACTIVITY),
-        F.bool_or(role == "next").alias("struck_next"),
+
+
+def _surroundings(boxes: DataFrame) -> DataFrame:
+    """For each box that touches others: their activity in its slot and the one before, and ``struck_next``."""
+    views = (F.struct(F.col(one).box.alias("box"), F.col(other).alias("other")) for one, other in ("ab", "ba"))
+    box, other = F.col("box"), F.col("other.box")
+    same_cell, later_by = (box.cell_x == other.cell_x) & (box.cell_y == other.cell_y), other.slot - box.slot
+
+    def activity_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("other.own")))
+
+    return (
+        neighbouring_boxes(boxes, reach=1)
+        .select(F.inline(F.array(*views)))
+        .groupBy("box")
+        .agg(
+            activity_where(later_by == 0).alias("around"),
+            activity_where((later_by == -1) & same_cell).alias("own_before"),
+            activity_where((later_by == -1) & ~same_cell).alias("around_before"),
+            F.bool_or((later_by == 1) & same_cell).alias("struck_next"),
+        )
     )
-    return stage(gathered.where(F.col("own") > 0))
 
 
 def train(activity: DataFrame, store: Store, holdout_start: datetime = HOLDOUT_START) -> Evaluation:

@@ -21,7 +21,7 @@ from boltgrid.models.inputs import (
     with_inputs,
 )
 from boltgrid.models.linear import Evaluation, Features, LinearModel, fit_regression
-from boltgrid.operators.joins import broadcast_if_small, join_matching_nulls
+from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Store
 
@@ -65,6 +65,7 @@ def _with_type_median(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add the training ``median`` of each row's flash type, or of all types if its own was never seen."""
     median = F.percentile_approx(F.col("radiance").cast("double"), 0.5).alias("median")
     medians = stage(training.rollup("flash_type").agg(median, (F.grouping("flash_type") == 1).alias("overall")))
-    by_type = broadcast_if_small(medians.where(~F.col("overall")).select("flash_type", "median"))
+    by_type = medians.where(~F.col("overall")).select("flash_type", "median")
     overall = medians.where("overall").agg(F.max("median")).scalar()
-    return join_matching_nulls(rows, by_type, ["flash_type"], "left").withColumn("median", F.coalesce("median", overall))
+    joined = join_lookup(rows, by_type, ["flash_type"], "left", matching_nulls=True)
+    return joined.withColumn("median", F.coalesce("median", overall))

@@ -10,7 +10,7 @@ from boltgrid.domain import BORDER_TOLERANCE
 from boltgrid.functions.geometry import without_noise
 from boltgrid.functions.grid import cell_of_point
 from boltgrid.operators.filters import unassigned
-from boltgrid.operators.joins import broadcast_if_small, with_computed
+from boltgrid.operators.joins import join_lookup, with_computed
 from boltgrid.operators.polygon_index import PolygonIndex
 from boltgrid.sources.scratch import stage
 
@@ -81,5 +81,5 @@ def preview_states(strikes: DataFrame, states: DataFrame, tolerance: float = BOR
     cell_size = 2.0 ** math.floor(math.log2(tolerance * math.sqrt(2)))
     index = PolygonIndex(states, cell_size=cell_size)
     raster = stage(index.cell_centres().select("_cell_key", index.holder().alias("state_id")))
-    in_cell = cell_of_point(F.col("geom"), cell_size) == F.col("_cell_key")
-    return strikes.drop("state_id").join(broadcast_if_small(raster), in_cell, "left").drop("_cell_key")
+    keyed = strikes.drop("state_id").withColumn("_cell_key", cell_of_point(F.col("geom"), cell_size))
+    return join_lookup(keyed, raster, ["_cell_key"], "left").drop("_cell_key")

@@ -1,36 +1,42 @@
 """Connected groups of boxes in space and time."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.operators.kernels import contract_edges
 from boltgrid.sources.scratch import stage
 
-# Blocks of 4 slots by 8 by 8 cells, as bit shifts. A block never has more than 256 boxes.
-_BLOCK_SHIFTS = {"slot": 2, "cell_y": 3, "cell_x": 3}
+BOX_AXES = ("slot", "cell_y", "cell_x")
+
+
+def per_box(rows: DataFrame, *measures: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Aggregate by the columns ``slot``, ``cell_y`` and ``cell_x``, which become the struct ``box``."""
+    return rows.groupBy(*BOX_AXES, *keys).agg(*measures).withColumn("box", F.struct(*BOX_AXES)).drop(*BOX_AXES)
 
 
 def neighbouring_boxes(boxes: DataFrame, reach: int) -> DataFrame:
     """Each pair of rows whose boxes are at most one slot and ``reach`` cells apart, once, as structs ``a`` and ``b``.
 
-    Rows must be unique in their struct ``box`` of ``slot``, ``cell_y`` and ``cell_x``, and ``a`` has the lesser box.
-    They meet in small fixed blocks, so no join key can be hot however many strikes a box stands for.
+    Rows must be unique in their ``box``, and ``a`` has the lesser one. They meet in blocks four times as wide as
+    the search, 256 boxes for a reach of 1, so no join key can be hot however many strikes a box stands for.
     """
     a, b = F.col("a.box"), F.col("b.box")
     spans = {"slot": (0, 1), "cell_y": (-reach, reach), "cell_x": (-reach, reach)}
     seekers = boxes.select(F.struct("*").alias("a"))
     hosts = boxes.select(F.struct("*").alias("b"))
     touching = a < b
-    for axis, shift in _BLOCK_SHIFTS.items():
-        blocks = (F.shiftright(a[axis] + step, shift) for step in spans[axis])
-        seekers = seekers.withColumn(axis, F.explode(F.sequence(*blocks)))
+    for axis, (back, ahead) in spans.items():
+        shift = (2 * (ahead - back)).bit_length()
+        blocks = F.sequence(F.shiftright(a[axis] + back, shift), F.shiftright(a[axis] + ahead, shift))
+        seekers = seekers.withColumn(axis, F.explode(blocks))
         hosts = hosts.withColumn(axis, F.shiftright(b[axis], shift))
-        touching = (b[axis] - a[axis]).between(*spans[axis]) & touching
-    return seekers.join(hosts, list(_BLOCK_SHIFTS)).where(touching).select("a", "b")
+        touching = (b[axis] - a[axis]).between(back, ahead) & touching
+    return seekers.join(hosts, list(BOX_AXES)).where(touching).select("a", "b")
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
@@ -63,16 +69,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
     labels = passes.pop()
     for earlier in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        labels = earlier.join(broadcast_if_small(later), "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        relabelled = join_lookup(earlier, later, ["component"], "left")
+        labels = stage(relabelled.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` with the least node connected to each row's ``node``, which may be itself."""
     labels = connected_components(edges).toDF(node, name)
-    return rows.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+    return join_lookup(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def _edge(source: str, target: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boltgrid.domain import COORDINATE_OVERFLOW, FLASH_TYPES, GOOD_QUALITY, QUALITY_FLAGS, RADIANCE_OVERFLOW
 from boltgrid.functions.parsing import is_point_text
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.operators.validation import require_columns
 
 REQUIRED_COLUMNS = ("event_id", "latitude", "longitude", "strike_time")
@@ -36,10 +36,8 @@ def with_column_defaults(offered: DataFrame) -> DataFrame:
 
 def check_constraints(offered: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``violations`` to typed rows: ``column: violation`` for each offending column, or null if none offends."""
-    known = states.select(F.col("state_id").alias("_known_state"))
-    joined = with_column_defaults(offered).join(
-        broadcast_if_small(known), F.col("state_id") == F.col("_known_state"), "left"
-    )
+    known = states.select("state_id", F.lit(True).alias("_known_state"))
+    joined = join_lookup(with_column_defaults(offered), known, ["state_id"], "left")
     checks = {
         "event_id": _missing("event_id"),
         "latitude": F.coalesce(_missing("latitude"), _not_storable("latitude", COORDINATE_OVERFLOW)),

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.domain import CSV_COLUMNS, ERRORS_COLUMN, FEED_FIELDS
-from boltgrid.functions.csv_text import quote, split_fields, unquote
+from boltgrid.functions.csv_text import quote, split_fields, split_values
 from boltgrid.functions.numbers import floor_div
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 
 _LINES_PER_REJECT_PART = 2_000_000
 
@@ -25,9 +25,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("line_text") != "").alias("filled_lines"),
     )
     header, names = F.col("header_text"), F.col("names")
-    named = files.withColumn(
-        "names", F.when(header != "", F.transform(split_fields(header), unquote)).otherwise(F.array())
-    )
+    named = files.withColumn("names", F.when(header != "", split_values(header)).otherwise(F.array()))
     missing = F.array_except(F.lit(list(CSV_COLUMNS)), names)
     return named.select(
         "file_name",
@@ -54,15 +52,14 @@ def bind_records(lines: DataFrame, headers: DataFrame, optional: Sequence[str] =
         F.struct(*(_last_position(name).alias(field) for field, name in wanted.items())).alias("position"),
     )
     records = (
-        lines.where(F.col("line_text") != "")
-        .join(broadcast_if_small(layouts), "file_name")
+        join_lookup(lines.where(F.col("line_text") != ""), layouts, ["file_name"])
         .where(F.col("line_id") > F.col("header_id"))
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", split_values(F.col("line_text")))
     )
 
     def value(field: str) -> Column:
         position = F.col("position")[field]
-        return F.when(position.isNotNull(), unquote(F.coalesce(F.get("fields", position), F.lit("")))).alias(field)
+        return F.when(position.isNotNull(), F.coalesce(F.get("fields", position), F.lit(""))).alias(field)
 
     return records.select("file_name", "line_id", "line_text", *map(value, wanted))
 
@@ -78,8 +75,9 @@ def reject_file_lines(rejected: DataFrame, headers: DataFrame) -> DataFrame:
     A long file's rejects are cut into parts that each start with the header, so that no task writes them all.
     Every part lies in one partition of the result.
     """
-    layouts = broadcast_if_small(headers.select("file_name", "header_id", "header_text", F.size("names").alias("width")))
-    placed = rejected.join(layouts, "file_name").withColumn("part", floor_div(F.col("line_id"), _LINES_PER_REJECT_PART))
+    layouts = headers.select("file_name", "header_id", "header_text", F.size("names").alias("width"))
+    part = floor_div(F.col("line_id"), _LINES_PER_REJECT_PART)
+    placed = join_lookup(rejected, layouts, ["file_name"]).withColumn("part", part)
     padded = F.concat(split_fields(F.col("line_text")), F.array_repeat(F.lit(""), F.col("width")))
     record = F.concat_ws(",", F.slice(padded, 1, F.col("width")), quote(F.col(ERRORS_COLUMN)))
     body = placed.select("file_name", "part", "line_id", record.alias("line_text"))

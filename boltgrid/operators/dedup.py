@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boltgrid.domain import FEED_FIELDS
 from boltgrid.operators.constraints import repeated_keys
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import fits_broadcast, join_lookup
 from boltgrid.sources.scratch import stage
 
 # Which of an id's stored rows is kept: the first loaded, then the least values, nulls last throughout.
@@ -30,12 +30,15 @@ _SENIORITY = (
 
 def stored_rows_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, of any year, whose ``event_id`` occurs among the incoming rows."""
-    return stored.join(broadcast_if_small(incoming.select("event_id").distinct()), "event_id", "left_semi")
+    return join_lookup(stored, incoming.select("event_id").distinct(), ["event_id"], "left_semi")
 
 
 def known_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The distinct incoming ids that are already stored."""
-    return stored_rows_of(stored.select("event_id").distinct(), incoming)
+    stored_ids, incoming_ids = stored.select("event_id"), incoming.select("event_id")
+    if fits_broadcast(incoming_ids):
+        return stored_ids.join(F.broadcast(incoming_ids), "event_id", "left_semi").distinct()
+    return stored_ids.distinct().join(incoming_ids.distinct(), "event_id", "left_semi")
 
 
 def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -77,9 +80,9 @@ def split_repeats(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only the ids are shuffled for the whole table; full rows move only for ids that repeat.
     """
-    repeated = broadcast_if_small(stage(repeated_keys(stored, ["event_id"])))
-    singles = stored.join(repeated, "event_id", "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
-    rivals = stage(stored.join(repeated, "event_id").withColumn("_row", F.monotonically_increasing_id()))
+    repeated = stage(repeated_keys(stored, ["event_id"]))
+    singles = join_lookup(stored, repeated, ["event_id"], "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+    rivals = stage(join_lookup(stored, repeated, ["event_id"]).withColumn("_row", F.monotonically_increasing_id()))
     seniority = [part for name in _SENIORITY for part in (F.col(name).isNull(), F.col(name))]
     winners = rivals.groupBy("event_id").agg(F.min_by("_row", F.struct(*seniority, "_row")).alias("_row"))
     kept = rivals.join(winners, "_row", "left_semi").drop("_row")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boltgrid.domain import HIGH_RADIANCE, INTENSITY_CLASSES, MEDIUM_RADIANCE
 from boltgrid.functions.geometry import box_around, box_covers, distance, make_box, make_point
 from boltgrid.functions.times import TimeRange
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 
 
 def during(strikes: DataFrame, period: TimeRange) -> DataFrame:
@@ -68,4 +68,4 @@ def within_distance(strikes: DataFrame, x: float, y: float, radius: float) -> Da
 def in_states(strikes: DataFrame, states: DataFrame, names: Iterable[str]) -> DataFrame:
     """Strikes whose stored state has one of the names."""
     chosen = states.where(F.col("state_name").isin(list(names))).select("state_id")
-    return strikes.join(broadcast_if_small(chosen), "state_id", "left_semi")
+    return join_lookup(strikes, chosen, ["state_id"], "left_semi")

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 
 _WORDS = tuple(f"word_{number}" for number in range(8))
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -28,7 +28,7 @@ def screen_ids(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored``, which is false only for ids that are certainly not in the summarised table."""
     any_block = id_filter.select("blocks").first()
     probes = rows.withColumn("block", _block(any_block.blocks if any_block else 1))
-    joined = probes.join(broadcast_if_small(id_filter.select("block", *_WORDS)), "block", "left")
+    joined = join_lookup(probes, id_filter.select("block", *_WORDS), ["block"], "left")
     all_set = F.least(*(F.col(word).bitwiseAND(_bit(word)) != 0 for word in _WORDS))
     return joined.withColumn("maybe_stored", F.coalesce(all_set, F.lit(False))).drop("block", *_WORDS)
 

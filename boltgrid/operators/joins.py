@@ -1,4 +1,4 @@
-"""Joins that stay safe whichever side grows."""
+"""Joins that stay safe whichever side grows, and however unevenly."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,36 +7,105 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.sources.scratch import stage
+
 BROADCAST_LIMIT_SETTING = "spark.boltgrid.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+HOT_KEY_SETTING = "spark.boltgrid.rowsPerHotKeyTask"
 
+_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+_DEFAULT_ROWS_PER_HOT_KEY_TASK = 250_000
 
-def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
-    """Ask for a broadcast only if ``side`` is known to fit the session's limit.
+# A broadcast row takes about this much besides its values, and values grow about this much once decompressed.
+_BYTES_PER_ROW = 96
+_DECOMPRESSION = 4
 
-    ``size`` is a bound in bytes that the caller has worked out. Without it the planner's figure is used, which
-    is the size on disk for stored and staged tables. A larger side is left to a shuffle join, in which adaptive
-    execution splits hot keys.
-    """
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(side) if (planned_bytes(side) if size is None else size) <= limit else side
+# Hot keys are found in a sample that shows each about this many times per task it would fill.
+_SIGHTINGS_PER_TASK = 100
+_MOST_HOT_KEYS = 10_000
 
 
 def planned_bytes(rows: DataFrame) -> int:
-    """The planner's size for a DataFrame. No job runs."""
+    """The planner's size for a DataFrame, which for stored and staged tables is that on disk. No job runs."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(side: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a join side is known to fit the session's broadcast limit.
+
+    Its size on disk settles the clear cases. Rows can be stored very compactly, so in between they are counted.
+    For a side of a few numeric columns, the caller may give the ``row_count`` instead.
+    """
+    limit = _setting(side, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+    if row_count is not None:
+        return row_count * 2 * _BYTES_PER_ROW <= limit
+    values = planned_bytes(side) * _DECOMPRESSION
+    return values <= limit // 8 or (values <= limit and values + side.count() * _BYTES_PER_ROW <= limit)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: Column | None = None,
+    matching_nulls: bool = False,
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Join many rows, in which a key may be hot, to a table with few rows per key.
+
+    The table is broadcast if it fits. Otherwise both sides are shuffled, with the hottest keys salted: their rows
+    are spread over as many tasks as they fill, and their table entries are copied to each. ``how`` is inner, left,
+    left_semi or left_anti, and ``condition`` narrows the match further.
+    """
+    if fits_broadcast(lookup, lookup_rows):
+        return _join(rows, F.broadcast(lookup), keys, how, condition, matching_nulls)
+
+    types = dict(rows.dtypes)
+    route = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    hot = F.broadcast(_hottest_routes(rows.select(route.alias("_route"))))
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, route == F.col("_route"), "left").withColumn("_salt", salt).drop("_route", "_ways")
+
+    # Unlike a random salt, the input partition sends a row the same way when a lost task runs again.
+    left, right = salted(rows, F.spark_partition_id() % ways), salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _join(left, right, [*keys, "_salt"], how, condition, matching_nulls).drop("_salt")
+
+
+def _hottest_routes(routes: DataFrame) -> DataFrame:
+    """The most frequent values and over how many ``_ways`` to spread each. A miss costs time, never rows."""
+    rows_per_task = _setting(routes, HOT_KEY_SETTING, _DEFAULT_ROWS_PER_HOT_KEY_TASK)
+    share = min(1.0, _SIGHTINGS_PER_TASK / rows_per_task)
+    ways = F.ceil(F.count("*") / share / rows_per_task).cast("int")
+    counted = routes.sample(share, seed=0).groupBy("_route").agg(ways.alias("_ways"))
+    return stage(counted.where(F.col("_ways") > 1).orderBy(F.desc("_ways")).limit(_MOST_HOT_KEYS))
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null. The keys appear once, from the left side."""
+    return _join(left, right, keys, how, None, matching_nulls=True)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None, matching_nulls: bool
+) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    sides = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    tests = [one.eqNullSafe(other) if matching_nulls else one == other for one, other in sides]
+    if condition is not None:
+        tests.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), reduce(and_, tests), how).drop(*renamed.values())
+
+
+def _setting(rows: DataFrame, key: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(key, str(default)))
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

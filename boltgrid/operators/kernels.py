@@ -1,4 +1,4 @@
-"""The two small computations that run in Python inside tasks. Spark partitions the work and bounds each input."""
+"""The few small computations that run in Python inside tasks. Spark partitions the work; no input grows with the data."""
 
 import sys
 from collections.abc import Iterator
@@ -10,6 +10,11 @@ from pyspark import cloudpickle
 # Shipping this module with the task means that executors need NumPy and Arrow, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SEGMENT_FIELDS = ("x", "y", "unit_x", "unit_y", "half_length")
+
+# Segments are kept if they lose by less than this, which is well above both ties and floating-point error.
+_SLACK = 1e-8
+
 
 def contract_edges(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     """For each chunk of edges, give every ``node`` the least node it reaches within the chunk as its ``root``."""
@@ -45,6 +50,37 @@ def _contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
+def possibly_nearest(cells: pa.Table, offered: pa.Table) -> pa.Table:
+    """Pair each cell with the offered segments that can be nearest to some point of its ``extent``.
+
+    The landmark is the offered point closest to the cell's centre. The points that are closer to it than to a given
+    segment form a convex set; if all four corners are in that set, the segment wins nowhere in the cell.
+    """
+    received = offered["segment"].combine_chunks()
+    segments = pa.StructArray.from_arrays(received.flatten(), [field.name for field in received.type])
+    x, y, unit_x, unit_y, half = (segments.field(name).to_numpy() for name in _SEGMENT_FIELDS)
+    middle, direction = x + 1j * y, unit_x + 1j * unit_y
+
+    def closest_to(points: np.ndarray) -> np.ndarray:
+        return middle + direction * np.clip(((points - middle) * direction.conj()).real, -half, half)
+
+    cell_rows, segment_rows = [], []
+    for row, box in enumerate(cells["extent"].to_pylist() if len(segments) else []):
+        corners = np.array([[complex(box[x], box[y])] for x in ("min_x", "max_x") for y in ("min_y", "max_y")])
+        around_centre = closest_to(corners.mean())
+        landmark = around_centre[abs(around_centre - corners.mean()).argmin()]
+        loses = abs(closest_to(corners) - corners) > abs(landmark - corners) * (1 + _SLACK) + _SLACK
+        kept = np.flatnonzero(~loses.all(axis=0)).tolist()
+        cell_rows += [row] * len(kept)
+        segment_rows += kept
+    return pa.table(
+        {
+            "_cell_key": cells["_cell_key"].take(pa.array(cell_rows, pa.int64())),
+            "segment": segments.take(pa.array(segment_rows, pa.int64())),
+        }
+    )
+
+
 def chain_rings(steps: pa.Table) -> pa.Table:
     """Follow one zone's outline steps, each from its ``start`` to its ``end``, into closed rings.
 

@@ -4,23 +4,17 @@ Both searches first reduce the strikes to the map cells they occupy, whose numbe
 Bounds on those cells leave each a short list of candidates, and only then are the strikes themselves visited.
 """
 
-from functools import reduce
 from itertools import product
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import (
-    DISTANCE_NOISE,
     as_segment,
     box_around,
-    box_corners,
     box_of_boxes,
     box_of_points,
-    closest_point_on_segment,
     distance,
-    distance_to_segment,
     greatest_distance_to_box,
     is_located,
     least_distance_to_box,
@@ -30,7 +24,8 @@ from boltgrid.functions.geometry import (
 )
 from boltgrid.functions.grid import cell_key
 from boltgrid.functions.numbers import each_of
-from boltgrid.operators.joins import broadcast_if_small, with_computed
+from boltgrid.operators.joins import join_lookup, with_computed
+from boltgrid.operators.kernels import possibly_nearest
 from boltgrid.operators.polygon_index import shape_edges
 from boltgrid.operators.proximity import finest_cell, join_on_cells, located_sites
 from boltgrid.sources.scratch import stage
@@ -38,6 +33,7 @@ from boltgrid.sources.scratch import stage
 # A cell at shift n is 2^n finest cells wide. At the top shift, one cell holds the whole map.
 _TOP_SHIFT = 18
 _BORDER_SEARCH_SHIFT = 4
+_SHAPE_GROUPS = 8
 
 
 def _occupied_cells(points: DataFrame, shift: int) -> DataFrame:
@@ -79,7 +75,7 @@ def nearest_strikes(sites: DataFrame, strikes: DataFrame, count: int) -> DataFra
     by_distance = Window.partitionBy("site_id").orderBy("distance_deg", "event_id", "strike_time")
     # Spark applies the rank limit in every task before the shuffle, so a crowded cell sends only a few rows.
     return (
-        keyed.join(broadcast_if_small(candidates), "_cell_key")
+        join_lookup(keyed, candidates, ["_cell_key"])
         .withColumn("distance_deg", distance(F.col("geom"), F.col("site")))
         .withColumn("closeness", F.row_number().over(by_distance))
         .where(F.col("closeness") <= count)
@@ -128,49 +124,43 @@ def _cells_worth_reading(boxes: DataFrame, cells: DataFrame, count: int) -> Data
 def with_nearest_border(points: DataFrame, shapes: DataFrame, id_column: str = "state_id") -> DataFrame:
     """The located points, each with the ``distance`` and ``shape_id`` of the nearest ring in a struct ``nearest``.
 
-    ``nearest`` is null only if no shape has a ring. The search starts with every edge as a candidate for the
-    whole map, and thins the list out for cells a quarter as wide at each step.
+    ``nearest`` is null only if no shape has a ring.
     """
     points = points.where(is_located(F.col("geom")))
     cells = _occupied_cells(points, _BORDER_SEARCH_SHIFT)
     x, y = F.col("cell_x"), F.col("cell_y")
-    west, south, span = cells.agg(F.min(x), F.min(y), F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))).first()
-    west, south, span = west or 0, south or 0, span or 1
-    cells = cells.withColumns({"cell_x": x - west, "cell_y": y - south})
-
-    segment = as_segment(F.col("edge"), F.col("shape_id")).alias("segment")
-    candidates = shape_edges(shapes, id_column).select(F.lit(0).cast("bigint").alias("_cell_key"), segment)
-    for shift in reversed(range(0, span.bit_length(), 2)):
-        children = _merged_cells(cells, F.lit(shift)).withColumn(
-            "_cell_key", cell_key(F.shiftright(x, 2), F.shiftright(y, 2))
-        )
-        candidates = _possibly_nearest(candidates.join(children, "_cell_key").select(_own_key(), "extent", "segment"))
+    bounds = cells.agg(F.min(x), F.min(y), F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))).first()
+    west, south, span = (bound or 0 for bound in bounds)
 
+    segments = shape_edges(shapes, id_column).select(as_segment(F.col("edge"), F.col("shape_id")).alias("segment"))
+    candidates = _segments_per_cell(cells.withColumns({"cell_x": x - west, "cell_y": y - south}), span, segments)
     lists = stage(candidates.groupBy("_cell_key").agg(F.collect_list("segment").alias("_segments")))
+
     cell_x, cell_y = _cell_of(F.col("geom"), F.lit(_BORDER_SEARCH_SHIFT))
     keyed = points.withColumn("_cell_key", cell_key(cell_x - west, cell_y - south))
     nearest = nearest_shape(segment_distances(F.col("_segments"), F.col("geom")))
-    joined = keyed.join(broadcast_if_small(lists), "_cell_key", "left")
+    joined = join_lookup(keyed, lists, ["_cell_key"], "left")
     return with_computed(joined, "nearest", nearest).drop("_cell_key", "_segments")
 
 
-def _possibly_nearest(candidates: DataFrame) -> DataFrame:
-    """Keep, per cell, the segments that can be nearest to some point of its ``extent``.
+def _segments_per_cell(cells: DataFrame, span: int, segments: DataFrame) -> DataFrame:
+    """For cells numbered from 0 to ``span``, the segments that can be nearest to one of their points.
 
-    The landmark is the border point closest to the cell's centre. The points that are closer to it than to a given
-    segment form a convex set; if all four corners are in that set, the segment wins nowhere in the cell.
+    First the shapes, dealt into groups, are thinned out for at most 16 by 16 wide cells. Then every cell hands
+    what is left to its at most 8 by 8 children, until the given cells are reached.
     """
-    extent, segment, landmark = F.col("extent"), F.col("segment"), F.col("landmark")
-    centre = make_point(extent.min_x / 2 + extent.max_x / 2, extent.min_y / 2 + extent.max_y / 2)
-    closest_first = Window.partitionBy("_cell_key").orderBy(distance_to_segment(segment, centre))
-    marked = candidates.withColumn(
-        "landmark",
-        F.first(closest_point_on_segment(segment, centre)).over(
-            closest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    wins_at = (
-        distance_to_segment(segment, corner) <= distance(landmark, corner) * (1 + DISTANCE_NOISE) + 4 * DISTANCE_NOISE
-        for corner in box_corners(extent)
+    schema = f"_cell_key bigint, segment {dict(segments.dtypes)['segment']}"
+
+    def thinned(children: DataFrame, offered: DataFrame) -> DataFrame:
+        return children.groupBy("group").cogroup(offered.groupBy("group")).applyInArrow(possibly_nearest, schema)
+
+    widest, *finer = reversed(range(0, max(span.bit_length() - 1, 1), 3))
+    candidates = thinned(
+        _merged_cells(cells, F.lit(widest)).select(each_of(range(_SHAPE_GROUPS)).alias("group"), _own_key(), "extent"),
+        segments.withColumn("group", F.pmod(F.hash("segment.shape_id"), F.lit(_SHAPE_GROUPS))),
     )
-    return marked.where(reduce(or_, wins_at)).select("_cell_key", "segment")
+    parent = cell_key(F.shiftright("cell_x", 3), F.shiftright("cell_y", 3)).alias("group")
+    for shift in finer:
+        children = _merged_cells(cells, F.lit(shift)).select(parent, _own_key(), "extent")
+        candidates = thinned(children, candidates.withColumnRenamed("_cell_key", "group"))
+    return candidates

@@ -29,7 +29,7 @@ from boltgrid.functions.geometry import (
 )
 from boltgrid.functions.grid import cell_key, cell_number, cell_of_point
 from boltgrid.functions.numbers import clamp
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
 # How many cells span the mapped area: the fewest for coarse borders, the most for finely drawn ones.
@@ -62,8 +62,8 @@ class PolygonIndex:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The same rows, each with its cell of the index in a column ``_cell``."""
-        matches = cell_of_point(self._point, self.cell_size) == F.col("_cell_key")
-        return rows.join(broadcast_if_small(self.cells.select("_cell_key", "_cell")), matches, "left").drop("_cell_key")
+        keyed = rows.withColumn("_cell_key", cell_of_point(self._point, self.cell_size))
+        return join_lookup(keyed, self.cells.select("_cell_key", "_cell"), ["_cell_key"], "left").drop("_cell_key")
 
     def cell_centres(self) -> DataFrame:
         """The centre of every indexed cell as an attached row, with the cell's key in ``_cell_key``."""

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import bounding_box, box_around, box_covers, distance, is_located, make_point
 from boltgrid.functions.numbers import clamp, is_finite
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 
 # Cells at level n are 4^n times as wide as the finest. Positions beyond the map's limit share its outermost cells.
 _FINEST_CELL = 1 / 64
 _MAP_LIMIT = 1024.0
 _CELLS_ACROSS_MAP = int(2 * _MAP_LIMIT / _FINEST_CELL) + 1
 _MOST_CELLS_ACROSS_BOX = 8
-_BYTES_PER_COVER_ROW = 128
 
 
 def finest_cell(coordinate: Column) -> Column:
@@ -49,8 +48,7 @@ def join_on_cells(points: DataFrame, boxes: DataFrame) -> DataFrame:
     x, y = finest_cell(point.x), finest_cell(point.y)
     keys = (_key(used, _at_level(x, used), _at_level(y, used)) for used in map(F.lit, sorted(rows_per_level) or [0]))
     probes = points.where(is_located(point)).withColumn("_key", F.explode(F.array(*keys)))
-    cover_bytes = sum(rows_per_level.values()) * _BYTES_PER_COVER_ROW
-    return probes.join(broadcast_if_small(cover, cover_bytes), "_key").drop("_key")
+    return join_lookup(probes, cover, ["_key"], lookup_rows=sum(rows_per_level.values())).drop("_key")
 
 
 def join_state_boxes(strikes: DataFrame, states: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Neighbours and runs along an ordered column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from boltgrid.operators.joins import union_all
 
 
-def consecutive_pairs(rows: DataFrame, key: str, bucket_bits: int = 22) -> DataFrame:
-    """Each row with the next in order of a unique 64-bit ``key``, as structs ``before`` and ``after``.
+def consecutive_pairs(rows: DataFrame, key: str, key_bits: int = 64, bucket_bits: int = 16) -> DataFrame:
+    """Each row with the next in order of ``key``, as structs ``before`` and ``after``.
 
-    No task sorts the whole column. Neighbours are found within buckets of keys, then between the ends of those
-    buckets within wider ones, and so on. A window never has more than ``2 ** bucket_bits`` rows.
+    Keys are unique signed integers that fit ``key_bits``. No task sorts them all: neighbours are found within
+    buckets of keys, then between the ends of those buckets within wider ones, and so on. A window never has more
+    than ``2 ** bucket_bits`` rows.
     """
-    whole_row = F.struct(key, *(name for name in rows.columns if name != key))
-    spans = rows.select(F.col(key).alias("place"), whole_row.alias("first"), whole_row.alias("last"))
+    spans = rows.select(F.col(key).alias("place"), F.struct("*").alias("first"), F.struct("*").alias("last"))
+
+    def outermost(end: str, pick: Callable[[Column, str], Column]) -> Column:
+        return F.struct(*(pick(F.col(end)[name], "place").alias(name) for name in rows.columns)).alias(end)
+
     pairs = []
-    for bits_left in range(64, 0, -bucket_bits):
-        # The last buckets are the negative and the non-negative keys; the widest one joins those too.
-        bucket = F.shiftright("place", bucket_bits) if bits_left > bucket_bits else F.lit(0)
-        spans = spans.withColumn("bucket", bucket)
+    for bits_left in range(key_bits, 0, -bucket_bits):
+        spans = spans.withColumn("bucket", F.shiftright("place", bucket_bits) if bits_left > bucket_bits else F.lit(0))
         previous = F.lag("last").over(Window.partitionBy("bucket").orderBy("place"))
         pairs.append(spans.select(previous.alias("before"), F.col("first").alias("after")))
-        spans = spans.groupBy(F.col("bucket").alias("place")).agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
+        merged = spans.groupBy("bucket").agg(outermost("first", F.min_by), outermost("last", F.max_by))
+        spans = merged.withColumnRenamed("bucket", "place")
     return union_all(pairs).where(F.col("before").isNotNull())
 
 

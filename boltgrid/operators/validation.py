@@ -3,8 +3,6 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +23,19 @@ from boltgrid.functions.measures import intensity_category
 from boltgrid.functions.parsing import parse_integer, parse_number, parse_timestamp, strip
 from boltgrid.operators.joins import with_computed
 
+# The columns that check_rows adds.
+CHECK_COLUMNS = ("parsed", "failed_rules")
+
+_PARSERS = {
+    "event_id": parse_integer,
+    "latitude": parse_number,
+    "longitude": parse_number,
+    "strike_time": parse_timestamp,
+    "radiance": parse_number,
+    "flash_type": lambda text: F.upper(strip(text)),
+    "quality_flag": strip,
+}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks required columns. Raised before anything is written."""
@@ -82,49 +93,32 @@ def _number_text(value: Column) -> Column:
     )
 
 
-def _reported(rules: list[_Rule]) -> Iterator[tuple[_Rule, Column]]:
-    """Each rule with the condition under which it is reported: it fails, and no earlier stopping rule does."""
-    reached = F.lit(True)
-    for rule in rules:
-        yield rule, reached & rule.failed
+def _reported(area: Area) -> Iterator[tuple[_Rule, Column]]:
+    """Each rule with whether a checked row reports it: it failed, and no earlier stopping rule did."""
+    stops = 0
+    for position, rule in enumerate(_rules(area)):
+        bit = 1 << position
+        yield rule, F.col("failed_rules").bitwiseAND(stops | bit) == bit
         if rule.stops:
-            reached = reached & ~rule.failed
+            stops |= bit
 
 
 def with_parsed_fields(raw: DataFrame) -> DataFrame:
     """Add the struct ``parsed`` with the seven fields read from their text. Nothing is range-checked."""
     require_columns(raw, FEED_FIELDS)
-    text = {name: strip(F.col(name)) for name in FEED_FIELDS}
-    parsed = F.struct(
-        parse_integer(text["event_id"]).alias("event_id"),
-        parse_number(text["latitude"]).alias("latitude"),
-        parse_number(text["longitude"]).alias("longitude"),
-        parse_timestamp(F.col("strike_time")).alias("strike_time"),
-        parse_number(text["radiance"]).alias("radiance"),
-        F.upper(text["flash_type"]).alias("flash_type"),
-        text["quality_flag"].alias("quality_flag"),
-    )
+    parsed = F.struct(*(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()))
     return with_computed(raw, "parsed", parsed)
 
 
 def check_rows(raw: DataFrame, area: Area = COVERAGE) -> DataFrame:
-    """Add ``parsed`` and ``findings`` to raw rows. No shuffle is needed.
-
-    ``findings`` is null for a valid row. Otherwise it has the ``reasons`` as comma-separated codes and the
-    ``messages`` as one text.
-    """
-    rules = _rules(area)
-    reported = list(_reported(rules))
-    findings = F.struct(
-        F.concat_ws(",", *(F.when(applies, rule.reason) for rule, applies in reported)).alias("reasons"),
-        F.concat_ws("; ", *(F.when(applies, rule.message) for rule, applies in reported)).alias("messages"),
-    )
-    return with_parsed_fields(raw).withColumn("findings", F.when(reduce(or_, (rule.failed for rule in rules)), findings))
+    """Add ``parsed`` to raw rows, and ``failed_rules`` with one bit per rule. No shuffle is needed."""
+    bits = (F.when(rule.failed, 1 << position).otherwise(0) for position, rule in enumerate(_rules(area)))
+    return with_parsed_fields(raw).withColumn("failed_rules", sum(bits))
 
 
 def is_valid() -> Column:
     """Whether a checked row passed every rule."""
-    return F.col("findings").isNull()
+    return F.col("failed_rules") == 0
 
 
 def valid_strikes(checked: DataFrame, *keep: str) -> DataFrame:
@@ -148,23 +142,27 @@ def valid_strikes(checked: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def rejected_rows(checked: DataFrame) -> DataFrame:
+def rejected_rows(checked: DataFrame, area: Area = COVERAGE) -> DataFrame:
     """The invalid checked rows as they were sent, with their messages in a last column."""
-    return checked.where(~is_valid()).withColumn(ERRORS_COLUMN, F.col("findings.messages")).drop("parsed", "findings")
+    errors = F.concat_ws("; ", *(F.when(reported, rule.message) for rule, reported in _reported(area)))
+    return checked.where(~is_valid()).withColumn(ERRORS_COLUMN, errors).drop(*CHECK_COLUMNS)
 
 
 def rule_failures_per_file(checked: DataFrame) -> DataFrame:
     """Per ``file_name`` and reason: how many rows failed, the first of them, and their share of the file."""
-    outcomes = checked.groupBy("file_name", F.col("findings.reasons").alias("reasons")).agg(
+    outcomes = checked.groupBy("file_name", "failed_rules").agg(
         F.count("*").alias("rows"), F.min("row_id").alias("first_row_id")
     )
     # A file has at most one outcome per combination of rules, so its list is short however long the file is.
     files = outcomes.groupBy("file_name").agg(
-        F.sum("rows").alias("file_rows"), F.collect_list(F.struct("reasons", "rows", "first_row_id")).alias("outcomes")
+        F.sum("rows").alias("file_rows"),
+        F.collect_list(F.struct("failed_rules", "rows", "first_row_id")).alias("outcomes"),
     )
+    reasons = F.array(*(F.when(reported, rule.reason) for rule, reported in _reported(COVERAGE)))
     return (
         files.select("file_name", "file_rows", F.inline("outcomes"))
-        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .withColumn("reason", F.explode(reasons))
+        .where(F.col("reason").isNotNull())
         .groupBy("file_name", "reason")
         .agg(
             F.sum("rows").alias("failed_rows"),

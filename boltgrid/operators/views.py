@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boltgrid.domain import RADIANCE_TYPE, UNKNOWN_STATE
 from boltgrid.functions.measures import avg_radiance, intensity_category, merged_tallies, tallies
 from boltgrid.functions.times import date_in, instant, utc_year
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.tables import DAILY_SUMMARY, MASTER, STRIKES
 
 DAILY_KEYS = ("strike_date", "state_name", "region")
@@ -32,8 +32,8 @@ def strike_rows(strikes: DataFrame, loaded_at: datetime | None = None) -> DataFr
 
 def with_state_names(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add the ``state_name`` and ``region`` of each row's ``state_id``. Rows without a state get the unknown label."""
-    names = broadcast_if_small(states.select("state_id", "state_name", "region"))
-    return rows.join(names, "state_id", "left").withColumn("state_name", F.coalesce("state_name", F.lit(UNKNOWN_STATE)))
+    named = join_lookup(rows, states.select("state_id", "state_name", "region"), ["state_id"], "left")
+    return named.withColumn("state_name", F.coalesce("state_name", F.lit(UNKNOWN_STATE)))
 
 
 def tally_by_state(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boltgrid.operators.csv_records import bind_records, file_headers, reject_file_lines
-from boltgrid.operators.validation import check_rows, is_valid, rejected_rows, valid_strikes
+from boltgrid.operators.validation import CHECK_COLUMNS, check_rows, is_valid, rejected_rows, valid_strikes
 from boltgrid.plans.ingest import IngestOptions, append_new_strikes
 from boltgrid.sources.csv_files import numbered_lines, scan_text
 from boltgrid.sources.files import SharedPath
@@ -57,7 +57,7 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
     with scratch_scope():
         lines = numbered_lines(text)
         headers = stage(file_headers(lines.where(F.col("line_id") == 1)))
-        checked = stage(check_rows(bind_records(lines, headers), options.area).select(*lines.columns, "parsed", "findings"))
+        checked = stage(check_rows(bind_records(lines, headers), options.area).select(*lines.columns, *CHECK_COLUMNS))
         valid = valid_strikes(checked, "file_name", "line_id").withColumnRenamed("line_id", "row_id")
         added = append_new_strikes(change, valid, ["file_name", "row_id"], options)
         ledger = change.append(LEDGER, _ledger_rows(headers, checked, added).withColumn("version", F.lit(change.number)))
@@ -65,7 +65,7 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
         refused = F.count_if(F.col("status") == "refused").alias("refused_files")
         totals = ledger.agg(refused, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)).first()
         if totals.rejected:
-            change.append(_reject_files(options), reject_file_lines(rejected_rows(checked), headers))
+            change.append(_reject_files(options), reject_file_lines(rejected_rows(checked, options.area), headers))
     change.report.update(totals.asDict())
     log.info("%s: %s", options.source, totals.asDict())
     if totals.refused_files:

@@ -12,7 +12,7 @@ from boltgrid.domain import COVERAGE, ERRORS_COLUMN, FEED_FIELDS, Area
 from boltgrid.operators.assignment import assign_states
 from boltgrid.operators.batching import ordered_batches
 from boltgrid.operators.dedup import new_strikes, stored_rows_of
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.operators.polygon_index import PolygonIndex
 from boltgrid.operators.validation import check_rows, is_valid, rejected_rows, require_columns, valid_strikes
 from boltgrid.operators.views import strike_rows
@@ -95,7 +95,7 @@ def ingest_batch(change: Change, batch: DataFrame, options: IngestOptions) -> In
         origin = [name for name in ("file_name", "row_id") if name in batch.columns]
         inserted = append_new_strikes(change, valid_strikes(checked, *origin), ["row_id"], options).count()
         if rejected:
-            quarantine(change, rejected_rows(checked), options)
+            quarantine(change, rejected_rows(checked, options.area), options)
     counts = IngestCounts(total, inserted, total - inserted - rejected, rejected)
     change.report.update(asdict(counts))
     log.info("%s: %s", options.source, counts)
@@ -123,7 +123,7 @@ def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOpt
     """A dry run: replace the source's reject output by this feed's invalid rows, if any, and store no strikes."""
     with scratch_scope(), store.change(f"check {options.source}") as change:
         change.drop(options.quarantine)
-        rejected = stage(rejected_rows(check_rows(feed, options.area)))
+        rejected = stage(rejected_rows(check_rows(feed, options.area), options.area))
         if not rejected.isEmpty():
             quarantine(change, rejected, options)
 
@@ -155,8 +155,8 @@ def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = I
         .otherwise("duplicate")
     )
     return (
-        rows.join(rejects, "row_id", "left")
-        .join(broadcast_if_small(stored), "event_id", "left")
+        join_lookup(rows, stored, ["event_id"], "left")
+        .join(rejects, "row_id", "left")
         .select("row_id", outcome.alias("outcome"), "event_id", "stored_copies", "reject_copies")
         .fillna(0, ["reject_copies"])
     )

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.functions.grid import z_order
+from boltgrid.functions.grid import hilbert_position
 from boltgrid.sources.store import Store, Table
 from boltgrid.tables import STRIKES
 
@@ -40,9 +40,9 @@ def split_by_intensity(store: Store, strikes: DataFrame | None = None) -> None:
 
 
 def cluster_by_location(store: Store, strikes: DataFrame | None = None) -> None:
-    """Store a copy of the strikes along a Z-order curve, for viewports and proximity queries."""
+    """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries."""
     rows = store.read(STRIKES) if strikes is None else strikes
-    _rewrite(store, STRIKES_BY_LOCATION, rows.withColumn("curve_position", z_order(F.col("geom"))))
+    _rewrite(store, STRIKES_BY_LOCATION, rows.withColumn("curve_position", hilbert_position(F.col("geom"))))
 
 
 def _rewrite(store: Store, table: Table, rows: DataFrame) -> None:
@@ -50,10 +50,9 @@ def _rewrite(store: Store, table: Table, rows: DataFrame) -> None:
         expected = count, _ = _fingerprint(rows, table)
         files = max(count // _ROWS_PER_FILE + 1, min(store.spark.sparkContext.defaultParallelism, count // 10_000))
         row_group = min(max(count // _LEAST_ROW_GROUPS, _ROW_GROUP_SIZES[0]), _ROW_GROUP_SIZES[1])
-        # The input split as a last key lets a crowd of equal rows spread over several files.
-        ranged = rows.withColumn("split", F.spark_partition_id()).repartitionByRange(
-            files, *table.partition_by, *table.sort_by, "split"
-        )
+        # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
+        placed = rows.withColumn("place", F.monotonically_increasing_id())
+        ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
         written = change.replace(table, ranged, options={"parquet.block.row.count.limit": row_group})
         if (found := _fingerprint(written, table)) != expected:
             raise RewriteError(f"{table.name}: expected (rows, checksum) {expected}, found {found}")

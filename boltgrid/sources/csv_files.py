@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boltgrid.operators.joins import broadcast_if_small
+from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import stage
 
@@ -51,7 +51,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     )
     line_id = F.col("position") + F.col("shift")
     mark = F.when(F.col("had_mark") & (line_id == 1), _BYTE_ORDER_MARK).otherwise("")
-    return pinned.join(broadcast_if_small(offsets), ["file_name", "block"]).select(
+    return join_lookup(pinned, offsets, ["file_name", "block"]).select(
         "file_name", line_id.alias("line_id"), F.concat(mark, F.rtrim("value", F.lit("\r"))).alias("line_text")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from boltgrid.operators.validation import require_columns
-from boltgrid.plans.csv_ingest import CSV_FILES, ingest_text, require_apart
+from boltgrid.plans.csv_ingest import CSV_FILES, LEDGER, ingest_text, require_apart
 from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch
 from boltgrid.sources.csv_files import watch_text
 from boltgrid.sources.store import Store
@@ -39,5 +39,8 @@ def start_folder_ingest(
     """
     require_apart(store.spark, folder, str(store.root), reject_path)
     text = watch_text(store.spark, folder, files_per_batch)
+    if not store.current().has(LEDGER):
+        with store.change(f"create {LEDGER.name}") as change:
+            change.create(LEDGER)
     ingest = partial(ingest_text, options=replace(options, reject_path=reject_path))
     return start_stream(text, store, f"ingest_{options.source}", ingest, interval)

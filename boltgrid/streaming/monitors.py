@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boltgrid.analytics.sites import QUIET_PERIOD, alert_fragments, join_alerts
 from boltgrid.domain import COVERAGE, Area
 from boltgrid.functions.grid import map_cell
-from boltgrid.functions.measures import summed_count
+from boltgrid.functions.measures import merged_tallies
 from boltgrid.functions.numbers import each_of, floor_div
 from boltgrid.functions.times import date_in, micros, slot_start, time_slot, utc_year
 from boltgrid.operators.validation import check_rows, is_valid
@@ -88,11 +88,10 @@ def start_state_windows(
     """Keep strike counts per state name in sliding windows. Strikes are tallied per step before they fan out."""
     length = micros(step)
     keys = ("window_start", "window_end", "state_name", "window_year")
+    measures = ("total_strikes", "high_count", "max_radiance")
 
     def merged(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(
-            summed_count("total_strikes"), summed_count("high_count"), F.max("max_radiance").alias("max_radiance")
-        )
+        return parts.groupBy(*keys).agg(*merged_tallies(measures))
 
     def add_batch(change: Change, batch: DataFrame) -> None:
         first = F.col("slot") - F.col("steps_back")
@@ -102,7 +101,7 @@ def start_state_windows(
             .withColumn("window_start", slot_start(first, length))
             .withColumn("window_end", slot_start(first + steps_per_window, length))
             .withColumn("window_year", utc_year("window_start"))
-            .select(*keys, "total_strikes", "high_count", "max_radiance")
+            .select(*keys, *measures)
         )
         table = Table.like(STATE_WINDOWS, parts, partition_by=("window_year",), sort_by=("window_start",))
         merge_into(change, table, parts, accumulate_with(merged))
