@@ -10,12 +10,12 @@ import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.functions.grid import MICRODEGREES, cell_key, microdegrees
 from boltgrid.functions.numbers import floor_div
-from boltgrid.functions.times import micros, time_slot
+from boltgrid.functions.times import micros, time_slot, utc_year
 from boltgrid.operators.components import neighbouring_boxes, per_box, with_component
 from boltgrid.operators.joins import join_lookup, union_all
 from boltgrid.sources.scratch import stage
@@ -74,6 +74,15 @@ def find_flashes(strikes: DataFrame, limits: FlashLimits = FlashLimits()) -> Dat
     )
 
 
+def stroke_counts(flashes: DataFrame) -> DataFrame:
+    """Per UTC year and number of strokes: how many flashes had that many, their share, and their mean length."""
+    length = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1000
+    counts = flashes.groupBy(utc_year("start_time").alias("strike_year"), "strokes").agg(
+        F.count("*").alias("flashes"), F.avg(length).alias("mean_duration_ms")
+    )
+    return counts.withColumn("year_share", F.col("flashes") / F.sum("flashes").over(Window.partitionBy("strike_year")))
+
+
 def _linked_boxes(strokes: DataFrame, limits: FlashLimits) -> DataFrame:
     """The pairs of boxes that have at least one link between their strokes."""
     pairs = neighbouring_boxes(stage(_extents(strokes)), math.ceil(limits.reach / limits.box_side))

@@ -3,16 +3,19 @@
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.domain import COVERAGE, GROUND_FLASH, Area
+from boltgrid.domain import COVERAGE, GROUND_FLASH, REPORT_YEARS, Area
 from boltgrid.functions.grid import cell_key, map_cell
 from boltgrid.functions.measures import summed_count
-from boltgrid.functions.numbers import each_of
-from boltgrid.functions.times import utc_year
+from boltgrid.functions.numbers import each_of, shift_right
+from boltgrid.functions.times import date_in, utc_year
+from boltgrid.operators.filters import in_years
 from boltgrid.operators.views import with_state_names
 
+_EARTH_RADIUS_KM = 6371.0
+
 
 def strikes_per_cell(strikes: DataFrame, cell_size: float) -> DataFrame:
     """The ``total_strikes`` of every cell that has any."""
@@ -29,7 +32,7 @@ def grid_pyramid(strikes: DataFrame, widest_cell: float = 2.0, levels: int = 5)
         F.sum("latitude").alias("latitude"),
         F.max("radiance").alias("max_radiance"),
     )
-    wider = (F.call_function("shiftright", F.col(name), finest - F.col("zoom")).alias(name) for name in ("cell_x", "cell_y"))
+    wider = (shift_right(F.col(name), finest - F.col("zoom")).alias(name) for name in ("cell_x", "cell_y"))
     means = (
         (F.sum(name).cast("double") / F.sum("total_strikes")).alias(f"mean_{name}") for name in ("longitude", "latitude")
     )
@@ -72,6 +75,24 @@ def hotspot_scores(strikes: DataFrame, cell_size: float = 0.25, area: Area = COV
     return cells.withColumn("z_score", F.try_divide(F.col("nearby_strikes") - k * mean, scale))
 
 
+def lightning_climate(strikes: DataFrame, cell_size: float = 0.5, years: range = REPORT_YEARS) -> DataFrame:
+    """Per struck cell, the two yearly figures that lightning protection is designed by.
+
+    They are the UTC days with any strike, and the ground strikes per square kilometre.
+    """
+    south, north = (F.radians((F.col("cell_y") + edge) * cell_size) for edge in (0, 1))
+    area = _EARTH_RADIUS_KM**2 * math.radians(cell_size) * F.abs(F.sin(north) - F.sin(south))
+    return (
+        in_years(strikes, years)
+        .groupBy(*map_cell(cell_size))
+        .agg(
+            (F.count_distinct(date_in("strike_time")) / len(years)).alias("thunder_days_per_year"),
+            F.count_if(F.col("flash_type") == GROUND_FLASH).alias("cg_count"),
+        )
+        .withColumn("cg_per_sq_km_year", F.try_divide("cg_count", area * len(years)))
+    )
+
+
 def busiest_cells(strikes: DataFrame, least_share: float, cell_size: float = 0.25) -> DataFrame:
     """The cells that hold at least a given share of ``all_strikes``.
 

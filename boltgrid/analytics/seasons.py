@@ -10,33 +10,31 @@ from pyspark.sql import functions as F
 
 from boltgrid.domain import LOCAL_ZONE, REPORT_YEARS
 from boltgrid.functions.measures import avg_radiance
-from boltgrid.functions.numbers import each_of
 from boltgrid.functions.times import date_in, hour_in, utc_year
 from boltgrid.operators.filters import assigned, in_years
 from boltgrid.operators.sequences import with_run_number
 from boltgrid.operators.views import tally_by_state
 
 
-def _with_quiet_periods(counts: DataFrame, **periods: Column) -> DataFrame:
-    """Give each state name a row for every combination of the generated periods, with 0 strikes where it had none.
+def _with_quiet_periods(tallied: DataFrame, period: str, first: int | date, last: int | date, *measures: Column | str) -> DataFrame:
+    """A row for each state name and every period from ``first`` to ``last``, with 0 strikes where it had none.
 
-    A name's counts are gathered into one map, no larger than the calendar, so that the strikes are read only once.
+    A name's rows are gathered into one list, no longer than the calendar, so that the strikes are read only once.
     """
-    measures = [name for name in counts.columns if name != "state_name" and name not in periods]
-    entry = F.struct(F.struct(*periods), F.struct(*measures))
-    calendar = counts.groupBy("state_name").agg(F.map_from_entries(F.collect_list(entry)).alias("active"))
-    for name, generator in periods.items():
-        calendar = calendar.withColumn(name, generator)
-    found = calendar.withColumn("found", F.try_element_at("active", F.struct(*periods)))
-    return found.select("state_name", *periods, "found.*").fillna(0, ["total_strikes"])
+    entry = F.struct(period, F.struct("total_strikes", *measures).alias("found"))
+    lists = tallied.groupBy("state_name").agg(F.collect_list(entry).alias("active"))
+    periods = F.array_union(F.col("active")[period], F.sequence(F.lit(first), F.lit(last)))
+    rows = lists.select("state_name", F.inline(F.arrays_zip(periods, "active.found")).alias(period, "found"))
+    return rows.select("state_name", period, "found.*").fillna(0, ["total_strikes"])
 
 
 def monthly_counts(strikes: DataFrame, states: DataFrame, years: range) -> DataFrame:
     """Strikes per state name, ``strike_year`` and ``month_no``, quiet months included."""
-    counts = tally_by_state(
-        in_years(strikes, years), states, strike_year=utc_year("strike_time"), month_no=F.month(date_in("strike_time"))
-    ).select("state_name", "strike_year", "month_no", "total_strikes")
-    return _with_quiet_periods(counts, strike_year=each_of(years), month_no=each_of(range(1, 13)))
+    month, day = F.col("month"), date_in("strike_time")
+    counts = tally_by_state(in_years(strikes, years), states, month=F.year(day) * 12 + F.month(day) - 1)
+    return _with_quiet_periods(counts, "month", years[0] * 12, years[-1] * 12 + 11).select(
+        "state_name", F.floor(month / 12).cast("int").alias("strike_year"), (month % 12 + 1).alias("month_no"), "total_strikes"
+    )
 
 
 def seasonal_cycle(strikes: DataFrame, states: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
@@ -58,10 +56,8 @@ def seasonal_cycle(strikes: DataFrame, states: DataFrame, years: range = REPORT_
 
 def hourly_cycle(strikes: DataFrame, states: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per state name and hour of the local day: its strikes, their share of the state's, and their mean radiance."""
-    counts = tally_by_state(strikes, states, local_hour=hour_in("strike_time", zone)).select(
-        "state_name", "local_hour", "total_strikes", "cg_count", avg_radiance()
-    )
-    hours = _with_quiet_periods(counts, local_hour=each_of(range(24))).fillna(0, ["cg_count"])
+    counts = tally_by_state(strikes, states, local_hour=hour_in("strike_time", zone))
+    hours = _with_quiet_periods(counts, "local_hour", 0, 23, "cg_count", avg_radiance()).fillna(0, ["cg_count"])
     share = F.col("total_strikes") / F.sum("total_strikes").over(Window.partitionBy("state_name"))
     return hours.select(
         "state_name", "local_hour", "total_strikes", "cg_count", share.alias("hour_share"), "avg_radiance"
@@ -71,7 +67,7 @@ def hourly_cycle(strikes: DataFrame, states: DataFrame, zone: str = LOCAL_ZONE)
 def yearly_trend(strikes: DataFrame, states: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """Per state name and year: its strikes, the change from the year before, and the least-squares trend."""
     counts = tally_by_state(in_years(strikes, years), states, strike_year=utc_year("strike_time"))
-    series = _with_quiet_periods(counts.select("state_name", "strike_year", "total_strikes"), strike_year=each_of(years))
+    series = _with_quiet_periods(counts, "strike_year", years[0], years[-1])
     total, in_state = F.col("total_strikes"), Window.partitionBy("state_name")
     previous = F.lag(total).over(in_state.orderBy("strike_year"))
 
@@ -91,8 +87,7 @@ def yearly_trend(strikes: DataFrame, states: DataFrame, years: range = REPORT_YE
 def rolling_activity(strikes: DataFrame, states: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """A gap-free daily series per state name, with 7-day and year-to-date totals and a flag for 30-day highs."""
     counts = tally_by_state(in_years(strikes, years), states, strike_date=date_in("strike_time"))
-    every_day = F.explode(F.sequence(F.lit(date(years[0], 1, 1)), F.lit(date(years[-1], 12, 31))))
-    series = _with_quiet_periods(counts.select("state_name", "strike_date", "total_strikes"), strike_date=every_day)
+    series = _with_quiet_periods(counts, "strike_date", date(years[0], 1, 1), date(years[-1], 12, 31))
     total = F.col("total_strikes")
     by_day = Window.partitionBy("state_name").orderBy("strike_date")
     in_year = Window.partitionBy("state_name", F.year("strike_date")).orderBy("strike_date")

@@ -13,6 +13,8 @@ from boltgrid.functions.times import micros, slot_start, time_slot
 from boltgrid.operators.components import neighbouring_boxes, per_box, with_component
 from boltgrid.sources.scratch import stage
 
+_NAME_COLUMNS = ("first_slot", "first_cell_y", "first_cell_x")
+
 
 @dataclass(frozen=True)
 class StormGrid:
@@ -32,11 +34,8 @@ def _boxes_with_storm(strikes: DataFrame, grid: StormGrid, *measures: Column) ->
 
 def _storm_name(grid: StormGrid) -> list[Column]:
     storm = F.col("storm")
-    return [
-        slot_start(storm.slot, micros(grid.slot)).alias("first_slot"),
-        storm.cell_y.alias("first_cell_y"),
-        storm.cell_x.alias("first_cell_x"),
-    ]
+    parts = slot_start(storm.slot, micros(grid.slot)), storm.cell_y, storm.cell_x
+    return [part.alias(name) for part, name in zip(parts, _NAME_COLUMNS)]
 
 
 def find_storms(strikes: DataFrame, grid: StormGrid = StormGrid()) -> DataFrame:
@@ -78,3 +77,22 @@ def track_storms(strikes: DataFrame, grid: StormGrid = StormGrid()) -> DataFrame
         without_noise(distance(centre, F.lag(centre).over(in_order))).alias("moved_deg"),
         (total - F.lag(total).over(in_order)).alias("strike_change"),
     )
+
+
+def sudden_surges(tracks: DataFrame, history: int = 5, sigmas: int = 2, least_strikes: int = 10) -> DataFrame:
+    """The steps of storm tracks at which the strike rate jumps, which often comes before hail and damaging wind.
+
+    A jump is a rise of more than ``sigmas`` standard deviations of the storm's previous ``history`` changes, to at
+    least ``least_strikes`` (after Schultz, Petersen and Carey, 2009). ``usual_change`` is that deviation.
+    """
+    change = F.col("strike_change").cast("double")
+    earlier = Window.partitionBy(*_NAME_COLUMNS).orderBy("step_no").rowsBetween(-history, -1)
+    # The variance times history * (history - 1), a whole number, so that a rise exactly at the limit is no jump.
+    spread, scale = F.col("spread"), history * (history - 1)
+    return (
+        tracks.withColumn("spread", history * F.sum(change**2).over(earlier) - F.sum(change).over(earlier) ** 2)
+        .where((F.col("step_no") > history + 1) & (F.col("total_strikes") >= least_strikes))
+        .where((change > 0) & (change**2 * scale > sigmas**2 * spread))
+        .withColumn("usual_change", F.sqrt(spread / scale))
+        .drop("spread", "moved_deg")
+    )

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from boltgrid.domain import BORDER_TOLERANCE
 from boltgrid.operators.assignment import Mode, index_states
-from boltgrid.plans import boundaries, enrich, layout, load, migrate, repair
+from boltgrid.plans import boundaries, enrich, layout, load, migrate, refresh, repair
 from boltgrid.plans.csv_ingest import CSV_FILES, ingest_csv
 from boltgrid.plans.export import export_csv
 from boltgrid.plans.ingest import IngestOptions
 from boltgrid.plans.install import install
-from boltgrid.plans.refresh import refresh
 from boltgrid.session import build_session
 from boltgrid.sources.geojson_files import read_features
 from boltgrid.sources.store import Store
@@ -80,13 +79,15 @@ def _parser() -> argparse.ArgumentParser:
     for options in (ingest, watch):
         _add_csv_options(options)
         options.add_argument("--enrich", action="store_true", help="assign states and update the derived tables too")
+        options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
     assign = command("assign-states", _assign_states, "give the stored strikes their states")
     assign.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.TWO_PASS)
     assign.add_argument("--tolerance", type=float, default=BORDER_TOLERANCE, help="in degrees, for the second pass")
     command("clear-states", lambda store, _: enrich.undo_enrichment(store), "clear every strike's state")
 
-    command("refresh", lambda store, _: refresh(store), "recompute the master table and the daily summary")
+    command("refresh", lambda store, _: refresh.refresh(store), "recompute the derived tables and audit their keys")
+    command("update", lambda store, _: refresh.update(store), "take new strikes into the derived tables")
     command("dedupe", _dedupe, "keep one stored row per event id")
     rewrite = command("rewrite", lambda store, args: _LAYOUTS[args.by](store), "compact and sort the strikes")
     rewrite.add_argument("--by", choices=list(_LAYOUTS), default="time")
@@ -118,7 +119,8 @@ def _features(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest_options(store: Store, args: argparse.Namespace) -> IngestOptions:
-    return replace(CSV_FILES, states=index_states(store.read(STATES)), update_derived=True) if args.enrich else CSV_FILES
+    states = index_states(store.read(STATES)) if args.enrich else None
+    return replace(CSV_FILES, states=states, update_derived=args.enrich, multiline=args.multiline)
 
 
 def _install(store: Store, args: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Fields of single CSV lines.
+"""Records and fields of CSV text.
 
 Spark's CSV reader binds one schema to all files of a scan. Incoming files each have their own column order, so
 their lines are split here and bound to names by a join.
@@ -7,7 +7,14 @@ their lines are split here and bound to names by a join.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_RECORD_AND_END = rf"((?:(?:{_QUOTED})?+[^,\n]*+,)*+(?:{_QUOTED})?+[^\n]*+)\n?"
+
+
+def split_records(text: Column) -> Column:
+    """Split a whole file at the line feeds outside quoted fields."""
+    return F.regexp_extract_all(text, F.lit(_RECORD_AND_END), 1)
 
 
 def split_fields(line: Column) -> Column:

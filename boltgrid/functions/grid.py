@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import is_located
-from boltgrid.functions.numbers import clamp, floor_div
+from boltgrid.functions.numbers import clamp, floor_div, shift_right
 from boltgrid.functions.sharing import given
 
 MICRODEGREES = 1_000_000
@@ -54,7 +54,7 @@ def hilbert_position(point: Column) -> Column:
 
     def walk(cell: Column) -> Column:
         def step(so_far: Column, shift: Column) -> Column:
-            x, y = (F.call_function("shiftright", cell[axis], shift) % 16 for axis in "xy")
+            x, y = (shift_right(cell[axis], shift) % 16 for axis in "xy")
             return F.shiftleft(F.shiftright(so_far, 2), 10) + table[(so_far % 4 * 256 + x * 16 + y).cast("int")]
 
         return F.aggregate(F.sequence(F.lit(26), F.lit(2), F.lit(-4)), F.lit(0).cast("bigint"), step)

@@ -16,6 +16,16 @@ def ceil_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) + (value % divisor > 0).cast("int")
 
 
+def shift_right(value: Column, bits: Column) -> Column:
+    """An arithmetic shift by a number of bits that varies by row."""
+    return F.call_function("shiftright", value, bits)
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit word in which only the given bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return value.isNotNull() & (F.abs(value) < math.inf)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.functions.grid import map_cell
+from boltgrid.functions.numbers import single_bit
 from boltgrid.functions.times import MINUTE, instant, slot_start, time_slot
 from boltgrid.models.inputs import HOLDOUT_START, is_held_out
 from boltgrid.models.linear import Evaluation, Features, LinearModel, fit_classifier
@@ -34,7 +35,7 @@ def cell_activity(strikes: DataFrame) -> DataFrame:
         per_box(
             strikes.select("strike_time", time_slot("strike_time", _SLOT).alias("slot"), *map_cell(CELL_SIZE)),
             F.count("*").alias("total_strikes"),
-            F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), minute))).alias("own"),
+            F.bit_count(F.bit_or(single_bit(minute))).alias("own"),
             F.min(minute).alias("first_minute"),
             F.max(minute).alias("last_minute"),
         )

@@ -50,6 +50,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
     edges = edges.toDF("source", "target")
     node_type = edges.schema["source"].dataType
     local_roots = StructType().add("node", node_type).add("root", node_type)
+    # A fixed order makes a lost task cut the same chunks when it runs again.
+    in_order = [f"{end}.{field}" for end in edges.columns for field in node_type.names]
+    edges = edges.sortWithinPartitions(*in_order)
     roots = F.col("roots")
     passes = []
     while True:
@@ -64,7 +67,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
             break
         ties = shared.select(roots[0].alias("least"), F.explode(F.slice(roots, 2, F.size(roots))).alias("other"))
         both_ways = ties.distinct().select(F.inline(F.array(_edge("least", "other"), _edge("other", "least"))))
-        edges = both_ways.sort("source", "target")
+        edges = both_ways.sort(*in_order)
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -1,16 +1,17 @@
 """Telling new events from known and repeated ones.
 
-The stored table dwarfs any batch, so it is only ever filtered by the batch's ids, never shuffled to meet them
-unless the batch is too large to broadcast. Both sides are reduced per id before they are joined, so an id that
-comes very often costs no more than another.
+The stored side dwarfs any batch, so it is only ever filtered by the batch's ids, never shuffled to meet them unless
+the batch is too large to broadcast. Both sides are reduced per id before they are joined, so an id that comes very
+often costs no more than another.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.domain import FEED_FIELDS
+from boltgrid.functions.numbers import single_bit
 from boltgrid.operators.constraints import repeated_keys
 from boltgrid.operators.joins import fits_broadcast, join_lookup
 from boltgrid.sources.scratch import stage
@@ -33,12 +34,20 @@ def stored_rows_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return join_lookup(stored, incoming.select("event_id").distinct(), ["event_id"], "left_semi")
 
 
-def known_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The distinct incoming ids that are already stored."""
-    stored_ids, incoming_ids = stored.select("event_id"), incoming.select("event_id")
-    if fits_broadcast(incoming_ids):
-        return stored_ids.join(F.broadcast(incoming_ids), "event_id", "left_semi").distinct()
-    return stored_ids.distinct().join(incoming_ids.distinct(), "event_id", "left_semi")
+def id_words(strikes: DataFrame) -> DataFrame:
+    """The exact set of a table's ids, as the ``bits`` of each ``word`` of 64 consecutive ids.
+
+    Detectors number their events in sequence, so this has up to 64 times fewer rows than the table.
+    """
+    return strikes.groupBy(_word()).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def _word() -> Column:
+    return F.shiftright("event_id", 6).alias("word")
+
+
+def _bit() -> Column:
+    return single_bit(F.col("event_id").bitwiseAND(63))
 
 
 def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -48,9 +57,19 @@ def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return firsts.select("event_id", "first.*")
 
 
-def new_strikes(incoming: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first incoming row of each id that is not stored. A stored row wins even if its values differ."""
-    return first_per_id(incoming, order).join(known_ids(stored, incoming), "event_id", "left_anti")
+def new_strikes(incoming: DataFrame, stored_ids: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first incoming row of each id that is not among the :func:`id_words` of the stored table."""
+    words = incoming.select(_word())
+    if fits_broadcast(words):
+        stored_ids = stored_ids.join(F.broadcast(words), "word", "left_semi")
+    known = stored_ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return (
+        first_per_id(incoming, order)
+        .withColumn("word", _word())
+        .join(known, "word", "left")
+        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0)
+        .drop("word", "bits")
+    )
 
 
 def compare_resent(incoming: DataFrame, stored: DataFrame) -> DataFrame:

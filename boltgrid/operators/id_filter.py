@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.functions.numbers import single_bit
 from boltgrid.operators.joins import join_lookup
 
 _WORDS = tuple(f"word_{number}" for number in range(8))
@@ -38,5 +39,4 @@ def _block(blocks: int) -> Column:
 
 
 def _bit(word: str) -> Column:
-    position = F.shiftrightunsigned(F.xxhash64("event_id", F.lit(1)), 6 * _WORDS.index(word)).bitwiseAND(63)
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    return single_bit(F.shiftright(F.xxhash64("event_id", F.lit(1)), 6 * _WORDS.index(word)).bitwiseAND(63))

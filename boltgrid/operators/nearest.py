@@ -23,7 +23,7 @@ from boltgrid.functions.geometry import (
     segment_distances,
 )
 from boltgrid.functions.grid import cell_key
-from boltgrid.functions.numbers import each_of
+from boltgrid.functions.numbers import each_of, shift_right
 from boltgrid.operators.joins import join_lookup, with_computed
 from boltgrid.operators.kernels import possibly_nearest
 from boltgrid.operators.polygon_index import shape_edges
@@ -47,15 +47,11 @@ def _occupied_cells(points: DataFrame, shift: int) -> DataFrame:
 
 
 def _cell_of(point: Column, shift: Column) -> tuple[Column, Column]:
-    return _coarser(finest_cell(point.x), shift), _coarser(finest_cell(point.y), shift)
-
-
-def _coarser(cell: Column, shift: Column) -> Column:
-    return F.call_function("shiftright", cell, shift)
+    return shift_right(finest_cell(point.x), shift), shift_right(finest_cell(point.y), shift)
 
 
 def _merged_cells(cells: DataFrame, shift: Column, *keys: str) -> DataFrame:
-    coarse = (_coarser(F.col(name), shift).alias(name) for name in ("cell_x", "cell_y"))
+    coarse = (shift_right(F.col(name), shift).alias(name) for name in ("cell_x", "cell_y"))
     return cells.groupBy(*keys, *coarse).agg(F.sum("rows").alias("rows"), box_of_boxes(F.col("extent")).alias("extent"))
 
 

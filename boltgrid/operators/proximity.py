@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import bounding_box, box_around, box_covers, distance, is_located, make_point
-from boltgrid.functions.numbers import clamp, is_finite
+from boltgrid.functions.numbers import clamp, is_finite, shift_right
 from boltgrid.operators.joins import join_lookup
 
 # Cells at level n are 4^n times as wide as the finest. Positions beyond the map's limit share its outermost cells.
@@ -20,7 +20,7 @@ def finest_cell(coordinate: Column) -> Column:
 
 
 def _at_level(cell: Column, level: Column) -> Column:
-    return F.call_function("shiftright", cell, 2 * level)
+    return shift_right(cell, 2 * level)
 
 
 def _key(level: Column, cell_x: Column, cell_y: Column) -> Column:

@@ -116,6 +116,12 @@ def check_rows(raw: DataFrame, area: Area = COVERAGE) -> DataFrame:
     return with_parsed_fields(raw).withColumn("failed_rules", sum(bits))
 
 
+def without_valid_text(checked: DataFrame, *keep: str) -> DataFrame:
+    """Blank the raw columns of valid rows, other than those in ``keep``. Only rejects need them once parsed."""
+    raw = (name for name in checked.columns if name not in (*keep, *CHECK_COLUMNS))
+    return checked.withColumns({name: F.when(~is_valid(), checked[f"`{name}`"]) for name in raw})
+
+
 def is_valid() -> Column:
     """Whether a checked row passed every rule."""
     return F.col("failed_rules") == 0

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boltgrid.operators.csv_records import bind_records, file_headers, reject_file_lines
-from boltgrid.operators.validation import CHECK_COLUMNS, check_rows, is_valid, rejected_rows, valid_strikes
+from boltgrid.operators.validation import (
+    CHECK_COLUMNS,
+    check_rows,
+    is_valid,
+    rejected_rows,
+    valid_strikes,
+    without_valid_text,
+)
 from boltgrid.plans.ingest import IngestOptions, append_new_strikes
 from boltgrid.sources.csv_files import numbered_lines, scan_text
 from boltgrid.sources.files import SharedPath
@@ -39,7 +46,7 @@ def ingest_csv(
     spark: SparkSession, input_path: str, store_path: str, reject_path: str, options: IngestOptions = CSV_FILES
 ) -> DataFrame:
     """Ingest a CSV file, or all files below a folder in name order, in one commit. Returns their ledger rows."""
-    text = scan_text(spark, input_path)
+    text = scan_text(spark, input_path, options.multiline)
     require_apart(spark, input_path, store_path, reject_path)
     with Store(spark, store_path).change(f"ingest {input_path}") as change:
         return ingest_text(change, text, replace(options, reject_path=reject_path))
@@ -57,10 +64,12 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
     with scratch_scope():
         lines = numbered_lines(text)
         headers = stage(file_headers(lines.where(F.col("line_id") == 1)))
-        checked = stage(check_rows(bind_records(lines, headers), options.area).select(*lines.columns, *CHECK_COLUMNS))
+        records = check_rows(bind_records(lines, headers), options.area).select(*lines.columns, *CHECK_COLUMNS)
+        checked = stage(without_valid_text(records, "file_name", "line_id"))
         valid = valid_strikes(checked, "file_name", "line_id").withColumnRenamed("line_id", "row_id")
         added = append_new_strikes(change, valid, ["file_name", "row_id"], options)
-        ledger = change.append(LEDGER, _ledger_rows(headers, checked, added).withColumn("version", F.lit(change.number)))
+        entries = _ledger_rows(headers, checked, added).withColumn("version", F.lit(change.number))
+        ledger = change.append(LEDGER, entries)
 
         refused = F.count_if(F.col("status") == "refused").alias("refused_files")
         totals = ledger.agg(refused, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)).first()

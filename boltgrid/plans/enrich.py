@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from boltgrid.domain import BORDER_TOLERANCE
 from boltgrid.operators.assignment import Mode, assign_states, clear_states, index_states
+from boltgrid.plans.load import strikes_to_rewrite
 from boltgrid.plans.refresh import rebuild_derived
 from boltgrid.sources.scratch import scratch_scope
 from boltgrid.sources.store import Change, Store
@@ -14,10 +15,15 @@ from boltgrid.tables import STATES, STRIKES
 log = logging.getLogger(__name__)
 
 
-def enrich_states(store: Store, mode: Mode = Mode.TWO_PASS, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
-    """Assign states to the stored strikes. Returns them as stored, with ``old_state_id`` and ``match_pass``."""
+def enrich_states(
+    store: Store, mode: Mode = Mode.TWO_PASS, tolerance: float = BORDER_TOLERANCE, strikes: DataFrame | None = None
+) -> DataFrame:
+    """Assign states to the strike table. Returns it as stored, with ``old_state_id`` and ``match_pass``.
+
+    The rows come from the store's strike table, unless ``strikes`` gives others to take its place.
+    """
     with store.change(f"assign states ({mode})") as change:
-        return store_with_states(change, change.read(STRIKES), mode, tolerance)
+        return store_with_states(change, strikes_to_rewrite(change, strikes), mode, tolerance)
 
 
 def store_with_states(change: Change, strikes: DataFrame, mode: Mode, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
@@ -34,10 +40,5 @@ def store_with_states(change: Change, strikes: DataFrame, mode: Mode, tolerance:
 def undo_enrichment(store: Store) -> None:
     """Clear every strike's state, leaving all else as it is."""
     with store.change("clear states") as change:
-        store_without_states(change)
-
-
-def store_without_states(change: Change) -> None:
-    """The work of :func:`undo_enrichment`, as part of a larger change."""
-    change.replace(change.layout(STRIKES), clear_states(change.read(STRIKES)))
-    rebuild_derived(change)
+        change.replace(change.layout(STRIKES), clear_states(change.read(STRIKES)))
+        rebuild_derived(change)

@@ -14,12 +14,19 @@ from boltgrid.operators.batching import ordered_batches
 from boltgrid.operators.dedup import new_strikes, stored_rows_of
 from boltgrid.operators.joins import join_lookup
 from boltgrid.operators.polygon_index import PolygonIndex
-from boltgrid.operators.validation import check_rows, is_valid, rejected_rows, require_columns, valid_strikes
+from boltgrid.operators.validation import (
+    check_rows,
+    is_valid,
+    rejected_rows,
+    require_columns,
+    valid_strikes,
+    without_valid_text,
+)
 from boltgrid.operators.views import strike_rows
-from boltgrid.plans.refresh import extend_derived
+from boltgrid.plans.refresh import catch_up, update_derived
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Change, Store, Table, Version
-from boltgrid.tables import STRIKES
+from boltgrid.tables import STORED_IDS, STRIKES
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +41,7 @@ class IngestOptions:
     ``source`` names it; its rejects and its progress are kept under that name. Rejects go below ``reject_path``
     if given, else into the store. With ``states``, an index with a border tolerance, new strikes get their states
     before they are stored. With ``update_derived``, they also enter the master table and the daily summary.
+    ``multiline`` lets quoted CSV fields hold line breaks, at the price of reading each file whole.
     """
 
     source: str = "feed"
@@ -41,6 +49,7 @@ class IngestOptions:
     reject_path: str | None = None
     states: PolygonIndex | None = None
     update_derived: bool = False
+    multiline: bool = False
     loaded_at: datetime | None = None
 
     @property
@@ -90,9 +99,9 @@ def ingest_feed_in_batches(
 def ingest_batch(change: Change, batch: DataFrame, options: IngestOptions) -> IngestCounts:
     """Add one batch of feed rows to a change. The text is parsed once, whatever is derived from it."""
     with scratch_scope():
-        checked = stage(check_rows(batch, options.area))
+        origin = origin_columns(batch)
+        checked = stage(without_valid_text(check_rows(batch, options.area), *origin))
         total, rejected = checked.agg(F.count("*"), F.count_if(~is_valid())).first()
-        origin = [name for name in ("file_name", "row_id") if name in batch.columns]
         inserted = append_new_strikes(change, valid_strikes(checked, *origin), ["row_id"], options).count()
         if rejected:
             quarantine(change, rejected_rows(checked, options.area), options)
@@ -102,15 +111,21 @@ def ingest_batch(change: Change, batch: DataFrame, options: IngestOptions) -> In
     return counts
 
 
+def origin_columns(feed: DataFrame) -> list[str]:
+    """The columns of a feed that are stored with each strike to say where it came from."""
+    return [name for name in ("file_name", "row_id") if name in feed.columns]
+
+
 def append_new_strikes(change: Change, valid: DataFrame, order: Sequence[str], options: IngestOptions) -> DataFrame:
     """Append the first valid row, by ``order``, of each id that is not stored yet. Returns the appended rows."""
     change.create(STRIKES)
-    fresh = new_strikes(valid, change.read(STRIKES), order)
+    catch_up(change, STORED_IDS)
+    fresh = new_strikes(valid, change.read(STORED_IDS), order)
     if options.states:
         fresh = assign_states(fresh, options.states)
     added = change.append(STRIKES, strike_rows(fresh, options.loaded_at))
     if options.update_derived:
-        extend_derived(change, added)
+        update_derived(change)
     return added
 
 
@@ -141,7 +156,8 @@ def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = I
     Gives each ``row_id`` its ``outcome``, its parsed ``event_id``, the ``stored_copies`` of that id in the strike
     table, and its own ``reject_copies`` in the reject output.
     """
-    rows = stage(check_rows(feed, options.area).select("row_id", F.when(is_valid(), F.col("parsed.event_id")).alias("event_id")))
+    valid_id = F.when(is_valid(), F.col("parsed.event_id")).alias("event_id")
+    rows = stage(check_rows(feed, options.area).select("row_id", valid_id))
     stored = stage(
         stored_rows_of(version.read(STRIKES), rows)
         .groupBy("event_id")

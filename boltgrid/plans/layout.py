@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.functions.grid import hilbert_position
+from boltgrid.plans.load import strikes_to_rewrite
 from boltgrid.sources.store import Store, Table
 from boltgrid.tables import STRIKES
 
@@ -28,30 +29,29 @@ class RewriteError(RuntimeError):
 def cluster_by_time(store: Store, strikes: DataFrame | None = None) -> None:
     """Store the strike table in order of time and then state within each year, for short time ranges.
 
-    This and the other rewrites take their rows from the strike table, unless ``strikes`` gives rows in its form.
+    This and the other rewrites take their rows from the strike table, unless ``strikes`` gives others.
     """
-    _rewrite(store, STRIKES, store.read(STRIKES) if strikes is None else strikes)
+    _rewrite(store, STRIKES, strikes)
 
 
 def split_by_intensity(store: Store, strikes: DataFrame | None = None) -> None:
     """Store the strike table with a folder per year and intensity class. Later appends keep to that layout."""
-    table = replace(STRIKES, partition_by=("strike_year", "intensity_category"))
-    _rewrite(store, table, store.read(STRIKES) if strikes is None else strikes)
+    _rewrite(store, replace(STRIKES, partition_by=("strike_year", "intensity_category")), strikes)
 
 
 def cluster_by_location(store: Store, strikes: DataFrame | None = None) -> None:
     """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries."""
-    rows = store.read(STRIKES) if strikes is None else strikes
-    _rewrite(store, STRIKES_BY_LOCATION, rows.withColumn("curve_position", hilbert_position(F.col("geom"))))
+    _rewrite(store, STRIKES_BY_LOCATION, strikes, curve_position=hilbert_position(F.col("geom")))
 
 
-def _rewrite(store: Store, table: Table, rows: DataFrame) -> None:
+def _rewrite(store: Store, table: Table, strikes: DataFrame | None, **sort_keys: Column) -> None:
     with store.change(f"rewrite {table.name}") as change:
+        rows = strikes_to_rewrite(change, strikes)
         expected = count, _ = _fingerprint(rows, table)
         files = max(count // _ROWS_PER_FILE + 1, min(store.spark.sparkContext.defaultParallelism, count // 10_000))
         row_group = min(max(count // _LEAST_ROW_GROUPS, _ROW_GROUP_SIZES[0]), _ROW_GROUP_SIZES[1])
         # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
-        placed = rows.withColumn("place", F.monotonically_increasing_id())
+        placed = rows.withColumns({**sort_keys, "place": F.monotonically_increasing_id()})
         ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
         written = change.replace(table, ranged, options={"parquet.block.row.count.limit": row_group})
         if (found := _fingerprint(written, table)) != expected:
@@ -61,5 +61,5 @@ def _rewrite(store: Store, table: Table, rows: DataFrame) -> None:
 
 def _fingerprint(rows: DataFrame, table: Table) -> tuple:
     """The number of rows and a checksum of their values that does not depend on their order."""
-    values: list[Column] = [F.col(name).cast(kind) for name, kind in table.columns.items()]
+    values = [F.col(name).cast(kind) for name, kind in table.columns.items()]
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first())

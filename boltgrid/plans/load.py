@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boltgrid.functions.parsing import parse_point
 from boltgrid.operators.constraints import check_constraints
 from boltgrid.operators.views import strike_rows
-from boltgrid.sources.store import Store, Table
+from boltgrid.sources.store import Change, Store, Table
 from boltgrid.sources.synthetic import generate_strikes
 from boltgrid.tables import STATES, STRIKES
 
@@ -27,6 +27,11 @@ def import_tables(store: Store, strikes: DataFrame | None = None, states: DataFr
             change.replace(change.layout(STRIKES), strike_rows(strikes))
 
 
+def strikes_to_rewrite(change: Change, given: DataFrame | None) -> DataFrame:
+    """The input of a job that rewrites the strike table: that table, or given rows to import on the way."""
+    return change.read(STRIKES) if given is None else strike_rows(given)
+
+
 def bulk_load(store: Store, offered: DataFrame, loaded_at: datetime | None = None) -> dict[str, int]:
     """Append the typed rows that meet the strike table's constraints, and return how many were and were not.
 

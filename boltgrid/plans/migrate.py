@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.operators.joins import union_all
-from boltgrid.plans.refresh import drop_key_reports, rebuild_derived
+from boltgrid.plans.refresh import drop_derived, rebuild
 from boltgrid.sources.store import Change, Store, Table, Version
 from boltgrid.tables import BASE_TABLES, DERIVED_TABLES, STRIKES
 
@@ -19,20 +19,23 @@ def upgrade(store: Store) -> None:
 
 def create_tables(change: Change) -> None:
     """The work of :func:`upgrade`, as part of a larger change."""
-    needs_rows = change.has(STRIKES) and not all(map(change.has, DERIVED_TABLES))
-    for table in (*BASE_TABLES, *DERIVED_TABLES):
+    has_strikes = change.has(STRIKES)
+    for table in BASE_TABLES:
+        change.create(table)
+    for table in DERIVED_TABLES:
+        if has_strikes and not change.has(table):
+            rebuild(change, table)
         change.create(table)
-    if needs_rows:
-        rebuild_derived(change)
 
 
 def roll_back(store: Store, everything: bool = False) -> None:
     """Drop the derived tables if they exist. With ``everything``, drop all tables and forget all jobs' progress."""
     with store.change("roll back") as change:
-        drop_key_reports(change)
-        for table in change.table_names() if everything else DERIVED_TABLES:
-            change.drop(table)
+        for table in DERIVED_TABLES:
+            drop_derived(change, table)
         if everything:
+            for name in change.table_names():
+                change.drop(name)
             change.progress.clear()
 
 

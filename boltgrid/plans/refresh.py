@@ -1,71 +1,118 @@
-"""Keeping the master table and the daily summary in step with the base tables."""
+"""Keeping the tables that are computed from the strikes in step with them, in full or by what was appended."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from boltgrid.operators.constraints import repeated_keys
+from boltgrid.operators.dedup import id_words
 from boltgrid.operators.views import daily_summary, master_rows, merge_daily_summaries
-from boltgrid.plans.merge import accumulate_with, merge_into
+from boltgrid.plans.merge import Combine, accumulate_with, merge_into
+from boltgrid.sources.scratch import scratch_scope
 from boltgrid.sources.store import Change, Store, Table
-from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STRIKES
+from boltgrid.tables import DAILY_SUMMARY, DERIVED_TABLES, MASTER, STATES, STORED_IDS, STRIKES
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Recipe:
+    """How a table's ``rows`` follow from strikes and its ``lookups``. New rows are appended unless they ``combine``."""
+
+    rows: Callable[..., DataFrame]
+    lookups: tuple[Table, ...] = ()
+    unique_key: tuple[str, ...] = ()
+    combine: Combine | None = None
+
+
+_RECIPES = {
+    MASTER.name: _Recipe(master_rows, (STATES,), ("event_id",)),
+    DAILY_SUMMARY.name: _Recipe(
+        daily_summary, (STATES,), ("strike_date", "state_name"), accumulate_with(merge_daily_summaries)
+    ),
+    STORED_IDS.name: _Recipe(id_words),
+}
+
+
 def refresh(store: Store) -> dict[str, int]:
     """Recompute both derived tables and list their repeated keys. Readers keep the old version until all is done.
 
     Returns the number of repeated keys per table; the keys are in the tables ``<name>_key_breaches``.
     """
     with store.change("refresh") as change:
-        strikes, states = change.read(STRIKES), change.read(STATES)
-        refresh_master(change, strikes, states)
-        refresh_daily_summary(change, strikes, states)
+        for table in DERIVED_TABLES:
+            rebuild(change, table)
+            _report_repeated_keys(change, table)
     return change.report
 
 
-def refresh_master(change: Change, strikes: DataFrame, states: DataFrame) -> None:
-    """Recompute the master table in full, and report the event ids that occur more than once."""
-    _report_repeated_keys(change, MASTER, change.replace(MASTER, master_rows(strikes, states)), ["event_id"])
+def refresh_from(store: Store, table: Table, strikes: DataFrame, states: DataFrame) -> dict[str, int]:
+    """As :func:`refresh`, for one derived table whose base tables are kept outside the store."""
+    with store.change(f"refresh {table.name}") as change:
+        change.replace(table, _RECIPES[table.name].rows(strikes, states))
+        _report_repeated_keys(change, table)
+    return change.report
 
 
-def refresh_daily_summary(change: Change, strikes: DataFrame, states: DataFrame) -> None:
-    """Recompute the daily summary in full, and report the days on which namesakes of two regions were struck."""
-    summary = change.replace(DAILY_SUMMARY, daily_summary(strikes, states))
-    _report_repeated_keys(change, DAILY_SUMMARY, summary, ["strike_date", "state_name"])
+def update(store: Store) -> None:
+    """Bring the derived tables up to date, reading only new strikes wherever that gives the same result."""
+    with store.change("update") as change:
+        update_derived(change)
 
 
 def rebuild_derived(change: Change) -> None:
-    """Recompute both derived tables from the base tables as this change leaves them, without auditing keys."""
-    strikes, states = change.read(STRIKES), change.read(STATES)
-    change.replace(MASTER, master_rows(strikes, states))
-    change.replace(DAILY_SUMMARY, daily_summary(strikes, states))
-    drop_key_reports(change)
+    """Recompute both derived tables from the base tables as this change leaves them."""
+    for table in DERIVED_TABLES:
+        rebuild(change, table)
+
+
+def update_derived(change: Change) -> None:
+    """Let those derived tables that exist catch up with the base tables as this change leaves them."""
+    for table in filter(change.has, DERIVED_TABLES):
+        catch_up(change, table)
+
+
+def rebuild(change: Change, table: Table) -> None:
+    """Recompute a table from all strikes."""
+    recipe = _RECIPES[table.name]
+    sources = (STRIKES, *recipe.lookups)
+    drop_derived(change, table)
+    change.replace(table, recipe.rows(*map(change.read, sources)))
+    change.record_sources(table, sources)
 
 
-def extend_derived(change: Change, added: DataFrame) -> None:
-    """Take newly appended strikes into those derived tables that exist, without reading any other strike."""
-    if change.has(MASTER):
-        change.append(MASTER, master_rows(added, change.read(STATES)))
-    if change.has(DAILY_SUMMARY):
-        additions = daily_summary(added, change.read(STATES))
-        merge_into(change, DAILY_SUMMARY, additions, accumulate_with(merge_daily_summaries))
+def catch_up(change: Change, table: Table) -> None:
+    """Take in the strikes appended since a table was computed. If anything else has changed, recompute it."""
+    recipe, seen = _RECIPES[table.name], change.made_from(table)
+    same_lookups = seen is not None and all(seen[other.name] == change.position(other) for other in recipe.lookups)
+    appended = change.read_after(STRIKES, seen[STRIKES.name]) if same_lookups else None
+    if appended is None:
+        rebuild(change, table)
+    elif seen[STRIKES.name] != change.position(STRIKES):
+        additions = recipe.rows(appended, *map(change.read, recipe.lookups))
+        if recipe.combine:
+            with scratch_scope():
+                merge_into(change, table, additions, recipe.combine)
+        else:
+            change.append(table, additions)
+        change.record_sources(table, (STRIKES, *recipe.lookups))
 
 
-def drop_key_reports(change: Change) -> None:
-    """Drop the lists of repeated keys, which describe the derived tables as they were last refreshed."""
-    for table in (MASTER, DAILY_SUMMARY):
-        change.drop(_report_name(table))
+def drop_derived(change: Change, table: Table) -> None:
+    """Drop a derived table, if it exists, together with the list of its repeated keys."""
+    change.drop(table)
+    change.drop(_report_name(table))
 
 
 def _report_name(table: Table) -> str:
     return f"{table.name}_key_breaches"
 
 
-def _report_repeated_keys(change: Change, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    repeated, name = repeated_keys(rows, keys), _report_name(table)
+def _report_repeated_keys(change: Change, table: Table) -> None:
+    key, name = _RECIPES[table.name].unique_key, _report_name(table)
+    repeated = repeated_keys(change.read(table), key)
     change.report[name] = count = change.replace(Table.like(name, repeated), repeated).count()
     if count:
-        log.warning("%d values of (%s) repeat in %s; see table %s", count, ", ".join(keys), table.name, name)
+        log.warning("%d values of (%s) repeat in %s; see table %s", count, ", ".join(key), table.name, name)

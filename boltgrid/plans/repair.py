@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from boltgrid.operators.dedup import split_repeats
 from boltgrid.operators.validation import check_rows, valid_strikes
-from boltgrid.plans.ingest import IngestOptions, append_new_strikes, quarantine
-from boltgrid.plans.refresh import rebuild_derived
+from boltgrid.plans.ingest import IngestOptions, append_new_strikes, origin_columns, quarantine
+from boltgrid.plans.load import strikes_to_rewrite
+from boltgrid.plans.refresh import update_derived
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Store, Table
-from boltgrid.tables import DERIVED_TABLES, STRIKES
+from boltgrid.tables import STRIKES
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +32,16 @@ REPLAYED_ROWS = Table(
 )
 
 
-def remove_repeats(store: Store) -> DataFrame:
-    """Keep the first stored row of each event id. Returns the repaired table with each id's former ``copies``."""
+def remove_repeats(store: Store, strikes: DataFrame | None = None) -> DataFrame:
+    """Keep the first stored row of each event id. Returns the repaired table with each id's former ``copies``.
+
+    The rows come from the store's strike table, unless ``strikes`` gives others to take its place.
+    """
     with scratch_scope(), store.change("remove repeats") as change:
-        kept, removed = split_repeats(change.read(STRIKES))
+        kept, removed = split_repeats(strikes_to_rewrite(change, strikes))
         repaired = change.replace(change.layout(STRIKES), kept, also=["copies"])
         change.report["removed"] = change.append(REMOVED_STRIKES, removed).count()
-        if any(map(change.has, DERIVED_TABLES)):
-            rebuild_derived(change)
+        update_derived(change)
     log.info("repeated strikes: %s", change.report)
     return repaired
 
@@ -54,8 +57,7 @@ def replay_swapped(store: Store, options: IngestOptions = IngestOptions()) -> Da
             return change.read(REPLAYED_ROWS).limit(0)
         rejects = change.read(options.quarantine)
         swapped = rejects.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
-        origin = [name for name in ("file_name", "row_id") if name in rejects.columns]
-        repaired = stage(valid_strikes(check_rows(swapped, options.area), *origin))
+        repaired = stage(valid_strikes(check_rows(swapped, options.area), *origin_columns(rejects)))
         added = append_new_strikes(change, repaired, ["row_id"], options)
 
         change.drop(options.quarantine)

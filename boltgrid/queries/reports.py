@@ -72,6 +72,11 @@ def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.hotspot_scores(read_input(spark, data_dir, "strikes"))
 
 
+def thunder_day_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thunder days and ground strikes per square kilometre in an average year, for each half-degree cell."""
+    return maps.lightning_climate(read_input(spark, data_dir, "strikes"))
+
+
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strikes per year, region and state, with subtotals and a grand total."""
     return rollup_by_region(*read_inputs(spark, data_dir, "strikes", "states"))

@@ -78,6 +78,16 @@ SELECT * EXCLUDE k, (nearby_strikes - k * avg(total_strikes) OVER ())
 FROM neighbourhoods
 """
 
+THUNDER_DAY_MAP = f"""
+SELECT *, cg_count / 6 / (6371 * 6371 * radians(0.5) * abs(sin(radians(cell_y / 2 + 0.5)) - sin(radians(cell_y / 2))))
+    AS cg_per_sq_km_year
+FROM (
+    SELECT floor(2 * longitude)::INT AS cell_x, floor(2 * latitude)::INT AS cell_y,
+        count(DISTINCT strike_date) / 6 AS thunder_days_per_year, count(*) FILTER (flash_type = 'CG') AS cg_count
+    FROM {_SIX_YEARS} GROUP BY ALL
+)
+"""
+
 REGION_ROLLUP = f"""
 SELECT CASE grouping(strike_year, region, state_name) WHEN 0 THEN 'state' WHEN 1 THEN 'region' WHEN 3 THEN 'year'
         ELSE 'all' END AS level,

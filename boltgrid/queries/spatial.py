@@ -45,22 +45,23 @@ def upsert_state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("state_id", *_STATE_LABELS, vertex_count(F.col("geom")).alias("vertices"), "feature_no", "action")
 
 
+def _enriched(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
+    return enrich_states(store_holding(spark, data_dir, "states"), mode, strikes=read_input(spark, data_dir, "strikes"))
+
+
 def enrich_states_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored strikes after those without a state got the one that contains them."""
-    stored = enrich_states(store_holding(spark, data_dir, "strikes", "states"), Mode.FILL)
-    return stored.select(*located_event(), "old_state_id", "state_id")
+    return _enriched(spark, data_dir, Mode.FILL).select(*located_event(), "old_state_id", "state_id")
 
 
 def enrich_states_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored strikes after every one that lies inside a state was given to it."""
-    stored = enrich_states(store_holding(spark, data_dir, "strikes", "states"), Mode.OVERWRITE)
-    return stored.select(*located_event(), "old_state_id", "state_id")
+    return _enriched(spark, data_dir, Mode.OVERWRITE).select(*located_event(), "old_state_id", "state_id")
 
 
 def enrich_states_two_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored strikes after filling states by containment and then by closeness, with the pass that matched."""
-    stored = enrich_states(store_holding(spark, data_dir, "strikes", "states"), Mode.TWO_PASS)
-    return stored.select(*located_event(), "state_id", "match_pass")
+    return _enriched(spark, data_dir, Mode.TWO_PASS).select(*located_event(), "state_id", "match_pass")
 
 
 def rollback_state_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boltgrid.analytics.flashes import find_flashes
-from boltgrid.analytics.storms import find_storms, track_storms
+from boltgrid.analytics.flashes import find_flashes, stroke_counts
+from boltgrid.analytics.storms import find_storms, sudden_surges, track_storms
 from boltgrid.sources.dataset import read_input
 
 
@@ -12,6 +12,11 @@ def flash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_flashes(read_input(spark, data_dir, "strikes"))
 
 
+def flash_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many strokes flashes have, per year. A shift toward single strokes points to a fading detector."""
+    return stroke_counts(find_flashes(read_input(spark, data_dir, "strikes")))
+
+
 def storm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per storm: touching boxes of ten minutes by a tenth of a degree."""
     return find_storms(read_input(spark, data_dir, "strikes"))
@@ -20,3 +25,8 @@ def storm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storm's centre and strike rate, every ten minutes."""
     return track_storms(read_input(spark, data_dir, "strikes"))
+
+
+def lightning_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when a storm's strike rate rose far faster than in its past hour, as a sign of severe weather."""
+    return sudden_surges(track_storms(read_input(spark, data_dir, "strikes")))

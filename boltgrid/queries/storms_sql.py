@@ -26,6 +26,15 @@ SELECT min(event_id) AS first_event_id, min(strike_time) AS start_time, max(stri
 FROM nodes JOIN components USING (node) GROUP BY component
 """
 
+FLASH_MULTIPLICITY = f"""
+SELECT *, flashes / sum(flashes) OVER (PARTITION BY strike_year) AS year_share
+FROM (
+    SELECT year(make_timestamp(epoch_us(start_time)))::INT AS strike_year, strokes, count(*) AS flashes,
+        avg(epoch_us(end_time) - epoch_us(start_time)) / 1000 AS mean_duration_ms
+    FROM ({FLASH_GROUPS}) GROUP BY ALL
+)
+"""
+
 _STRIKES_WITH_STORM = f"""(
     WITH RECURSIVE boxed AS (
         SELECT *, epoch_us(time_bucket(INTERVAL 10 MINUTE, utc_time)) AS slot,
@@ -66,3 +75,12 @@ SELECT first_slot, first_cell_y, first_cell_x, step_no, slot_start, total_strike
     if(moved < 1e-9, 0, moved) AS moved_deg, strike_change
 FROM moves
 """
+
+LIGHTNING_JUMPS = f"""
+SELECT * EXCLUDE moved_deg, stddev_samp(strike_change) OVER earlier AS usual_change
+FROM ({STORM_TRACKS})
+WINDOW earlier AS (
+    PARTITION BY first_slot, first_cell_y, first_cell_x ORDER BY step_no ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
+)
+QUALIFY count(strike_change) OVER earlier = 5 AND total_strikes >= 10 AND strike_change > 2 * usual_change + 1e-9
+"""

@@ -9,7 +9,7 @@ from boltgrid.functions.times import TimeRange, date_in
 from boltgrid.operators.assignment import index_states
 from boltgrid.operators.filters import during, in_states, in_viewport, of_intensity
 from boltgrid.operators.joins import join_matching_nulls, union_all
-from boltgrid.operators.views import DAILY_KEYS, daily_summary, strike_rows
+from boltgrid.operators.views import DAILY_KEYS, strike_rows
 from boltgrid.plans import layout, migrate, refresh
 from boltgrid.plans.export import export_csv, read_export
 from boltgrid.plans.ingest import IngestOptions, ingest_feed
@@ -63,25 +63,23 @@ def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the master table, every strike with its class, state name and region, and read it back."""
     store = Store.temporary(spark)
-    with store.change("refresh master") as change:
-        refresh.refresh_master(change, *read_inputs(spark, data_dir, "strikes", "states"))
+    refresh.refresh_from(store, MASTER, *read_inputs(spark, data_dir, "strikes", "states"))
     return store.read(MASTER).select(*CLASSIFIED_OBSERVATION, *position(), "state_name", "region", "state_id", "created_at")
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily summary per state and read it back."""
     store = Store.temporary(spark)
-    with store.change("refresh daily summary") as change:
-        refresh.refresh_daily_summary(change, *read_inputs(spark, data_dir, "strikes", "states"))
+    refresh.refresh_from(store, DAILY_SUMMARY, *read_inputs(spark, data_dir, "strikes", "states"))
     return store.read(DAILY_SUMMARY).select(*DAILY_REPORT)
 
 
 def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the feed's new strikes were merged into it, and what each row gained."""
-    feed, strikes, states = read_inputs(spark, data_dir, "strike_feed", "strikes", "states")
+    feed, states = read_inputs(spark, data_dir, "strike_feed", "states")
     store = store_holding(spark, data_dir, "strikes", "states")
     with store.change("summarise") as change:
-        change.replace(DAILY_SUMMARY, daily_summary(strikes, states))
+        refresh.rebuild(change, DAILY_SUMMARY)
     before = store.read(DAILY_SUMMARY).select(*DAILY_KEYS, F.col("total_strikes").alias("before"))
     ingest_feed(store, feed, IngestOptions(states=index_states(states), update_derived=True))
 
@@ -93,7 +91,7 @@ def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_stored_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strike table repaired to one row per event id, with the number of copies each id had."""
-    repaired = remove_repeats(store_holding(spark, data_dir, "strikes"))
+    repaired = remove_repeats(Store.temporary(spark), read_input(spark, data_dir, "strikes"))
     return repaired.select(*OBSERVATION, "quality_flag", "state_id", "created_at", "copies")
 
 
@@ -120,7 +118,7 @@ def cluster_by_time_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the strikes in time order, and read one state's July 2023 from that copy."""
     strikes, states = read_inputs(spark, data_dir, "strikes", "states")
     store = Store.temporary(spark)
-    layout.cluster_by_time(store, strike_rows(strikes))
+    layout.cluster_by_time(store, strikes)
     july = during(store.read(STRIKES), TimeRange.of("2023-07-01", "2023-07-31"))
     return in_states(july, states, ["Quorvath"]).select(*OBSERVATION, "state_id")
 
@@ -128,7 +126,7 @@ def cluster_by_time_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the strikes by location, and read a one-degree viewport from that copy."""
     store = Store.temporary(spark)
-    layout.cluster_by_location(store, strike_rows(read_input(spark, data_dir, "strikes")))
+    layout.cluster_by_location(store, read_input(spark, data_dir, "strikes"))
     viewport = in_viewport(store.read(layout.STRIKES_BY_LOCATION), 87.5, 23.5, 88.5, 24.5)
     return viewport.select(*located_event(), "radiance")
 
@@ -136,6 +134,6 @@ def cluster_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_intensity_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the intensity classes apart, and read the High strikes of June to December 2025 from that copy."""
     store = Store.temporary(spark)
-    layout.split_by_intensity(store, strike_rows(read_input(spark, data_dir, "strikes")))
+    layout.split_by_intensity(store, read_input(spark, data_dir, "strikes"))
     high = of_intensity(store.read(STRIKES), "High")
     return during(high, TimeRange.of("2025-06-01", "2025-12-31")).select(*OBSERVATION)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boltgrid.functions.csv_text import split_records
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import stage
@@ -13,17 +14,22 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The raw text of a file, or of all files below a folder. Names starting with ``.`` or ``_`` are skipped."""
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(str(_existing(spark, path))), path)
+def scan_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The raw lines of a file, or of all files below a folder. Names starting with ``.`` or ``_`` are skipped.
+
+    With ``multiline``, a line goes on past line breaks inside quoted fields. Files can then not be split.
+    """
+    source = _existing(spark, path)
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=multiline), source, multiline)
 
 
-def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def watch_text(spark: SparkSession, folder: str, multiline: bool = False, max_files: int | None = None) -> DataFrame:
     """As :func:`scan_text`, but as a stream of the files that arrive, however old their timestamps."""
+    source = _existing(spark, folder)
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="100000d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(str(_existing(spark, folder))), folder)
+    return _with_origin(reader.text(folder, wholetext=multiline), source, multiline)
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -63,9 +69,8 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return source
 
 
-def _with_origin(text: DataFrame, path: str) -> DataFrame:
+def _with_origin(text: DataFrame, source: SharedPath, multiline: bool) -> DataFrame:
     """Name each line's file relative to the scanned folder."""
-    source = SharedPath(text.sparkSession, path)
     url = F.col("_metadata.file_path")
     if source.is_folder():
         depth = len([part for part in source.qualified().split("/") if part])
@@ -76,5 +81,5 @@ def _with_origin(text: DataFrame, path: str) -> DataFrame:
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
-        "value",
+        (F.explode(split_records(F.col("value"))) if multiline else F.col("value")).alias("value"),
     )

@@ -92,6 +92,21 @@ class Version:
         """All rows of a table."""
         return self._scan(self.definition(table), self._folders(table))
 
+    def position(self, table: Table) -> str:
+        """A token for a table's present content. It changes with every write."""
+        return "".join(self._folders(table)[-1:])
+
+    def read_after(self, table: Table, position: str) -> DataFrame | None:
+        """The rows appended since a :meth:`position`; ``None`` if the table was rewritten since."""
+        folders = ["", *self._folders(table)]
+        if position not in folders:
+            return None
+        return self._scan(self.definition(table), folders[folders.index(position) + 1 :])
+
+    def made_from(self, table: Table) -> dict[str, str] | None:
+        """The positions of the tables that a table was last computed from, if that is on record."""
+        return self._tables.get(table.name, {}).get("made_from")
+
     def _folders(self, table: Table | str) -> list[str]:
         return self._tables[_name(table)]["folders"] if self.has(table) else []
 
@@ -164,6 +179,10 @@ class Change(Version):
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
         self._point(stored, [*kept, self._write(stored, rows, {})])
 
+    def record_sources(self, table: Table, sources: Iterable[Table]) -> None:
+        """Note that a table reflects its sources as they are now. Its next write drops the note."""
+        self._tables[table.name]["made_from"] = {source.name: self.position(source) for source in sources}
+
     def layout(self, table: Table) -> Table:
         """The table as it is stored, or as given if it is new. Raises if the two cannot hold the same rows."""
         stored = self.definition(table) if self.has(table) else table

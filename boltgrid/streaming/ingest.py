@@ -38,7 +38,7 @@ def start_folder_ingest(
     Senders should write under a name that starts with ``.`` or ``_`` and rename the file when it is complete.
     """
     require_apart(store.spark, folder, str(store.root), reject_path)
-    text = watch_text(store.spark, folder, files_per_batch)
+    text = watch_text(store.spark, folder, options.multiline, files_per_batch)
     if not store.current().has(LEDGER):
         with store.change(f"create {LEDGER.name}") as change:
             change.create(LEDGER)

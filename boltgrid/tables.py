@@ -69,5 +69,8 @@ DAILY_SUMMARY = Table(
     sort_by=("strike_date", "state_name"),
 )
 
+# The stored event ids as bits, 64 consecutive ids to a word. A word may have several rows, to be combined by OR.
+STORED_IDS = Table("stored_ids", {"word": "bigint", "bits": "bigint"})
+
 BASE_TABLES = (STATES, STRIKES)
 DERIVED_TABLES = (MASTER, DAILY_SUMMARY)

@@ -8,6 +8,7 @@ import pytest
 from boltgrid.operators import csv_records
 from boltgrid.plans.csv_ingest import ingest_csv
 from boltgrid.plans.export import export_csv, read_export
+from boltgrid.plans.ingest import IngestOptions
 from boltgrid.queries.common import OBSERVATION
 from boltgrid.session import session_setting
 from boltgrid.sources.csv_files import numbered_lines, scan_text
@@ -89,6 +90,13 @@ def test_a_long_files_rejects_are_cut_into_parts_that_each_have_the_header(spark
     assert [int(line[0]) for part in parts for line in part[1:]] == list(range(25))
 
 
+def test_quoted_line_breaks_stay_in_their_field_when_asked_for(spark, store, inbox, tmp_path):
+    lines = [f"{HEADER},note", csv_record(1) + ',"two\nlines, ""quoted"""', csv_record(2) + ',5" of rain', csv_record(3)]
+    (inbox / "notes.csv").write_bytes("\r\n".join(lines).encode())
+    ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"), IngestOptions(multiline=True))
+    assert ledger.select("total", "inserted").collect() == [(3, 3)]
+
+
 def test_bad_paths_fail_before_anything_is_written(spark, store, inbox, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_csv(spark, str(tmp_path / "absent"), str(store.root), str(tmp_path / "rejects"))

@@ -10,12 +10,12 @@ from boltgrid.functions.times import instant
 from boltgrid.operators.validation import MissingColumnsError
 from boltgrid.plans import ingest
 from boltgrid.plans.ingest import IngestCounts, IngestOptions
-from boltgrid.plans.load import import_tables
+from boltgrid.plans.load import bulk_load, import_tables
 from boltgrid.plans.repair import replay_swapped
 from boltgrid.sources.store import Store
 from boltgrid.tables import STRIKES
 from tests.comparison import assert_same_rows
-from tests.rows import at, feed_row, frame, strike
+from tests.rows import at, backfill_row, feed_row, frame, strike
 
 FEED = [
     feed_row(1, event_id="+0100", strike_time="2026-01-01"),
@@ -55,6 +55,18 @@ def test_the_stored_row_and_then_the_first_valid_row_wins_and_a_rerun_changes_no
     assert rejected_ids(seeded) == [2, 6]
 
 
+def test_known_ids_follow_the_table_whichever_job_changes_it(spark, seeded):
+    def inserted(*event_ids):
+        return ingest.ingest_feed(seeded, frame(spark, "strike_feed", map(feed_row, event_ids))).inserted
+
+    assert inserted(100, 36, 164, -28) == 3
+    bulk_load(seeded, frame(spark, "strike_backfill", [backfill_row(127)]))
+    assert inserted(100, -28, 127, 128) == 1
+    import_tables(seeded, frame(spark, "strikes", [strike(5)]))
+    assert inserted(100, 5) == 1
+    assert [event_id for event_id, _ in stored(seeded)] == [5, 100]
+
+
 def test_a_missing_column_stops_the_ingest_before_any_write(spark, store):
     with pytest.raises(MissingColumnsError):
         ingest.ingest_feed(store, frame(spark, "strike_feed", FEED).drop("quality_flag"))

@@ -10,7 +10,6 @@ import pytest
 from boltgrid.functions.grid import hilbert_position
 from boltgrid.functions.times import TimeRange
 from boltgrid.operators.filters import during, of_intensity
-from boltgrid.operators.views import strike_rows
 from boltgrid.plans import layout
 from boltgrid.plans.ingest import ingest_feed
 from boltgrid.sources.dataset import read_input
@@ -21,7 +20,7 @@ from tests.rows import at, feed_row, frame, strike
 
 @pytest.fixture
 def sample(spark, sample_dir):
-    return strike_rows(read_input(spark, sample_dir, "strikes"))
+    return read_input(spark, sample_dir, "strikes")
 
 
 def rows_in_groups_touching(table, **ranges):
@@ -66,7 +65,7 @@ def test_the_curve_visits_every_cell_of_a_square_by_single_steps(spark):
 
 def test_intensity_classes_stay_apart_after_later_appends(spark, store):
     rows = [strike(1, radiance=10), strike(2, radiance=150), strike(3, radiance=None)]
-    layout.split_by_intensity(store, strike_rows(frame(spark, "strikes", rows)))
+    layout.split_by_intensity(store, frame(spark, "strikes", rows))
     ingest_feed(store, frame(spark, "strike_feed", [feed_row(4, radiance="60")]))
     high = of_intensity(store.read(STRIKES), "High")
     assert (high.count(), partitions_read(high), store.read(STRIKES).count()) == (2, 1, 4)
@@ -76,5 +75,5 @@ def test_a_rewrite_that_changes_rows_is_not_published(spark, store, monkeypatch)
     write = Change.replace
     monkeypatch.setattr(Change, "replace", lambda self, table, rows, **_: write(self, table, rows.replace("CG", "IC")))
     with pytest.raises(layout.RewriteError):
-        layout.cluster_by_time(store, strike_rows(frame(spark, "strikes", [strike()])))
+        layout.cluster_by_time(store, frame(spark, "strikes", [strike()]))
     assert not store.current().has(STRIKES)

@@ -49,7 +49,7 @@ def test_a_refresh_reports_repeated_keys_and_a_stopped_one_changes_nothing(fille
     assert refresh.refresh(filled) == {"master_key_breaches": 1, "daily_summary_key_breaches": 1}
     assert filled.read("master_key_breaches").collect() == [(1, 2)]
     published = filled.current().paths(MASTER)
-    monkeypatch.setattr(refresh, "daily_summary", fail)
+    monkeypatch.setattr(refresh, "repeated_keys", fail)
     with pytest.raises(ConnectionError):
         refresh.refresh(filled)
     assert filled.current().paths(MASTER) == published
@@ -89,6 +89,19 @@ def test_new_strikes_are_merged_into_their_own_year_only_and_only_once(spark, fi
     assert other_years < set(filled.read(DAILY_SUMMARY).inputFiles())
 
 
+def test_an_update_takes_in_all_appends_since_the_last_and_starts_over_when_states_change(spark, filled):
+    first_files = set(filled.read(MASTER).inputFiles())
+    ingest_feed(filled, frame(spark, "strike_feed", [feed_row(10)]))
+    bulk_load(filled, frame(spark, "strike_backfill", [backfill_row(11, state_id=1)]))
+    refresh.update(filled)
+    assert_derived_tables_are_current(filled)
+    assert first_files < set(filled.read(MASTER).inputFiles())
+
+    import_tables(filled, states=frame(spark, "states", [state(1, name="Renamed")]))
+    refresh.update(filled)
+    assert_derived_tables_are_current(filled)
+
+
 def test_removing_repeats_keeps_every_row_somewhere_and_only_acts_once(filled):
     before = filled.read(STRIKES)
     for removed in (1, 0):
