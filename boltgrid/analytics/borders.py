@@ -46,7 +46,10 @@ def audit_assignments(strikes: DataFrame, states: DataFrame, tolerance: float =
         .withColumn("fitting", fitting)
         .withColumn("verdict", verdict)
         .groupBy("state_id")
-        .agg(F.count("*").alias("total_strikes"), *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
+        .agg(
+            F.count("*").alias("total_strikes"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts),
+        )
     )
     return states.select("state_id", "state_name").join(counts, "state_id", "left").fillna(0)
 

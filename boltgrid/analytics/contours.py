@@ -24,7 +24,9 @@ def smoothed_density(strikes: DataFrame, cell_size: float, bandwidth: float) ->
     reach = math.ceil(3 * bandwidth / cell_size)
     weights = {step: math.exp(-((step * cell_size / bandwidth) ** 2) / 2) for step in range(-reach, reach + 1)}
     scale = sum(weights.values()) * cell_size
-    kernel = F.array(*(F.struct(F.lit(step).alias("step"), F.lit(w / scale).alias("weight")) for step, w in weights.items()))
+    kernel = F.array(
+        *(F.struct(F.lit(step).alias("step"), F.lit(w / scale).alias("weight")) for step, w in weights.items())
+    )
     cells = strikes_per_cell(strikes, cell_size).withColumnRenamed("total_strikes", "density")
     for axis in ("cell_x", "cell_y"):
         cells = (
@@ -96,7 +98,9 @@ def _outline_steps(field: DataFrame, thresholds: Column, cell_size: float) -> Da
     corner_x, corner_y = (F.lit(list(offsets)) for offsets in zip(*_CORNERS))
     squares = (
         field.withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
-        .groupBy((F.col("cell_x") - corner_x[corner]).alias("cell_x"), (F.col("cell_y") - corner_y[corner]).alias("cell_y"))
+        .groupBy(
+            (F.col("cell_x") - corner_x[corner]).alias("cell_x"), (F.col("cell_y") - corner_y[corner]).alias("cell_y")
+        )
         .agg(F.array(*(F.max(F.when(corner == n, F.col("density")).otherwise(0.0)) for n in range(4))).alias("values"))
         .select("*", F.posexplode(thresholds).alias("level", "min_density"))
     )

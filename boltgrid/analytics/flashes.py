@@ -51,9 +51,8 @@ def with_flash(strikes: DataFrame, limits: FlashLimits = FlashLimits()) -> DataF
         floor_div(x, limits.box_side).cast("int").alias("cell_x"),
     )
     boxed = strikes.withColumn("box", box)
-    strokes = boxed.select(
-        "box", F.lit(0).cast("bigint").alias("part"), F.unix_micros("strike_time").alias("t"), x.alias("x"), y.alias("y")
-    )
+    whole_box = F.lit(0).cast("bigint").alias("part")
+    strokes = boxed.select("box", whole_box, F.unix_micros("strike_time").alias("t"), x.alias("x"), y.alias("y"))
     return with_component(boxed, "box", _linked_boxes(strokes, limits), "flash").drop("box")
 
 
@@ -124,7 +123,7 @@ def _compare(pairs: DataFrame, limits: FlashLimits) -> DataFrame:
     # If all strokes are close in space, the two that are closest in time make a link.
     certain = within_reach(farthest("x"), farthest("y"))
     parts = F.struct(*(F.col(end)[name].alias(f"{name}_{end}") for end in "ab" for name in ("part", "strokes")))
-    return pairs.where(possible).select(a.box.alias("box_a"), b.box.alias("box_b"), F.when(~certain, parts).alias("doubt"))
+    return pairs.where(possible).select(a.box, b.box, F.when(~certain, parts)).toDF("box_a", "box_b", "doubt")
 
 
 def _in_finer_parts(strokes: DataFrame, doubtful: DataFrame, part_side: int) -> DataFrame:

@@ -33,13 +33,16 @@ def grid_pyramid(strikes: DataFrame, widest_cell: float = 2.0, levels: int = 5)
         F.max("radiance").alias("max_radiance"),
     )
     wider = (shift_right(F.col(name), finest - F.col("zoom")).alias(name) for name in ("cell_x", "cell_y"))
-    means = (
-        (F.sum(name).cast("double") / F.sum("total_strikes")).alias(f"mean_{name}") for name in ("longitude", "latitude")
-    )
     return (
         cells.withColumn("zoom", each_of(range(levels)))
         .groupBy("zoom", *wider)
-        .agg(summed_count("total_strikes"), summed_count("cg_count"), *means, F.max("max_radiance").alias("max_radiance"))
+        .agg(
+            summed_count("total_strikes"),
+            summed_count("cg_count"),
+            (F.sum("longitude").cast("double") / F.sum("total_strikes")).alias("mean_longitude"),
+            (F.sum("latitude").cast("double") / F.sum("total_strikes")).alias("mean_latitude"),
+            F.max("max_radiance").alias("max_radiance"),
+        )
     )
 
 

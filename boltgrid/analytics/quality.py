@@ -84,7 +84,9 @@ def _gaps_between_slots(strikes: DataFrame, slot_bits: int) -> DataFrame:
     )
 
 
-def latitude_ranges(rows: DataFrame, batch_size: int = 10_000, area: Area = COVERAGE, slack: float = 0.0001) -> DataFrame:
+def latitude_ranges(
+    rows: DataFrame, batch_size: int = 10_000, area: Area = COVERAGE, slack: float = 0.0001
+) -> DataFrame:
     """The latitude range of each batch of consecutive event ids, flagged if it leaves the area by over ``slack``."""
     latitude = F.when(~F.isnan("latitude"), F.col("latitude").cast("double"))
     low, high = round(area.min_latitude - slack, 9), round(area.max_latitude + slack, 9)

@@ -21,7 +21,8 @@ def sample_per_cell(strikes: DataFrame, per_cell: int, cell_size: float = 1.0, s
     shuffled, about one in fifty in a crowded cell.
     """
     fingerprint = F.xxhash64(*_DRAWN_COLUMNS, F.lit(seed))
-    dealt = strikes.select(*map_cell(cell_size), *_DRAWN_COLUMNS, F.pmod(fingerprint, F.lit(_LOTS_PER_CELL)).alias("lot"))
+    lot = F.pmod(fingerprint, F.lit(_LOTS_PER_CELL)).alias("lot")
+    dealt = strikes.select(*map_cell(cell_size), *_DRAWN_COLUMNS, lot)
     quotas = stage(_lot_quotas(dealt.groupBy(*_CELL, "lot").count(), per_cell, seed))
     distinct_rows = join_lookup(dealt, quotas, [*_CELL, "lot"]).groupBy(*quotas.columns, *_DRAWN_COLUMNS).count()
 

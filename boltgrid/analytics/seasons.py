@@ -16,7 +16,9 @@ from boltgrid.operators.sequences import with_run_number
 from boltgrid.operators.views import tally_by_state
 
 
-def _with_quiet_periods(tallied: DataFrame, period: str, first: int | date, last: int | date, *measures: Column | str) -> DataFrame:
+def _with_quiet_periods(
+    tallied: DataFrame, period: str, first: int | date, last: int | date, *measures: Column | str
+) -> DataFrame:
     """A row for each state name and every period from ``first`` to ``last``, with 0 strikes where it had none.
 
     A name's rows are gathered into one list, no longer than the calendar, so that the strikes are read only once.
@@ -33,7 +35,10 @@ def monthly_counts(strikes: DataFrame, states: DataFrame, years: range) -> DataF
     month, day = F.col("month"), date_in("strike_time")
     counts = tally_by_state(in_years(strikes, years), states, month=F.year(day) * 12 + F.month(day) - 1)
     return _with_quiet_periods(counts, "month", years[0] * 12, years[-1] * 12 + 11).select(
-        "state_name", F.floor(month / 12).cast("int").alias("strike_year"), (month % 12 + 1).alias("month_no"), "total_strikes"
+        "state_name",
+        F.floor(month / 12).cast("int").alias("strike_year"),
+        (month % 12 + 1).alias("month_no"),
+        "total_strikes",
     )
 
 

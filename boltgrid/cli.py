@@ -91,8 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dedupe", _dedupe, "keep one stored row per event id")
     rewrite = command("rewrite", lambda store, args: _LAYOUTS[args.by](store), "compact and sort the strikes")
     rewrite.add_argument("--by", choices=list(_LAYOUTS), default="time")
-    export = command("export", lambda store, args: export_csv(store.read(STRIKES), args.output), "export strikes as CSV")
-    export.add_argument("--output", required=True)
+    command("export", _export, "export the strikes as CSV").add_argument("--output", required=True)
 
     command("sql", _sql, "query the stored tables with Spark SQL").add_argument("statement")
     command("status", lambda store, _: migrate.row_counts(store.current()), "count the rows of each table")
@@ -152,6 +151,10 @@ def _dedupe(store: Store, _: argparse.Namespace) -> None:
     repair.remove_repeats(store)
 
 
+def _export(store: Store, args: argparse.Namespace) -> str:
+    return export_csv(store.read(STRIKES), args.output)
+
+
 def _sql(store: Store, args: argparse.Namespace) -> DataFrame:
     store.register_views()
     return store.spark.sql(args.statement)

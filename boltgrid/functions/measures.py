@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.domain import FLASH_TYPES, HIGH_RADIANCE, INTENSITY_CLASSES, MEDIUM_RADIANCE
+from boltgrid.functions.sharing import built_once
 
 RADIANCE_TALLIES = ("total_strikes", "radiance_count", "radiance_sum", "max_radiance")
 CATEGORY_COUNTS = tuple(f"{value.lower()}_count" for value in (*INTENSITY_CLASSES, *FLASH_TYPES))
@@ -28,13 +29,15 @@ def category_counts(category: Column, values: tuple[str, ...]) -> list[Column]:
     return [F.count_if(category == value).alias(f"{value.lower()}_count") for value in values]
 
 
-def radiance_tallies() -> list[Column]:
+@built_once
+def radiance_tallies() -> Sequence[Column]:
     """Aggregates: the number of strikes in a group, and the tallies of their radiance."""
     aggregates = F.count("*"), F.count("radiance"), F.sum("radiance"), F.max("radiance")
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, RADIANCE_TALLIES)]
 
 
-def tallies() -> list[Column]:
+@built_once
+def tallies() -> Sequence[Column]:
     """Aggregates: all tallies of a group of strikes."""
     return [
         *radiance_tallies(),
@@ -43,7 +46,8 @@ def tallies() -> list[Column]:
     ]
 
 
-def merged_tallies(names: Sequence[str] = TALLIES) -> list[Column]:
+@built_once
+def merged_tallies(names: tuple[str, ...] = TALLIES) -> Sequence[Column]:
     """Aggregates: the named tallies of a group of tallies."""
     special = {"radiance_sum": F.sum, "max_radiance": F.max}
     return [special[name](name).alias(name) if name in special else summed_count(name) for name in names]
@@ -54,6 +58,7 @@ def summed_count(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
+@built_once
 def avg_radiance() -> Column:
     """The mean of the non-null radiances behind a row of tallies; null if there are none."""
     return F.try_divide(F.col("radiance_sum").cast("double"), F.col("radiance_count")).alias("avg_radiance")

@@ -1,7 +1,9 @@
-"""Evaluating a costly expression once."""
+"""Building and evaluating costly expressions only once."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,12 @@ from pyspark.sql import functions as F
 def given(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once. Spark shares nothing between branches or inside lambdas."""
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember what a function of hashable arguments builds, for as long as the Spark context lasts.
+
+    A large expression takes thousands of calls into the JVM, which a stream would otherwise repeat for every batch.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

@@ -21,7 +21,7 @@ def find_centres(strikes: DataFrame, count: int, tolerance: float = 0.04, seed:
     The many passes of k-means run on weighted map cells. Passes over the strikes themselves only confirm or finish
     the result, which usually takes one or two. Each lowers the total squared distance, so they come to an end.
     """
-    positions = strikes.select(F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y"))
+    positions = strikes.select(F.col("longitude").cast("double"), F.col("latitude").cast("double")).toDF("x", "y")
     centres = _centres_of_cells(strikes, count, seed)
     while True:
         centres = sorted({(round(x, 6), round(y, 6)) for x, y in centres})
@@ -50,8 +50,9 @@ def find_centres(strikes: DataFrame, count: int, tolerance: float = 0.04, seed:
 
 def _centres_of_cells(strikes: DataFrame, count: int, seed: int) -> list[Position]:
     middle = F.array(*((F.sum(axis).cast("double") / F.count("*")) for axis in ("longitude", "latitude")))
+    by_cell = strikes.groupBy(*map_cell(_SEED_CELL_SIZE))
     with scratch_scope():
-        cells = stage(strikes.groupBy(*map_cell(_SEED_CELL_SIZE)).agg(middle.alias("middle"), F.count("*").alias("weight")))
+        cells = stage(by_cell.agg(middle.alias("middle"), F.count("*").alias("weight")))
         if count < 2 or cells.isEmpty():
             return [(0.0, 0.0)]
         search = KMeans(k=count, weightCol="weight", seed=seed, maxIter=60, tol=0.01)

@@ -38,7 +38,7 @@ class Evaluation:
 
     def log(self, name: str) -> None:
         """Report the result."""
-        log.info("%s: %s %s against a baseline of %s, on %d rows", name, self.measure, self.model, self.baseline, self.rows)
+        log.info("%s: %s %s, baseline %s, on %d rows", name, self.measure, self.model, self.baseline, self.rows)
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,9 @@ def fit_regression(cases: DataFrame, features: Features, label: Column, outcome:
     return LinearModel({outcome: _named(features, fitted.intercept, fitted.coefficients.toArray())})
 
 
-def _training_rows(cases: DataFrame, features: Features, label: Column, prior_labels: int, prior_weight: float):
+def _training_rows(
+    cases: DataFrame, features: Features, label: Column, prior_labels: int, prior_weight: float
+) -> DataFrame:
     """The cases in MLlib's form, plus one featureless case for each of the first ``prior_labels`` labels."""
     observed = cases.select(F.array(*features.values()).cast("array<double>"), label, "weight")
     prior = cases.sparkSession.range(prior_labels, numPartitions=1).select(

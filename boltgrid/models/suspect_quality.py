@@ -57,11 +57,8 @@ def area_under_roc(rows: DataFrame, ranking: Column, positive: Column) -> tuple[
     )
     positives, negatives = F.col("positives"), F.col("negatives")
     outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
-    count, area = (
-        steps.withColumn("outranked", outranked)
-        .agg(F.sum(positives + negatives), F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives) * F.sum(negatives)))
-        .first()
-    )
+    share_in_order = F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives) * F.sum(negatives))
+    count, area = steps.withColumn("outranked", outranked).agg(F.sum(positives + negatives), share_in_order).first()
     return int(count or 0), area
 
 

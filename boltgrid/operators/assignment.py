@@ -63,7 +63,7 @@ def clear_states(strikes: DataFrame) -> DataFrame:
 
 def sweep_borders(strikes: DataFrame, index: PolygonIndex) -> DataFrame:
     """Only the unassigned strikes with a state within the tolerance, with that state and its ``distance_deg``."""
-    rows = with_computed(index.attach(unassigned(strikes)), "_nearest", index.nearest_shape())
+    rows = with_computed(index.attach(unassigned(strikes)), "_nearest", index.nearest_reacher())
     nearest = F.col("_nearest")
     return (
         rows.where(nearest.isNotNull())

@@ -60,7 +60,7 @@ def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def new_strikes(incoming: DataFrame, stored_ids: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first incoming row of each id that is not among the :func:`id_words` of the stored table."""
     words = incoming.select(_word())
-    if fits_broadcast(words):
+    if fits_broadcast(words, stored_ids):
         stored_ids = stored_ids.join(F.broadcast(words), "word", "left_semi")
     known = stored_ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return (

@@ -12,12 +12,16 @@ from boltgrid.sources.scratch import stage
 BROADCAST_LIMIT_SETTING = "spark.boltgrid.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.boltgrid.rowsPerHotKeyTask"
 
-_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _DEFAULT_ROWS_PER_HOT_KEY_TASK = 250_000
 
+# Unless a limit is set, it is a thousandth of the table whose shuffle a broadcast saves, within these bounds.
+_LEAST_BROADCAST_LIMIT = 128 * 2**20
+_GREATEST_BROADCAST_LIMIT = 1024 * 2**20
+
 # A broadcast row takes about this much besides its values, and values grow about this much once decompressed.
 _BYTES_PER_ROW = 96
 _DECOMPRESSION = 4
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Hot keys are found in a sample that shows each about this many times per task it would fill.
 _SIGHTINGS_PER_TASK = 100
@@ -29,19 +33,26 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(side: DataFrame, row_count: int | None = None) -> bool:
-    """Whether a join side is known to fit the session's broadcast limit.
+def fits_broadcast(side: DataFrame, other: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a table is known to be small enough to broadcast into a join with ``other``.
 
     Its size on disk settles the clear cases. Rows can be stored very compactly, so in between they are counted.
-    For a side of a few numeric columns, the caller may give the ``row_count`` instead.
+    For a table of a few numeric columns, the caller may give the ``row_count`` instead.
     """
-    limit = _setting(side, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+    limit = _setting(side, BROADCAST_LIMIT_SETTING, 0) or _limit_beside(other)
     if row_count is not None:
         return row_count * 2 * _BYTES_PER_ROW <= limit
     values = planned_bytes(side) * _DECOMPRESSION
     return values <= limit // 8 or (values <= limit and values + side.count() * _BYTES_PER_ROW <= limit)
 
 
+def _limit_beside(other: DataFrame) -> int:
+    """The planner's size of a join's output is far too high to use, so this goes by the first table scanned."""
+    scanned = int(other._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    share = 0 if scanned >= _UNKNOWN_SIZE else scanned // 1000
+    return min(max(share, _LEAST_BROADCAST_LIMIT), _GREATEST_BROADCAST_LIMIT)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,7 +69,7 @@ def join_lookup(
     are spread over as many tasks as they fill, and their table entries are copied to each. ``how`` is inner, left,
     left_semi or left_anti, and ``condition`` narrows the match further.
     """
-    if fits_broadcast(lookup, lookup_rows):
+    if fits_broadcast(lookup, rows, lookup_rows):
         return _join(rows, F.broadcast(lookup), keys, how, condition, matching_nulls)
 
     types = dict(rows.dtypes)

@@ -1,4 +1,4 @@
-"""The few small computations that run in Python inside tasks. Spark partitions the work; no input grows with the data."""
+"""The few small computations that run in Python inside tasks, on inputs that do not grow with the strikes."""
 
 import sys
 from collections.abc import Iterator

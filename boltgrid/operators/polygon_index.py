@@ -29,12 +29,16 @@ from boltgrid.functions.geometry import (
 )
 from boltgrid.functions.grid import cell_key, cell_number, cell_of_point
 from boltgrid.functions.numbers import clamp
+from boltgrid.functions.sharing import built_once
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
 # How many cells span the mapped area: the fewest for coarse borders, the most for finely drawn ones.
 _FEWEST_CELLS_ACROSS = 256
-_MOST_CELLS_ACROSS = 2048
+_MOST_CELLS_ACROSS = 1024
+_SMALLEST_CELL = 2.0**-16
+
+_POLYGON_ROW = ("cell_y", "shape_id", "polygon_no")
 
 
 def shape_edges(shapes: DataFrame, id_column: str) -> DataFrame:
@@ -49,6 +53,7 @@ class PolygonIndex:
 
     :meth:`attach` joins the index to rows; the other methods give expressions over the joined rows. A shape
     holds a point that is strictly inside one of its polygons: within the shell, in no hole and on no ring.
+    Without a tolerance, the index answers only for containment and is several times smaller.
     """
 
     def __init__(
@@ -58,11 +63,10 @@ class PolygonIndex:
         self.tolerance = tolerance
         self.cell_size = cell_size or _fitting_cell_size(edges, tolerance)
         self.cells = stage(_build_cells(edges, self.cell_size, tolerance))
-        self._cell, self._point = F.col("_cell"), F.col("geom")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The same rows, each with its cell of the index in a column ``_cell``."""
-        keyed = rows.withColumn("_cell_key", cell_of_point(self._point, self.cell_size))
+        keyed = rows.withColumn("_cell_key", cell_of_point(F.col("geom"), self.cell_size))
         return join_lookup(keyed, self.cells.select("_cell_key", "_cell"), ["_cell_key"], "left").drop("_cell_key")
 
     def cell_centres(self) -> DataFrame:
@@ -72,44 +76,49 @@ class PolygonIndex:
 
     def holder(self) -> Column:
         """The lowest id among the shapes that hold the point; null if none does."""
-        return F.least(F.array_min(self._cell.covering), F.array_min(self._holders_across_borders()))
+        return F.least(F.array_min("_cell.covering"), F.array_min(_holders_across_borders()))
 
     def holders(self) -> Column:
         """The distinct ids of all shapes that hold the point."""
-        return F.array_union(_or_empty(self._cell.covering), _or_empty(self._holders_across_borders()))
+        return F.array_union(_or_empty(F.col("_cell.covering")), _or_empty(_holders_across_borders()))
 
     def reachers(self) -> Column:
         """The distinct ids of all shapes that hold the point or have a ring within the tolerance."""
-        close = F.filter(self._ring_distances(), lambda entry: entry.distance <= self.tolerance)
+        close = F.filter(_ring_distances(), lambda entry: entry.distance <= self.tolerance)
         return F.array_union(self.holders(), _or_empty(close.shape_id))
 
     def nearest_ring(self) -> Column:
         """The ``distance`` and ``shape_id`` of the nearest ring; null if none is within the tolerance."""
-        return F.when(self._cell.segments.isNotNull(), nearest_shape(self._ring_distances(), self.tolerance))
+        return F.when(F.col("_cell.segments").isNotNull(), nearest_shape(_ring_distances(), self.tolerance))
 
-    def nearest_shape(self) -> Column:
+    def nearest_reacher(self) -> Column:
         """As :meth:`nearest_ring`, but a shape that holds the point is at distance 0."""
         inside = F.transform(self.holders(), lambda shape_id: shape_at(F.lit(0.0), shape_id))
-        distances = F.concat(inside, _or_empty(self._ring_distances()))
-        return F.when(self._cell.isNotNull(), nearest_shape(distances, self.tolerance))
+        distances = F.concat(inside, _or_empty(_ring_distances()))
+        return F.when(F.col("_cell").isNotNull(), nearest_shape(distances, self.tolerance))
+
+
+@built_once
+def _ring_distances() -> Column:
+    return segment_distances(F.col("_cell.segments"), F.col("geom"))
 
-    def _ring_distances(self) -> Column:
-        return segment_distances(self._cell.segments, self._point)
 
-    def _holders_across_borders(self) -> Column:
-        point, bottom = self._point, self._cell.bottom
+@built_once
+def _holders_across_borders() -> Column:
+    """The ids of the polygons that cross the point's cell and hold the point."""
+    point, bottom = F.col("geom"), F.col("_cell.bottom")
 
-        def shifts_eastern_count(end: Column) -> Column:
-            return (end.x > point.x) & (end.y > bottom) & (end.y <= point.y)
+    def shifts_eastern_count(end: Column) -> Column:
+        return (end.x > point.x) & (end.y > bottom) & (end.y <= point.y)
 
-        def flips(edge: Column) -> Column:
-            return crosses_eastward_ray(edge, point) != (shifts_eastern_count(edge.a) != shifts_eastern_count(edge.b))
+    def flips(edge: Column) -> Column:
+        return crosses_eastward_ray(edge, point) != (shifts_eastern_count(edge.a) != shifts_eastern_count(edge.b))
 
-        def holds(border: Column) -> Column:
-            odd = F.aggregate(border.edges, border.odd_to_east, lambda odd, edge: odd != flips(edge))
-            return odd & ~F.exists(border.edges, lambda edge: lies_on_edge(edge, point))
+    def holds(border: Column) -> Column:
+        odd = F.aggregate(border.edges, border.odd_to_east, lambda odd, edge: odd != flips(edge))
+        return odd & ~F.exists(border.edges, lambda edge: lies_on_edge(edge, point))
 
-        return F.filter(self._cell.borders, holds).shape_id
+    return F.filter("_cell.borders", holds).shape_id
 
 
 def _or_empty(values: Column) -> Column:
@@ -126,49 +135,64 @@ def _fitting_cell_size(edges: DataFrame, tolerance: float) -> float:
     extent, edge_length = edges.agg(
         F.greatest(F.max(a.x) - F.min(a.x), F.max(a.y) - F.min(a.y)), F.avg(F.hypot(b.x - a.x, b.y - a.y))
     ).first()
-    if not extent:
-        return max(1.0, 2.0 ** math.ceil(math.log2(tolerance or 1.0)))
-    size = max(min(2 * edge_length, extent / _FEWEST_CELLS_ACROSS), extent / _MOST_CELLS_ACROSS, tolerance)
-    return 2.0 ** math.ceil(math.log2(size))
+    fitting = max(min(2 * edge_length, extent / _FEWEST_CELLS_ACROSS), extent / _MOST_CELLS_ACROSS) if extent else 1.0
+    return 2.0 ** math.ceil(math.log2(max(fitting, tolerance, _SMALLEST_CELL)))
 
 
 def _build_cells(edges: DataFrame, size: float, tolerance: float) -> DataFrame:
-    """Every step groups within one row of cells, so a single shuffle serves them all."""
-    polygon_row = ("cell_y", "shape_id", "polygon_no")
+    """One row per cell: the shapes ``covering`` it, the ``borders`` through it, and the ring ``segments`` near it."""
+    # Every step groups within one row of cells, so this one shuffle serves them all. It is small, but the work per
+    # byte is high, so the number of tasks is not left to adaptive execution.
+    tasks = min(edges.sparkSession.sparkContext.defaultParallelism, _FEWEST_CELLS_ACROSS)
+    segment = F.when(F.lit(tolerance > 0), as_segment(F.col("edge"), F.col("shape_id")))
     touched = (
         _edges_by_cell(edges, size, tolerance)
-        .repartition("cell_y")
-        .groupBy(*polygon_row, "cell_x")
+        .repartition(tasks, "cell_y")
+        .withColumns({"edge": F.when(F.col("cuts"), F.col("edge")), "segment": segment})
+        .groupBy(*_POLYGON_ROW, "cell_x")
         .agg(
-            F.collect_list(F.when(F.col("cuts"), F.col("edge"))).alias("edges"),
-            F.collect_list(as_segment(F.col("edge"), F.col("shape_id"))).alias("segments"),
+            F.collect_list("edge").alias("edges"),
+            F.collect_list("segment").alias("segments"),
             F.count_if("crosses_bottom").alias("crossings"),
         )
     )
+    cells = (
+        _with_interior(touched)
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.collect_set("covering").alias("covering"),
+            F.collect_list("border").alias("borders"),
+            F.flatten(F.collect_list("segments")).alias("segments"),
+        )
+    )
+    contents = (_unless_empty(F.col(name)).alias(name) for name in ("covering", "borders", "segments"))
+    return cells.select(
+        "cell_x",
+        "cell_y",
+        cell_key(F.col("cell_x"), F.col("cell_y")).alias("_cell_key"),
+        F.struct((F.col("cell_y") * size).alias("bottom"), *contents).alias("_cell"),
+    )
 
-    westward = Window.partitionBy(*polygon_row).orderBy(F.desc("cell_x"))
+
+def _with_interior(touched: DataFrame) -> DataFrame:
+    """Each polygon's share of the cells it touches, and of the untouched cells inside it.
+
+    Going west along a row, the cells after an odd number of crossings are inside, up to the next touched one.
+    """
+    westward = Window.partitionBy(*_POLYGON_ROW).orderBy(F.desc("cell_x"))
     counted = touched.withColumns(
         {"passed": F.sum("crossings").over(westward), "next_x": F.lead("cell_x").over(westward)}
     )
-    # After an odd number of crossings, the untouched cells up to the next touched one lie inside the polygon.
     first_x = F.when(F.col("passed") % 2 == 1, F.col("next_x") + 1).otherwise(F.col("cell_x"))
-    filled = counted.withColumn("filled_x", F.explode(F.sequence(first_x, "cell_x")))
-
     is_touched = F.col("filled_x") == F.col("cell_x")
     is_cut = is_touched & (F.size("edges") > 0)
     odd_to_east = ~is_touched | ((F.col("passed") - F.col("crossings")) % 2 == 1)
-    border = F.struct("shape_id", odd_to_east.alias("odd_to_east"), "edges")
-    cells = filled.groupBy("cell_y", "filled_x").agg(
-        F.collect_set(F.when(odd_to_east & ~is_cut, F.col("shape_id"))).alias("covering"),
-        F.collect_list(F.when(is_cut, border)).alias("borders"),
-        F.flatten(F.collect_list(F.when(is_touched, F.col("segments")))).alias("segments"),
-    )
-    contents = (_unless_empty(F.col(name)).alias(name) for name in ("covering", "borders", "segments"))
-    return cells.select(
-        F.col("filled_x").alias("cell_x"),
+    return counted.withColumn("filled_x", F.explode(F.sequence(first_x, "cell_x"))).select(
         "cell_y",
-        cell_key(F.col("filled_x"), F.col("cell_y")).alias("_cell_key"),
-        F.struct((F.col("cell_y") * size).alias("bottom"), *contents).alias("_cell"),
+        F.when(odd_to_east & ~is_cut, F.col("shape_id")).alias("covering"),
+        F.when(is_cut, F.struct("shape_id", odd_to_east.alias("odd_to_east"), "edges")).alias("border"),
+        F.when(is_touched, F.col("segments")).alias("segments"),
+        F.col("filled_x").alias("cell_x"),
     )
 
 

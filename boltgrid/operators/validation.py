@@ -1,7 +1,7 @@
 """Checking raw feed rows, and splitting them into typed strikes and rejects with their reasons."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from boltgrid.domain import (
 from boltgrid.functions.geometry import make_point
 from boltgrid.functions.measures import intensity_category
 from boltgrid.functions.parsing import parse_integer, parse_number, parse_timestamp, strip
+from boltgrid.functions.sharing import built_once
 from boltgrid.operators.joins import with_computed
 
 # The columns that check_rows adds.
@@ -57,7 +58,8 @@ class _Rule:
     stops: bool = False
 
 
-def _rules(area: Area) -> list[_Rule]:
+@built_once
+def _rules(area: Area) -> Sequence[_Rule]:
     """The rules in reporting order, with the messages that senders find in reject files."""
     event_id, latitude, longitude, strike_time, radiance, flash_type, quality_flag = (
         F.col(f"parsed.{name}") for name in FEED_FIELDS
@@ -93,6 +95,16 @@ def _number_text(value: Column) -> Column:
     )
 
 
+@built_once
+def _parsed_fields() -> Column:
+    return F.struct(*(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()))
+
+
+@built_once
+def _failed_rules(area: Area) -> Column:
+    return sum(F.when(rule.failed, 1 << position).otherwise(0) for position, rule in enumerate(_rules(area)))
+
+
 def _reported(area: Area) -> Iterator[tuple[_Rule, Column]]:
     """Each rule with whether a checked row reports it: it failed, and no earlier stopping rule did."""
     stops = 0
@@ -106,14 +118,12 @@ def _reported(area: Area) -> Iterator[tuple[_Rule, Column]]:
 def with_parsed_fields(raw: DataFrame) -> DataFrame:
     """Add the struct ``parsed`` with the seven fields read from their text. Nothing is range-checked."""
     require_columns(raw, FEED_FIELDS)
-    parsed = F.struct(*(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()))
-    return with_computed(raw, "parsed", parsed)
+    return with_computed(raw, "parsed", _parsed_fields())
 
 
 def check_rows(raw: DataFrame, area: Area = COVERAGE) -> DataFrame:
     """Add ``parsed`` to raw rows, and ``failed_rules`` with one bit per rule. No shuffle is needed."""
-    bits = (F.when(rule.failed, 1 << position).otherwise(0) for position, rule in enumerate(_rules(area)))
-    return with_parsed_fields(raw).withColumn("failed_rules", sum(bits))
+    return with_parsed_fields(raw).withColumn("failed_rules", _failed_rules(area))
 
 
 def without_valid_text(checked: DataFrame, *keep: str) -> DataFrame:

@@ -97,7 +97,9 @@ def _reject_files(options: IngestOptions) -> Table:
 def _ledger_rows(headers: DataFrame, checked: DataFrame, added: DataFrame) -> DataFrame:
     read = checked.groupBy("file_name").agg(F.count("*").alias("total"), F.count_if(~is_valid()).alias("rejected"))
     stored = added.groupBy("file_name").agg(
-        F.count("*").alias("inserted"), F.min("strike_time").alias("first_time"), F.max("strike_time").alias("last_time")
+        F.count("*").alias("inserted"),
+        F.min("strike_time").alias("first_time"),
+        F.max("strike_time").alias("last_time"),
     )
     return (
         headers.join(read, "file_name", "left")

@@ -76,8 +76,10 @@ def checked(raw: str) -> str:
     )
     SELECT *, list_filter(
         CASE WHEN lat IS NULL OR lon IS NULL THEN ['invalid lat/lon'] ELSE [
-            if(lat BETWEEN 6.5 AND 35.5, NULL, 'latitude ' || if(isnan(lat), 'nan', lat::TEXT) || ' outside India bounds'),
-            if(lon BETWEEN 68 AND 97.5, NULL, 'longitude ' || if(isnan(lon), 'nan', lon::TEXT) || ' outside India bounds')
+            if(lat BETWEEN 6.5 AND 35.5, NULL,
+                'latitude ' || if(isnan(lat), 'nan', lat::TEXT) || ' outside India bounds'),
+            if(lon BETWEEN 68 AND 97.5, NULL,
+                'longitude ' || if(isnan(lon), 'nan', lon::TEXT) || ' outside India bounds')
         ] || CASE
             WHEN id IS NULL THEN ['invalid event_id']
             WHEN rad IS NULL OR (rad >= 0 AND TRY_CAST(rad::TEXT AS DECIMAL(10, 4)) IS NULL) THEN ['invalid radiance']

@@ -15,7 +15,8 @@ _SPLIT_LINES = r"""(
 
 CSV_HEADER_CHECK = f"""
 WITH files AS (
-    SELECT file_name, arg_min(fields, line_id) AS header, count(*) FILTER (NOT is_header AND line_text <> '') AS data_lines
+    SELECT file_name, arg_min(fields, line_id) AS header,
+        count(*) FILTER (NOT is_header AND line_text <> '') AS data_lines
     FROM {_SPLIT_LINES} GROUP BY file_name
 )
 SELECT file_name, list_has_all(header, {_REQUIRED}) AS accepted,
@@ -87,12 +88,12 @@ SELECT file_name,
 FROM findings GROUP BY ALL
 """
 
-_STORED_COLUMNS = "event_id, latitude, longitude, strike_time, radiance, flash_type, intensity_category, quality_flag, x, y"
+_STORED_COLUMNS = "event_id, latitude, longitude, strike_time, radiance, flash_type, intensity_category, quality_flag"
 
 INGEST_FEED = f"""
-SELECT {_STORED_COLUMNS}, state_id, strike_year FROM {STRIKES}
+SELECT {_STORED_COLUMNS}, x, y, state_id, strike_year FROM {STRIKES}
 UNION ALL
-SELECT {_STORED_COLUMNS}, NULL, strike_year FROM {inserted("strike_feed")}
+SELECT {_STORED_COLUMNS}, x, y, NULL, strike_year FROM {inserted("strike_feed")}
 """
 
 INGEST_RESUME = f"""

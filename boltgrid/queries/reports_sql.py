@@ -152,7 +152,8 @@ WITH days AS (
     FROM {STRIKES} WHERE state_id IS NOT NULL GROUP BY state_id, strike_date
 )
 SELECT state_id, min(strike_date) AS first_date, max(strike_date) AS last_date, count(*)::INT AS spell_days,
-    sum(n)::BIGINT AS total_strikes, first(strike_date ORDER BY n DESC, strike_date) AS peak_date, max(n) AS peak_strikes
+    sum(n)::BIGINT AS total_strikes, first(strike_date ORDER BY n DESC, strike_date) AS peak_date,
+    max(n) AS peak_strikes
 FROM days GROUP BY state_id, spell
 """
 

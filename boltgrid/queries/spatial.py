@@ -42,7 +42,9 @@ def load_state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered edition into the state table by code, and report what happened to each state."""
     merged = upsert_states(store_holding(spark, data_dir, "states"), read_input(spark, data_dir, "boundary_features"))
-    return merged.select("state_id", *_STATE_LABELS, vertex_count(F.col("geom")).alias("vertices"), "feature_no", "action")
+    return merged.select(
+        "state_id", *_STATE_LABELS, vertex_count(F.col("geom")).alias("vertices"), "feature_no", "action"
+    )
 
 
 def _enriched(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:

@@ -25,7 +25,8 @@ WITH placed AS (
     FROM {NAMED_STRIKES}
 )
 SELECT make_timestamptz(opening) AS window_start, make_timestamptz(opening + 3600000000) AS window_end, state_name,
-    count(*) AS total_strikes, count(*) FILTER (intensity_category = 'High') AS high_count, max(radiance) AS max_radiance
+    count(*) AS total_strikes, count(*) FILTER (intensity_category = 'High') AS high_count,
+    max(radiance) AS max_radiance
 FROM placed GROUP BY ALL
 """
 

@@ -64,7 +64,9 @@ def refresh_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the master table, every strike with its class, state name and region, and read it back."""
     store = Store.temporary(spark)
     refresh.refresh_from(store, MASTER, *read_inputs(spark, data_dir, "strikes", "states"))
-    return store.read(MASTER).select(*CLASSIFIED_OBSERVATION, *position(), "state_name", "region", "state_id", "created_at")
+    return store.read(MASTER).select(
+        *CLASSIFIED_OBSERVATION, *position(), "state_name", "region", "state_id", "created_at"
+    )
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

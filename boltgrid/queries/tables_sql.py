@@ -22,7 +22,8 @@ WITH filled (table_name, filled_rows) AS (
     SELECT 'states', count(*) FROM states
     UNION ALL SELECT 'strikes', count(*) FROM strikes
     UNION ALL SELECT 'master', count(*) FROM strikes
-    UNION ALL SELECT 'daily_summary', count(*) FROM (SELECT DISTINCT strike_date, state_name, region FROM {NAMED_STRIKES})
+    UNION ALL SELECT 'daily_summary', count(*)
+        FROM (SELECT DISTINCT strike_date, state_name, region FROM {NAMED_STRIKES})
 )
 SELECT stage, table_name, stage <> 4 OR table_name IN ('states', 'strikes') AS present,
     CASE WHEN stage = 1 THEN 0 WHEN present THEN filled_rows END AS row_count

@@ -50,11 +50,8 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     lines_before = F.sum("lines").over(in_file.orderBy("block")) - F.col("lines")
     # One byte fewer is left over if the last line has no line feed.
     had_mark = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(2, 3)
-    offsets = stage(
-        blocks.select(
-            "file_name", "block", (lines_before + 1 - F.col("first_position")).alias("shift"), had_mark.alias("had_mark")
-        )
-    )
+    shift = lines_before + 1 - F.col("first_position")
+    offsets = stage(blocks.select("file_name", "block", shift.alias("shift"), had_mark.alias("had_mark")))
     line_id = F.col("position") + F.col("shift")
     mark = F.when(F.col("had_mark") & (line_id == 1), _BYTE_ORDER_MARK).otherwise("")
     return join_lookup(pinned, offsets, ["file_name", "block"]).select(

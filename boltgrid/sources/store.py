@@ -149,7 +149,9 @@ class Change(Version):
         """Drop a table if it exists."""
         self._tables.pop(_name(table), None)
 
-    def replace(self, table: Table, rows: DataFrame, also: Sequence[str] = (), options: Mapping | None = None) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, also: Sequence[str] = (), options: Mapping | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
         Columns named in ``also`` are written and returned too, but readers of the table do not see them.

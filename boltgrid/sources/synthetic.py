@@ -54,7 +54,8 @@ def seasonal_time(key: Column, seed: int = 0, years: range = REPORT_YEARS) -> Co
     )
     month = weighted_choice(month_draw, dict(enumerate(MONTH_ACTIVITY, start=1)))
     month_length = F.dayofmonth(F.last_day(F.make_date(F.lit(_ANY_COMMON_YEAR), month, F.lit(1))))
-    date = F.make_date(uniform_integer(year_draw, years[0], years[-1]), month, uniform_integer(day_draw, 1, month_length))
+    year = uniform_integer(year_draw, years[0], years[-1])
+    date = F.make_date(year, month, uniform_integer(day_draw, 1, month_length))
     seconds_per_day = DAY // SECOND
     second = uniform_integer(second_draw, 0, seconds_per_day - 1)
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * seconds_per_day + second)

@@ -53,7 +53,9 @@ def start_feed_health(
     return _start_upserts(days, store, FEED_HEALTH, ["received_date"], "received_year", interval)
 
 
-def start_live_map(strikes: DataFrame, store: Store, cell_size: float = 0.25, interval: str | None = None) -> StreamingQuery:
+def start_live_map(
+    strikes: DataFrame, store: Store, cell_size: float = 0.25, interval: str | None = None
+) -> StreamingQuery:
     """Keep each cell's running count and its latest strike. A late strike counts but never displaces a newer one."""
     latest = F.struct(
         F.col("strike_time").alias("last_time"),
@@ -74,7 +76,11 @@ def _start_upserts(
 ) -> StreamingQuery:
     """Store the changed rows of a streaming aggregate. Its state is bounded by the calendar or the map."""
     table = Table.like(name, totals, partition_by=(partition,), sort_by=keys)
-    return start_stream(totals, store, name, lambda change, rows: merge_into(change, table, rows, upsert_on(keys)), interval)
+
+    def upsert(change: Change, changed: DataFrame) -> None:
+        merge_into(change, table, changed, upsert_on(keys))
+
+    return start_stream(totals, store, name, upsert, interval)
 
 
 def start_state_windows(

@@ -45,7 +45,9 @@ def strikes() -> list[dict]:
 
     def add(x, y, time, **changes):
         usual = {
-            "radiance": chance.choice([None, 0, 49.9999, 50, 149.9999, 150, *(chance.uniform(1, 400) for _ in range(9))]),
+            "radiance": chance.choice(
+                [None, 0, 49.9999, 50, 149.9999, 150, *(chance.uniform(1, 400) for _ in range(9))]
+            ),
             "flash_type": chance.choice(["CG"] * 6 + ["IC"] * 3 + ["CC", None, "cg", "IC "]),
             "quality_flag": chance.choice([0] * 6 + [1, 2, None, 7]),
             "state_id": chance.choice([None, None, 2, 3, 3, 4, 7, 11, 21, -5, 999]),
@@ -55,22 +57,27 @@ def strikes() -> list[dict]:
         rows.append(strike(x=round(x, 7), y=round(y, 7), time=time, **{**usual, **changes}))
 
     for _ in range(60):
-        x, y = chance.choice([(88, 24), (81.4, 20.8), (85.5, 21.3), (76.5, 14.6), (chance.uniform(66, 99), chance.uniform(5, 37))])
+        x, y = chance.choice(
+            [(88, 24), (81.4, 20.8), (85.5, 21.3), (76.5, 14.6), (chance.uniform(66, 99), chance.uniform(5, 37))]
+        )
         time = at("2020-10-01") + timedelta(days=chance.uniform(0, 2330))
         for _ in range(chance.randrange(1, 50)):
             time += timedelta(seconds=chance.choice([0, 0.2, 0.5, 0.500001, 40, 400, 1800, 1801]))
             x, y = x + chance.gauss(0, 0.04), y + chance.gauss(0, 0.04)
             add(x, y, time)
 
-    edges_of_time = ["2023-01-01", "2023-12-31", "2022-06-30", "2025-12-31", "2023-12-31T18:30", "2024-03-30T18:30"]
-    for text in [*edges_of_time, "2023-07-31", "2023-09-30", "2021-01-01", "2026-01-01", "2027-01-01", "1970-01-01", "1400-03-01"]:
+    range_ends = ["2023-01-01", "2023-12-31", "2022-06-30", "2025-12-31", "2023-07-31", "2023-09-30"]
+    local_midnights = ["2023-12-31T18:30", "2024-03-30T18:30"]
+    for text in [*range_ends, *local_midnights, "2021-01-01", "2026-01-01", "2027-01-01", "1970-01-01", "1400-03-01"]:
         for nudge in (-1, 0, 1):
             add(88, 24, at(text) + timedelta(microseconds=nudge), state_id=3, radiance=150)
-    on_borders = [(80, 20), (85.5, 21), (81, 20.75), (81.3, 20.7), (86, 21.25), (88.5, 24.75), (88.75, 24.75), (89, 24.9)]
-    for x, y in [*on_borders, (76, 14), (80.5, 20.5), (80.5, 22), (0, 0), (-0.01, -1.01), (92.01, 12), (87.5, 23.5), (88.5, 24)]:
+    on_borders = [(80, 20), (85.5, 21), (81, 20.75), (86, 21.25), (88.5, 24.75), (89, 24.9)]
+    in_tricky_interiors = [(81.3, 20.7), (88.75, 24.75), (76, 14), (80.5, 20.5), (80.5, 22), (0, 0)]
+    for x, y in [*on_borders, *in_tricky_interiors, (-0.01, -1.01), (92.01, 12), (87.5, 23.5), (88.5, 24)]:
         add(x, y, at("2023-07-19T10:00"), state_id=None)
         add(x, y, at("2023-07-19T10:00"))
-    for point in [None, {"x": None, "y": 24.0}, {"x": math.nan, "y": 24.0}, {"x": 88.0, "y": -math.inf}, {"x": 9e6, "y": -3e7}]:
+    odd_points = [(None, 24.0), (math.nan, 24.0), (88.0, -math.inf), (9e6, -3e7)]
+    for point in [None, *({"x": x, "y": y} for x, y in odd_points)]:
         add(88, 24, at("2023-07-19T11:00"), geom=point, flash_type="CG", state_id=3)
         add(88, 24, at("2023-07-19T11:00"), geom=point, state_id=None)
     for event_id in (_LEAST_ID, _LEAST_ID + 2, -1, 2**22, 2**44 - 1, 2**44, _GREATEST_ID):
@@ -80,12 +87,23 @@ def strikes() -> list[dict]:
     return rows
 
 
-_NUMBERS = ["", " ", None, "nan", "-NaN", "+inf", "-Infinity", "1e999", ".5", "5.", ".", "1e", "12d", "0x1p4", "1_0", "٢٠", "-0"]
+_NOT_NUMBERS = ["", " ", None, ".", "1e", "12d", "0x1p4", "1_0", "٢٠"]
+_NUMBERS = [*_NOT_NUMBERS, "nan", "-NaN", "+inf", "-Infinity", "1e999", ".5", "5.", "-0"]
 _DIRTY_FIELDS = {
     "event_id": [*_NUMBERS, "500", "+0500", " 500\t", "12.0", str(_LEAST_ID), str(_GREATEST_ID), str(2**63), "7\n"],
     "latitude": [*_NUMBERS, "6.5", "35.5", "35.5000001", "20.0000005", "2.05E1", "\u3000 21 ", "999", "-6.75"],
     "longitude": [*_NUMBERS, "68", "97.5", "67.9999999", "85.5", "88.123456789", "8,5"],
-    "radiance": [*_NUMBERS, "49.99995", "49.999949", "149.99995", "-0.00001", "999999.99994", "999999.99995", "-2e6", "0.00005"],
+    "radiance": [
+        *_NUMBERS,
+        "49.99995",
+        "49.999949",
+        "149.99995",
+        "-1e-5",
+        "999999.99994",
+        "999999.99995",
+        "-2e6",
+        "5e-5",
+    ],
     "flash_type": ["", None, " ic ", "Cc ", "groß", "сс", 'ic,"cc"', "CG; IC", "#CG", "C\\", "a\r\nb"],
     "quality_flag": ["", None, " 2\t", "01", "1.0", "3", "+1"],
     "strike_time": [
@@ -97,17 +115,37 @@ _DIRTY_FIELDS = {
         *("2023-06-01T12z", "2023-03-12 02:30:00", "1969-12-31T23:59:59.999"),
     ],
 }
-_REMARKS = [None, "", "  padded ", 'say "hi", twice', "ends\\", '\\"', "two\nlines", "\r", "⚡再送", '"', '""', 'a,"b' * 5000]
+_REMARKS = [
+    None,
+    "",
+    "  padded ",
+    'say "hi", twice',
+    "ends\\",
+    '\\"',
+    "two\nlines",
+    "\r",
+    "⚡再送",
+    '"',
+    '""',
+    'a,"b' * 5000,
+]
 
 
 def strike_feed() -> list[dict]:
     """Every dirty value alone and in random company, resent ids, and swapped coordinates."""
     chance = random.Random(11)
     changes = [{field: value} for field, values in _DIRTY_FIELDS.items() for value in values]
-    changes += [{field: chance.choice(_DIRTY_FIELDS[field]) for field in chance.sample(list(_DIRTY_FIELDS), 3)} for _ in range(150)]
+    changes += [
+        {field: chance.choice(_DIRTY_FIELDS[field]) for field in chance.sample(list(_DIRTY_FIELDS), 3)}
+        for _ in range(150)
+    ]
     changes += [{"event_id": "9000000", "radiance": str(value)} for value in range(-2, 100)]
-    changes += [{"event_id": str(chance.randrange(9000)), "longitude": str(chance.uniform(79.8, 89))} for _ in range(150)]
-    changes += [{"latitude": "78.25", "longitude": "20.5", "event_id": text} for text in ("500", "9000000", "-77", "-77", "x")]
+    changes += [
+        {"event_id": str(chance.randrange(9000)), "longitude": str(chance.uniform(79.8, 89))} for _ in range(150)
+    ]
+    changes += [
+        {"latitude": "78.25", "longitude": "20.5", "event_id": text} for text in ("500", "9000000", "-77", "-77", "x")
+    ]
     changes += [{"event_id": "500", "latitude": "24.01", "longitude": "88.01", "strike_time": "2023-07-19T14:30+05:30"}]
     chance.shuffle(changes)
     return [
@@ -125,7 +163,16 @@ def strike_feed() -> list[dict]:
 def csv_lines() -> list[dict]:
     """Files with interleaved line ids, every kind of header, and ragged, empty and quoted lines."""
     files = {
-        "z first.csv": [HEADER, csv_record(70001), "", csv_record(500), "# note", HEADER, "70002,20", csv_record(70003) + ",x,y"],
+        "z first.csv": [
+            HEADER,
+            csv_record(70001),
+            "",
+            csv_record(500),
+            "# note",
+            HEADER,
+            "70002,20",
+            csv_record(70003) + ",x,y",
+        ],
         "_a/b:c%20+.txt": [
             "remark,quality_flag,flash_type,radiance,timestamp,longitude,latitude,event_id",
             '"say ""hi"", twice\\",0,ic,1,2021-01-01,70,7,70001',
@@ -133,8 +180,17 @@ def csv_lines() -> list[dict]:
             '"' + 'a,""' * 5000 + '",0,"ic,""cc""",3,2021-01-01,70,7,70005',
             '"",,,,,,,',
         ],
-        "repeats": [f"{HEADER},radiance,,note", csv_record(70006) + ",200", csv_record(70007), csv_record(70004) + ",1"],
-        "quoted.csv": [",".join(f'"{name}"' for name in HEADER.split(",")), csv_record(70008), "\N{BOM}" + csv_record(70009)],
+        "repeats": [
+            f"{HEADER},radiance,,note",
+            csv_record(70006) + ",200",
+            csv_record(70007),
+            csv_record(70004) + ",1",
+        ],
+        "quoted.csv": [
+            ",".join(f'"{name}"' for name in HEADER.split(",")),
+            csv_record(70008),
+            "\N{BOM}" + csv_record(70009),
+        ],
         "marked.csv": ["\N{BOM}" + HEADER, csv_record(70010)],
         "marked extra.csv": [f"\N{BOM}note,{HEADER}", "x," + csv_record(70011)],
         "spaced.csv": [HEADER.replace("latitude", " latitude").replace("radiance", "Radiance"), csv_record(70012)],
@@ -152,10 +208,26 @@ def csv_lines() -> list[dict]:
 def strike_backfill() -> list[dict]:
     """Values on both sides of every constraint."""
     numbers = [None, math.nan, math.inf, -math.inf, 1e300, -0.0]
-    points = ["POINT(1 2)", "SRID=3857;POINT(1 2)", "SRID=4326;POINT(1", "SRID=4326;POINT(1  2)", "SRID=4326;POINT(1 2)\n"]
+    points = [
+        "POINT(1 2)",
+        "SRID=3857;POINT(1 2)",
+        "SRID=4326;POINT(1",
+        "SRID=4326;POINT(1  2)",
+        "SRID=4326;POINT(1 2)\n",
+    ]
     values = {
         "event_id": [None, 0, 1, -9999, -10000, 10000, 10001, _LEAST_ID, _GREATEST_ID],
-        "latitude": [*numbers, 999.9999994, 999.9999995, -999.9999995, 20.0000005, -20.0000005, 6.4999, 35.5001, 35.50011],
+        "latitude": [
+            *numbers,
+            999.9999994,
+            999.9999995,
+            -999.9999995,
+            20.0000005,
+            -20.0000005,
+            6.4999,
+            35.5001,
+            35.50011,
+        ],
         "longitude": [*numbers, 1000.0, 1e-7],
         "strike_time": [None, at("0900-01-01"), at("2023-12-31T23:59:59.999999")],
         "radiance": [*numbers, -5.0, 49.99995, 999999.99994, 999999.99995, -999999.99995],
@@ -177,7 +249,8 @@ def boundary_features() -> list[dict]:
 
     square = box(87, 23, 88.5, 24.5)
     broken = [
-        *("", "null", "[]", "{}", polygon(square)[:-20], polygon(square) + "}", polygon(square) * 2, f"[{polygon(square)}]"),
+        *("", "null", "[]", "{}"),
+        *(polygon(square)[:-20], polygon(square) + "}", polygon(square) * 2, f"[{polygon(square)}]"),
         *(polygon(), polygon([]), polygon(square[:-1]), polygon([(0, 0), (1, 1), (0, 0)]), polygon(square, None)),
         *(polygon([*square[:2], odd, *square[2:]]) for odd in (None, [1], [1, None], ["1", "2"], [[1, 2]])),
         polygon(square).replace('"', "'"),
@@ -188,7 +261,12 @@ def boundary_features() -> list[dict]:
     ]
     features = [
         ("Quorvath", "S3", "East", polygon(square)),
-        (" Quorvath ", "S3", None, json.dumps({"type": "MultiPolygon", "coordinates": [[square], [_BAY, box(81, 20.5, 82, 21)]]})),
+        (
+            " Quorvath ",
+            "S3",
+            None,
+            json.dumps({"type": "MultiPolygon", "coordinates": [[square], [_BAY, box(81, 20.5, 82, 21)]]}),
+        ),
         ("Lumbreth", "S2", None, polygon(box(88.5, 24.5, 90, 26))),
         ("Heights", "N2", "West", polygon([(x, y, 100) for x, y in star(76, 14, 50, 2)])),
         ("Nameless", None, "West", polygon(box(75, 13, 76.5, 14.5))),
@@ -208,7 +286,8 @@ def watch_sites() -> list[dict]:
     chance = random.Random(3)
     circles = [(chance.uniform(80, 89), chance.uniform(20, 25), chance.uniform(0.01, 0.6)) for _ in range(25)]
     circles += [(88, 24, radius) for radius in (0.5, 0.5, 0, -1, None, math.nan, math.inf, 40, 1e300)]
-    circles += [(None, 24, 1), (88, math.nan, 1), (math.inf, 24, 1), (61.5, -3.25, 0.1), (0, 0, 2), (9e6, -3e7, 1), (-1e15, 5, 1)]
+    circles += [(None, 24, 1), (88, math.nan, 1), (math.inf, 24, 1)]
+    circles += [(61.5, -3.25, 0.1), (0, 0, 2), (9e6, -3e7, 1), (-1e15, 5, 1)]
     return [
         {"site_id": place, "site_name": "Mast", "x": x, "y": y, "radius_deg": radius}
         for place, (x, y, radius) in enumerate(circles)
@@ -218,7 +297,15 @@ def watch_sites() -> list[dict]:
 def map_filters() -> list[dict]:
     """Every kind of name list with open, reversed, instantaneous and long ranges."""
     lists = [None, [], [None], ["Quorvath", "Quorvath", None], ["lumbreth", "Atlantis"], ["Lumbreth", "Ocean/Unknown"]]
-    times = [None, "1400-03-01", "2023-01-01", "2023-07-19T09:00", "2023-07-19T10:00", "2023-07-19T10:59:59.999999", "2025-12-31"]
+    times = [
+        None,
+        "1400-03-01",
+        "2023-01-01",
+        "2023-07-19T09:00",
+        "2023-07-19T10:00",
+        "2023-07-19T10:59:59.999999",
+        "2025-12-31",
+    ]
     choices = [(names, start, end) for names in lists for start in times for end in times]
     return [
         {"filter_id": place, "state_names": names, "start_time": start and at(start), "end_time": end and at(end)}

@@ -51,7 +51,9 @@ def test_lines_keep_their_numbers_marks_and_names_however_files_are_split(spark,
 def test_each_file_is_bound_by_its_own_header_and_gets_its_own_rejects(spark, store, inbox, tmp_path):
     reordered = "note,quality_flag,flash_type,radiance,timestamp,longitude,latitude,event_id"
     (inbox / "a.csv").write_text(f"{HEADER}\n{csv_record(1)}\n\n{csv_record(2)}\n")
-    (inbox / "b.txt").write_text(f'{reordered}\nx,0,IC,5,2021-01-01,70,7,2\n" a,""b"" ",0,"i,c",5,2021-01-01,70,7,3,9\nz\n')
+    (inbox / "b.txt").write_text(
+        f'{reordered}\nx,0,IC,5,2021-01-01,70,7,2\n" a,""b"" ",0,"i,c",5,2021-01-01,70,7,3,9\nz\n'
+    )
     (inbox / "c.csv").write_text(f"{HEADER.replace('radiance', 'Radiance')}\n{csv_record(4)}\n")
     (inbox / "d.csv").write_text(HEADER)
     inputs = {file: file.read_bytes() for file in inbox.iterdir()}
@@ -91,7 +93,12 @@ def test_a_long_files_rejects_are_cut_into_parts_that_each_have_the_header(spark
 
 
 def test_quoted_line_breaks_stay_in_their_field_when_asked_for(spark, store, inbox, tmp_path):
-    lines = [f"{HEADER},note", csv_record(1) + ',"two\nlines, ""quoted"""', csv_record(2) + ',5" of rain', csv_record(3)]
+    lines = [
+        f"{HEADER},note",
+        csv_record(1) + ',"two\nlines, ""quoted"""',
+        csv_record(2) + ',5" of rain',
+        csv_record(3),
+    ]
     (inbox / "notes.csv").write_bytes("\r\n".join(lines).encode())
     ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"), IngestOptions(multiline=True))
     assert ledger.select("total", "inserted").collect() == [(3, 3)]
@@ -106,7 +113,10 @@ def test_bad_paths_fail_before_anything_is_written(spark, store, inbox, tmp_path
 
 
 def test_an_export_replaces_the_last_and_can_be_ingested_without_loss(spark, store, tmp_path):
-    rows = [strike(-5, 68, 6.5, "1969-12-31T23:59:59.000001", 0), strike(2**63 - 1, 97.499999, 35.000001, radiance=0.0001)]
+    rows = [
+        strike(-5, 68, 6.5, "1969-12-31T23:59:59.000001", 0),
+        strike(2**63 - 1, 97.499999, 35.000001, radiance=0.0001),
+    ]
     strikes, path = frame(spark, "strikes", rows), str(tmp_path / "export")
     export_csv(frame(spark, "strikes", [strike(9)]), path)
     ingest_csv(spark, export_csv(strikes, path), str(store.root), str(tmp_path / "rejects"))

@@ -34,7 +34,8 @@ def rows_of(sql, data_dir):
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    sql = f"SELECT state_name, list(radiance::DOUBLE ORDER BY radiance) FROM {NAMED_STRIKES} WHERE radiance NOTNULL GROUP BY 1"
+    sql = f"""SELECT state_name, list(radiance::DOUBLE ORDER BY radiance)
+        FROM {NAMED_STRIKES} WHERE radiance IS NOT NULL GROUP BY state_name"""
     values = dict(rows_of(sql, data_dir))
     found = estimates.approx_radiance_quantiles(spark, data_dir).collect()
     assert len(found) == 6 * len(values)
@@ -45,7 +46,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_struck_cells_are_close_to_the_exact_counts(spark, data_dir):
-    sql = f"""SELECT state_name, unnest([strike_year::TEXT, 'all']) AS period, * EXCLUDE state_name FROM {NAMED_STRIKES}"""
+    sql = f"""SELECT state_name, unnest([strike_year::TEXT, 'all']) AS period, longitude, latitude
+        FROM {NAMED_STRIKES}"""
     counts = "count(*), count(DISTINCT (floor(100 * longitude), floor(100 * latitude)))"
     exact = sorted(rows_of(f"SELECT state_name, period, {counts} FROM ({sql}) GROUP BY ALL", data_dir))
     found = sorted(estimates.approx_struck_cells(spark, data_dir).collect())
@@ -56,7 +58,9 @@ def test_struck_cells_are_close_to_the_exact_counts(spark, data_dir):
 def test_repeating_or_reordering_rows_does_not_change_the_struck_cells(spark):
     strikes, states = generate_strikes(spark, 30_000), frame(spark, "states", [])
     variants = (strikes.coalesce(1), strikes.orderBy("latitude").coalesce(1), strikes.union(strikes))
-    first, *others = (maps.estimate_struck_cells(maps.struck_cell_sketches(v, states)).drop("total_strikes") for v in variants)
+    first, *others = (
+        maps.estimate_struck_cells(maps.struck_cell_sketches(v, states)).drop("total_strikes") for v in variants
+    )
     for other in others:
         assert_same_rows(other, first)
 
@@ -69,7 +73,8 @@ def test_the_busiest_cells_are_exactly_those_above_the_share(spark, data_dir):
 
 
 def test_screening_never_misses_a_stored_id(spark, data_dir):
-    sql = f"SELECT event_id, count(*), event_id IN (SELECT event_id FROM strikes) FROM ({feed_sql.FEED_VALID_ROWS}) GROUP BY 1"
+    sql = f"""SELECT event_id, count(*), event_id IN (SELECT event_id FROM strikes)
+        FROM ({feed_sql.FEED_VALID_ROWS}) GROUP BY event_id"""
     exact, found = sorted(rows_of(sql, data_dir)), sorted(estimates.approx_known_ids(spark, data_dir).collect())
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     verdicts = Counter((true[2], row.maybe_stored) for row, true in zip(found, exact))
@@ -101,7 +106,8 @@ def test_previewed_states_are_wrong_only_near_borders(spark, awkward_dir):
 def test_a_sample_has_the_right_size_only_real_rows_and_ignores_row_order(spark, data_dir):
     strikes = read_input(spark, data_dir, "strikes")
     sample = estimates.map_point_sample(spark, data_dir)
-    sizes = {(x, y): n for x, y, n in rows_of("SELECT floor(longitude), floor(latitude), count(*) FROM strikes GROUP BY ALL", data_dir)}
+    sql = "SELECT floor(longitude), floor(latitude), count(*) FROM strikes GROUP BY ALL"
+    sizes = {(x, y): n for x, y, n in rows_of(sql, data_dir)}
     drawn = Counter(sample.select("cell_x", "cell_y", "cell_strikes", "weight").collect())
     assert drawn == {(*cell, n, n / min(n, 20)): min(n, 20) for cell, n in sizes.items()}
     columns = ["event_id", "latitude", "longitude", "strike_time", "radiance"]
@@ -122,7 +128,10 @@ def test_copies_and_single_rows_are_drawn_equally_often(spark, monkeypatch, lots
 def test_contours_enclose_exactly_the_cells_that_are_dense_enough(spark):
     """A ring of storms around a quiet middle, and a lone storm far from it."""
     chance = random.Random(4)
-    places = [(80 + 3 * math.cos(turn), 20 + 3 * math.sin(turn)) for turn in (chance.uniform(0, math.tau) for _ in range(3000))]
+    places = [
+        (80 + 3 * math.cos(turn), 20 + 3 * math.sin(turn))
+        for turn in (chance.uniform(0, math.tau) for _ in range(3000))
+    ]
     strikes = frame(spark, "strikes", [strike(0, x, y) for x, y in [*places, *[(-10.1, -5.1)] * 600]])
     field = smoothed_density(strikes, 0.25, 0.5).collect()
     assert sum(cell.density for cell in field) * 0.25**2 == pytest.approx(3600)

@@ -28,7 +28,7 @@ def test_long_shuffled_chains_and_stars_are_joined_across_small_chunks(spark):
 
 
 def test_crowded_boxes_are_linked_by_a_single_pair_of_strokes_or_not_at_all(spark, tmp_path):
-    """Each scene has two dense diagonal lines whose extents overlap. Only a stroke exactly at both limits joins them."""
+    """Each scene has two dense diagonal lines side by side. Only a stroke exactly at both limits joins them."""
     rows = []
     for scene, (extra_distance, extra_time) in enumerate([(0, 0), (1, 0), (0, 1)]):
         start = at("2023-12-31T23:59:59.9") + timedelta(minutes=scene)
@@ -59,7 +59,9 @@ def test_flashes_of_a_dense_random_cloud_equal_those_of_comparing_all_pairs(spar
 
 def test_neighbours_are_found_across_every_level_of_buckets(spark):
     chance = random.Random(3)
-    keys = sorted({-(2**63), 2**63 - 1, *(chance.randrange(-(2**bits), 2**bits) for bits in range(63) for _ in range(4))})
+    keys = sorted(
+        {-(2**63), 2**63 - 1, *(chance.randrange(-(2**bits), 2**bits) for bits in range(63) for _ in range(4))}
+    )
     pairs = consecutive_pairs(spark.createDataFrame(pa.table({"key": keys})), "key")
     assert sorted(pairs.select("before.key", "after.key").collect()) == list(pairwise(keys))
 

@@ -28,7 +28,9 @@ def rows_in_groups_touching(table, **ranges):
     rows = 0
     for file in table.inputFiles():
         for group in pq.read_metadata(urlparse(file).path).to_dict()["row_groups"]:
-            bounds = {column["path_in_schema"].removeprefix("geom."): column["statistics"] for column in group["columns"]}
+            bounds = {
+                column["path_in_schema"].removeprefix("geom."): column["statistics"] for column in group["columns"]
+            }
             if all(
                 bounds[name]["has_min_max"] and bounds[name]["min"] <= high and bounds[name]["max"] >= low
                 for name, (low, high) in ranges.items()

@@ -63,7 +63,9 @@ def test_suspect_detections(strikes, store):
 def test_radiance(strikes, store):
     evaluation = radiance.train(strikes, store)
     rows = radiance.estimate(recent(strikes).dropna(subset="radiance"), store).collect()
-    assert evaluation.model == pytest.approx(np.mean([abs(row.estimated_radiance - float(row.radiance)) for row in rows]))
+    assert evaluation.model == pytest.approx(
+        np.mean([abs(row.estimated_radiance - float(row.radiance)) for row in rows])
+    )
     assert evaluation.model < evaluation.baseline
     assert_learns_the_same_from(radiance, strikes.where(~is_held_out(HOLDOUT_START)), store)
 
@@ -95,7 +97,11 @@ def test_nowcast_rows_and_answers_on_odd_strikes(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("query", "target", "sound"),
     [
-        (predictions.flash_type_model, "flash_type", "abs(p_cg + p_ic + p_cc - 1) < 1e-12 and predicted_type is not null"),
+        (
+            predictions.flash_type_model,
+            "flash_type",
+            "abs(p_cg + p_ic + p_cc - 1) < 1e-12 and predicted_type is not null",
+        ),
         (predictions.suspect_quality_model, "quality_flag", "p_suspect between 0 and 1"),
         (predictions.radiance_imputation, "radiance", "estimated_radiance between 0 and 1e6"),
     ],
@@ -103,7 +109,9 @@ def test_nowcast_rows_and_answers_on_odd_strikes(spark, awkward_dir):
 )
 def test_every_recent_or_incomplete_strike_gets_a_sound_score_however_odd(spark, awkward_dir, query, target, sound):
     sql = f"SELECT event_id, strike_time FROM strikes WHERE strike_time >= '2026-01-01 00:00:00+00' OR {target} IS NULL"
-    assert_same_rows(query(spark, awkward_dir).where(sound).select("event_id", "strike_time"), run_sql(sql, awkward_dir))
+    assert_same_rows(
+        query(spark, awkward_dir).where(sound).select("event_id", "strike_time"), run_sql(sql, awkward_dir)
+    )
 
 
 def test_without_any_history_all_flash_types_are_equally_likely(spark, store):

@@ -36,7 +36,9 @@ def test_a_proximity_query_pushes_its_box_to_the_scan(spark, sample_dir, capsys)
     assert re.search(r"PushedFilters: .*\(geom\.x.*\(geom\.y", plan_of(spatial.near_point(spark, sample_dir), capsys))
 
 
-@pytest.mark.parametrize("query", [spatial.boundary_sweep, spatial.bbox_candidates, feed.feed_valid_rows, feed.csv_scan])
+@pytest.mark.parametrize(
+    "query", [spatial.boundary_sweep, spatial.bbox_candidates, feed.feed_valid_rows, feed.csv_scan]
+)
 def test_matching_and_validation_need_no_shuffle_loop_or_python(spark, sample_dir, capsys, query):
     assert not re.search(r"\bExchange\b|NestedLoop|Cartesian|Python|InArrow", plan_of(query(spark, sample_dir), capsys))
 
@@ -48,8 +50,17 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir, capsys):
 def test_many_rows_that_are_small_on_disk_are_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, str(4 * 2**20))
-    assert fits_broadcast(stage(session.range(1_000)))
-    assert not fits_broadcast(stage(session.range(100_000)))
+    facts = session.range(10**12)
+    assert fits_broadcast(stage(session.range(1_000)), facts)
+    assert not fits_broadcast(stage(session.range(100_000)), facts)
+
+
+def test_the_broadcast_limit_grows_with_the_shuffle_it_saves_but_not_without_end(spark):
+    def fits(lookup_rows, fact_rows):
+        return fits_broadcast(spark.range(lookup_rows), spark.range(fact_rows), lookup_rows)
+
+    assert fits(10**5, 10) and fits(4 * 10**6, 10**12)
+    assert not fits(4 * 10**6, 10**9) and not fits(10**7, 10**15)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

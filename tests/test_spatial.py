@@ -47,7 +47,9 @@ def bays(spark):
 @pytest.fixture(scope="module")
 def matched(spark, bays):
     strikes = frame(spark, "strikes", [strike(n, x, y) for n, (x, y, *_) in enumerate(PLACES.values())])
-    return dict(zip(PLACES, assign_states(strikes, bays).orderBy("event_id").select("match_pass", "state_id").collect()))
+    return dict(
+        zip(PLACES, assign_states(strikes, bays).orderBy("event_id").select("match_pass", "state_id").collect())
+    )
 
 
 @pytest.mark.parametrize("place", PLACES)
@@ -119,7 +121,11 @@ def test_shapes_are_assembled_from_vertex_rows_in_any_order(spark):
 
 
 def test_a_feature_collection_is_read_with_its_own_property_names(spark, tmp_path):
-    geometries = [{"type": "Polygon", "coordinates": [box(0.1, 0, 1, 1)]}, {"type": "Point", "coordinates": [1, 2]}, None]
+    geometries = [
+        {"type": "Polygon", "coordinates": [box(0.1, 0, 1, 1)]},
+        {"type": "Point", "coordinates": [1, 2]},
+        None,
+    ]
     features = [{"properties": {"NAME": f"N{n}", "state_code": n}, "geometry": g} for n, g in enumerate(geometries)]
     path = tmp_path / "states.geojson"
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=2))

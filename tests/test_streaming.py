@@ -35,7 +35,9 @@ def forget_that_batch_finished(tmp_path, number):
 def test_a_failed_batch_is_redone_and_a_repeated_one_adds_nothing(store, deliver, tmp_path, monkeypatch):
     start_feed_ingest(deliver("strike_feed", [feed_row(1), feed_row(2, radiance="")]), store).awaitTermination()
     forget_that_batch_finished(tmp_path, 0)
-    feed = deliver("strike_feed", [feed_row(3, event_id="1", strike_time="1999-01-01"), feed_row(4), feed_row(5, radiance="")])
+    feed = deliver(
+        "strike_feed", [feed_row(3, event_id="1", strike_time="1999-01-01"), feed_row(4), feed_row(5, radiance="")]
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ingest, "quarantine", None)
         start_feed_ingest(feed, store).awaitTermination()
@@ -79,7 +81,9 @@ def test_a_late_strike_joins_two_alerts_across_new_year(spark, store, deliver):
     sites = frame(spark, "watch_sites", [{"site_id": 1, "x": 80.0, "y": 20.0, "radius_deg": 0.1}])
 
     def alerts_after(*times):
-        monitors.start_site_alerts(deliver("strikes", [strike(time=time) for time in times]), sites, store).awaitTermination()
+        monitors.start_site_alerts(
+            deliver("strikes", [strike(time=time) for time in times]), sites, store
+        ).awaitTermination()
         clocks = (F.substring(format_timestamp(F.col(name)), 12, 5) for name in ("alert_start", "all_clear"))
         return store.read(monitors.SITE_ALERTS).orderBy("alert_start").select(*clocks, "total_strikes").collect()
 

@@ -34,5 +34,7 @@ def test_a_strike_depends_only_on_its_id_and_the_seed(spark):
 
 
 def test_a_stand_in_has_the_ids_of_the_real_table(spark, awkward_dir):
-    stand_in = synthetic_strikes(spark, awkward_dir).where("x between 68 and 97.5 and strike_year between 2021 and 2026")
+    stand_in = synthetic_strikes(spark, awkward_dir).where(
+        "x between 68 and 97.5 and strike_year between 2021 and 2026"
+    )
     assert_same_rows(stand_in.select("event_id"), run_sql("SELECT event_id FROM strikes", awkward_dir))

@@ -42,7 +42,9 @@ def fail(*_):
 def assert_derived_tables_are_current(store):
     strikes, states = store.read(STRIKES), store.read(STATES)
     assert_same_rows(store.read(MASTER), master_rows(strikes, states))
-    assert_same_rows(store.read(DAILY_SUMMARY).select(*DAILY_REPORT), daily_summary(strikes, states).select(*DAILY_REPORT))
+    assert_same_rows(
+        store.read(DAILY_SUMMARY).select(*DAILY_REPORT), daily_summary(strikes, states).select(*DAILY_REPORT)
+    )
 
 
 def test_a_refresh_reports_repeated_keys_and_a_stopped_one_changes_nothing(filled, monkeypatch):

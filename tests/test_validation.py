@@ -29,7 +29,10 @@ ERROR_CASES = [
         "latitude 999.0 outside India bounds; longitude 999.0 outside India bounds; invalid flash_type: XX",
     ),
     ({"latitude": "35.500001"}, "latitude 35.500001 outside India bounds"),
-    ({"latitude": "nan", "longitude": "-INF"}, "latitude nan outside India bounds; longitude -inf outside India bounds"),
+    (
+        {"latitude": "nan", "longitude": "-INF"},
+        "latitude nan outside India bounds; longitude -inf outside India bounds",
+    ),
     ({"latitude": "999", "longitude": "abc", "flash_type": "XX"}, "invalid lat/lon"),
     ({"latitude": "12d"}, "invalid lat/lon"),
     ({"latitude": "5", "event_id": "12.0", "flash_type": "XX"}, "latitude 5.0 outside India bounds; invalid event_id"),
@@ -84,16 +87,22 @@ def test_random_number_like_text_is_read_as_python_reads_it(spark):
     pieces = ["", "+", "-", ".", "0", "7", "12", "e", "E", " ", "\t", "nan", "Inf", "inity", "d", "x", ","]
     texts = sorted({"".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(5000)})
     feed = frame(spark, "strike_feed", [feed_row(n, event_id=text, radiance=text) for n, text in enumerate(texts)])
-    for text, whole, number in with_parsed_fields(feed).select("radiance", "parsed.event_id", "parsed.radiance").collect():
+    for text, whole, number in with_parsed_fields(feed).select(
+        "radiance", "parsed.event_id", "parsed.radiance"
+    ).collect():
         assert (repr(whole), repr(number)) == (read(int, text), read(float, text)), text
 
 
 def test_halves_go_up_and_the_class_follows_the_stored_radiance(spark):
     chance = random.Random(3)
     texts = ["49.99995", "149.99994", *(f"{chance.randrange(10**7) / 10**4:.4f}5" for _ in range(500))]
-    feed = frame(spark, "strike_feed", [feed_row(n, radiance=text, latitude="20.0000005") for n, text in enumerate(texts)])
+    feed = frame(
+        spark, "strike_feed", [feed_row(n, radiance=text, latitude="20.0000005") for n, text in enumerate(texts)]
+    )
     rows = sorted(valid_strikes(check_rows(feed), "row_id").collect())
-    assert [row.radiance for row in rows] == [Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP) for text in texts]
+    assert [row.radiance for row in rows] == [
+        Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP) for text in texts
+    ]
     assert [row.intensity_category for row in rows[:2]] == ["Medium", "Medium"]
     assert rows[0].latitude == Decimal("20.000001")
     assert math.isclose(rows[0].geom.y, 20.0000005, rel_tol=0)
