@@ -24,6 +24,7 @@ from boltgrid.tables import STATES, STRIKES
 _LAYOUTS = {
     "time": layout.cluster_by_time,
     "intensity": layout.split_by_intensity,
+    "type": layout.split_by_flash_type,
     "location": layout.cluster_by_location,
 }
 _ROWS_SHOWN = 100

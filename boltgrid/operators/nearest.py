@@ -27,11 +27,12 @@ from boltgrid.functions.numbers import each_of, shift_right
 from boltgrid.operators.joins import join_lookup, with_computed
 from boltgrid.operators.kernels import possibly_nearest
 from boltgrid.operators.polygon_index import shape_edges
-from boltgrid.operators.proximity import finest_cell, join_on_cells, located_sites
+from boltgrid.operators.proximity import FINEST_CELL, finest_cell, join_on_cells, located_sites
 from boltgrid.sources.scratch import stage
 
 # A cell at shift n is 2^n finest cells wide. At the top shift, one cell holds the whole map.
 _TOP_SHIFT = 18
+_STRIKE_SEARCH_SHIFT = 2
 _BORDER_SEARCH_SHIFT = 4
 _SHAPE_GROUPS = 8
 
@@ -65,9 +66,9 @@ def nearest_strikes(sites: DataFrame, strikes: DataFrame, count: int) -> DataFra
     Equal distances are ordered by event id and then time.
     """
     points = strikes.where(is_located(F.col("geom")))
-    cells = _occupied_cells(points, 0)
+    cells = _occupied_cells(points, _STRIKE_SEARCH_SHIFT)
     candidates = stage(_cells_worth_reading(_search_boxes(located_sites(sites), cells, count), cells, count))
-    keyed = points.withColumn("_cell_key", cell_key(*_cell_of(F.col("geom"), F.lit(0))))
+    keyed = points.withColumn("_cell_key", cell_key(*_cell_of(F.col("geom"), F.lit(_STRIKE_SEARCH_SHIFT))))
     by_distance = Window.partitionBy("site_id").orderBy("distance_deg", "event_id", "strike_time")
     # Spark applies the rank limit in every task before the shuffle, so a crowded cell sends only a few rows.
     return (
@@ -80,18 +81,18 @@ def nearest_strikes(sites: DataFrame, strikes: DataFrame, count: int) -> DataFra
 
 
 def _search_boxes(sites: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """A ``box`` around each site that is sure to hold its nearest strikes.
+    """A ``box`` around each site that is sure to hold the whole cells of its nearest strikes.
 
     Any cell with enough strikes bounds the search by its far corner. The best such cell among the site's
     neighbours at every size is taken.
     """
     shift, site = F.col("shift"), F.col("site")
-    shifts = range(0, _TOP_SHIFT + 1, 2)
-    pyramid = _merged_cells(cells.withColumn("shift", each_of(shifts)), shift, "shift")
+    shifts = range(_STRIKE_SEARCH_SHIFT, _TOP_SHIFT + 1, 2)
+    pyramid = _merged_cells(cells.withColumn("shift", each_of(shifts)), shift - _STRIKE_SEARCH_SHIFT, "shift")
     x, y = _cell_of(site, shift)
     around = (F.struct((x + dx).alias("cell_x"), (y + dy).alias("cell_y")) for dx, dy in product((-1, 0, 1), repeat=2))
     neighbours = sites.select("site_id", site, each_of(shifts).alias("shift")).select("*", F.inline(F.array(*around)))
-    reach = F.min(greatest_distance_to_box(F.col("extent"), site))
+    reach = F.min(greatest_distance_to_box(F.col("extent"), site)) + FINEST_CELL * 2**_STRIKE_SEARCH_SHIFT
     return stage(
         neighbours.join(pyramid.where((F.col("rows") >= count) | (shift == _TOP_SHIFT)), ["shift", "cell_x", "cell_y"])
         .groupBy("site_id", "site")

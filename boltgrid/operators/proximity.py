@@ -8,15 +8,15 @@ from boltgrid.functions.numbers import clamp, is_finite, shift_right
 from boltgrid.operators.joins import join_lookup
 
 # Cells at level n are 4^n times as wide as the finest. Positions beyond the map's limit share its outermost cells.
-_FINEST_CELL = 1 / 64
+FINEST_CELL = 1 / 64
 _MAP_LIMIT = 1024.0
-_CELLS_ACROSS_MAP = int(2 * _MAP_LIMIT / _FINEST_CELL) + 1
+_CELLS_ACROSS_MAP = int(2 * _MAP_LIMIT / FINEST_CELL) + 1
 _MOST_CELLS_ACROSS_BOX = 8
 
 
 def finest_cell(coordinate: Column) -> Column:
     """The non-negative number, along one axis, of the level 0 cell that holds a coordinate."""
-    return F.floor((clamp(coordinate, -_MAP_LIMIT, _MAP_LIMIT) + _MAP_LIMIT) / _FINEST_CELL)
+    return F.floor((clamp(coordinate, -_MAP_LIMIT, _MAP_LIMIT) + _MAP_LIMIT) / FINEST_CELL)
 
 
 def _at_level(cell: Column, level: Column) -> Column:

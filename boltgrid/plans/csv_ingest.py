@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boltgrid.functions.measures import summed_count
 from boltgrid.operators.csv_records import bind_records, file_headers, reject_file_lines
 from boltgrid.operators.validation import (
     CHECK_COLUMNS,
@@ -72,7 +73,7 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
         ledger = change.append(LEDGER, entries)
 
         refused = F.count_if(F.col("status") == "refused").alias("refused_files")
-        totals = ledger.agg(refused, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)).first()
+        totals = ledger.agg(refused, *map(summed_count, _COUNTS)).first()
         if totals.rejected:
             change.append(_reject_files(options), reject_file_lines(rejected_rows(checked, options.area), headers))
     change.report.update(totals.asDict())
@@ -82,6 +83,16 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
     return ledger
 
 
+def ledger_totals(ledger: DataFrame, key: str) -> DataFrame:
+    """Ledger rows summed up by a column, such as the run's ``version``. A group is refused if any file of it was."""
+    return ledger.groupBy(key).agg(
+        F.max("status").alias("status"),
+        *map(summed_count, _COUNTS),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+
+
 def _reject_files(options: IngestOptions) -> Table:
     """CSV lines in one folder per source file. They are written as text because each file has its own columns."""
     return Table(

@@ -39,6 +39,11 @@ def split_by_intensity(store: Store, strikes: DataFrame | None = None) -> None:
     _rewrite(store, replace(STRIKES, partition_by=("strike_year", "intensity_category")), strikes)
 
 
+def split_by_flash_type(store: Store, strikes: DataFrame | None = None) -> None:
+    """Store the strike table with a folder per year and flash type. Later appends keep to that layout."""
+    _rewrite(store, replace(STRIKES, partition_by=("strike_year", "flash_type")), strikes)
+
+
 def cluster_by_location(store: Store, strikes: DataFrame | None = None) -> None:
     """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries."""
     _rewrite(store, STRIKES_BY_LOCATION, strikes, curve_position=hilbert_position(F.col("geom")))

@@ -29,7 +29,7 @@ def create_tables(change: Change) -> None:
 
 
 def roll_back(store: Store, everything: bool = False) -> None:
-    """Drop the derived tables if they exist. With ``everything``, drop all tables and forget all jobs' progress."""
+    """Drop the derived tables if they exist. With ``everything``, drop all tables and batch jobs' progress."""
     with store.change("roll back") as change:
         for table in DERIVED_TABLES:
             drop_derived(change, table)

@@ -54,8 +54,10 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     offsets = stage(blocks.select("file_name", "block", shift.alias("shift"), had_mark.alias("had_mark")))
     line_id = F.col("position") + F.col("shift")
     mark = F.when(F.col("had_mark") & (line_id == 1), _BYTE_ORDER_MARK).otherwise("")
+    value = F.col("value")
+    without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return join_lookup(pinned, offsets, ["file_name", "block"]).select(
-        "file_name", line_id.alias("line_id"), F.concat(mark, F.rtrim("value", F.lit("\r"))).alias("line_text")
+        "file_name", line_id.alias("line_id"), F.concat(mark, without_return).alias("line_text")
     )
 
 

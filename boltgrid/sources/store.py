@@ -14,6 +14,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,10 @@ from boltgrid.session import session_setting
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import scratch_folder
 
-# Standard CSV that survives a round trip: quotes are doubled, padding is kept and empty values stay bare.
+# Each write is one folder, named like a partition so that Spark reads many of them as one table.
+_LOAD = "load="
+
+# Standard CSV that reads back as it was written: quotes are doubled, padding is kept and empty values stay bare.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -44,7 +49,7 @@ _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. Its files lie in the store's folder unless ``location`` names another."""
+    """How a table is stored. New files go into the store's folder unless ``location`` names another."""
 
     name: str
     columns: Mapping[str, str]
@@ -85,8 +90,7 @@ class Version:
 
     def paths(self, table: Table | str) -> list[str]:
         """The folders that hold a table's files, for tools that read them directly."""
-        home = self._home(self.definition(table))
-        return [str(home / folder) for folder in self._folders(table)]
+        return [str(self._locate(folder)) for folder in self._folders(table)]
 
     def read(self, table: Table | str) -> DataFrame:
         """All rows of a table."""
@@ -110,22 +114,24 @@ class Version:
     def _folders(self, table: Table | str) -> list[str]:
         return self._tables[_name(table)]["folders"] if self.has(table) else []
 
-    def _home(self, table: Table) -> SharedPath:
-        return SharedPath(self.spark, table.location) if table.location else self._root / table.name
+    def _locate(self, folder: str) -> SharedPath:
+        """Folders inside the store are recorded relative to it, so that it can be moved; others with their scheme."""
+        return SharedPath(self.spark, folder) if ":/" in folder else self._root / folder
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         columns = {_quoted(name): kind for name, kind in table.columns.items()}
         if not folders:
             blanks = (f"cast(null as {kind}) as {name}" for name, kind in columns.items())
             return self.spark.range(0).limit(0).selectExpr(*blanks)
-        home = self._home(table)
-        rows = self.spark.read.load(
-            [str(home / folder) for folder in folders],
-            table.file_format,
-            ", ".join(f"{name} {kind}" for name, kind in columns.items()),
-            basePath=str(home),
-            **_READ_OPTIONS.get(table.file_format, {}),
-        ).selectExpr(*columns)
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        reader = self.spark.read.format(table.file_format).schema(schema)
+        options = _READ_OPTIONS.get(table.file_format, {})
+        paths = sorted(str(self._locate(folder)) for folder in folders)
+        scans = [
+            reader.load(list(loads), basePath=home, **options).selectExpr(*columns)
+            for home, loads in groupby(paths, key=lambda path: path.rpartition(f"/{_LOAD}")[0])
+        ]
+        rows = reduce(lambda rows, more: rows.union(more), scans)
         return rows.fillna("") if table.file_format == "csv" else rows
 
 
@@ -175,7 +181,7 @@ class Change(Version):
         prefix = f"{stored.partition_by[0]}="
         partitions = []
         for folder in self._folders(table):
-            inside = (f"{folder}/{name}" for name in (self._home(stored) / folder).names(prefix))
+            inside = (f"{folder}/{name}" for name in self._locate(folder).names(prefix))
             partitions += [folder] if prefix in folder else inside
         replaced = tuple(f"/{prefix}{value}" for value in values)
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
@@ -188,23 +194,24 @@ class Change(Version):
     def layout(self, table: Table) -> Table:
         """The table as it is stored, or as given if it is new. Raises if the two cannot hold the same rows."""
         stored = self.definition(table) if self.has(table) else table
-        if (stored.columns, stored.location) != (table.columns, table.location):
-            raise ValueError(f"table {table.name} is stored with other columns or in another place: {stored}")
-        return stored
+        if stored.columns != table.columns:
+            raise ValueError(f"table {table.name} is stored with other columns: {stored.columns}")
+        return replace(stored, location=table.location)
 
     def _point(self, table: Table, folders: list[str]) -> None:
         self._tables[table.name] = {"definition": asdict(table), "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame, options: Mapping) -> str:
         """Each task writes its own rows: there is no shuffle, so a crowded partition is shared by many tasks."""
-        folder = f"load=v{self.number}-{uuid4().hex[:12]}"
+        home = SharedPath(self.spark, table.location).qualified() if table.location else table.name
+        folder = f"{home}/{_LOAD}v{self.number}-{uuid4().hex[:12]}"
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows = rows.selectExpr(*(f"cast({_quoted(n)} as {kind}) as {_quoted(n)}" for n, kind in table.columns.items()))
         writer = rows.write.options(**_WRITE_OPTIONS.get(table.file_format, {}), **options)
         # Spark's default timestamp encoding has no minimum and maximum for time filters to skip by.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            writer.save(str(self._home(table) / folder), table.file_format, partitionBy=list(table.partition_by))
+            writer.save(str(self._locate(folder)), table.file_format, partitionBy=list(table.partition_by))
         return folder
 
 
@@ -264,12 +271,11 @@ class Store:
             version.read(name).createOrReplaceTempView(name)
 
     def retired_folders(self) -> list[str]:
-        """Folders that the current version does not use. They can go once no job still reads or writes them."""
+        """The store's folders that the current version does not use. They can go once no running job needs them."""
         version = self.current()
-        homes = {self.root / name for name in self.root.names() if not name.startswith("_")}
-        homes |= {version._home(version.definition(name)) for name in version.table_names()}
-        used = {folder.split("/")[0] for name in version.table_names() for folder in version._folders(name)}
-        return sorted(str(home / load) for home in homes for load in home.names("load=") if load not in used)
+        used = {part for name in version.table_names() for path in version.paths(name) for part in path.split("/")}
+        homes = (self.root / name for name in self.root.names() if not name.startswith("_"))
+        return [str(home / load) for home in homes for load in home.names(_LOAD) if load not in used]
 
     def _record_path(self, number: int) -> SharedPath:
         return self.root / "_commits" / f"{number:010d}.json"

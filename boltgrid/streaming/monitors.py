@@ -15,6 +15,7 @@ from boltgrid.functions.times import date_in, micros, slot_start, time_slot, utc
 from boltgrid.operators.validation import check_rows, is_valid
 from boltgrid.operators.views import tally_by_state
 from boltgrid.plans.merge import accumulate_with, merge_into, partition_values, upsert_on
+from boltgrid.session import session_setting
 from boltgrid.sources.scratch import stage
 from boltgrid.sources.store import Change, Store, Table
 from boltgrid.streaming.runner import start_stream
@@ -26,6 +27,9 @@ SITE_ALERTS = "site_alerts"
 
 _MAP_ROWS_PER_BAND = 64
 
+# Every batch writes a file per partition of a stream's state, so a small state should not inherit thousands.
+_STATE_PARTITIONS = 8
+
 
 def start_feed_health(
     feed: DataFrame,
@@ -80,7 +84,8 @@ def _start_upserts(
     def upsert(change: Change, changed: DataFrame) -> None:
         merge_into(change, table, changed, upsert_on(keys))
 
-    return start_stream(totals, store, name, upsert, interval)
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_stream(totals, store, name, upsert, interval)
 
 
 def start_state_windows(

@@ -6,7 +6,7 @@ import gzip
 import pytest
 
 from boltgrid.operators import csv_records
-from boltgrid.plans.csv_ingest import ingest_csv
+from boltgrid.plans.csv_ingest import LEDGER, ingest_csv, ledger_totals
 from boltgrid.plans.export import export_csv, read_export
 from boltgrid.plans.ingest import IngestOptions
 from boltgrid.queries.common import OBSERVATION
@@ -92,6 +92,16 @@ def test_a_long_files_rejects_are_cut_into_parts_that_each_have_the_header(spark
     assert [int(line[0]) for part in parts for line in part[1:]] == list(range(25))
 
 
+def test_each_run_may_name_its_own_reject_folder(spark, store, inbox, tmp_path):
+    (inbox / "a.csv").write_text(f"{HEADER}\nbroken\n{csv_record(1)}")
+    for day in ("monday", "tuesday"):
+        ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / day))
+        assert len(reject_parts(tmp_path / day, "a.csv")) == 1
+    assert store.read("files_rejects").count() == 4
+    per_run = ledger_totals(store.read(LEDGER), "version").select("version", "inserted", "duplicates", "rejected")
+    assert sorted(per_run.collect()) == [(1, 1, 0, 1), (2, 0, 1, 1)]
+
+
 def test_quoted_line_breaks_stay_in_their_field_when_asked_for(spark, store, inbox, tmp_path):
     lines = [
         f"{HEADER},note",

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def test_a_failure_inside_a_batch_loses_and_repeats_nothing(spark, seeded, monke
 def test_rejects_are_standard_csv_and_a_clean_feed_leaves_none(spark, store, tmp_path):
     options = IngestOptions(reject_path=str(tmp_path / "rejects"))
     ingest.check_feed(store, frame(spark, "strike_feed", FEED[2:]), options)
-    folder = Path(store.current().paths(options.quarantine)[0])
+    folder = Path(urlparse(store.current().paths(options.quarantine)[0]).path)
     (row,) = [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
     assert folder.parent == tmp_path / "rejects"
     assert (row["flash_type"], row["remark"]) == (" x,y ", 'say "hi"\\')

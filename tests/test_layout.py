@@ -9,7 +9,7 @@ import pytest
 
 from boltgrid.functions.grid import hilbert_position
 from boltgrid.functions.times import TimeRange
-from boltgrid.operators.filters import during, of_intensity
+from boltgrid.operators.filters import during, of_flash_types, of_intensity
 from boltgrid.plans import layout
 from boltgrid.plans.ingest import ingest_feed
 from boltgrid.sources.dataset import read_input
@@ -73,6 +73,13 @@ def test_intensity_classes_stay_apart_after_later_appends(spark, store):
     assert (high.count(), partitions_read(high), store.read(STRIKES).count()) == (2, 1, 4)
 
 
+def test_flash_types_can_be_kept_apart_with_untyped_strikes_among_them(spark, store):
+    rows = [strike(1), strike(2, flash_type="IC"), strike(3, flash_type=None)]
+    layout.split_by_flash_type(store, frame(spark, "strikes", rows))
+    assert partitions_read(of_flash_types(store.read(STRIKES), ["IC"])) == 1
+    assert store.read(STRIKES).where("flash_type is null").first().event_id == 3
+
+
 def test_a_rewrite_that_changes_rows_is_not_published(spark, store, monkeypatch):
     write = Change.replace
     monkeypatch.setattr(Change, "replace", lambda self, table, rows, **_: write(self, table, rows.replace("CG", "IC")))
