@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from boltgrid.domain import BORDER_TOLERANCE
 from boltgrid.operators.assignment import Mode, index_states
 from boltgrid.plans import boundaries, enrich, layout, load, migrate, refresh, repair
+from boltgrid.plans.compact import compact
 from boltgrid.plans.csv_ingest import CSV_FILES, ingest_csv
 from boltgrid.plans.export import export_csv
 from boltgrid.plans.ingest import IngestOptions
@@ -90,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", lambda store, _: refresh.refresh(store), "recompute the derived tables and audit their keys")
     command("update", lambda store, _: refresh.update(store), "take new strikes into the derived tables")
     command("dedupe", _dedupe, "keep one stored row per event id")
-    rewrite = command("rewrite", lambda store, args: _LAYOUTS[args.by](store), "compact and sort the strikes")
+    command("compact", lambda store, _: compact(store), "merge the small files that appends leave")
+    rewrite = command("rewrite", lambda store, args: _LAYOUTS[args.by](store), "sort all strikes for faster reads")
     rewrite.add_argument("--by", choices=list(_LAYOUTS), default="time")
     command("export", _export, "export the strikes as CSV").add_argument("--output", required=True)
 

@@ -1,5 +1,7 @@
 """Shapes from and to GeoJSON geometry text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,5 +50,5 @@ def _is_ring(ring: Column) -> Column:
     return (F.size(ring) >= 4) & numeric & closed
 
 
-def _map_vertices(polygons: Column, convert) -> Column:
+def _map_vertices(polygons: Column, convert: Callable[[Column], Column]) -> Column:
     return F.transform(polygons, lambda rings: F.transform(rings, lambda ring: F.transform(ring, convert)))

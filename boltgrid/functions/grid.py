@@ -1,13 +1,10 @@
-"""Square map cells: numbering them, packing their numbers into one key, and ordering them along a curve."""
-
-from itertools import product
+"""Square map cells: numbering them, and packing their numbers into one key."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geometry import is_located
-from boltgrid.functions.numbers import clamp, floor_div, shift_right
-from boltgrid.functions.sharing import given
+from boltgrid.functions.numbers import clamp, floor_div
 
 MICRODEGREES = 1_000_000
 
@@ -42,35 +39,3 @@ def cell_key(cell_x: Column, cell_y: Column) -> Column:
 def cell_of_point(point: Column, size: Column | float) -> Column:
     """The key of the cell that holds a point; null for a missing point."""
     return F.when(is_located(point), cell_key(cell_number(point.x, size), cell_number(point.y, size)))
-
-
-def hilbert_position(point: Column) -> Column:
-    """A point's place along a Hilbert curve; null for a missing point.
-
-    The curve never jumps, so any run of rows sorted by it covers one compact patch of the map.
-    """
-    table = F.expr(f"array{_hilbert_steps()}")
-    cell = F.struct(*((cell_number(point[axis], 2.0**-20) + CELL_LIMIT).alias(axis) for axis in "xy"))
-
-    def walk(cell: Column) -> Column:
-        def step(so_far: Column, shift: Column) -> Column:
-            x, y = (shift_right(cell[axis], shift) % 16 for axis in "xy")
-            return F.shiftleft(F.shiftright(so_far, 2), 10) + table[(so_far % 4 * 256 + x * 16 + y).cast("int")]
-
-        return F.aggregate(F.sequence(F.lit(26), F.lit(2), F.lit(-4)), F.lit(0).cast("bigint"), step)
-
-    return F.when(is_located(point), F.shiftright(given(cell, walk), 2))
-
-
-def _hilbert_steps() -> tuple[int, ...]:
-    """For each orientation and four bits each of x and y: eight bits of position, then two of the next orientation."""
-    steps = []
-    for mirrored, transposed, x, y in product((0, 1), (0, 1), range(16), range(16)):
-        position = 0
-        for bit in (3, 2, 1, 0):
-            east, north = ((value >> bit & 1) ^ mirrored for value in ((y, x) if transposed else (x, y)))
-            position = position * 4 + (3 * east ^ north)
-            if not north:
-                mirrored, transposed = mirrored ^ east, transposed ^ 1
-        steps.append(position * 4 + mirrored * 2 + transposed)
-    return tuple(steps)

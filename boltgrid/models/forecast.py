@@ -1,11 +1,16 @@
 """Forecasting each state's monthly strike counts for a year from the years before it."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.analytics.seasons import monthly_counts
 from boltgrid.models.linear import Evaluation
 from boltgrid.sources.scratch import stage
+from boltgrid.sources.store import Store, Table
+
+FORECAST_TABLE = "monthly_forecast"
 
 
 def forecast_months(strikes: DataFrame, states: DataFrame, year: int, history: int = 5) -> DataFrame:
@@ -18,7 +23,7 @@ def forecast_months(strikes: DataFrame, states: DataFrame, year: int, history: i
         raise ValueError("a forecast needs at least two years of history")
     strike_year, total, typical = F.col("strike_year"), F.col("total_strikes"), F.col("typical")
     past = F.when(strike_year < year, total)
-    months = (
+    months = stage(
         monthly_counts(strikes, states, range(year - history, year + 1))
         .groupBy("state_name", "month_no")
         .agg(
@@ -29,7 +34,6 @@ def forecast_months(strikes: DataFrame, states: DataFrame, year: int, history: i
         )
     )
     in_state, in_month = Window.partitionBy("state_name"), Window.partitionBy("month_no")
-    months = stage(months)
     season = F.try_divide(F.sum(typical).over(in_month), months.agg(F.sum(typical)).scalar())
     forecast = F.sum(typical).over(in_state) * F.coalesce(season, F.lit(0.0))
     return (
@@ -46,3 +50,13 @@ def evaluate(forecast: DataFrame) -> Evaluation:
         for name in ("forecast_strikes", "last_year_strikes")
     )
     return Evaluation("total absolute error", *forecast.agg(F.count("*"), *errors).first())
+
+
+def publish(forecast: DataFrame, store: Store) -> DataFrame:
+    """Store a forecast, with its evaluation in the store's history, and read it back."""
+    with store.change(f"publish {FORECAST_TABLE}") as change:
+        stored = change.replace(Table.like(FORECAST_TABLE, forecast), forecast)
+        evaluation = evaluate(stored)
+        change.report = asdict(evaluation)
+    evaluation.log(FORECAST_TABLE)
+    return stored

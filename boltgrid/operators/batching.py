@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,9 +20,9 @@ def ordered_batches(rows: DataFrame, order: str, count: int) -> list[tuple[int,
     if last is None:
         return [] if rows.isEmpty() else [(0, rows)]
 
-    def up_to(end: int):
+    def up_to(end: int) -> Column:
         return column <= (F.timestamp_micros(F.lit(end)) if is_time else end)
 
-    ends = sorted({*cuts[:-1], last})
+    ends = sorted({min(cut, last) for cut in cuts[:-1]} | {last})
     first = (ends[0], rows.where(column.isNull() | up_to(ends[0])))
     return [first, *((end, rows.where(~up_to(start) & up_to(end))) for start, end in pairwise(ends))]

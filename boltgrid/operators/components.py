@@ -39,7 +39,7 @@ def neighbouring_boxes(boxes: DataFrame, reach: int) -> DataFrame:
     return seekers.join(hosts, list(BOX_AXES)).where(touching).select("a", "b")
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 100_000) -> DataFrame:
     """Give every ``node`` of a graph the least node connected to it as its ``component``.
 
     ``edges`` has two columns, both structs of non-null integers. Each pass lets tasks merge the nodes within

@@ -4,12 +4,13 @@ Parquet has no indexes, but it keeps the least and greatest value of every row g
 query filters on makes those ranges narrow. A rewrite also gathers the many small files that appends leave.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.functions.grid import hilbert_position
+from boltgrid.operators.hilbert import with_curve_position
 from boltgrid.plans.load import strikes_to_rewrite
 from boltgrid.sources.store import Store, Table
 from boltgrid.tables import STRIKES
@@ -46,17 +47,19 @@ def split_by_flash_type(store: Store, strikes: DataFrame | None = None) -> None:
 
 def cluster_by_location(store: Store, strikes: DataFrame | None = None) -> None:
     """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries."""
-    _rewrite(store, STRIKES_BY_LOCATION, strikes, curve_position=hilbert_position(F.col("geom")))
+    _rewrite(store, STRIKES_BY_LOCATION, strikes, with_curve_position)
 
 
-def _rewrite(store: Store, table: Table, strikes: DataFrame | None, **sort_keys: Column) -> None:
+def _rewrite(
+    store: Store, table: Table, strikes: DataFrame | None, add_sort_key: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     with store.change(f"rewrite {table.name}") as change:
         rows = strikes_to_rewrite(change, strikes)
         expected = count, _ = _fingerprint(rows, table)
         files = max(count // _ROWS_PER_FILE + 1, min(store.spark.sparkContext.defaultParallelism, count // 10_000))
         row_group = min(max(count // _LEAST_ROW_GROUPS, _ROW_GROUP_SIZES[0]), _ROW_GROUP_SIZES[1])
         # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
-        placed = rows.withColumns({**sort_keys, "place": F.monotonically_increasing_id()})
+        placed = (add_sort_key(rows) if add_sort_key else rows).withColumn("place", F.monotonically_increasing_id())
         ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
         written = change.replace(table, ranged, options={"parquet.block.row.count.limit": row_group})
         if (found := _fingerprint(written, table)) != expected:

@@ -77,10 +77,9 @@ def update_derived(change: Change) -> None:
 def rebuild(change: Change, table: Table) -> None:
     """Recompute a table from all strikes."""
     recipe = _RECIPES[table.name]
-    sources = (STRIKES, *recipe.lookups)
     drop_derived(change, table)
-    change.replace(table, recipe.rows(*map(change.read, sources)))
-    change.record_sources(table, sources)
+    change.replace(table, recipe.rows(change.read(STRIKES), *map(change.read, recipe.lookups)))
+    mark_current(change, table)
 
 
 def catch_up(change: Change, table: Table) -> None:
@@ -97,7 +96,12 @@ def catch_up(change: Change, table: Table) -> None:
                 merge_into(change, table, additions, recipe.combine)
         else:
             change.append(table, additions)
-        change.record_sources(table, (STRIKES, *recipe.lookups))
+        mark_current(change, table)
+
+
+def mark_current(change: Change, table: Table) -> None:
+    """Record that a table reflects the base tables as they are now."""
+    change.record_sources(table, (STRIKES, *_RECIPES[table.name].lookups))
 
 
 def drop_derived(change: Change, table: Table) -> None:

@@ -41,8 +41,7 @@ def radiance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's forecast and actual strikes for the months of 2026."""
     months = forecast.forecast_months(*read_inputs(spark, data_dir, "strikes", "states"), year=HOLDOUT_START.year)
-    forecast.evaluate(months).log("monthly forecast")
-    return months
+    return forecast.publish(months, Store.temporary(spark))
 
 
 def cell_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:

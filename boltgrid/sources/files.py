@@ -36,6 +36,10 @@ class SharedPath:
         """Whether there is a folder here."""
         return self._system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._path).toString()

@@ -32,6 +32,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -187,6 +188,19 @@ class Change(Version):
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
         self._point(stored, [*kept, self._write(stored, rows, {})])
 
+    def gather(self, table: Table, small_bytes: int) -> int:
+        """Rewrite a table's folders of less than ``small_bytes`` as one, and return how many were gathered.
+
+        Earlier positions in the table lose their meaning.
+        """
+        stored = self.definition(table)
+        small = [folder for folder in self._folders(table) if self._locate(folder).size() < small_bytes]
+        if len(small) < 2:
+            return 0
+        gathered = self._write(stored, self._scan(stored, small).hint("rebalance", *stored.partition_by), {})
+        self._point(stored, [*sorted(set(self._folders(table)) - set(small)), gathered])
+        return len(small)
+
     def record_sources(self, table: Table, sources: Iterable[Table]) -> None:
         """Note that a table reflects its sources as they are now. Its next write drops the note."""
         self._tables[table.name]["made_from"] = {source.name: self.position(source) for source in sources}

@@ -127,6 +127,7 @@ _REMARKS = [
     "⚡再送",
     '"',
     '""',
+    '"\0',
     'a,"b' * 5000,
 ]
 

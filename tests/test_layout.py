@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from boltgrid.functions.grid import hilbert_position
 from boltgrid.functions.times import TimeRange
 from boltgrid.operators.filters import during, of_flash_types, of_intensity
+from boltgrid.operators.hilbert import with_curve_position
 from boltgrid.plans import layout
 from boltgrid.plans.ingest import ingest_feed
 from boltgrid.sources.dataset import read_input
@@ -61,7 +61,7 @@ def test_a_viewport_touches_little_beyond_its_own_rows(store, sample):
 
 def test_the_curve_visits_every_cell_of_a_square_by_single_steps(spark):
     cells = frame(spark, "strikes", [strike(0, 64.25 + x / 2, 0.25 + y / 2) for x in range(64) for y in range(64)])
-    path = [row.geom for row in cells.orderBy(hilbert_position(cells.geom)).collect()]
+    path = [row.geom for row in with_curve_position(cells).orderBy("curve_position").collect()]
     assert {math.dist(a, b) for a, b in pairwise(path)} == {0.5}
 
 

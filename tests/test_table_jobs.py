@@ -8,8 +8,9 @@ import pytest
 from boltgrid.operators.assignment import Mode, index_states
 from boltgrid.operators.views import daily_summary, master_rows
 from boltgrid.plans import boundaries, enrich, install, migrate, refresh
+from boltgrid.plans.compact import compact
 from boltgrid.plans.ingest import IngestOptions, ingest_feed
-from boltgrid.plans.load import HELD_BACK, bulk_load, import_tables
+from boltgrid.plans.load import HELD_BACK, append_synthetic, bulk_load, import_tables
 from boltgrid.plans.repair import REMOVED_STRIKES, remove_repeats
 from boltgrid.queries.common import DAILY_REPORT
 from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STRIKES
@@ -104,6 +105,24 @@ def test_an_update_takes_in_all_appends_since_the_last_and_starts_over_when_stat
     assert_derived_tables_are_current(filled)
 
 
+def test_compaction_merges_only_small_loads_and_later_updates_stay_incremental(spark, store):
+    migrate.upgrade(store)
+    append_synthetic(store, 2)
+    append_synthetic(store, 20_000)
+    refresh.update(store)
+    append_synthetic(store, 3)
+    before, large_load = store.read(STRIKES), store.current().paths(STRIKES)[1]
+    assert compact(store, small_bytes=200_000)["strikes"] == 2
+    assert store.current().paths(STRIKES)[:-1] == [large_load]
+    assert_same_rows(store.read(STRIKES), before)
+
+    master_files = set(store.read(MASTER).inputFiles())
+    append_synthetic(store, 1)
+    refresh.update(store)
+    assert master_files < set(store.read(MASTER).inputFiles())
+    assert_derived_tables_are_current(store)
+
+
 def test_removing_repeats_keeps_every_row_somewhere_and_only_acts_once(filled):
     before = filled.read(STRIKES)
     for removed in (1, 0):
