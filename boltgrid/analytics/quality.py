@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boltgrid.domain import COVERAGE, GOOD_QUALITY, QUALITY_FLAGS, REPORT_YEARS, Area
 from boltgrid.functions.geometry import is_located
 from boltgrid.functions.measures import summed_count
-from boltgrid.functions.numbers import ceil_div
+from boltgrid.functions.numbers import bit_of, ceil_div, word_of
 from boltgrid.functions.times import DAY, date_in
 from boltgrid.operators.constraints import repeated_keys
 from boltgrid.operators.joins import union_all
@@ -32,15 +32,20 @@ def monthly_profile(strikes: DataFrame, area: Area = COVERAGE) -> DataFrame:
         area.min_longitude, area.max_longitude
     )
     suspect_flags = [flag for flag in QUALITY_FLAGS if flag != GOOD_QUALITY]
-    return strikes.groupBy(F.trunc(date_in("strike_time"), "month").alias("month_start")).agg(
+    counted = {
+        **{name: F.col(column).isNull() for name, column in _NULL_COUNTS.items()},
+        "missing_points": ~is_located(F.col("geom")),
+        "suspect_rows": F.col("quality_flag").isin(suspect_flags),
+        "out_of_bounds": ~in_area,
+        "late_rows": F.unix_micros("created_at") - F.unix_micros("strike_time") > DAY,
+    }
+    # Ids run in sequence, so counting them as bits shuffles up to 64 times fewer rows than a distinct count.
+    words = strikes.groupBy(F.trunc(date_in("strike_time"), "month").alias("month_start"), word_of("event_id")).agg(
         F.count("*").alias("total_strikes"),
-        F.count_distinct("event_id").alias("distinct_ids"),
-        *(F.count_if(F.col(column).isNull()).alias(name) for name, column in _NULL_COUNTS.items()),
-        F.count_if(~is_located(F.col("geom"))).alias("missing_points"),
-        F.count_if(F.col("quality_flag").isin(suspect_flags)).alias("suspect_rows"),
-        F.count_if(~in_area).alias("out_of_bounds"),
-        F.count_if(F.unix_micros("created_at") - F.unix_micros("strike_time") > DAY).alias("late_rows"),
+        F.bit_count(F.bit_or(bit_of("event_id"))).alias("distinct_ids"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
     )
+    return words.groupBy("month_start").agg(*map(summed_count, ("total_strikes", "distinct_ids", *counted)))
 
 
 def id_gaps(strikes: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -96,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     rewrite.add_argument("--by", choices=list(_LAYOUTS), default="time")
     command("export", _export, "export the strikes as CSV").add_argument("--output", required=True)
 
+    ready_made = command("run", _run, "store the result of a ready-made query as a table of its name")
+    ready_made.add_argument("query", type=_query_named, help="for example storms.storm_clusters")
+    ready_made.add_argument("--data", required=True, help="folder of the input tables")
+
     command("sql", _sql, "query the stored tables with Spark SQL").add_argument("statement")
     command("status", lambda store, _: migrate.row_counts(store.current()), "count the rows of each table")
     command("history", lambda store, _: store.history(), "list what each commit did")
@@ -158,6 +163,17 @@ def _export(store: Store, args: argparse.Namespace) -> str:
     return export_csv(store.read(STRIKES), args.output)
 
 
+def _query_named(name: str) -> Callable[..., DataFrame]:
+    try:
+        return pkgutil.resolve_name("boltgrid.queries.{}:{}".format(*name.split(".")))
+    except (AttributeError, ImportError, IndexError) as error:
+        raise argparse.ArgumentTypeError(f"no query {name}; the README lists them") from error
+
+
+def _run(store: Store, args: argparse.Namespace) -> DataFrame:
+    return store.publish(args.query.__name__, args.query(store.spark, args.data))
+
+
 def _sql(store: Store, args: argparse.Namespace) -> DataFrame:
     store.register_views()
     return store.spark.sql(args.statement)

@@ -26,6 +26,16 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
 
+def word_of(number: str) -> Column:
+    """Which ``word`` of 64 consecutive integers holds a number, when a set of integers is kept as bits."""
+    return F.shiftright(number, 6).alias("word")
+
+
+def bit_of(number: str) -> Column:
+    """A number's bit within its word."""
+    return single_bit(F.col(number).bitwiseAND(63))
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return value.isNotNull() & (F.abs(value) < math.inf)

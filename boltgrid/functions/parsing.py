@@ -31,6 +31,10 @@ _CLOCK = rf"{_HOURS}(?:{_SIXTIETHS}(?:{_SIXTIETHS}(?:\.[0-9]{{1,6}})?)?)?"
 _OFFSET = rf"(?:Z|[+-]{_HOURS}{_SIXTIETHS}(?:{_SIXTIETHS})?)"
 _TIMESTAMP = rf"({_DATE}(?:(?s:.){_CLOCK}|\z)){_OFFSET}?"
 
+# The usual form of a time, which Spark's cast reads correctly once it names a zone.
+_FULL_TIME = rf"\A{_DATE}[T ]{_HOURS}{_SIXTIETHS}{_SIXTIETHS}(?:\.[0-9]{{1,6}})?"
+_USUAL_OFFSET = rf"(?:Z|[+-](?:0[0-9]|1[0-4]){_SIXTIETHS})"
+
 # How a WGS 84 point begins in extended well-known text.
 _POINT_OPENING = "SRID=4326;POINT("
 _POINT = rf"\A{re.escape(_POINT_OPENING)}({_DECIMAL}) ({_DECIMAL})\)\z"
@@ -59,7 +63,8 @@ def parse_number(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """An ISO date, optionally with any one separator, a time and an offset. No offset means UTC.
 
-    The offset is applied apart, because Spark's cast refuses one beyond 18 hours or after a time without seconds.
+    Unusual forms are completed first and their offset is applied apart, because Spark's cast refuses one beyond
+    18 hours or after a time without seconds.
     """
 
     def instant(local: Column) -> Column:
@@ -70,7 +75,11 @@ def parse_timestamp(text: Column) -> Column:
         completed = F.concat(local, F.substr(F.lit("0000-00-00T00:00:00"), end))
         return F.timestamp_micros(_micros_as_utc(completed) + correction)
 
-    return given(_captured(text, _TIMESTAMP), instant)
+    return (
+        F.when(text.rlike(rf"{_FULL_TIME}{_USUAL_OFFSET}\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"{_FULL_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .otherwise(given(_captured(text, _TIMESTAMP), instant))
+    )
 
 
 def _micros_as_utc(date_and_time: Column) -> Column:

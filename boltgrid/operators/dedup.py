@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.domain import FEED_FIELDS
-from boltgrid.functions.numbers import single_bit
+from boltgrid.functions.numbers import bit_of, word_of
 from boltgrid.operators.constraints import repeated_keys
 from boltgrid.operators.joins import fits_broadcast, join_lookup
 from boltgrid.sources.scratch import stage
@@ -39,15 +39,7 @@ def id_words(strikes: DataFrame) -> DataFrame:
 
     Detectors number their events in sequence, so this has up to 64 times fewer rows than the table.
     """
-    return strikes.groupBy(_word()).agg(F.bit_or(_bit()).alias("bits"))
-
-
-def _word() -> Column:
-    return F.shiftright("event_id", 6).alias("word")
-
-
-def _bit() -> Column:
-    return single_bit(F.col("event_id").bitwiseAND(63))
+    return strikes.groupBy(word_of("event_id")).agg(F.bit_or(bit_of("event_id")).alias("bits"))
 
 
 def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -59,15 +51,15 @@ def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def new_strikes(incoming: DataFrame, stored_ids: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first incoming row of each id that is not among the :func:`id_words` of the stored table."""
-    words = incoming.select(_word())
+    words = incoming.select(word_of("event_id"))
     if fits_broadcast(words, stored_ids):
         stored_ids = stored_ids.join(F.broadcast(words), "word", "left_semi")
     known = stored_ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return (
         first_per_id(incoming, order)
-        .withColumn("word", _word())
+        .withColumn("word", word_of("event_id"))
         .join(known, "word", "left")
-        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0)
+        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit_of("event_id")) == 0)
         .drop("word", "bits")
     )
 

@@ -114,8 +114,9 @@ def _cells_worth_reading(boxes: DataFrame, cells: DataFrame, count: int) -> Data
     outward = Window.partitionBy("site_id").orderBy("far", "_cell_key")
     closest = pairs.withColumn("place", F.row_number().over(outward)).where(F.col("place") <= count)
     needed = closest.withColumn("before", F.sum("rows").over(outward) - F.col("rows")).where(F.col("before") < count)
-    limits = needed.groupBy("site_id").agg(F.max("far").alias("limit"))
-    return pairs.join(limits, "site_id").where(F.col("near") <= F.col("limit")).select("site_id", site, "_cell_key")
+    limits = stage(needed.groupBy("site_id").agg(F.max("far").alias("limit")))
+    within_limit = join_lookup(pairs, limits, ["site_id"]).where(F.col("near") <= F.col("limit"))
+    return within_limit.select("site_id", site, "_cell_key")
 
 
 def with_nearest_border(points: DataFrame, shapes: DataFrame, id_column: str = "state_id") -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading and updating the state table from delivered boundary features."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from boltgrid.operators.boundaries import check_features, is_usable, merge_edition, with_serial_ids
@@ -7,6 +9,8 @@ from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Change, Store, Table
 from boltgrid.tables import STATES
 
+log = logging.getLogger(__name__)
+
 # The unusable features of the latest delivery, with the reason as their status.
 REFUSED_FEATURES = Table(
     "refused_features",
@@ -40,5 +44,7 @@ def upsert_states(store: Store, features: DataFrame) -> DataFrame:
 
 def _set_refused_aside(change: Change, features: DataFrame) -> DataFrame:
     checked = stage(check_features(features))
-    change.replace(REFUSED_FEATURES, checked.where(~is_usable()))
+    refused = change.report["refused_features"] = change.replace(REFUSED_FEATURES, checked.where(~is_usable())).count()
+    if refused:
+        log.warning("%d features are unusable; %s says why", refused, REFUSED_FEATURES.name)
     return checked.where(is_usable()).drop("geojson")

@@ -134,13 +134,14 @@ def quarantine(change: Change, rejected: DataFrame, options: IngestOptions) -> N
     change.append(Table.like(options.quarantine, rejected, file_format="csv", location=options.reject_path), rejected)
 
 
-def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOptions()) -> None:
-    """A dry run: replace the source's reject output by this feed's invalid rows, if any, and store no strikes."""
+def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOptions("dry_run")) -> DataFrame:
+    """A dry run that stores no strikes. The feed's invalid rows replace the source's rejects, and are read back."""
     with scratch_scope(), store.change(f"check {options.source}") as change:
         change.drop(options.quarantine)
         rejected = stage(rejected_rows(check_rows(feed, options.area), options.area))
         if not rejected.isEmpty():
             quarantine(change, rejected, options)
+    return read_rejects(change, feed, options)
 
 
 def read_rejects(version: Version, feed: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:

@@ -41,10 +41,8 @@ def feed_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid feed rows as CSV, and read them back with their reasons."""
-    feed, store = read_input(spark, data_dir, "strike_feed"), Store.temporary(spark)
-    ingest.check_feed(store, feed)
-    rejects = ingest.read_rejects(store.current(), feed).withColumnRenamed(ERRORS_COLUMN, "errors")
-    return rejects.select("row_id", *FEED_FIELDS, "remark", "errors")
+    rejects = ingest.check_feed(Store.temporary(spark), read_input(spark, data_dir, "strike_feed"))
+    return rejects.select("row_id", *FEED_FIELDS, "remark", rejects[ERRORS_COLUMN].alias("errors"))
 
 
 def feed_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:

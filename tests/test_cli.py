@@ -1,6 +1,7 @@
-"""The command line, followed through the quick start."""
+"""The command line, followed through the quick start and routine upkeep."""
 
 import json
+import re
 
 import pytest
 
@@ -36,6 +37,31 @@ def test_the_quick_start(run, tmp_path):
     assert json.loads(run("retired"))
 
 
-def test_an_unknown_mode_is_refused(run):
+def test_an_installation_and_its_upkeep(run, store, awkward_dir, tmp_path):
+    (tmp_path / "states.geojson").write_text(json.dumps({"features": [{"properties": {"state_name": "Shapeless"}}]}))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "new.csv").write_text("\n".join([HEADER, csv_record(-30)]))
+    files = "--input", inbox, "--rejects", tmp_path / "rejects"
+
+    run("install", "--boundaries", tmp_path / "states.geojson", "--strikes", f"{awkward_dir}/strikes.parquet", *files)
+    run("watch", *files)
+    assert json.loads(run("bulk-load", "--input", f"{awkward_dir}/strike_backfill.parquet"))["held_back"] > 0
+    distinct_ids = store.read("strikes").select("event_id").distinct().count()
+    for step in (["update"], ["compact"], ["rewrite", "--by", "intensity"], ["dedupe"], ["clear-states"]):
+        run(*step)
+    assert json.loads(run("refresh")) == {"master_key_breaches": 0, "daily_summary_key_breaches": 0}
+    assert str(tmp_path / "out") in run("export", "--output", tmp_path / "out")
+    run("rollback")
+    assert re.search(rf"strikes *\|true *\|{distinct_ids} .*master *\|false", run("status"), re.DOTALL)
+
+
+def test_a_ready_made_query_is_stored_under_its_name(run, store, awkward_dir):
+    assert "total_strikes" in run("run", "reports.range_stats", "--data", awkward_dir)
+    assert store.read("range_stats").count() == 1
+
+
+@pytest.mark.parametrize("arguments", [("assign-states", "--mode", "guess"), ("run", "reports.guess", "--data", ".")])
+def test_unknown_names_are_refused(run, arguments):
     with pytest.raises(SystemExit):
-        run("assign-states", "--mode", "guess")
+        run(*arguments)
