@@ -28,15 +28,14 @@ _SILENCE_SLOT_BITS = (26, 13, 0)
 
 def monthly_profile(strikes: DataFrame, area: Area = COVERAGE) -> DataFrame:
     """Per UTC month: repeats, missing values, doubtful flags, stray positions and rows loaded over a day late."""
-    in_area = F.col("latitude").between(area.min_latitude, area.max_latitude) & F.col("longitude").between(
-        area.min_longitude, area.max_longitude
-    )
+    in_latitude = F.col("latitude").between(area.min_latitude, area.max_latitude)
+    in_longitude = F.col("longitude").between(area.min_longitude, area.max_longitude)
     suspect_flags = [flag for flag in QUALITY_FLAGS if flag != GOOD_QUALITY]
     counted = {
         **{name: F.col(column).isNull() for name, column in _NULL_COUNTS.items()},
         "missing_points": ~is_located(F.col("geom")),
         "suspect_rows": F.col("quality_flag").isin(suspect_flags),
-        "out_of_bounds": ~in_area,
+        "out_of_bounds": ~(in_latitude & in_longitude),
         "late_rows": F.unix_micros("created_at") - F.unix_micros("strike_time") > DAY,
     }
     # Ids run in sequence, so counting them as bits shuffles up to 64 times fewer rows than a distinct count.

@@ -77,6 +77,7 @@ class TimeRange:
         bounds = (datetime.fromisoformat(text) for text in (start, end))
         return cls(*(bound.replace(tzinfo=bound.tzinfo or _zone_info(zone)).astimezone(UTC) for bound in bounds))
 
-    def holds(self, time: Column) -> Column:
-        """Whether an instant lies in the range."""
-        return time.between(instant(self.start), instant(self.end))
+    def holds(self, column: str) -> Column:
+        """Whether the instant in the named column lies in the range."""
+        start, end = (f"timestamp_micros({micros(bound - _EPOCH)})" for bound in (self.start, self.end))
+        return F.expr(f"{column} >= {start} AND {column} <= {end}")

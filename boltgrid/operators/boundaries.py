@@ -1,10 +1,11 @@
 """Turning delivered boundary features into states, and merging a new edition into existing ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.functions.geojson import shape_from_geojson
 from boltgrid.functions.geometry import make_point, vertex_count
+from boltgrid.operators.sequences import with_row_numbers
 
 _ATTRIBUTES = ("state_name", "region", "geom")
 
@@ -28,9 +29,8 @@ def is_usable() -> Column:
 
 
 def with_serial_ids(features: DataFrame, after: int = 0) -> DataFrame:
-    """Add consecutive ``state_id`` values in ``feature_no`` order. Only the numbers are sorted, not the shapes."""
-    serial = F.row_number().over(Window.orderBy("feature_no")).cast("bigint") + after
-    return features.join(features.select("feature_no", serial.alias("state_id")), "feature_no")
+    """Add consecutive ``state_id`` values in ``feature_no`` order."""
+    return with_row_numbers(features, ["feature_no"], "state_id", after)
 
 
 def merge_edition(states: DataFrame, checked: DataFrame) -> DataFrame:

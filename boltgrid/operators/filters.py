@@ -14,8 +14,8 @@ from boltgrid.operators.joins import join_lookup
 def during(strikes: DataFrame, period: TimeRange) -> DataFrame:
     """Strikes in a time range. Of a year-partitioned table, only the years that overlap it are read."""
     if "strike_year" in strikes.columns:
-        strikes = strikes.where(F.col("strike_year").between(period.start.year, period.end.year))
-    return strikes.where(period.holds(F.col("strike_time")))
+        strikes = strikes.where(f"strike_year >= {period.start.year} AND strike_year <= {period.end.year}")
+    return strikes.where(period.holds("strike_time"))
 
 
 def in_years(strikes: DataFrame, years: range) -> DataFrame:
@@ -25,12 +25,12 @@ def in_years(strikes: DataFrame, years: range) -> DataFrame:
 
 def assigned(strikes: DataFrame) -> DataFrame:
     """Strikes that have a state."""
-    return strikes.where(F.col("state_id").isNotNull())
+    return strikes.where("state_id IS NOT NULL")
 
 
 def unassigned(strikes: DataFrame) -> DataFrame:
     """Strikes that have no state."""
-    return strikes.where(F.col("state_id").isNull())
+    return strikes.where("state_id IS NULL")
 
 
 def of_flash_types(strikes: DataFrame, flash_types: Iterable[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Neighbours and runs along an ordered column."""
+"""Row numbers, neighbours and runs along an ordered column."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.operators.joins import union_all
+from boltgrid.sources.scratch import stage
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows consecutively by unique ``order`` columns, without gathering them in one task.
+
+    Each range of the sorted keys is numbered where it lies, and then shifted by the sizes of the ranges before it.
+    """
+    keys = rows.select(*order).sort(*order)
+    placed = stage(keys.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    shifts = ranges.select("_range", (F.sum("rows").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
+    numbers = placed.join(shifts, "_range").select(*order, (F.col("_place") + F.col("_shift") + after).alias(name))
+    return rows.join(numbers, list(order))
 
 
 def consecutive_pairs(rows: DataFrame, key: str, key_bits: int = 64, bucket_bits: int = 16) -> DataFrame:

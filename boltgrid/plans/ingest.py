@@ -82,11 +82,13 @@ def ingest_feed_in_batches(
     """Ingest what is left of a feed in ``row_id`` order, committing after each of about ``batches`` batches.
 
     A commit holds a batch's strikes, its rejects and the last ``row_id`` it covers. After a failure, or a planned
-    pause by ``stop_after``, calling this again goes on from there, with any number of batches.
+    pause by ``stop_after``, calling this again goes on from there, with any number of batches. A feed that numbers
+    its rows anew needs its own ``source`` name.
     """
     require_columns(feed, FEED_COLUMNS)
     mark = f"{options.source} row_id"
     if (done := store.current().progress.get(mark)) is not None:
+        log.info("%s: resuming after row_id %d", options.source, done)
         feed = feed.where(F.col("row_id") > done)
     counts = []
     for last_row_id, batch in ordered_batches(feed, "row_id", batches)[:stop_after]:

@@ -18,9 +18,12 @@ from boltgrid.tables import STRIKES
 # A copy for map viewports, which span all years. Ingests do not extend it; write it again when it is too old.
 STRIKES_BY_LOCATION = Table("strikes_by_location", STRIKES.columns, sort_by=("curve_position",))
 
-_ROWS_PER_FILE = 8_000_000
-_LEAST_ROW_GROUPS = 128
-_ROW_GROUP_SIZES = (200, 1_000_000)
+# Large tables get files and row groups of a fixed size. Small ones get finer ones, so that there is something to skip.
+_MOST_ROWS_PER_FILE = 8_000_000
+_FEWEST_ROWS_PER_FILE = 10_000
+_MOST_ROWS_PER_GROUP = 1_000_000
+_FEWEST_ROWS_PER_GROUP = 200
+_GROUPS_WANTED = 128
 
 
 class RewriteError(RuntimeError):
@@ -56,8 +59,9 @@ def _rewrite(
     with store.change(f"rewrite {table.name}") as change:
         rows = strikes_to_rewrite(change, strikes)
         expected = count, _ = _fingerprint(rows, table)
-        files = max(count // _ROWS_PER_FILE + 1, min(store.spark.sparkContext.defaultParallelism, count // 10_000))
-        row_group = min(max(count // _LEAST_ROW_GROUPS, _ROW_GROUP_SIZES[0]), _ROW_GROUP_SIZES[1])
+        cores = store.spark.sparkContext.defaultParallelism
+        files = max(count // _MOST_ROWS_PER_FILE + 1, min(cores, count // _FEWEST_ROWS_PER_FILE))
+        row_group = min(max(count // _GROUPS_WANTED, _FEWEST_ROWS_PER_GROUP), _MOST_ROWS_PER_GROUP)
         # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
         placed = (add_sort_key(rows) if add_sort_key else rows).withColumn("place", F.monotonically_increasing_id())
         ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")

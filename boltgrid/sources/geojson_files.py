@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boltgrid.operators.sequences import with_row_numbers
 from boltgrid.sources.scratch import stage
 
 _ATTRIBUTES = ("state_name", "state_code", "region")
@@ -19,10 +20,8 @@ def read_features(spark: SparkSession, path: str, properties: Mapping[str, str]
     schema = "features array<struct<properties:map<string,string>,geometry:string>>"
     collections = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(path)
     features = stage(collections.select("_metadata.file_path", F.posexplode("features").alias("position", "feature")))
-    order = ["file_path", "position"]
-    numbers = features.select(*order, F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("feature_no"))
     sources = {name: (properties or {}).get(name, name) for name in _ATTRIBUTES}
-    return features.join(numbers, order).select(
+    return with_row_numbers(features, ["file_path", "position"], "feature_no").select(
         "feature_no",
         *(F.try_element_at("feature.properties", F.lit(source)).alias(name) for name, source in sources.items()),
         F.col("feature.geometry").alias("geojson"),

@@ -4,6 +4,7 @@ No job here sets a watermark: strikes arrive years late and must still count. Wh
 such as known ids or past windows, is therefore kept in stored tables and not in the stream's state.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,11 @@ def start_stream(
     ends. Each batch's number is committed together with its writes, so a batch that Spark repeats after a failure
     is recognised and changes nothing. The stream's checkpoint lies in the store, so that the two stay together.
     """
-    mark = f"{name} batch"
+    checkpoint = store.root / "_streams" / name
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # A new checkpoint numbers its batches from 0 again, so progress is kept under the checkpoint's own id.
+        mark = f"{name} {json.loads((checkpoint / 'metadata').read_text())['id']}"
         if batch_id <= store.current().progress.get(mark, -1):
             # A stateful stream still has to compute the batch, to save its state.
             batch.write.format("noop").mode("append").save()
@@ -37,6 +40,6 @@ def start_stream(
             apply_batch(change, batch)
             change.progress[mark] = batch_id
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", str(store.root / "_streams" / name))
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(commit).start()

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from boltgrid.operators.batching import ordered_batches
 from boltgrid.operators.components import connected_components
-from boltgrid.operators.sequences import consecutive_pairs
+from boltgrid.operators.sequences import consecutive_pairs, with_row_numbers
 from boltgrid.queries import audits, audits_sql, storms, storms_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import at, frame, strike, write_tables
@@ -66,6 +66,14 @@ def test_neighbours_are_found_across_every_level_of_buckets(spark):
     assert sorted(pairs.select("before.key", "after.key").collect()) == list(pairwise(keys))
 
 
+def test_row_numbers_run_on_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(1000).selectExpr("id * 7919 % 1000 * 3 as key")
+    numbered = with_row_numbers(rows, ["key"], "number", after=40)
+    assert sorted(numbered.collect()) == [(3 * place, 41 + place) for place in range(1000)]
+
+
 def test_batches_hold_every_row_once_in_order_with_nulls_first(spark):
     loaded = [None, None, *(at("2023-01-01") + timedelta(days=day // 2) for day in range(20))]
     strikes = frame(spark, "strikes", [strike(n, created_at=time) for n, time in enumerate(loaded)])

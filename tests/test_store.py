@@ -1,6 +1,7 @@
 """Publishing tables, and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert written.is_relative_to(root.removeprefix("file:"))
     assert outside.exists() and not written.exists()
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused_instead_of_given_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")

@@ -1,5 +1,7 @@
 """Streams resume after stops, ignore repeated batches and take in late strikes."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from boltgrid.functions.parsing import format_timestamp
 from boltgrid.plans import ingest
 from boltgrid.plans.csv_ingest import LEDGER
 from boltgrid.sources.dataset import INPUT_SCHEMAS
+from boltgrid.sources.store import Store
 from boltgrid.streaming import monitors
 from boltgrid.streaming.ingest import start_feed_ingest, start_folder_ingest
 from boltgrid.tables import STRIKES
 from tests.rows import HEADER, csv_record, feed_row, frame, strike
 
+_WITHOUT_CHECKPOINTS = shutil.ignore_patterns("_streams")
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -50,6 +55,13 @@ def test_a_failed_batch_is_redone_and_a_repeated_one_adds_nothing(store, deliver
     assert counts == [[2, 1, 0, 1], [3, 1, 1, 1]]
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_no_new_rows(store, deliver, tmp_path):
+    start_feed_ingest(deliver("strike_feed", [feed_row(1)]), store).awaitTermination()
+    restored = Store(store.spark, shutil.copytree(str(store.root), tmp_path / "restored", ignore=_WITHOUT_CHECKPOINTS))
+    start_feed_ingest(deliver("strike_feed", [feed_row(2)]), restored).awaitTermination()
+    assert sorted(row.event_id for row in restored.read(STRIKES).collect()) == [1, 2]
+
+
 def test_each_dropped_file_enters_the_ledger_once(store, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()

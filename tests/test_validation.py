@@ -1,6 +1,5 @@
 """Parsing and validation of feed rows. The corrupted values are made up for the tests."""
 
-import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
@@ -67,7 +66,8 @@ def test_times_in_any_offset_and_precision_are_read_as_python_reads_them(spark):
     chance = random.Random(1)
     texts = []
     for _ in range(2000):
-        zone = chance.choice([None, timezone(timedelta(seconds=chance.randrange(-86399, 86400)))])
+        offset = timedelta(seconds=chance.choice([chance.randrange(-86399, 86400), 60 * chance.randrange(-1439, 1440)]))
+        zone = chance.choice([None, timezone(offset)])
         moment = datetime(2, 1, 1, tzinfo=zone) + timedelta(microseconds=chance.randrange(3 * 10**17))
         precision = chance.choice(["hours", "minutes", "seconds", "milliseconds", "microseconds"])
         texts.append(moment.isoformat(chance.choice("T _é"), precision))
@@ -87,9 +87,8 @@ def test_random_number_like_text_is_read_as_python_reads_it(spark):
     pieces = ["", "+", "-", ".", "0", "7", "12", "e", "E", " ", "\t", "nan", "Inf", "inity", "d", "x", ","]
     texts = sorted({"".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(5000)})
     feed = frame(spark, "strike_feed", [feed_row(n, event_id=text, radiance=text) for n, text in enumerate(texts)])
-    for text, whole, number in with_parsed_fields(feed).select(
-        "radiance", "parsed.event_id", "parsed.radiance"
-    ).collect():
+    parsed = with_parsed_fields(feed).select("radiance", "parsed.event_id", "parsed.radiance")
+    for text, whole, number in parsed.collect():
         assert (repr(whole), repr(number)) == (read(int, text), read(float, text)), text
 
 
@@ -105,7 +104,7 @@ def test_halves_go_up_and_the_class_follows_the_stored_radiance(spark):
     ]
     assert [row.intensity_category for row in rows[:2]] == ["Medium", "Medium"]
     assert rows[0].latitude == Decimal("20.000001")
-    assert math.isclose(rows[0].geom.y, 20.0000005, rel_tol=0)
+    assert rows[0].geom.y == 20.0000005
 
 
 def test_another_area_has_its_own_bounds_and_name(spark):
