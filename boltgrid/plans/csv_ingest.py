@@ -3,7 +3,7 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boltgrid.functions.measures import summed_count
@@ -86,13 +86,17 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
 def ledger_totals(ledger: DataFrame, key: str) -> DataFrame:
     """Ledger rows summed up by a column, such as the run's ``version``. A group is refused if any file of it was."""
     return ledger.groupBy(key).agg(
-        F.max("status").alias("status"),
+        _status(F.bool_and(F.col("status") == "loaded")).alias("status"),
         *map(summed_count, _COUNTS),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
     )
 
 
+def _status(accepted: Column) -> Column:
+    return F.when(accepted, "loaded").otherwise("refused")
+
+
 def _reject_files(options: IngestOptions) -> Table:
     """CSV lines in one folder per source file. They are written as text because each file has its own columns."""
     return Table(
@@ -116,6 +120,6 @@ def _ledger_rows(headers: DataFrame, checked: DataFrame, added: DataFrame) -> Da
         headers.join(read, "file_name", "left")
         .join(stored, "file_name", "left")
         .fillna(0, ["total", "inserted", "rejected"])
-        .withColumn("status", F.when(F.col("accepted"), "loaded").otherwise("refused"))
+        .withColumn("status", _status(F.col("accepted")))
         .withColumn("duplicates", F.col("total") - F.col("inserted") - F.col("rejected"))
     )

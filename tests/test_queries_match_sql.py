@@ -29,7 +29,9 @@ def results(request, spark):
     """Runs the selected cases ahead, several at once: each alone is too small to keep the cores busy."""
 
     def run(name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name][0](spark.newSession(), data_dir).toArrow()
+        session = spark.newSession()
+        assert session.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+        return QUERIES[name][0](session, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
