@@ -1,4 +1,4 @@
-"""Streams resume after stops, ignore repeated batches and take in late strikes."""
+"""Streams resume after stops, ignore repeated batches and take in late strikes. Faulty rows are made up here."""
 
 import shutil
 

@@ -1,4 +1,4 @@
-"""Jobs that load, derive, repair and roll back stored tables."""
+"""Jobs that load, derive, repair and roll back stored tables. The faulty rows are made up for the tests."""
 
 import json
 import math
