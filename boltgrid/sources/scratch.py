@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where losing an executor cannot lose them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,9 +25,14 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, computes the rows once for several readers, and gives the planner their measured size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove whatever it staged on the way."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope():
+        return _write_and_read(compute(), folder)
 
 
 @contextmanager
@@ -43,6 +48,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
