@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from boltgrid.llm.columns import packed, unpacked
 from boltgrid.llm.shingles import Ragged, shingles, spaced_words, text_slices
 from boltgrid.llm.superminhash import band_keys, band_width, signatures
-from boltgrid.llm.tiles import block_tiles, leader_tiles, load
-from boltgrid.operators.components import connected_components
+from boltgrid.llm.tiles import block_tiles, leader_tiles, load, with_component
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage, stage_result
 
@@ -90,7 +89,7 @@ def _label(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     is_copy = F.col("id") != F.col("original")
     links = _links(rows.where(F.col("digest").isNotNull() & ~is_copy), texts, similarity)
-    return _with_component(signed.select("id", "n_shingles"), links.union(rows.where(is_copy).select("original", "id")))
+    return with_component(signed.select("id", "n_shingles"), links.union(rows.where(is_copy).select("original", "id")))
 
 
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,7 +103,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     followers = members.where(F.col("id") != F.col("leader"))
     links = verified(leader_tiles(followers, similarity.block_shingles))
-    unsettled = _in_mixed_buckets(_with_component(followers, links))
+    unsettled = _in_mixed_buckets(with_component(followers, links))
     if not unsettled.where(F.col("bucket_load") > similarity.block_shingles).isEmpty():
         unsettled = _in_mixed_buckets(_without_hopeless(unsettled, candidates, similarity))
     return links if unsettled.isEmpty() else links.union(verified(block_tiles(unsettled, similarity.block_shingles)))
@@ -120,13 +119,6 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return join_lookup(members, stage(leaders), ["bucket"]).select("id", "n_shingles", "bucket", "leader")
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the least id that the links connect to each row's."""
-    edges = links.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in links.columns))
-    labels = connected_components(edges).select("node.id", F.col("component.id").alias("component"))
-    return join_lookup(rows, labels, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
-
-
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, with their bucket's load and ``least_size``."""
     members = members.select("id", "n_shingles", "bucket", "leader", "component")

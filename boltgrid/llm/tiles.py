@@ -7,11 +7,13 @@ A tile is a group of documents that one task compares in memory: each ``probe``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.operators.components import connected_components
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
 # A short document counts as so many shingles, so that a block bounds the number of its documents too.
 _LEAST_LOAD = 512
+_BUNDLES_PER_BLOCK = 8
 
 
 def load() -> Column:
@@ -39,33 +41,57 @@ def block_tiles(members: DataFrame, block_load: int) -> DataFrame:
     Members of a bucket's largest component visit only the blocks of its outsiders: a huge group of near copies
     costs in proportion to its size, not to the square.
     """
-    placed = stage(members.join(_home_blocks(members, block_load), "id"))
-    sizes = placed.groupBy("bucket", "component").count()
+    homes = stage(_home_blocks(members, block_load))
+    placed = members.join(homes.drop("component"), "id")
+    sizes = members.groupBy("bucket", "component").count()
     largest = stage(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
     sided = join_lookup(placed, largest, ["bucket"]).withColumn("outsider", F.col("component") != F.col("largest"))
 
-    hosts = sided.groupBy("bucket", F.col("outsider").alias("sought"), F.col("block").alias("host")).agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest")
+    parties = stage(
+        sided.groupBy("bucket", "outsider", "block").agg(
+            F.min("component").alias("least"),
+            F.max("component").alias("greatest"),
+            F.collect_set("id").alias("party"),
+        )
     )
-    seekers = sided.withColumn("sought", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("outsider")))))
-    has_other = (F.col("least") != F.col("component")) | (F.col("greatest") != F.col("component"))
-    visits = join_lookup(seekers, stage(hosts), ["bucket", "sought"], condition=has_other)
-    own, host = F.col("block"), F.col("host")
-    tile = F.xxhash64(F.least(own, host), F.greatest(own, host)).alias("tile")
-    return visits.select(tile, "id", "component", (own <= host).alias("probe"), (own >= host).alias("target")).distinct()
+    seekers = parties.withColumn("sought", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("outsider")))))
+    hosts = parties.select("bucket", F.col("outsider").alias("sought"), F.struct("block", "least", "greatest").alias("host"))
+    are_apart = F.least("least", "host.least") < F.greatest("greatest", "host.greatest")
+    visits = join_lookup(seekers, hosts, ["bucket", "sought"], condition=are_apart)
+    own, other = F.col("block"), F.col("other")
+    visitors = visits.groupBy(own, F.col("host.block").alias("other")).agg(F.collect_list("party").alias("parties"))
+    seats = visitors.select(
+        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.explode(F.array_distinct(F.flatten("parties"))).alias("id"),
+        (own <= other).alias("probe"),
+        (own >= other).alias("target"),
+    )
+    return seats.join(homes.drop("block"), "id")
+
+
+def with_component(rows: DataFrame, links: DataFrame, name: str = "component") -> DataFrame:
+    """Add the least id that the pairs of ids in ``links`` connect to each row's ``id``, which may be its own."""
+    edges = links.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in links.columns))
+    labels = connected_components(edges).select("node.id", F.col("component.id").alias(name))
+    return join_lookup(rows, labels, ["id"], "left").withColumn(name, F.coalesce(name, "id"))
 
 
 def _home_blocks(members: DataFrame, block_load: int) -> DataFrame:
-    """Documents with a leader in common share blocks, except that a large component has blocks to itself."""
-    docs = stage(members.groupBy("id", "component").agg(F.max("n_shingles").alias("n_shingles"), F.min("leader")))
+    """Fill each block from one neighbourhood of overlapping buckets, so that a document has few others to visit.
+
+    Documents with a leader in common stay together in small bundles. A large component has blocks to itself.
+    """
+    docs = members.groupBy("id", "component").agg(F.max("n_shingles").alias("n_shingles"), F.min("leader").alias("home"))
+    docs = stage(with_component(docs, members.select("id", "leader").distinct(), "neighbourhood"))
+    bundled = _with_block(docs, block_load / _BUNDLES_PER_BLOCK).withColumnRenamed("block", "bundle")
     large = docs.groupBy("component").agg((F.sum(load()) > block_load).alias("large")).where("large")
-    home = F.when(F.col("large"), F.xxhash64("component")).otherwise(F.col("min(leader)"))
-    housed = join_lookup(docs, stage(large), ["component"], "left").withColumn("home", home)
-    return _with_block(housed, block_load).select("id", "block")
+    home = F.when(F.col("large"), F.xxhash64("component")).otherwise(F.col("neighbourhood"))
+    housed = join_lookup(bundled, stage(large), ["component"], "left").withColumn("home", home)
+    return _with_block(housed, block_load, unit="bundle").select("id", "component", "block")
 
 
-def _with_block(docs: DataFrame, block_load: int) -> DataFrame:
-    """Deal the documents of each ``home`` over as many blocks as they fill."""
+def _with_block(docs: DataFrame, block_load: float, unit: str = "id") -> DataFrame:
+    """Deal the documents of each ``home``, a ``unit`` at a time, over as many blocks as they fill."""
     split = docs.groupBy("home").agg(F.ceil(F.sum(load()) / block_load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    return join_lookup(docs, stage(split), ["home"], "left").withColumn("block", F.xxhash64("home", part))
+    block = F.xxhash64("home", F.pmod(F.xxhash64(unit), F.coalesce("parts", F.lit(1))))
+    return join_lookup(docs, stage(split), ["home"], "left").withColumn("block", block).drop("parts")
