@@ -119,7 +119,8 @@ def _linked_candidates(spans: DataFrame, max_gap: int) -> DataFrame:
 
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def _scan(texts: pa.Array) -> pa.Array:

@@ -2,9 +2,11 @@
 
 BENCHMARK_LEAKS = r"""
 WITH item_words AS (
-    SELECT item_id, row_number() OVER () AS item, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM benchmark
+    SELECT item_id, row_number() OVER () AS item, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    FROM benchmark
 ), item_shingles AS (
-    SELECT DISTINCT item_id, item, least(len(words), 5) AS width, array_to_string(words[place:place + 4], ' ') AS shingle
+    SELECT DISTINCT item_id, item, least(len(words), 5) AS width,
+        array_to_string(words[place:place + 4], ' ') AS shingle
     FROM item_words, unnest(range(1, greatest(len(words) - 3, 2))) AS places(place) WHERE len(words) > 0
 ), doc_words AS (
     SELECT doc_id, width, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words

@@ -12,7 +12,7 @@ PAGES = "host string, text string"
 
 def cleaned_by_hand(pages, ratio, least):
     totals = Counter(host for host, _ in pages)
-    seen = Counter((host, line) for host, text in pages for line in {l.strip() for l in (text or "").split("\n")} - {""})
+    seen = Counter((host, line) for host, text in pages for line in set(map(str.strip, (text or "").split("\n"))) - {""})
 
     def stays(host, line):
         count = seen[host, line.strip()]
@@ -51,7 +51,8 @@ def test_odd_pages_match_a_count_by_hand_also_when_a_hot_host_is_salted(spark):
 
 
 def test_visible_lines_leave_out_code_and_markup(spark):
-    html = '<!DOCTYPE html><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></ul><!-- <p>x --><p>1 < <b>2</b> &amp;lt;'
+    html = '<!DOCTYPE html><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></ul><!-- <p>x -->'
+    html += "<p>1 < <b>2</b> &amp;lt;"
     pages = spark.createDataFrame([(html,), ("<p>cut<style>p{",), ("",), (None,)], "html string")
     assert [row[0] for row in pages.select(visible_lines("html")).collect()] == ["Home\n1 < 2 &lt;", "cut", "", None]
 

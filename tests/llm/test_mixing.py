@@ -82,7 +82,8 @@ def test_unweighted_sources_give_nothing_and_copies_become_rows(spark):
     rows = [(1, "a", "one two\xa0two\vthree"), (2, "a", None), (3, "b", "word " * 200_000), (4, "c", ""), (5, "d", "x")]
     docs = table(spark, rows, "doc_id bigint, source string, text string")
     weights = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 1.0), ("e", 9.0)], "source string, weight double")
-    repeated = repeat_rows(mix_sources(docs, weights, word_count("text"), MixSettings(max_epochs=3)), "copies").collect()
+    mixed = mix_sources(docs, weights, word_count("text"), MixSettings(max_epochs=3))
+    repeated = repeat_rows(mixed, "copies").collect()
     assert Counter((row.doc_id, row.size) for row in repeated) == {(1, 3): 3, (2, 0): 3} and keeps_own_columns(repeated)
 
 

@@ -14,8 +14,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def read_back(formatted):
-    text = F.col("formatted")
-    return formatted.withColumns({"turns": read_turns(text), "trained": masked_text(text, F.col("loss_spans"))}).collect()
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    return formatted.withColumns({"turns": read_turns(text), "trained": masked_text(text, spans)}).collect()
 
 
 def test_the_best_branch_is_written_in_the_template_with_its_loss_mask(spark):

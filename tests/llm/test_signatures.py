@@ -10,7 +10,8 @@ from boltgrid.llm.shingles import Ragged, shingles, spaced_words, text_slices
 from boltgrid.llm.superminhash import SLOTS, band_keys, band_width, shuffle_step, signatures
 from tests.llm.corpus import shingle_set, spaced
 
-_TEXTS = st.none() | st.lists(st.sampled_from([" ", "\n", "\v", "\x1c", "\0", "a", "A", "É", "é", "sevenly"])).map("".join)
+_PIECES = [" ", "\n", "\v", "\x1c", "\0", "a", "A", "É", "é", "sevenly"]
+_TEXTS = st.none() | st.lists(st.sampled_from(_PIECES)).map("".join)
 
 
 @given(st.lists(_TEXTS), st.integers(1, 5))

@@ -61,7 +61,8 @@ def test_a_long_list_in_several_passes_matches_trying_every_rule(spark):
         return max(fitting, default=(0, "block", None))[1:]
 
     listed = [(host.upper(), path or None, verdict) for host, path, verdict in rules] + unusable
-    rows = judged(spark, [f"http://{h}{p}" for h, p in places], listed, unlisted="block", rules_per_cascade=25).collect()
+    urls = [f"http://{host}{path}" for host, path in places]
+    rows = judged(spark, urls, listed, unlisted="block", rules_per_cascade=25).collect()
     assert len(rows) == 400 and all((row.verdict, row.rule) == expected(row.host, row.path) for row in rows)
 
 
