@@ -1,6 +1,6 @@
 """Audits of the stored record and of loads offered for it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.domain import COVERAGE, GOOD_QUALITY, QUALITY_FLAGS, REPORT_YEARS, Area
@@ -9,6 +9,7 @@ from boltgrid.functions.measures import summed_count
 from boltgrid.functions.numbers import bit_of, ceil_div, word_of
 from boltgrid.functions.times import DAY, date_in
 from boltgrid.operators.constraints import repeated_keys
+from boltgrid.operators.dedup import stored_rows_of
 from boltgrid.operators.joins import union_all
 from boltgrid.operators.sequences import consecutive_pairs
 from boltgrid.operators.views import daily_summary
@@ -48,22 +49,41 @@ def monthly_profile(strikes: DataFrame, area: Area = COVERAGE) -> DataFrame:
 
 
 def id_gaps(strikes: DataFrame) -> DataFrame:
-    """Every run of event ids that is absent between stored ones, with the times of the events around it."""
-    ids = strikes.groupBy("event_id").agg(F.min("strike_time").alias("strike_time"))
-    before, after = F.col("before"), F.col("after")
-    return (
-        consecutive_pairs(ids, "event_id")
-        .where(F.try_add(before.event_id, F.lit(1)) < after.event_id)
-        .select(
-            (before.event_id + 1).alias("first_missing"),
-            (after.event_id - 1).alias("last_missing"),
-            F.try_subtract(after.event_id - 1, before.event_id).alias("missing_ids"),
-            before.strike_time.alias("time_before"),
-            after.strike_time.alias("time_after"),
-        )
+    """Every run of event ids that is absent between stored ones, with the times of the events around it.
+
+    Gaps are found between runs of ids, read from words of 64. Times are then looked up only for the ids at their ends.
+    """
+    before, after = F.col("id_before"), F.col("id_after")
+    neighbours = consecutive_pairs(stage(_id_runs(strikes)), "first_id")
+    ends = neighbours.select(F.col("before.last_id").alias("id_before"), F.col("after.first_id").alias("id_after"))
+    gaps = stage(ends.where(F.try_add(before, F.lit(1)) < after))
+
+    around = stored_rows_of(strikes, gaps.select(F.explode(F.array(before, after)).alias("event_id")))
+    times = stage(around.groupBy("event_id").agg(F.min("strike_time")))
+    for side in ("before", "after"):
+        gaps = gaps.join(times.toDF(f"id_{side}", f"time_{side}"), f"id_{side}")
+    return gaps.select(
+        (before + 1).alias("first_missing"),
+        (after - 1).alias("last_missing"),
+        F.try_subtract(after - 1, before).alias("missing_ids"),
+        "time_before",
+        "time_after",
     )
 
 
+def _id_runs(strikes: DataFrame) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of each run of consecutive stored ids within a word."""
+
+    def ids_without(neighbours: Column, name: str) -> Column:
+        ends = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(ends, place) == 1)
+        return F.transform(places, lambda place: F.shiftleft("word", 6) + place).alias(name)
+
+    words = strikes.groupBy(word_of("event_id")).agg(F.bit_or(bit_of("event_id")).alias("bits"))
+    firsts, lasts = ids_without(F.shiftleft("bits", 1), "first_id"), ids_without(F.shiftrightunsigned("bits", 1), "last_id")
+    return words.select(F.inline(F.arrays_zip(firsts, lasts)))
+
+
 def longest_silences(strikes: DataFrame, count: int) -> DataFrame:
     """The ``count`` longest times without any strike, numbered by ``place``, the earlier first among equals.
 
