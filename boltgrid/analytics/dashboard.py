@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from boltgrid.functions.measures import TALLIES, avg_radiance, merged_tallies
 from boltgrid.functions.times import TimeRange
-from boltgrid.operators.filters import during
+from boltgrid.operators.filters import during, in_states
 from boltgrid.operators.joins import join_lookup, join_matching_nulls
-from boltgrid.operators.views import tally_by_state
+from boltgrid.operators.views import master_rows, tally_by_state
 from boltgrid.sources.scratch import stage
 
 # Time is cut into steps of 2^36 microseconds (about 19 hours), and those are grouped into blocks of 32.
@@ -17,21 +17,23 @@ _STEP_BITS = 36
 _BLOCK_BITS = 41
 _FOREVER = 2**63 - 1
 
-
-def points_on_map(master: DataFrame, state_names: Iterable[str], period: TimeRange) -> DataFrame:
-    """Every master row of the chosen state names in a time range, with the columns that the map draws."""
-    chosen = during(master, period).where(F.col("state_name").isin(list(state_names)))
-    return chosen.select(
-        "event_id",
-        "latitude",
-        "longitude",
-        "strike_time",
-        "radiance",
-        "flash_type",
-        "intensity_category",
-        "state_name",
-        "region",
-    )
+# The columns of the master table that the map draws.
+MAP_COLUMNS = (
+    "event_id",
+    "latitude",
+    "longitude",
+    "strike_time",
+    "radiance",
+    "flash_type",
+    "intensity_category",
+    "state_name",
+    "region",
+)
+
+
+def points_on_map(strikes: DataFrame, states: DataFrame, state_names: Iterable[str], period: TimeRange) -> DataFrame:
+    """Every strike of the chosen state names in a time range, with the columns that the map draws."""
+    return master_rows(in_states(during(strikes, period), states, state_names), states).select(*MAP_COLUMNS)
 
 
 def filter_totals(filters: DataFrame, strikes: DataFrame, states: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.domain import GROUND_FLASH
-from boltgrid.functions.times import date_in, micros, time_slot
+from boltgrid.functions.times import DAY, date_in, micros, time_slot
 from boltgrid.operators.proximity import join_within_radius
 from boltgrid.operators.sequences import with_run_number
 
@@ -50,6 +50,19 @@ def alert_fragments(strikes: DataFrame, sites: DataFrame, quiet: timedelta = QUI
     )
 
 
+def alerts_touched_by(alerts: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The alerts that overlap or touch a fragment of their site. They meet on the days that both cover."""
+
+    def by_day(rows: DataFrame, name: str) -> DataFrame:
+        days = F.sequence(time_slot("alert_start", DAY), time_slot("all_clear", DAY))
+        return rows.select("site_id", F.struct("*").alias(name), F.explode(days).alias("day"))
+
+    alert, fragment = F.col("alert"), F.col("fragment")
+    touch = (alert.alert_start <= fragment.all_clear) & (fragment.alert_start <= alert.all_clear)
+    met = by_day(alerts, "alert").join(by_day(fragments, "fragment"), ["site_id", "day"])
+    return met.where(touch).select("alert.*").distinct()
+
+
 def join_alerts(alerts: DataFrame) -> DataFrame:
     """Merge each site's alerts or fragments wherever one starts by the time another is cleared."""
     return (

@@ -16,7 +16,7 @@ def strike_statistics(strikes: DataFrame) -> DataFrame:
 
 
 def rank_states(strikes: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """State names by falling number of strikes, with their mean radiance. Ties share a rank.
+    """State names by falling number of strikes, with their mean and greatest radiance. Ties share a rank.
 
     Leave out ``states`` for rows of the master table, which already carry their names.
     """
@@ -25,9 +25,9 @@ def rank_states(strikes: DataFrame, states: DataFrame | None = None) -> DataFram
     if states is not None:
         totals = with_state_names(totals, states).groupBy("state_name").agg(*merged_tallies(RADIANCE_TALLIES))
     most_first = F.desc("total_strikes")
-    return totals.select(
-        "state_name", "total_strikes", avg_radiance(), F.rank().over(Window.orderBy(most_first)).alias("strike_rank")
-    ).orderBy(most_first, "state_name")
+    rank = F.rank().over(Window.orderBy(most_first)).alias("strike_rank")
+    ranked = totals.select("state_name", "total_strikes", avg_radiance(), "max_radiance", rank)
+    return ranked.orderBy(most_first, "state_name")
 
 
 def rollup_by_region(strikes: DataFrame, states: DataFrame) -> DataFrame:

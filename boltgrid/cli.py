@@ -10,13 +10,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from boltgrid.domain import BORDER_TOLERANCE
+from boltgrid.functions.times import TimeRange
 from boltgrid.operators.assignment import Mode, index_states
 from boltgrid.plans import boundaries, enrich, layout, load, migrate, refresh, repair
+from boltgrid.plans.archive import archive_years
 from boltgrid.plans.compact import compact
+from boltgrid.plans.corrections import apply_corrections
 from boltgrid.plans.csv_ingest import CSV_FILES, ingest_csv
 from boltgrid.plans.export import export_csv
 from boltgrid.plans.ingest import IngestOptions
 from boltgrid.plans.install import install
+from boltgrid.plans.reports import REPORTS, run_report
 from boltgrid.session import build_session
 from boltgrid.sources.geojson_files import read_features
 from boltgrid.sources.store import Store
@@ -66,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     states = command("load-states", _load_states, "load state boundaries from GeoJSON")
     _add_boundary_options(states)
     states.add_argument("--merge", action="store_true", help="merge by state code, keeping existing ids")
+    _add_boundary_options(command("adopt-states", _adopt_states, "merge new boundaries and move the strikes they affect"))
 
     generate = command(
         "generate", lambda store, args: load.append_synthetic(store, args.rows, args.seed), "append synthetic strikes"
@@ -82,14 +87,21 @@ def _parser() -> argparse.ArgumentParser:
     for options in (ingest, watch):
         _add_csv_options(options)
         options.add_argument("--enrich", action="store_true", help="assign states and update the derived tables too")
-        options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+        options.add_argument("--single-line", action="store_true", help="end a record at every line break")
+
+    correct = command("correct", _correct, "take resent feed rows as corrections to stored strikes")
+    correct.add_argument("--input", required=True, help="Parquet table of feed rows")
+    archive = command("archive", _archive, "move old years out of the live tables")
+    archive.add_argument("--output", required=True, help="folder of the archive")
+    archive.add_argument("--keep-from", type=int, required=True, help="the first year that stays live")
 
     assign = command("assign-states", _assign_states, "give the stored strikes their states")
     assign.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.TWO_PASS)
     assign.add_argument("--tolerance", type=float, default=BORDER_TOLERANCE, help="in degrees, for the second pass")
     command("clear-states", lambda store, _: enrich.undo_enrichment(store), "clear every strike's state")
 
-    command("refresh", lambda store, _: refresh.refresh(store), "recompute the derived tables and audit their keys")
+    full_refresh = command("refresh", _refresh, "recompute the derived tables and audit their keys")
+    full_refresh.add_argument("--strict", action="store_true", help="publish nothing if a unique key is broken")
     command("update", lambda store, _: refresh.update(store), "take new strikes into the derived tables")
     command("dedupe", _dedupe, "keep one stored row per event id")
     command("compact", lambda store, _: compact(store), "merge the small files that appends leave")
@@ -97,6 +109,12 @@ def _parser() -> argparse.ArgumentParser:
     rewrite.add_argument("--by", choices=list(_LAYOUTS), default="time")
     command("export", _export, "export the strikes as CSV").add_argument("--output", required=True)
 
+    report = command("report", _report, "answer a standing report from the stored tables")
+    report.add_argument("name", choices=list(REPORTS))
+    report.add_argument("--between", nargs=2, metavar=("START", "END"), help="ISO times, both included")
+    report.add_argument("--states", nargs="*", metavar="NAME", help="state names; none for all states")
+    report.add_argument("--save-as", metavar="TABLE", help="store the whole answer as a table")
+
     ready_made = command("run", _run, "store the result of a ready-made query as a table of its name")
     ready_made.add_argument("query", type=_query_named, help="for example storms.storm_clusters")
     ready_made.add_argument("--data", required=True, help="folder of the input tables")
@@ -127,7 +145,7 @@ def _features(store: Store, args: argparse.Namespace) -> DataFrame:
 
 def _ingest_options(store: Store, args: argparse.Namespace) -> IngestOptions:
     states = index_states(store.read(STATES)) if args.enrich else None
-    return replace(CSV_FILES, states=states, update_derived=args.enrich, multiline=args.multiline)
+    return replace(CSV_FILES, states=states, update_derived=args.enrich, multiline=not args.single_line)
 
 
 def _install(store: Store, args: argparse.Namespace) -> None:
@@ -155,6 +173,27 @@ def _assign_states(store: Store, args: argparse.Namespace) -> None:
     enrich.enrich_states(store, args.mode, args.tolerance)
 
 
+def _adopt_states(store: Store, args: argparse.Namespace) -> None:
+    enrich.adopt_edition(store, _features(store, args))
+
+
+def _correct(store: Store, args: argparse.Namespace) -> DataFrame:
+    return apply_corrections(store, store.spark.read.parquet(args.input)).where("revised")
+
+
+def _archive(store: Store, args: argparse.Namespace) -> dict:
+    return archive_years(store, args.output, args.keep_from)
+
+
+def _refresh(store: Store, args: argparse.Namespace) -> dict:
+    return refresh.strict_refresh(store) if args.strict else refresh.refresh(store)
+
+
+def _report(store: Store, args: argparse.Namespace) -> DataFrame:
+    answer = run_report(store.current(), args.name, args.between and TimeRange.of(*args.between), args.states)
+    return store.publish(args.save_as, answer) if args.save_as else answer
+
+
 def _dedupe(store: Store, _: argparse.Namespace) -> None:
     repair.remove_repeats(store)
 

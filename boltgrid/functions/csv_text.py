@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_RECORD_AND_END = rf"((?:(?:{_QUOTED})?+[^,\n]*+,)*+(?:{_QUOTED})?+[^\n]*+)\n?"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_CONTINUES_QUOTE = r'\A(?:[^"]++|"")*+(?:\z|"(?:,|\r?\z))'
 
 
-def split_records(text: Column) -> Column:
-    """Split a whole file at the line feeds outside quoted fields."""
-    return F.regexp_extract_all(text, F.lit(_RECORD_AND_END), 1)
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def can_continue_quote(line: Column) -> Column:
+    """Whether a line fits inside a quoted field, or closes one at the end of the field."""
+    return line.rlike(_CONTINUES_QUOTE)
 
 
 def split_fields(line: Column) -> Column:

@@ -23,7 +23,7 @@ def shape_from_geojson(text: Column) -> Column:
         multiple["type"] == "MultiPolygon", multiple.coordinates
     )
     usable = (F.size(polygons) > 0) & F.forall(polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, _is_ring))
-    return F.when(usable, _map_vertices(polygons, _as_point))
+    return F.when(_is_one_element(text) & usable, _map_vertices(polygons, _as_point))
 
 
 def shape_to_geojson(shape: Column) -> Column:
@@ -35,9 +35,16 @@ def shape_to_geojson(shape: Column) -> Column:
 
 def _geometry(text: Column, coordinates_type: str) -> Column:
     """Parse inside an envelope, since ``from_json`` alone ignores whatever follows the first value."""
-    schema = f"body array<struct<type:string,coordinates:{coordinates_type}>>, closed boolean"
-    envelope = F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), schema, _STRICT_JSON)
-    return F.when(envelope.closed & (F.size(envelope.body) == 1), F.get(envelope.body, 0))
+    schema = f"body struct<type:string,coordinates:{coordinates_type}>, closed boolean"
+    envelope = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')), schema, _STRICT_JSON)
+    return F.when(envelope.closed, envelope.body)
+
+
+def _is_one_element(text: Column) -> Column:
+    """Text that closes an object around it cannot also close an array, so what fits both is exactly one value."""
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, "body array<struct<type:string>>, closed boolean", _STRICT_JSON)
+    return parsed.closed & (F.size(parsed.body) == 1)
 
 
 def _as_point(position: Column) -> Column:

@@ -1,5 +1,6 @@
 """Calendar parts and ranges of instants. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
 from zoneinfo import ZoneInfo
@@ -53,6 +54,16 @@ def utc_year(time: Column | str) -> Column:
     return F.year(date_in(time))
 
 
+def month_key(date: Column | str) -> Column:
+    """A date's year and month as one number, such as 202307."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def months_of(years: Iterable[int]) -> list[int]:
+    """The :func:`month_key` of every month of these years."""
+    return [year * 100 + month for year in years for month in range(1, 13)]
+
+
 def _wall_clock(time: Column | str, zone: str) -> Column | str:
     return time if zone == "UTC" else F.from_utc_timestamp(time, zone)
 

@@ -56,6 +56,20 @@ def assign_states(strikes: DataFrame, index: PolygonIndex, mode: Mode = Mode.TWO
     ).drop("_cell", *(f"_{name}" for name in found))
 
 
+def reassign_states(strikes: DataFrame, old: PolygonIndex, new: PolygonIndex) -> DataFrame:
+    """Give the strikes that two editions match differently their new match, even if that is none.
+
+    Adds ``old_state_id`` and ``reassigned``. Every other strike keeps its stored state.
+    """
+    rows = strikes.withColumn("old_state_id", F.col("state_id"))
+    for name, index in (("_old_match", old), ("_new_match", new)):
+        match = F.coalesce(index.holder(), index.nearest_ring().shape_id)
+        rows = index.attach(rows).withColumn(name, match).drop("_cell")
+    reassigned = ~F.col("_old_match").eqNullSafe(F.col("_new_match"))
+    state_id = F.when(reassigned, F.col("_new_match")).otherwise(F.col("state_id"))
+    return rows.withColumns({"state_id": state_id, "reassigned": reassigned}).drop("_old_match", "_new_match")
+
+
 def clear_states(strikes: DataFrame) -> DataFrame:
     """Set every ``state_id`` to null."""
     return strikes.withColumn("state_id", F.lit(None).cast("bigint"))

@@ -63,6 +63,30 @@ def merge_edition(states: DataFrame, checked: DataFrame) -> DataFrame:
     return existing.unionByName(with_serial_ids(unmatched, highest_id or 0).withColumn("action", F.lit("inserted")))
 
 
+def compare_ids(old: DataFrame, new: DataFrame, strikes: DataFrame) -> DataFrame:
+    """For each id of two state tables or the strikes: both its names, its ``change`` and its ``total_strikes``.
+
+    A state is the ``same`` if its code is, or its name where it has no code. Any other change ``blocks`` if in use.
+    """
+
+    def labels(states: DataFrame, age: str) -> DataFrame:
+        return states.select("state_id", F.col("state_name").alias(f"{age}_name"), F.col("state_code").alias(f"{age}_code"))
+
+    old_name, new_name, old_code, total = map(F.col, ("old_name", "new_name", "old_code", "total_strikes"))
+    change = (
+        F.when(old_name.isNull(), F.when(new_name.isNull(), "orphan").otherwise("added"))
+        .when(new_name.isNull(), "dropped")
+        .when(old_code.eqNullSafe(F.col("new_code")) & (old_code.isNotNull() | (old_name == new_name)), "same")
+        .otherwise("reused")
+    )
+    used = strikes.where(F.col("state_id").isNotNull()).groupBy("state_id").agg(F.count("*").alias("total_strikes"))
+    ids = labels(old, "old").join(labels(new, "new"), "state_id", "full").join(used, "state_id", "full")
+    blocks = (total > 0) & (change != "same")
+    return ids.fillna(0, ["total_strikes"]).select(
+        "state_id", old_name, new_name, change.alias("change"), total, blocks.alias("blocks")
+    )
+
+
 def shapes_from_vertices(vertices: DataFrame, id_column: str = "state_id") -> DataFrame:
     """Assemble ``geom`` per id from rows of ``polygon_no``, ``ring_no``, ``vertex_no``, ``x`` and ``y``."""
     parts = vertices.withColumn("geom", make_point(F.col("x"), F.col("y")))

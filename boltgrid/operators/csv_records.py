@@ -72,15 +72,15 @@ def _last_position(name: str) -> Column:
 def reject_file_lines(rejected: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines of each file's reject output: its own header and raw fields, plus the errors.
 
+    The errors always stand under their heading: a short record is padded, and a long one's surplus fields follow them.
     A long file's rejects are cut into parts that each start with the header, so that no task writes them all.
     Every part lies in one partition of the result.
     """
     layouts = headers.select("file_name", "header_id", "header_text", F.size("names").alias("width"))
     part = floor_div(F.col("line_id"), _LINES_PER_REJECT_PART)
     placed = join_lookup(rejected, layouts, ["file_name"]).withColumn("part", part)
-    padded = F.concat(split_fields(F.col("line_text")), F.array_repeat(F.lit(""), F.col("width")))
-    record = F.concat_ws(",", F.slice(padded, 1, F.col("width")), quote(F.col(ERRORS_COLUMN)))
-    body = placed.select("file_name", "part", "line_id", record.alias("line_text"))
+    fields = F.array_insert(split_fields(F.col("line_text")), F.col("width") + 1, quote(F.col(ERRORS_COLUMN)))
+    body = placed.select("file_name", "part", "line_id", F.array_join(fields, ",", "").alias("line_text"))
     heads = placed.select(
         "file_name",
         "part",

@@ -7,7 +7,7 @@ often costs no more than another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boltgrid.domain import FEED_FIELDS
@@ -16,6 +16,10 @@ from boltgrid.operators.constraints import repeated_keys
 from boltgrid.operators.joins import fits_broadcast, join_lookup
 from boltgrid.sources.scratch import stage
 
+# Ids up to about 10^12 fall into ranges of 268 million each.
+_WORDS_PER_RANGE_BITS = 22
+_EVEN_RANGES = 4096
+
 # Which of an id's stored rows is kept: the first loaded, then the least values, nulls last throughout.
 _SENIORITY = (
     "created_at",
@@ -39,7 +43,37 @@ def id_words(strikes: DataFrame) -> DataFrame:
 
     Detectors number their events in sequence, so this has up to 64 times fewer rows than the table.
     """
-    return strikes.groupBy(word_of("event_id")).agg(F.bit_or(bit_of("event_id")).alias("bits"))
+    words = strikes.groupBy(word_of("event_id")).agg(F.bit_or(bit_of("event_id")).alias("bits"))
+    return words.withColumn("id_range", _id_range()).hint("rebalance", "id_range")
+
+
+def words_around(stored_ids: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Enough of a table of :func:`id_words` to judge the incoming ids.
+
+    Only the id ranges of the batch are read, and in each only the row groups between its least and greatest word.
+    """
+    words = incoming.select(word_of("event_id")).distinct()
+    spans = words.groupBy(_id_range()).agg(F.min("word"), F.max("word"), F.count("*")).collect()
+    tests = [f"(id_range = {number} AND word BETWEEN {least} AND {greatest})" for number, least, greatest, _ in spans]
+    nearby = stored_ids.where(" OR ".join(tests) or "false")
+    if fits_broadcast(words, stored_ids, row_count=sum(count for *_, count in spans)):
+        return nearby.join(F.broadcast(words), "word", "left_semi")
+    return nearby
+
+
+def repeated_ids(strikes: DataFrame) -> DataFrame:
+    """The event ids that occur more than once, with their ``copies``. Only ids in words with a repeat are shuffled."""
+    has_repeat = F.count("*") > F.bit_count(F.bit_or(bit_of("event_id")))
+    doubtful = stage(strikes.groupBy(word_of("event_id")).agg(has_repeat.alias("has_repeat")).where("has_repeat"))
+    ids = strikes.select("event_id", word_of("event_id"))
+    return repeated_keys(join_lookup(ids, doubtful, ["word"], "left_semi"), ["event_id"])
+
+
+def _id_range() -> Column:
+    """The partition of a ``word``. Beyond the even ranges each is twice as wide, so stray ids make only a few more."""
+    number = F.shiftright("word", _WORDS_PER_RANGE_BITS)
+    far_out = F.signum(number) * (_EVEN_RANGES + F.length(F.bin(F.abs(number))))
+    return F.when(F.abs(number) < _EVEN_RANGES, number).otherwise(far_out).cast("int")
 
 
 def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -51,10 +85,7 @@ def first_per_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def new_strikes(incoming: DataFrame, stored_ids: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first incoming row of each id that is not among the :func:`id_words` of the stored table."""
-    words = incoming.select(word_of("event_id"))
-    if fits_broadcast(words, stored_ids):
-        stored_ids = stored_ids.join(F.broadcast(words), "word", "left_semi")
-    known = stored_ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    known = words_around(stored_ids, incoming).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return (
         first_per_id(incoming, order)
         .withColumn("word", word_of("event_id"))
@@ -89,9 +120,9 @@ def compare_resent(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def split_repeats(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a table into one row per id, with the id's number of ``copies``, and all the other rows.
 
-    Only the ids are shuffled for the whole table; full rows move only for ids that repeat.
+    Full rows move only for ids that repeat.
     """
-    repeated = stage(repeated_keys(stored, ["event_id"]))
+    repeated = stage(repeated_ids(stored))
     singles = join_lookup(stored, repeated, ["event_id"], "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
     rivals = stage(join_lookup(stored, repeated, ["event_id"]).withColumn("_row", F.monotonically_increasing_id()))
     seniority = [part for name in _SENIORITY for part in (F.col(name).isNull(), F.col(name))]

@@ -5,10 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.domain import HIGH_RADIANCE, INTENSITY_CLASSES, MEDIUM_RADIANCE
+from boltgrid.domain import HIGH_RADIANCE, INTENSITY_CLASSES, MEDIUM_RADIANCE, UNKNOWN_STATE
 from boltgrid.functions.geometry import box_around, box_covers, distance, make_box, make_point
 from boltgrid.functions.times import TimeRange
-from boltgrid.operators.joins import join_lookup
 
 
 def during(strikes: DataFrame, period: TimeRange) -> DataFrame:
@@ -66,6 +65,11 @@ def within_distance(strikes: DataFrame, x: float, y: float, radius: float) -> Da
 
 
 def in_states(strikes: DataFrame, states: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Strikes whose stored state has one of the names."""
-    chosen = states.where(F.col("state_name").isin(list(names))).select("state_id")
-    return join_lookup(strikes, chosen, ["state_id"], "left_semi")
+    """Strikes whose stored state has one of the names; the unknown label stands for all without a known state.
+
+    The names are turned into ids first, at most one per state, since only literal values let the scan skip rows.
+    """
+    names, state_id = list(names), F.col("state_id")
+    is_chosen, wants_unknown = F.col("state_name").isin(names), UNKNOWN_STATE in names
+    ids = [row.state_id for row in states.where(is_chosen != wants_unknown).select(state_id).collect()]
+    return strikes.where(state_id.isNull() | ~state_id.isin(ids) if wants_unknown else state_id.isin(ids))

@@ -25,6 +25,11 @@ def with_curve_position(rows: DataFrame) -> DataFrame:
     return rows.withColumn("curve_position", F.when(is_located(point), F.shiftright(so_far, 2))).drop(*cells)
 
 
+def along_curve(strikes: DataFrame) -> DataFrame:
+    """Strikes with their curve position, dealt to tasks in runs of year and position."""
+    return with_curve_position(strikes).repartitionByRange("strike_year", "curve_position", "event_id")
+
+
 def _steps() -> tuple[int, ...]:
     """For each orientation and four bits each of x and y: eight bits of position, then two of the next orientation."""
     steps = []

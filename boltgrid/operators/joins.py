@@ -114,9 +114,9 @@ def _setting(rows: DataFrame, key: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(key, str(default)))
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames, matched by column name."""
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
+def union_all(parts: Sequence[DataFrame], ragged: bool = False) -> DataFrame:
+    """All rows of several DataFrames, matched by column name. If ``ragged``, columns that a part lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, ragged), parts)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -11,6 +11,7 @@ where a ring passes from the stored edges to the eastern ones, that is, at an en
 equals that of testing every edge.
 """
 
+import copy
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +70,16 @@ class PolygonIndex:
         keyed = rows.withColumn("_cell_key", cell_of_point(F.col("geom"), self.cell_size))
         return join_lookup(keyed, self.cells.select("_cell_key", "_cell"), ["_cell_key"], "left").drop("_cell_key")
 
+    def differences_from(self, shapes: DataFrame, id_column: str = "state_id") -> tuple["PolygonIndex", "PolygonIndex"]:
+        """An index of other shapes and this one, both cut down to the cells in which they can answer differently."""
+        indexes = PolygonIndex(shapes, self.tolerance, id_column, self.cell_size), copy.copy(self)
+        contents = [index.cells.select("_cell_key", _cell_digest().alias("digest")) for index in indexes]
+        unmatched = contents[0].union(contents[1]).groupBy("_cell_key", "digest").count().where(F.col("count") == 1)
+        changed = stage(unmatched.select("_cell_key"))
+        for index in indexes:
+            index.cells = stage(index.cells.join(changed, "_cell_key", "left_semi"))
+        return indexes
+
     def cell_centres(self) -> DataFrame:
         """The centre of every indexed cell as an attached row, with the cell's key in ``_cell_key``."""
         x, y = ((F.col(name) + 0.5) * self.cell_size for name in ("cell_x", "cell_y"))
@@ -121,6 +132,12 @@ def _holders_across_borders() -> Column:
     return F.filter("_cell.borders", holds).shape_id
 
 
+def _cell_digest() -> Column:
+    """A hash of what a cell holds, whatever the order in which it was collected."""
+    borders = F.transform("_cell.borders", lambda b: F.xxhash64(b.shape_id, b.odd_to_east, F.sort_array(b.edges)))
+    return F.xxhash64(*map(F.sort_array, ("_cell.covering", borders, "_cell.segments")))
+
+
 def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 

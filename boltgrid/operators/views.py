@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boltgrid.domain import RADIANCE_TYPE, UNKNOWN_STATE
 from boltgrid.functions.measures import avg_radiance, intensity_category, merged_tallies, tallies
-from boltgrid.functions.times import date_in, instant, utc_year
+from boltgrid.functions.times import date_in, instant, month_key, utc_year
 from boltgrid.operators.joins import join_lookup
 from boltgrid.tables import DAILY_SUMMARY, MASTER, STRIKES
 
@@ -64,5 +64,5 @@ def merge_daily_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def _as_summary(daily_tallies: DataFrame) -> DataFrame:
-    completed = daily_tallies.withColumns({"avg_radiance": avg_radiance(), "strike_year": F.year("strike_date")})
-    return completed.select(*DAILY_SUMMARY.columns)
+    periods = {"strike_year": F.year("strike_date"), "strike_month": month_key("strike_date")}
+    return daily_tallies.withColumns({"avg_radiance": avg_radiance(), **periods}).select(*DAILY_SUMMARY.columns)

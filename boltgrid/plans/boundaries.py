@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from boltgrid.operators.boundaries import check_features, is_usable, merge_edition, with_serial_ids
+from boltgrid.operators.boundaries import check_features, compare_ids, is_usable, merge_edition, with_serial_ids
+from boltgrid.plans.refresh import update_derived
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Change, Store, Table
-from boltgrid.tables import STATES
+from boltgrid.tables import STATES, STRIKES
 
 log = logging.getLogger(__name__)
 
@@ -18,25 +20,63 @@ REFUSED_FEATURES = Table(
 )
 
 
+class StatesInUseError(ValueError):
+    """A reload would drop or renumber states that stored strikes refer to. ``ids`` tells the fate of every id."""
+
+    def __init__(self, ids: DataFrame, blocking: int):
+        super().__init__(f"{blocking} state ids in use would lose their meaning; merge the edition instead")
+        self.ids = ids
+
+
 def load_states(store: Store, features: DataFrame) -> DataFrame:
     """Replace the state table by the usable features, numbered from 1. Returns the states with their ``feature_no``.
 
-    This gives out ids anew. Once strikes refer to states, use :func:`upsert_states` instead.
+    Raises :class:`StatesInUseError`, and changes nothing, unless every id of the stored strikes keeps its state.
     """
     with store.change("load states") as change:
-        return replace_states(change, features)
+        return replace_states(change, features)[0]
+
+
+def try_load_states(store: Store, features: DataFrame) -> DataFrame:
+    """Reload the states of a store that has strikes, and report on every id instead of raising.
+
+    Beside the columns of :func:`compare_ids`, says whether the reload was ``applied`` and gives the ``stored_name``.
+    """
+    try:
+        with store.change("load states") as change:
+            change.create(STRIKES)
+            ids, applied = replace_states(change, features)[1], True
+    except StatesInUseError as refusal:
+        ids, applied = refusal.ids, False
+    stored = store.read(STATES).select("state_id", F.col("state_name").alias("stored_name"))
+    return ids.withColumn("applied", F.lit(applied)).join(stored, "state_id", "left")
 
 
-def replace_states(change: Change, features: DataFrame) -> DataFrame:
-    """The work of :func:`load_states`, as part of a larger change."""
+def replace_states(change: Change, features: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The work of :func:`load_states`, as part of a larger change. Also returns the compared ids, if any were."""
+    change.create(STATES)
+    old = change.read(STATES)
     with scratch_scope():
-        usable = _set_refused_aside(change, features)
-        return change.replace(STATES, with_serial_ids(usable), also=["feature_no"])
+        new = change.replace(STATES, with_serial_ids(_set_refused_aside(change, features)), also=["feature_no"])
+    if not change.has(STRIKES):
+        return new, None
+    ids = stage(compare_ids(old, new, change.read(STRIKES)))
+    if blocking := ids.where("blocks").count():
+        raise StatesInUseError(ids, blocking)
+    if change.paths(STRIKES):
+        update_derived(change)
+    return new, ids
 
 
 def upsert_states(store: Store, features: DataFrame) -> DataFrame:
     """Merge a new edition into the state table by code. Returns every state with its ``feature_no`` and ``action``."""
-    with scratch_scope(), store.change("upsert states") as change:
+    with store.change("upsert states") as change:
+        return merge_states(change, features)
+
+
+def merge_states(change: Change, features: DataFrame) -> DataFrame:
+    """The work of :func:`upsert_states`, as part of a larger change."""
+    with scratch_scope():
         change.create(STATES)
         merged = merge_edition(change.read(STATES), _set_refused_aside(change, features))
         return change.replace(STATES, merged, also=["feature_no", "action"])

@@ -1,9 +1,9 @@
 """Gathering the small files that frequent appends leave, without rewriting the bulk of a table."""
 
 from boltgrid.plans.csv_ingest import LEDGER
-from boltgrid.plans.refresh import catch_up, mark_current
+from boltgrid.plans.refresh import COMPUTED_TABLES, catch_up, mark_current
 from boltgrid.sources.store import Store
-from boltgrid.tables import DERIVED_TABLES, STORED_IDS, STRIKES
+from boltgrid.tables import STRIKES
 
 
 def compact(store: Store, small_bytes: int = 2**30) -> dict[str, int]:
@@ -12,7 +12,7 @@ def compact(store: Store, small_bytes: int = 2**30) -> dict[str, int]:
     Merged strikes can no longer be told apart by when they came, so the tables computed from them catch up first.
     """
     with store.change("compact") as change:
-        computed = list(filter(change.has, (*DERIVED_TABLES, STORED_IDS)))
+        computed = list(filter(change.has, COMPUTED_TABLES))
         for table in computed:
             catch_up(change, table)
         for table in filter(change.has, (STRIKES, LEDGER, *computed)):

@@ -17,7 +17,8 @@ from boltgrid.operators.validation import (
     without_valid_text,
 )
 from boltgrid.plans.ingest import IngestOptions, append_new_strikes
-from boltgrid.sources.csv_files import numbered_lines, scan_text
+from boltgrid.plans.reject_files import replace_reject_files
+from boltgrid.sources.csv_files import open_records, scan_text
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Change, Store, Table
@@ -46,8 +47,12 @@ LEDGER = Table(
 def ingest_csv(
     spark: SparkSession, input_path: str, store_path: str, reject_path: str, options: IngestOptions = CSV_FILES
 ) -> DataFrame:
-    """Ingest a CSV file, or all files below a folder in name order, in one commit. Returns their ledger rows."""
-    text = scan_text(spark, input_path, options.multiline)
+    """Ingest a CSV file, or all files below a folder in name order, in one commit. Returns their ledger rows.
+
+    A loaded file's rejects replace its earlier ones below ``reject_path``. A refused file, such as one of zero bytes,
+    keeps them.
+    """
+    text = scan_text(spark, input_path)
     require_apart(spark, input_path, store_path, reject_path)
     with Store(spark, store_path).change(f"ingest {input_path}") as change:
         return ingest_text(change, text, replace(options, reject_path=reject_path))
@@ -63,10 +68,10 @@ def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> N
 def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> DataFrame:
     """Add scanned files to a change: their new strikes, their rejects and their ledger rows, which are returned."""
     with scratch_scope():
-        lines = numbered_lines(text)
-        headers = stage(file_headers(lines.where(F.col("line_id") == 1)))
-        records = check_rows(bind_records(lines, headers), options.area).select(*lines.columns, *CHECK_COLUMNS)
-        checked = stage(without_valid_text(records, "file_name", "line_id"))
+        with open_records(text, options.multiline) as (first_lines, lines):
+            headers = stage(file_headers(first_lines))
+            records = check_rows(bind_records(lines, headers), options.area).select(*lines.columns, *CHECK_COLUMNS)
+            checked = stage(without_valid_text(records, "file_name", "line_id"))
         valid = valid_strikes(checked, "file_name", "line_id").withColumnRenamed("line_id", "row_id")
         added = append_new_strikes(change, valid, ["file_name", "row_id"], options)
         entries = _ledger_rows(headers, checked, added).withColumn("version", F.lit(change.number))
@@ -74,8 +79,8 @@ def ingest_text(change: Change, text: DataFrame, options: IngestOptions) -> Data
 
         refused = F.count_if(F.col("status") == "refused").alias("refused_files")
         totals = ledger.agg(refused, *map(summed_count, _COUNTS)).first()
-        if totals.rejected:
-            change.append(_reject_files(options), reject_file_lines(rejected_rows(checked, options.area), headers))
+        rejects = reject_file_lines(rejected_rows(checked, options.area), headers) if totals.rejected else None
+        replace_reject_files(options.reject_path, headers.where("accepted"), rejects)
     change.report.update(totals.asDict())
     log.info("%s: %s", options.source, totals.asDict())
     if totals.refused_files:
@@ -97,18 +102,6 @@ def _status(accepted: Column) -> Column:
     return F.when(accepted, "loaded").otherwise("refused")
 
 
-def _reject_files(options: IngestOptions) -> Table:
-    """CSV lines in one folder per source file. They are written as text because each file has its own columns."""
-    return Table(
-        options.quarantine,
-        {"line_text": "string", "file_name": "string", "part": "bigint"},
-        partition_by=("file_name", "part"),
-        sort_by=("line_id",),
-        file_format="text",
-        location=options.reject_path,
-    )
-
-
 def _ledger_rows(headers: DataFrame, checked: DataFrame, added: DataFrame) -> DataFrame:
     read = checked.groupBy("file_name").agg(F.count("*").alias("total"), F.count_if(~is_valid()).alias("rejected"))
     stored = added.groupBy("file_name").agg(

@@ -1,44 +1,81 @@
-"""Assigning and clearing states in the stored strike table. The derived tables follow in the same commit."""
+"""Assigning and clearing states in the stored strike table.
+
+Each job first reads just the points and states to learn in which years a state changes, and rewrites only those. The
+derived tables follow in the same commit, and their repeated keys are listed.
+"""
 
 import logging
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from boltgrid.domain import BORDER_TOLERANCE
-from boltgrid.operators.assignment import Mode, assign_states, clear_states, index_states
-from boltgrid.plans.load import strikes_to_rewrite
-from boltgrid.plans.refresh import rebuild_derived
+from boltgrid.operators.assignment import Mode, assign_states, clear_states, index_states, reassign_states
+from boltgrid.operators.filters import assigned
+from boltgrid.plans.boundaries import merge_states
+from boltgrid.plans.merge import partition_values
+from boltgrid.plans.refresh import audit_derived, of_years, replace_years
 from boltgrid.sources.scratch import scratch_scope
-from boltgrid.sources.store import Change, Store
+from boltgrid.sources.store import Store
 from boltgrid.tables import STATES, STRIKES
 
 log = logging.getLogger(__name__)
 
 
-def enrich_states(
-    store: Store, mode: Mode = Mode.TWO_PASS, tolerance: float = BORDER_TOLERANCE, strikes: DataFrame | None = None
-) -> DataFrame:
+def enrich_states(store: Store, mode: Mode = Mode.TWO_PASS, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
     """Assign states to the strike table. Returns it as stored, with ``old_state_id`` and ``match_pass``.
 
-    The rows come from the store's strike table, unless ``strikes`` gives others to take its place.
+    The store's history has the rows of each pass. In a year that was left as it is, every state counts as stored.
     """
-    with store.change(f"assign states ({mode})") as change:
-        return store_with_states(change, strikes_to_rewrite(change, strikes), mode, tolerance)
+    with scratch_scope(), store.change(f"assign states ({mode})") as change:
+        strikes, index = change.read(STRIKES), index_states(change.read(STATES), mode, tolerance)
+        is_open = F.lit(mode == Mode.OVERWRITE) | F.col("state_id").isNull()
+        judged = assign_states(strikes.where(is_open), index, mode).unionByName(_as_they_are(strikes.where(~is_open)))
+        outcomes = judged.groupBy("strike_year", "match_pass").agg(F.count("*"), F.bool_or(_state_changes())).collect()
+        years = {year for year, _, _, changes in outcomes if changes}
+
+        changing, settled = of_years(strikes, years)
+        written = replace_years(change, years, assign_states(changing, index, mode), ["old_state_id", "match_pass"])
+        audit_derived(change)
+        change.report.update(sum((Counter({name: rows}) for _, name, rows, _ in outcomes), Counter()))
+        change.report["rewritten_years"] = sorted(years)
+    log.info("assigned states: %s", change.report)
+    return written.unionByName(_as_they_are(settled))
+
 
+def adopt_edition(store: Store, features: DataFrame, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
+    """Merge a boundary edition into the states, and move the strikes that the new borders match differently.
+
+    Only strikes in the map cells where the two editions differ are matched again. All others keep their stored state,
+    right or wrong. Returns the strike table with ``old_state_id`` and ``reassigned``.
+    """
+    with store.change("adopt edition") as change:
+        old_states, strikes = change.read(STATES), change.read(STRIKES)
+        merge_states(change, features)
+        editions = index_states(change.read(STATES), tolerance=tolerance).differences_from(old_states)
+        years = partition_values(reassign_states(strikes, *editions).where(_state_changes()), "strike_year")
 
-def store_with_states(change: Change, strikes: DataFrame, mode: Mode, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
-    """Make the given rows the strike table, with states assigned on the way, and report the rows of each pass."""
-    with scratch_scope():
-        assigned = assign_states(strikes, index_states(change.read(STATES), mode, tolerance), mode)
-        stored = change.replace(change.layout(STRIKES), assigned, also=["old_state_id", "match_pass"])
-    rebuild_derived(change)
-    change.report.update(stored.groupBy("match_pass").count().collect())
-    log.info("strikes per pass: %s", change.report)
-    return stored
+        changing, settled = of_years(strikes, years)
+        written = replace_years(change, years, reassign_states(changing, *editions), ["old_state_id", "reassigned"])
+        audit_derived(change)
+        change.report["rewritten_years"] = sorted(years)
+    return written.unionByName(reassign_states(settled, *editions))
 
 
 def undo_enrichment(store: Store) -> None:
     """Clear every strike's state, leaving all else as it is."""
     with store.change("clear states") as change:
-        change.replace(change.layout(STRIKES), clear_states(change.read(STRIKES)))
-        rebuild_derived(change)
+        strikes = change.read(STRIKES)
+        years = partition_values(assigned(strikes), "strike_year")
+        replace_years(change, years, clear_states(of_years(strikes, years)[0]))
+        audit_derived(change)
+
+
+def _as_they_are(strikes: DataFrame) -> DataFrame:
+    match_pass = F.when(F.col("state_id").isNull(), "none").otherwise("stored")
+    return strikes.withColumns({"old_state_id": F.col("state_id"), "match_pass": match_pass})
+
+
+def _state_changes() -> Column:
+    return ~F.col("state_id").eqNullSafe(F.col("old_state_id"))

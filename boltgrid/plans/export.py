@@ -5,24 +5,31 @@ from pyspark.sql import functions as F
 
 from boltgrid.domain import CSV_COLUMNS
 from boltgrid.functions.parsing import format_point, format_timestamp
-from boltgrid.sources.store import Store, Table
+from boltgrid.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
+from boltgrid.sources.files import SharedPath
+from boltgrid.sources.outputs import OutputFolder
 
-_EXPORT = Table("strike_export", dict.fromkeys((*CSV_COLUMNS, "point_text"), "string"), file_format="csv")
+_ENTRY = "strike_export"
+_COLUMNS = (*CSV_COLUMNS, "point_text")
 
 
 def export_csv(strikes: DataFrame, path: str) -> str:
-    """Publish an export below ``path`` in place of the previous one, and return the folder of its files."""
+    """Write an export below ``path`` and return its folder. The previous export goes to ``<path>.history``."""
     rows = strikes.withColumns(
         {
             "timestamp": format_timestamp(F.col("strike_time")),
             "point_text": format_point(F.col("longitude"), F.col("latitude")),
         }
     )
-    with Store(strikes.sparkSession, path).change("export") as change:
-        change.replace(_EXPORT, rows)
-    return change.paths(_EXPORT)[0]
+    output = OutputFolder(strikes.sparkSession, path)
+    rows.select(*(F.col(name).cast("string") for name in _COLUMNS)).write.options(**WRITE_OPTIONS).csv(
+        str(output.drafts / _ENTRY)
+    )
+    output.publish(_ENTRY)
+    return str(output.path / _ENTRY)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The current export below ``path``, as text."""
-    return Store(spark, path).read(_EXPORT)
+    """The export below ``path``, as text."""
+    reader = spark.read.schema(", ".join(f"{name} string" for name in _COLUMNS)).options(**READ_OPTIONS)
+    return reader.csv(str(SharedPath(spark, path) / _ENTRY)).fillna("")

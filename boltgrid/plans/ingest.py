@@ -1,8 +1,9 @@
 """Ingesting raw feed rows: validate, quarantine the invalid, skip known ids and append the rest."""
 
 import logging
+import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from boltgrid.domain import COVERAGE, ERRORS_COLUMN, FEED_FIELDS, Area
 from boltgrid.operators.assignment import assign_states
 from boltgrid.operators.batching import ordered_batches
+from boltgrid.operators.checksums import checksum
 from boltgrid.operators.dedup import new_strikes, stored_rows_of
-from boltgrid.operators.joins import join_lookup
+from boltgrid.operators.joins import join_lookup, union_all
 from boltgrid.operators.polygon_index import PolygonIndex
 from boltgrid.operators.validation import (
     check_rows,
@@ -24,34 +26,44 @@ from boltgrid.operators.validation import (
 )
 from boltgrid.operators.views import strike_rows
 from boltgrid.plans.refresh import catch_up, update_derived
+from boltgrid.sources.outputs import OutputFolder
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Change, Store, Table, Version
-from boltgrid.tables import STORED_IDS, STRIKES
+from boltgrid.tables import ARCHIVED_IDS, STORED_IDS, STRIKES, STRIKES_BY_LOCATION
 
 log = logging.getLogger(__name__)
 
 # Besides the seven fields as text, a feed numbers its rows uniquely in the order they were read.
 FEED_COLUMNS = ("row_id", *FEED_FIELDS)
 
+# The column of the quarantine that says which feed a row came in.
+FEED_ID = "rejected_from"
+
 
 @dataclass(frozen=True)
 class IngestOptions:
     """How one source of rows is ingested.
 
-    ``source`` names it; its rejects and its progress are kept under that name. Rejects go below ``reject_path``
-    if given, else into the store. With ``states``, an index with a border tolerance, new strikes get their states
-    before they are stored. With ``update_derived``, they also enter the master table and the daily summary.
-    ``multiline`` lets quoted CSV fields hold line breaks, at the price of reading each file whole.
+    ``source`` names it; its rejects and its progress are kept under that name. ``feed_id`` names one delivery, so that
+    a corrected one can replace its rejects; without it, a feed is known by its content. Rejects go below
+    ``reject_path`` if given, else into the store. With ``states``, an index with a border tolerance, new strikes get
+    their states before they are stored. With ``update_derived``, they also enter the master table and the daily
+    summary. Without ``multiline``, every line break ends a CSV record, even inside quotes.
     """
 
     source: str = "feed"
+    feed_id: str | None = None
     area: Area = COVERAGE
     reject_path: str | None = None
     states: PolygonIndex | None = None
     update_derived: bool = False
-    multiline: bool = False
+    multiline: bool = True
     loaded_at: datetime | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w.-]*", self.feed_id or "", re.ASCII):
+            raise ValueError("a feed_id names a folder, and may only have letters, digits, '_', '.' and '-'")
+
     @property
     def quarantine(self) -> str:
         """The name of the table that holds this source's rejects."""
@@ -69,11 +81,13 @@ class IngestCounts:
 
 
 def ingest_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOptions()) -> IngestCounts:
-    """Ingest a whole feed in one commit. Its rejects replace the source's earlier ones, so a rerun changes nothing."""
-    require_columns(feed, FEED_COLUMNS)
+    """Ingest a whole feed in one commit. Its rejects replace its own earlier ones, so a rerun changes nothing."""
+    options = _identified(feed, options)
     with store.change(f"ingest {options.source}") as change:
-        change.drop(options.quarantine)
-        return ingest_batch(change, feed, options)
+        _forget_rejects(change, options)
+        counts = ingest_batch(change, feed, options)
+    tidy_rejects(store, options)
+    return counts
 
 
 def ingest_feed_in_batches(
@@ -82,22 +96,43 @@ def ingest_feed_in_batches(
     """Ingest what is left of a feed in ``row_id`` order, committing after each of about ``batches`` batches.
 
     A commit holds a batch's strikes, its rejects and the last ``row_id`` it covers. After a failure, or a planned
-    pause by ``stop_after``, calling this again goes on from there, with any number of batches. A feed that numbers
-    its rows anew needs its own ``source`` name.
+    pause by ``stop_after``, calling this again goes on from there, with any number of batches. Progress is kept
+    under a checksum of the feed, so a feed with any other content starts from its first row.
     """
-    require_columns(feed, FEED_COLUMNS)
-    mark = f"{options.source} row_id"
+    content = _content_id(feed)
+    options, mark = replace(options, feed_id=options.feed_id or content), f"{options.source} {content} row_id"
     if (done := store.current().progress.get(mark)) is not None:
         log.info("%s: resuming after row_id %d", options.source, done)
         feed = feed.where(F.col("row_id") > done)
     counts = []
     for last_row_id, batch in ordered_batches(feed, "row_id", batches)[:stop_after]:
         with store.change(f"ingest {options.source}") as change:
+            if mark not in change.progress:
+                _forget_rejects(change, options)
             counts.append(ingest_batch(change, batch, options))
             change.progress[mark] = last_row_id
+    tidy_rejects(store, options)
     return counts
 
 
+def _identified(feed: DataFrame, options: IngestOptions) -> IngestOptions:
+    require_columns(feed, FEED_COLUMNS)
+    return replace(options, feed_id=options.feed_id or _content_id(feed))
+
+
+def _content_id(feed: DataFrame) -> str:
+    require_columns(feed, FEED_COLUMNS)
+    return "{}-rows-{:016x}".format(*checksum(feed, dict(sorted(feed.dtypes))))
+
+
+def _forget_rejects(change: Change, options: IngestOptions) -> None:
+    """Take one feed's earlier rejects out of the quarantine."""
+    if change.has(options.quarantine):
+        earlier = change.read(options.quarantine).where(F.col(FEED_ID) == options.feed_id)
+        if not earlier.isEmpty():
+            change.replace_partitions(change.definition(options.quarantine), [options.feed_id], earlier.limit(0))
+
+
 def ingest_batch(change: Change, batch: DataFrame, options: IngestOptions) -> IngestCounts:
     """Add one batch of feed rows to a change. The text is parsed once, whatever is derived from it."""
     with scratch_scope():
@@ -122,35 +157,61 @@ def append_new_strikes(change: Change, valid: DataFrame, order: Sequence[str], o
     """Append the first valid row, by ``order``, of each id that is not stored yet. Returns the appended rows."""
     change.create(STRIKES)
     catch_up(change, STORED_IDS)
-    fresh = new_strikes(valid, change.read(STORED_IDS), order)
+    known_ids = union_all([change.read(table) for table in (STORED_IDS, ARCHIVED_IDS) if change.has(table)])
+    fresh = new_strikes(valid, known_ids, order)
     if options.states:
         fresh = assign_states(fresh, options.states)
-    added = change.append(STRIKES, strike_rows(fresh, options.loaded_at))
+    added = change.append(STRIKES, strike_rows(fresh, options.loaded_at).hint("rebalance", "strike_year"))
+    if change.has(STRIKES_BY_LOCATION):
+        catch_up(change, STRIKES_BY_LOCATION)
     if options.update_derived:
         update_derived(change)
     return added
 
 
 def quarantine(change: Change, rejected: DataFrame, options: IngestOptions) -> None:
-    """Add rejected rows, unchanged, to the source's CSV reject output."""
-    change.append(Table.like(options.quarantine, rejected, file_format="csv", location=options.reject_path), rejected)
+    """Add rejected rows, unchanged, to the source's CSV reject output, in a folder for their feed."""
+    if FEED_ID not in rejected.columns:
+        rejected = rejected.withColumn(FEED_ID, F.lit(options.feed_id or options.source))
+    home = options.reject_path and f"{options.reject_path}/{options.quarantine}"
+    table = Table.like(options.quarantine, rejected, partition_by=(FEED_ID,), file_format="csv", location=home)
+    change.append(table, rejected)
+
+
+def tidy_rejects(store: Store, options: IngestOptions) -> None:
+    """Leave only the source's current rejects below its reject path. Replaced or uncommitted ones go to its history."""
+    if not options.reject_path:
+        return
+    output, current = OutputFolder(store.spark, options.reject_path), set(store.current().paths(options.quarantine))
+
+    def sweep(name: str) -> None:
+        if not any(f"{path}/".startswith(f"{output.path / name}/") for path in current):
+            output.supersede(name)
+        elif str(output.path / name) not in current:
+            for feed in (output.path / name).names(f"{FEED_ID}="):
+                sweep(f"{name}/{feed}")
+
+    for load in (output.path / options.quarantine).names("load="):
+        sweep(f"{options.quarantine}/{load}")
 
 
 def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOptions("dry_run")) -> DataFrame:
-    """A dry run that stores no strikes. The feed's invalid rows replace the source's rejects, and are read back."""
+    """A dry run that stores no strikes. The feed's invalid rows replace all the source's rejects, and are read back."""
     with scratch_scope(), store.change(f"check {options.source}") as change:
         change.drop(options.quarantine)
         rejected = stage(rejected_rows(check_rows(feed, options.area), options.area))
         if not rejected.isEmpty():
             quarantine(change, rejected, options)
+    tidy_rejects(store, options)
     return read_rejects(change, feed, options)
 
 
 def read_rejects(version: Version, feed: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
-    """The source's reject output; no rows, with the feed's columns, if there is none."""
-    if version.has(options.quarantine):
-        return version.read(options.quarantine)
-    return feed.limit(0).withColumn(ERRORS_COLUMN, F.lit(""))
+    """The source's rejects, or only those of its ``feed_id``; no rows, with the feed's columns, if there are none."""
+    if not version.has(options.quarantine):
+        return feed.limit(0).withColumn(ERRORS_COLUMN, F.lit(""))
+    rejects = version.read(options.quarantine)
+    return (rejects.where(F.col(FEED_ID) == options.feed_id) if options.feed_id else rejects).drop(FEED_ID)
 
 
 def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
@@ -166,7 +227,8 @@ def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = I
         .groupBy("event_id")
         .agg(F.count("*").alias("stored_copies"), F.min("row_id").alias("stored_from"))
     )
-    rejects = read_rejects(version, feed, options).groupBy("row_id").agg(F.count("*").alias("reject_copies"))
+    own_rejects = read_rejects(version, feed, _identified(feed, options))
+    rejects = own_rejects.groupBy("row_id").agg(F.count("*").alias("reject_copies"))
     outcome = (
         F.when(F.col("event_id").isNull(), "rejected")
         .when(F.col("stored_copies").isNull(), "lost")

@@ -5,21 +5,31 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from boltgrid.operators.assignment import Mode, clear_states
+from boltgrid.operators.assignment import Mode, assign_states, clear_states, index_states
 from boltgrid.operators.views import strike_rows
 from boltgrid.plans.boundaries import replace_states
 from boltgrid.plans.csv_ingest import CSV_FILES, ingest_text, require_apart
-from boltgrid.plans.enrich import store_with_states
+from boltgrid.plans.ingest import IngestOptions
 from boltgrid.plans.migrate import create_tables
+from boltgrid.plans.refresh import rebuild_derived
 from boltgrid.sources.csv_files import scan_text
-from boltgrid.sources.store import Store
+from boltgrid.sources.scratch import scratch_scope
+from boltgrid.sources.store import Change, Store
+from boltgrid.tables import STATES, STRIKES
 
 log = logging.getLogger(__name__)
 
 _PROGRESS = "install step"
 
 
-def install(store: Store, features: DataFrame, strikes: DataFrame, csv_path: str, reject_path: str) -> None:
+def install(
+    store: Store,
+    features: DataFrame,
+    strikes: DataFrame,
+    csv_path: str,
+    reject_path: str,
+    options: IngestOptions = CSV_FILES,
+) -> None:
     """Create the tables, load the boundaries, store the strikes with fresh states, and ingest the CSV files.
 
     The derived tables are brought up to date after the strikes and again after the files, whose rows get no state.
@@ -27,11 +37,11 @@ def install(store: Store, features: DataFrame, strikes: DataFrame, csv_path: str
     """
     text = scan_text(store.spark, csv_path)
     require_apart(store.spark, csv_path, str(store.root), reject_path)
-    files = replace(CSV_FILES, reject_path=reject_path, update_derived=True)
+    files = replace(options, reject_path=reject_path, update_derived=True)
     steps = {
         "create tables": create_tables,
         "load states": lambda change: replace_states(change, features),
-        "load strikes": lambda change: store_with_states(change, strike_rows(clear_states(strikes)), Mode.FILL),
+        "load strikes": lambda change: _load_strikes(change, strikes),
         "ingest files": lambda change: ingest_text(change, text, files),
     }
     done = store.current().progress.get(_PROGRESS, 0)
@@ -40,3 +50,11 @@ def install(store: Store, features: DataFrame, strikes: DataFrame, csv_path: str
             step(change)
             change.progress[_PROGRESS] = number
         log.info("installed step %d of %d: %s", number, len(steps), name)
+
+
+def _load_strikes(change: Change, strikes: DataFrame) -> None:
+    """States are assigned on the way in, so the strikes are written once."""
+    with scratch_scope():
+        index = index_states(change.read(STATES), Mode.FILL)
+        change.replace(change.layout(STRIKES), assign_states(strike_rows(clear_states(strikes)), index, Mode.FILL))
+    rebuild_derived(change)

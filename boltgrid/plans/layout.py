@@ -1,77 +1,73 @@
 """Rewriting strikes so that a kind of query skips most of them.
 
-Parquet has no indexes, but it keeps the least and greatest value of every row group. Sorting rows by what a
+Parquet has no indexes, but it keeps the least and greatest value of every row group and page. Sorting rows by what a
 query filters on makes those ranges narrow. A rewrite also gathers the many small files that appends leave.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.operators.checksums import checksum, require_same_rows
 from boltgrid.operators.hilbert import with_curve_position
 from boltgrid.plans.load import strikes_to_rewrite
-from boltgrid.sources.store import Store, Table
-from boltgrid.tables import STRIKES
+from boltgrid.plans.refresh import appended_since, mark_current
+from boltgrid.sources.store import Change, Store, Table, Version
+from boltgrid.tables import STRIKES, STRIKES_BY_LOCATION, Grain
 
-# A copy for map viewports, which span all years. Ingests do not extend it; write it again when it is too old.
-STRIKES_BY_LOCATION = Table("strikes_by_location", STRIKES.columns, sort_by=("curve_position",))
 
-# Large tables get files and row groups of a fixed size. Small ones get finer ones, so that there is something to skip.
-_MOST_ROWS_PER_FILE = 8_000_000
-_FEWEST_ROWS_PER_FILE = 10_000
-_MOST_ROWS_PER_GROUP = 1_000_000
-_FEWEST_ROWS_PER_GROUP = 200
-_GROUPS_WANTED = 128
-
-
-class RewriteError(RuntimeError):
-    """A rewritten table does not hold the rows it was made from. Nothing was published."""
-
-
-def cluster_by_time(store: Store, strikes: DataFrame | None = None) -> None:
+def cluster_by_time(store: Store, strikes: DataFrame | None = None, grain: Grain = Grain()) -> None:
     """Store the strike table in order of time and then state within each year, for short time ranges.
 
     This and the other rewrites take their rows from the strike table, unless ``strikes`` gives others.
     """
-    _rewrite(store, STRIKES, strikes)
+    _rewrite_strikes(store, strikes, grain)
 
 
-def split_by_intensity(store: Store, strikes: DataFrame | None = None) -> None:
+def split_by_intensity(store: Store, strikes: DataFrame | None = None, grain: Grain = Grain()) -> None:
     """Store the strike table with a folder per year and intensity class. Later appends keep to that layout."""
-    _rewrite(store, replace(STRIKES, partition_by=("strike_year", "intensity_category")), strikes)
+    _rewrite_strikes(store, strikes, grain, "intensity_category")
 
 
-def split_by_flash_type(store: Store, strikes: DataFrame | None = None) -> None:
+def split_by_flash_type(store: Store, strikes: DataFrame | None = None, grain: Grain = Grain()) -> None:
     """Store the strike table with a folder per year and flash type. Later appends keep to that layout."""
-    _rewrite(store, replace(STRIKES, partition_by=("strike_year", "flash_type")), strikes)
-
-
-def cluster_by_location(store: Store, strikes: DataFrame | None = None) -> None:
-    """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries."""
-    _rewrite(store, STRIKES_BY_LOCATION, strikes, with_curve_position)
-
-
-def _rewrite(
-    store: Store, table: Table, strikes: DataFrame | None, add_sort_key: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    with store.change(f"rewrite {table.name}") as change:
-        rows = strikes_to_rewrite(change, strikes)
-        expected = count, _ = _fingerprint(rows, table)
-        cores = store.spark.sparkContext.defaultParallelism
-        files = max(count // _MOST_ROWS_PER_FILE + 1, min(cores, count // _FEWEST_ROWS_PER_FILE))
-        row_group = min(max(count // _GROUPS_WANTED, _FEWEST_ROWS_PER_GROUP), _MOST_ROWS_PER_GROUP)
-        # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
-        placed = (add_sort_key(rows) if add_sort_key else rows).withColumn("place", F.monotonically_increasing_id())
-        ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
-        written = change.replace(table, ranged, options={"parquet.block.row.count.limit": row_group})
-        if (found := _fingerprint(written, table)) != expected:
-            raise RewriteError(f"{table.name}: expected (rows, checksum) {expected}, found {found}")
-        change.report["rows"] = count
-
-
-def _fingerprint(rows: DataFrame, table: Table) -> tuple:
-    """The number of rows and a checksum of their values that does not depend on their order."""
-    values = [F.col(name).cast(kind) for name, kind in table.columns.items()]
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first())
+    _rewrite_strikes(store, strikes, grain, "flash_type")
+
+
+def cluster_by_location(store: Store, strikes: DataFrame | None = None, grain: Grain = Grain()) -> None:
+    """Store a copy of the strikes along a Hilbert curve, for viewports and proximity queries.
+
+    A copy of the store's own table is kept current: ingests extend it, and it has one curve per year, so that a job
+    which rewrites some years rewrites only those there too. A copy of given ``strikes`` is a snapshot on one curve.
+    """
+    with store.change(f"rewrite {STRIKES_BY_LOCATION.name}") as change:
+        rows = with_curve_position(strikes_to_rewrite(change, strikes))
+        if strikes is None:
+            _write_sorted(change, STRIKES_BY_LOCATION, rows, grain)
+            mark_current(change, STRIKES_BY_LOCATION)
+        else:
+            _write_sorted(change, replace(STRIKES_BY_LOCATION, partition_by=()), rows, grain)
+
+
+def read_by_location(version: Version) -> DataFrame:
+    """Exactly the stored strikes, taken from the copy by location as far as that is current."""
+    appended = appended_since(version, STRIKES_BY_LOCATION)
+    return version.read(STRIKES) if appended is None else version.read(STRIKES_BY_LOCATION).unionByName(appended)
+
+
+def _rewrite_strikes(store: Store, strikes: DataFrame | None, grain: Grain, *split_by: str) -> None:
+    with store.change(f"rewrite {STRIKES.name}") as change:
+        table = replace(STRIKES, partition_by=(*STRIKES.partition_by, *split_by))
+        _write_sorted(change, table, strikes_to_rewrite(change, strikes), grain)
+
+
+def _write_sorted(change: Change, table: Table, rows: DataFrame, grain: Grain) -> None:
+    expected = checksum(rows, table.columns)
+    # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    files = expected.rows // grain.rows_per_file + 1
+    ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
+    written = change.replace(replace(table, options=grain.parquet_options()), ranged)
+    require_same_rows(table.name, expected, checksum(written, table.columns))
+    change.report["rows"] = expected.rows

@@ -44,7 +44,7 @@ def bulk_load(store: Store, offered: DataFrame, loaded_at: datetime | None = Non
         sound = F.col("violations").isNull()
         held_back = change.replace(Table.like(HELD_BACK, checked), checked.where(~sound))
         accepted = checked.where(sound).withColumn("geom", parse_point(F.col("point_text")))
-        stored = change.append(STRIKES, strike_rows(accepted, loaded_at))
+        stored = change.append(STRIKES, strike_rows(accepted, loaded_at).hint("rebalance", "strike_year"))
         change.report = {"inserted": stored.count(), "held_back": held_back.count()}
     log.info("bulk load: %s", change.report)
     return change.report

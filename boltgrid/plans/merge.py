@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 from boltgrid.sources.store import Change, Table
 
@@ -18,7 +19,7 @@ def merge_into(change: Change, table: Table, incoming: DataFrame, combine: Combi
     incoming = stage(incoming)
     if touched := partition_values(incoming, partition):
         stored = change.read(table).where(F.col(partition).isin(touched))
-        change.replace_partitions(table, touched, combine(stored, incoming))
+        change.replace_partitions(table, touched, combine(stored, incoming).hint("rebalance", partition))
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[int]:
@@ -31,6 +32,12 @@ def upsert_on(keys: Sequence[str]) -> Combine:
     return lambda stored, incoming: stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
 
 
-def accumulate_with(merge: Callable[[DataFrame], DataFrame]) -> Combine:
-    """Stored and incoming rows are partial results, which ``merge`` reduces to one per key."""
-    return lambda stored, incoming: merge(stored.unionByName(incoming))
+def accumulate_on(keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> Combine:
+    """Rows are partial results. ``merge`` reduces those of each incoming key to one; all others pass as they are."""
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        met = join_lookup(stored, incoming.select(*keys), keys, "left_semi", matching_nulls=True)
+        others = join_lookup(stored, incoming.select(*keys), keys, "left_anti", matching_nulls=True)
+        return others.unionByName(merge(met.unionByName(incoming)))
+
+    return combine

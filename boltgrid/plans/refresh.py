@@ -1,38 +1,52 @@
-"""Keeping the tables that are computed from the strikes in step with them, in full or by what was appended."""
+"""Keeping the tables computed from the strikes in step with them: in full, by what was appended, or by year."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from boltgrid.functions.times import months_of
 from boltgrid.operators.constraints import repeated_keys
-from boltgrid.operators.dedup import id_words
-from boltgrid.operators.views import daily_summary, master_rows, merge_daily_summaries
-from boltgrid.plans.merge import Combine, accumulate_with, merge_into
-from boltgrid.sources.scratch import scratch_scope
-from boltgrid.sources.store import Change, Store, Table
-from boltgrid.tables import DAILY_SUMMARY, DERIVED_TABLES, MASTER, STATES, STORED_IDS, STRIKES
+from boltgrid.operators.dedup import id_words, repeated_ids
+from boltgrid.operators.hilbert import along_curve
+from boltgrid.operators.views import DAILY_KEYS, daily_summary, master_rows, merge_daily_summaries
+from boltgrid.plans.merge import Combine, accumulate_on, merge_into
+from boltgrid.sources.scratch import scratch_scope, stage
+from boltgrid.sources.store import Change, Store, Table, Version
+from boltgrid.tables import DAILY_SUMMARY, DERIVED_TABLES, MASTER, STATES, STORED_IDS, STRIKES, STRIKES_BY_LOCATION
 
 log = logging.getLogger(__name__)
 
+COMPUTED_TABLES = (*DERIVED_TABLES, STORED_IDS, STRIKES_BY_LOCATION)
+
 
 @dataclass(frozen=True)
 class _Recipe:
-    """How a table's ``rows`` follow from strikes and its ``lookups``. New rows are appended unless they ``combine``."""
+    """How a table's ``rows`` follow from strikes and its ``lookups``. New rows are appended unless they ``combine``.
+
+    ``partitions`` names those that hold the given years. ``breaches`` lists the repeated values of a unique key.
+    """
 
     rows: Callable[..., DataFrame]
     lookups: tuple[Table, ...] = ()
-    unique_key: tuple[str, ...] = ()
+    partitions: Callable[[Iterable[int]], list[int]] | None = list
+    breaches: Callable[[DataFrame], DataFrame] | None = None
     combine: Combine | None = None
 
 
 _RECIPES = {
-    MASTER.name: _Recipe(master_rows, (STATES,), ("event_id",)),
+    MASTER.name: _Recipe(master_rows, (STATES,), breaches=repeated_ids),
     DAILY_SUMMARY.name: _Recipe(
-        daily_summary, (STATES,), ("strike_date", "state_name"), accumulate_with(merge_daily_summaries)
+        lambda strikes, states: daily_summary(strikes, states).repartition("strike_month"),
+        (STATES,),
+        partitions=months_of,
+        breaches=lambda summary: repeated_keys(summary, ("strike_date", "state_name")),
+        combine=accumulate_on(DAILY_KEYS, merge_daily_summaries),
     ),
-    STORED_IDS.name: _Recipe(id_words),
+    STORED_IDS.name: _Recipe(id_words, partitions=None),
+    STRIKES_BY_LOCATION.name: _Recipe(along_curve),
 }
 
 
@@ -42,17 +56,32 @@ def refresh(store: Store) -> dict[str, int]:
     Returns the number of repeated keys per table; the keys are in the tables ``<name>_key_breaches``.
     """
     with store.change("refresh") as change:
-        for table in DERIVED_TABLES:
-            rebuild(change, table)
-            _report_repeated_keys(change, table)
+        rebuild_derived(change)
+        audit_derived(change)
+    return change.report
+
+
+def strict_refresh(store: Store) -> dict[str, int]:
+    """As :func:`refresh`, but if a unique key of either table would break, readers keep the last good version of both.
+
+    The keys are checked on the base tables, so a refusal writes nothing but their offending values. The returned
+    report also says whether the tables were ``published``.
+    """
+    with scratch_scope(), store.change("strict refresh") as change:
+        summary = stage(_computed(change, DAILY_SUMMARY, change.read(STRIKES)))
+        broken = _audit(change, MASTER, change.read(STRIKES)) + _audit(change, DAILY_SUMMARY, summary)
+        change.report["published"] = not broken
+        if not broken:
+            for table, rows in ((MASTER, _computed(change, MASTER, change.read(STRIKES))), (DAILY_SUMMARY, summary)):
+                change.replace(table, rows)
+                mark_current(change, table)
     return change.report
 
 
 def refresh_from(store: Store, table: Table, strikes: DataFrame, states: DataFrame) -> dict[str, int]:
     """As :func:`refresh`, for one derived table whose base tables are kept outside the store."""
     with store.change(f"refresh {table.name}") as change:
-        change.replace(table, _RECIPES[table.name].rows(strikes, states))
-        _report_repeated_keys(change, table)
+        _audit(change, table, change.replace(table, _RECIPES[table.name].rows(strikes, states)))
     return change.report
 
 
@@ -69,36 +98,79 @@ def rebuild_derived(change: Change) -> None:
 
 
 def update_derived(change: Change) -> None:
-    """Let those derived tables that exist catch up with the base tables as this change leaves them."""
-    for table in filter(change.has, DERIVED_TABLES):
+    """Let those derived tables that exist, and the copy by location, catch up with this change's base tables."""
+    for table in filter(change.has, (*DERIVED_TABLES, STRIKES_BY_LOCATION)):
         catch_up(change, table)
 
 
+def audit_derived(change: Change) -> None:
+    """Make both derived tables exist and be current, and list the repeated keys of those that have changed."""
+    for table in DERIVED_TABLES:
+        catch_up(change, table)
+        report = _report_name(table)
+        if change.has(report) and change.made_from(change.definition(report)) == {table.name: change.position(table)}:
+            change.report[report] = change.read(report).count()
+        else:
+            _audit(change, table, change.read(table))
+            change.record_sources(change.definition(report), [table])
+
+
+def replace_years(change: Change, years: Collection[int], rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the strikes of these years, and return them as read back. They must bring no new event id.
+
+    The files of other years stay in place, in the strike table and in those computed from it. A computed table that
+    was out of step before is left for :func:`catch_up` to rebuild.
+    """
+    if not years:
+        return rows.select(*STRIKES.columns, *also).limit(0)
+    following = [table for table in COMPUTED_TABLES if appended_since(change, table) is not None]
+    for table in following:
+        catch_up(change, table)
+    written = change.replace_partitions(STRIKES, years, rows, also)
+    for table in following:
+        if partitions := _RECIPES[table.name].partitions:
+            change.replace_partitions(table, partitions(years), _computed(change, table, written))
+        mark_current(change, table)
+    return written
+
+
+def of_years(strikes: DataFrame, years: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """The stored strikes of these years, and all the others."""
+    chosen = F.col("strike_year").isin(list(years))
+    return strikes.where(chosen), strikes.where(~chosen)
+
+
 def rebuild(change: Change, table: Table) -> None:
     """Recompute a table from all strikes."""
-    recipe = _RECIPES[table.name]
     drop_derived(change, table)
-    change.replace(table, recipe.rows(change.read(STRIKES), *map(change.read, recipe.lookups)))
+    change.replace(table, _computed(change, table, change.read(STRIKES)))
     mark_current(change, table)
 
 
 def catch_up(change: Change, table: Table) -> None:
     """Take in the strikes appended since a table was computed. If anything else has changed, recompute it."""
-    recipe, seen = _RECIPES[table.name], change.made_from(table)
-    same_lookups = seen is not None and all(seen[other.name] == change.position(other) for other in recipe.lookups)
-    appended = change.read_after(STRIKES, seen[STRIKES.name]) if same_lookups else None
+    appended = appended_since(change, table)
     if appended is None:
         rebuild(change, table)
-    elif seen[STRIKES.name] != change.position(STRIKES):
-        additions = recipe.rows(appended, *map(change.read, recipe.lookups))
-        if recipe.combine:
+    elif change.made_from(table)[STRIKES.name] != change.position(STRIKES):
+        additions = _computed(change, table, appended)
+        if combine := _RECIPES[table.name].combine:
             with scratch_scope():
-                merge_into(change, table, additions, recipe.combine)
+                merge_into(change, table, additions, combine)
         else:
             change.append(table, additions)
         mark_current(change, table)
 
 
+def appended_since(version: Version, table: Table) -> DataFrame | None:
+    """The strikes that a computed table has yet to take in; ``None`` if it is absent or more than that has changed."""
+    seen = version.made_from(table)
+    if seen is None or version.definition(table).columns != table.columns:
+        return None
+    same_lookups = all(seen[other.name] == version.position(other) for other in _RECIPES[table.name].lookups)
+    return version.read_after(STRIKES, seen[STRIKES.name]) if same_lookups else None
+
+
 def mark_current(change: Change, table: Table) -> None:
     """Record that a table reflects the base tables as they are now."""
     change.record_sources(table, (STRIKES, *_RECIPES[table.name].lookups))
@@ -110,13 +182,21 @@ def drop_derived(change: Change, table: Table) -> None:
     change.drop(_report_name(table))
 
 
+def _computed(change: Change, table: Table, strikes: DataFrame) -> DataFrame:
+    recipe = _RECIPES[table.name]
+    return recipe.rows(strikes, *map(change.read, recipe.lookups))
+
+
 def _report_name(table: Table) -> str:
     return f"{table.name}_key_breaches"
 
 
-def _report_repeated_keys(change: Change, table: Table) -> None:
-    key, name = _RECIPES[table.name].unique_key, _report_name(table)
-    repeated = repeated_keys(change.read(table), key)
-    change.report[name] = count = change.replace(Table.like(name, repeated), repeated).count()
+def _audit(change: Change, table: Table, rows: DataFrame) -> int:
+    """Store the values of a table's unique key that repeat in ``rows``, and return how many there are."""
+    name = _report_name(table)
+    with scratch_scope():
+        repeated = _RECIPES[table.name].breaches(rows)
+        change.report[name] = count = change.replace(Table.like(name, repeated), repeated).count()
     if count:
-        log.warning("%d values of (%s) repeat in %s; see table %s", count, ", ".join(key), table.name, name)
+        log.warning("%d key values repeat in %s; see table %s", count, table.name, name)
+    return count

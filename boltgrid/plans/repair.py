@@ -1,18 +1,18 @@
-"""Repairs: one stored row per event id, and a second chance for rejects whose coordinates were swapped."""
+"""Repairs: one stored row per event id, one state per name, and a second chance for swapped coordinates."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boltgrid.operators.dedup import split_repeats
+from boltgrid.operators.dedup import first_per_id, split_repeats
 from boltgrid.operators.validation import check_rows, valid_strikes
-from boltgrid.plans.ingest import IngestOptions, append_new_strikes, origin_columns, quarantine
+from boltgrid.plans.ingest import FEED_ID, IngestOptions, append_new_strikes, origin_columns, quarantine, tidy_rejects
 from boltgrid.plans.load import strikes_to_rewrite
 from boltgrid.plans.refresh import update_derived
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Store, Table
-from boltgrid.tables import STRIKES
+from boltgrid.tables import STATES, STRIKES
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +32,30 @@ REPLAYED_ROWS = Table(
 )
 
 
-def remove_repeats(store: Store, strikes: DataFrame | None = None) -> DataFrame:
+def remove_repeats(store: Store, strikes: DataFrame | None = None, update: bool = True) -> DataFrame:
     """Keep the first stored row of each event id. Returns the repaired table with each id's former ``copies``.
 
-    The rows come from the store's strike table, unless ``strikes`` gives others to take its place.
+    The rows come from the store's strike table, unless ``strikes`` gives others to take its place. Without
+    ``update``, the derived tables wait for a later refresh, such as a strict one.
     """
     with scratch_scope(), store.change("remove repeats") as change:
         kept, removed = split_repeats(strikes_to_rewrite(change, strikes))
         repaired = change.replace(change.layout(STRIKES), kept, also=["copies"])
         change.report["removed"] = change.append(REMOVED_STRIKES, removed).count()
-        update_derived(change)
+        if update:
+            update_derived(change)
     log.info("repeated strikes: %s", change.report)
     return repaired
 
 
+def number_namesakes(store: Store) -> None:
+    """Append its id to the name of every state that shares its name, so that summaries by name keep them apart."""
+    with store.change("number namesakes") as change:
+        shared = F.count("*").over(Window.partitionBy("state_name")) > 1
+        name = F.concat_ws(" ", "state_name", F.when(shared, F.col("state_id").cast("string")))
+        change.replace(STATES, change.read(STATES).withColumn("state_name", name))
+
+
 def replay_swapped(store: Store, options: IngestOptions = IngestOptions()) -> DataFrame:
     """Ingest the quarantined feed rows that are valid once latitude and longitude are exchanged, and return them.
 
@@ -57,10 +67,14 @@ def replay_swapped(store: Store, options: IngestOptions = IngestOptions()) -> Da
             return change.read(REPLAYED_ROWS).limit(0)
         rejects = change.read(options.quarantine)
         swapped = rejects.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
-        repaired = stage(valid_strikes(check_rows(swapped, options.area), *origin_columns(rejects)))
-        added = append_new_strikes(change, repaired, ["row_id"], options)
+        repaired = stage(valid_strikes(check_rows(swapped, options.area), FEED_ID, *origin_columns(rejects)))
+        origin = ["row_id", FEED_ID]
+        added = append_new_strikes(change, repaired, origin, options)
 
         change.drop(options.quarantine)
-        quarantine(change, rejects.join(repaired, "row_id", "left_anti").select(*rejects.columns), options)
-        outcomes = repaired.join(added.select("row_id", F.lit("inserted").alias("outcome")), "row_id", "left")
-        return change.append(REPLAYED_ROWS, outcomes.fillna("duplicate", ["outcome"]))
+        quarantine(change, rejects.join(repaired, origin, "left_anti").select(*rejects.columns), options)
+        stored = first_per_id(repaired.select("event_id", *origin), origin).join(added, "event_id", "left_semi")
+        outcomes = repaired.join(stored.select(*origin, F.lit("inserted").alias("outcome")), origin, "left")
+        replayed = change.append(REPLAYED_ROWS, outcomes.fillna("duplicate", ["outcome"]))
+    tidy_rejects(store, options)
+    return replayed

@@ -7,12 +7,16 @@ from boltgrid.functions.measures import CATEGORY_COUNTS
 from boltgrid.operators.views import DAILY_KEYS
 from boltgrid.plans.load import import_tables
 from boltgrid.sources.dataset import read_input
+from boltgrid.sources.scratch import scratch_folder
 from boltgrid.sources.store import Store
 
 OBSERVATION = ("event_id", "latitude", "longitude", "strike_time", "radiance", "flash_type")
 CLASSIFIED_OBSERVATION = (*OBSERVATION, "intensity_category", "quality_flag")
 DAILY_REPORT = (*DAILY_KEYS, "total_strikes", "avg_radiance", "max_radiance", *CATEGORY_COUNTS)
 
+# West, south, east and north edge of the map's usual view.
+VIEWPORT = (87.5, 23.5, 88.5, 24.5)
+
 
 def position() -> list[Column]:
     """A strike's point as the flat columns ``x`` and ``y``."""
@@ -24,6 +28,11 @@ def located_event() -> list[Column | str]:
     return ["event_id", "strike_time", *position()]
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A place in scratch space for an export or for rejects, with room beside it for their history."""
+    return f"{scratch_folder(spark, name)}/{name}"
+
+
 def store_holding(spark: SparkSession, data_dir: str, *names: str) -> Store:
     """A new store in scratch space with copies of the input tables ``strikes`` or ``states``."""
     store = Store.temporary(spark)

@@ -188,6 +188,27 @@ CHECKED_FEATURES = """(
     FROM judged
 )"""
 
+# All states after the delivered edition was merged in by code.
+MERGED_STATES = f"""(
+    WITH winners AS (
+        SELECT * FROM {CHECKED_FEATURES} WHERE status = 'loaded' AND state_code IS NOT NULL
+        QUALIFY feature_no = max(feature_no) OVER (PARTITION BY state_code)
+    ), stored AS (
+        SELECT * REPLACE (CASE WHEN len(flatten(flatten(geom))) > 0 THEN geom END AS geom) FROM states
+    )
+    SELECT state_id, state_name, state_code, region, geom, NULL::BIGINT AS feature_no, 'kept' AS action
+    FROM stored ANTI JOIN winners USING (state_code)
+    UNION ALL
+    SELECT s.state_id, w.state_name, state_code, w.region, w.geom, feature_no,
+        if(s.state_name = w.state_name AND s.region IS NOT DISTINCT FROM w.region
+            AND s.geom IS NOT DISTINCT FROM w.geom, 'unchanged', 'updated')
+    FROM stored s JOIN winners w USING (state_code)
+    UNION ALL
+    SELECT (SELECT coalesce(max(state_id), 0) FROM stored) + row_number() OVER (ORDER BY feature_no),
+        state_name, state_code, region, geom, feature_no, 'inserted'
+    FROM winners ANTI JOIN stored USING (state_code)
+)"""
+
 # The daily summary of stored strikes and the feed's new ones together, with how many of each row's are new.
 SUMMARY_WITH_FEED = f"""(
     WITH fresh AS MATERIALIZED {inserted("strike_feed")},

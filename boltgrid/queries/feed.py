@@ -8,7 +8,7 @@ from boltgrid.operators.dedup import compare_resent
 from boltgrid.operators.validation import check_rows, rule_failures_per_file, valid_strikes, with_parsed_fields
 from boltgrid.plans import ingest
 from boltgrid.plans.repair import replay_swapped
-from boltgrid.queries.common import CLASSIFIED_OBSERVATION, position, store_holding
+from boltgrid.queries.common import CLASSIFIED_OBSERVATION, output_path, position, store_holding
 from boltgrid.sources.dataset import read_input, read_inputs
 from boltgrid.sources.scratch import stage
 from boltgrid.sources.store import Store
@@ -41,7 +41,8 @@ def feed_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid feed rows as CSV, and read them back with their reasons."""
-    rejects = ingest.check_feed(Store.temporary(spark), read_input(spark, data_dir, "strike_feed"))
+    options = ingest.IngestOptions(reject_path=output_path(spark, "rejects"))
+    rejects = ingest.check_feed(Store.temporary(spark), read_input(spark, data_dir, "strike_feed"), options)
     return rejects.select("row_id", *FEED_FIELDS, "remark", rejects[ERRORS_COLUMN].alias("errors"))
 
 

@@ -6,18 +6,12 @@ from boltgrid.analytics import maps, radiance, seasons
 from boltgrid.analytics.dashboard import filter_totals, points_on_map
 from boltgrid.analytics.summaries import rank_states, rollup_by_region, strike_statistics
 from boltgrid.domain import LOCAL_ZONE
-from boltgrid.functions.times import TimeRange
 from boltgrid.operators.filters import assigned, during, of_flash_types, of_intensity
-from boltgrid.operators.views import daily_summary, master_rows
+from boltgrid.operators.views import daily_summary
+from boltgrid.plans.reports import FIVE_YEARS, HALF_YEAR, MAP_STATES, MONSOON, ONE_YEAR
 from boltgrid.queries.common import DAILY_REPORT, OBSERVATION
 from boltgrid.sources.dataset import read_input, read_inputs
 
-# The standing report periods. Each ends at the midnight that begins its last date.
-ONE_YEAR = TimeRange.of("2023-01-01", "2023-12-31")
-HALF_YEAR = TimeRange.of("2022-01-01", "2022-06-30")
-FIVE_YEARS = TimeRange.of("2021-01-01", "2025-12-31")
-MONSOON = TimeRange.of("2023-06-01", "2023-09-30")
-
 
 def range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of strikes in one year, and their mean and greatest radiance."""
@@ -38,13 +32,12 @@ def high_intensity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by their strikes in one year."""
     strikes, states = read_inputs(spark, data_dir, "strikes", "states")
-    return rank_states(during(strikes, ONE_YEAR), states)
+    return rank_states(during(strikes, ONE_YEAR), states).drop("max_radiance")
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's points for two states and the open sea during one monsoon."""
-    master = master_rows(*read_inputs(spark, data_dir, "strikes", "states"))
-    return points_on_map(master, ["Quorvath", "Lumbreth", "Ocean/Unknown"], MONSOON)
+    return points_on_map(*read_inputs(spark, data_dir, "strikes", "states"), MAP_STATES, MONSOON)
 
 
 def flash_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:

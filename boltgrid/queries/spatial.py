@@ -48,7 +48,7 @@ def upsert_state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str, mode: Mode) -> DataFrame:
-    return enrich_states(store_holding(spark, data_dir, "states"), mode, strikes=read_input(spark, data_dir, "strikes"))
+    return enrich_states(store_holding(spark, data_dir, "strikes", "states"), mode)
 
 
 def enrich_states_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_state_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     strikes, states = read_inputs(spark, data_dir, "strikes", "states")
     store = Store.temporary(spark)
     replay(strikes, "created_at", partial(monitors.start_state_windows, states=states, store=store))
-    return store.read(monitors.STATE_WINDOWS).drop("window_year")
+    return store.read(monitors.STATE_WINDOWS).drop("window_month")
 
 
 def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     strikes, sites = read_inputs(spark, data_dir, "strikes", "watch_sites")
     store = Store.temporary(spark)
     replay(strikes, "created_at", partial(monitors.start_site_alerts, sites=sites, store=store))
-    return store.read(monitors.SITE_ALERTS).drop("clear_year")
+    return store.read(monitors.SITE_ALERTS).drop("clear_month")
 
 
 def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,15 @@ from boltgrid.queries.common import (
     CLASSIFIED_OBSERVATION,
     DAILY_REPORT,
     OBSERVATION,
+    VIEWPORT,
     located_event,
+    output_path,
     position,
     store_holding,
 )
 from boltgrid.sources.dataset import read_input, read_inputs
-from boltgrid.sources.scratch import scratch_folder
 from boltgrid.sources.store import Store
-from boltgrid.sources.synthetic import synthesize_strikes
-from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STRIKES
+from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STRIKES, STRIKES_BY_LOCATION
 
 
 def bulk_load_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,6 @@ def bulk_load_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(STRIKES).select("row_id", *CLASSIFIED_OBSERVATION, *position(), "state_id", "strike_year")
 
 
-def synthetic_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the strike table for load tests: its rows and ids, with generated observations."""
-    stand_in = strike_rows(synthesize_strikes(read_input(spark, data_dir, "strikes")))
-    return stand_in.select(*CLASSIFIED_OBSERVATION, *position(), "strike_year")
-
-
 def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after creating, filling, creating again, rolling back and upgrading the tables."""
     strikes, states = read_inputs(spark, data_dir, "strikes", "states")
@@ -99,7 +93,7 @@ def dedupe_stored_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_strikes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all strikes as CSV and read the text back."""
-    path = scratch_folder(spark, "export")
+    path = output_path(spark, "export")
     export_csv(read_input(spark, data_dir, "strikes"), path)
     return read_export(spark, path).withColumnRenamed("timestamp", "strike_time")
 
@@ -129,7 +123,7 @@ def cluster_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the strikes by location, and read a one-degree viewport from that copy."""
     store = Store.temporary(spark)
     layout.cluster_by_location(store, read_input(spark, data_dir, "strikes"))
-    viewport = in_viewport(store.read(layout.STRIKES_BY_LOCATION), 87.5, 23.5, 88.5, 24.5)
+    viewport = in_viewport(store.read(STRIKES_BY_LOCATION), *VIEWPORT)
     return viewport.select(*located_event(), "radiance")
 
 

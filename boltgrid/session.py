@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch of an ingest generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few years of monthly partitions is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,4 +34,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -1,66 +1,111 @@
-"""The lines of CSV files, numbered within each file, from a path or as they arrive in a folder."""
+"""The records of CSV files, numbered within each file, from a path or as they arrive in a folder.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Large files are read in blocks by many tasks. A first pass only counts each block's lines and notes its first, so the
+second can number and parse the lines where they lie. The raw text is neither copied nor held as a whole.
+
+A folder named ``<name>.parts`` is the one file ``<name>``, delivered in pieces that follow each other in name order.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boltgrid.functions.csv_text import split_records
+from boltgrid.functions.csv_text import leaves_quote_open
 from boltgrid.operators.joins import join_lookup
+from boltgrid.operators.quoted_lines import join_quoted_lines
+from boltgrid.session import session_setting
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import stage
 
+PARTS_SUFFIX = ".parts"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Splitting at line feeds alone keeps every other byte in its line, which numbered_lines relies on.
+# Splitting at line feeds alone keeps every other byte in its line, which the search for that mark relies on.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def scan_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of a file, or of all files below a folder. Names starting with ``.`` or ``_`` are skipped.
 
-    With ``multiline``, a line goes on past line breaks inside quoted fields. Files can then not be split.
+    Each file also has a row without a line, so that one of zero bytes does not go unnoticed.
     """
     source = _existing(spark, path)
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=multiline), source, multiline)
+    text = spark.read.options(**_TEXT_OPTIONS).text(path)
+    listed = spark.createDataFrame(pa.table({"url": pa.array(text.inputFiles(), pa.string())}))
+    return _with_file_name(_placed(text).unionByName(listed, allowMissingColumns=True), source)
 
 
-def watch_text(spark: SparkSession, folder: str, multiline: bool = False, max_files: int | None = None) -> DataFrame:
-    """As :func:`scan_text`, but as a stream of the files that arrive, however old their timestamps."""
+def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """As :func:`scan_text`, but as a stream of the non-empty files that arrive, however old their timestamps."""
     source = _existing(spark, folder)
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="100000d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(folder, wholetext=multiline), source, multiline)
+    return _with_file_name(_placed(reader.text(folder)), source)
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """Turn scanned text into ``file_name``, ``line_id`` (from 1 in each file) and ``line_text``.
+@contextmanager
+def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give each scanned file's first line, and all its records, as ``file_name``, ``line_id`` and ``line_text``.
 
-    Large files are read in blocks by many tasks, so a line's number is its place in its block plus the lines of
-    the blocks before. Hadoop drops a leading byte order mark unasked; it shows as three bytes that no line
-    accounts for, and is put back so that headers are judged as they were sent.
+    ``line_id`` counts a file's lines from 1. With ``multiline``, a record goes on past line breaks inside quoted
+    fields. Use the records within the block, which keeps Spark cutting the files alike even if executors are lost.
+    """
+    spark = text.sparkSession
+    with session_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
+        text = text.withColumn("position", F.monotonically_increasing_id())
+        blocks = stage(_survey_blocks(text))
+        first_lines = blocks.where("opens_file").select(
+            "file_name", F.lit(1).cast("long").alias("line_id"), _restored(F.col("first_line"), F.lit(True))
+        )
+        placed = join_lookup(text, blocks.drop("file_name", "first_line"), ["url", "offset"])
+        line_id = F.col("position") - F.col("first_position") + F.col("lines_before") + 1
+        line_text = _restored(F.col("value"), F.col("position") == F.col("first_position"))
+        records = placed.select("file_name", line_id.alias("line_id"), line_text)
+        if multiline and not blocks.where("leaves_quote_open").isEmpty():
+            records = join_quoted_lines(records)
+        yield _without_return(first_lines), _without_return(records)
+
+
+def _survey_blocks(text: DataFrame) -> DataFrame:
+    """Per block: the ``lines_before`` it, and its ``first_line`` if it ``opens_file``.
+
+    Hadoop drops a leading byte order mark unasked. It shows as three bytes that no line accounts for, or as two if
+    the last line has no line feed.
     """
-    pinned = stage(text.withColumn("position", F.monotonically_increasing_id()))
-    blocks = pinned.groupBy("file_name", "block").agg(
+    blocks = text.groupBy("file_name", "url", "offset").agg(
         F.min("position").alias("first_position"),
-        F.count("*").alias("lines"),
+        F.count("value").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("bytes"),
         F.max("file_size").alias("file_size"),
+        F.bool_or(leaves_quote_open(F.col("value"))).alias("leaves_quote_open"),
+        F.min_by(F.when(F.col("offset") == 0, F.col("value")), "position").alias("first_line"),
     )
-    in_file = Window.partitionBy("file_name")
-    lines_before = F.sum("lines").over(in_file.orderBy("block")) - F.col("lines")
-    # One byte fewer is left over if the last line has no line feed.
-    had_mark = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(2, 3)
-    shift = lines_before + 1 - F.col("first_position")
-    offsets = stage(blocks.select("file_name", "block", shift.alias("shift"), had_mark.alias("had_mark")))
-    line_id = F.col("position") + F.col("shift")
-    mark = F.when(F.col("had_mark") & (line_id == 1), _BYTE_ORDER_MARK).otherwise("")
-    value = F.col("value")
-    without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return join_lookup(pinned, offsets, ["file_name", "block"]).select(
-        "file_name", line_id.alias("line_id"), F.concat(mark, without_return).alias("line_text")
+    in_order = Window.partitionBy("file_name").orderBy(F.col("lines") == 0, F.length("url"), "url", "offset")
+    unaccounted = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file_name", "url"))
+    return blocks.withColumns(
+        {
+            "lines_before": F.sum("lines").over(in_order) - F.col("lines"),
+            "opens_file": F.row_number().over(in_order) == 1,
+            "lost_mark": (F.col("offset") == 0) & unaccounted.isin(2, 3),
+        }
     )
 
 
+def _restored(line: Column, opens_block: Column) -> Column:
+    """The line with its byte order mark, so that headers are judged as they were sent."""
+    return F.concat_ws("", F.when(F.col("lost_mark") & opens_block, _BYTE_ORDER_MARK), line).alias("line_text")
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+
+
 def _existing(spark: SparkSession, path: str) -> SharedPath:
     source = SharedPath(spark, path)
     if not source.exists():
@@ -68,17 +113,16 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return source
 
 
-def _with_origin(text: DataFrame, source: SharedPath, multiline: bool) -> DataFrame:
-    """Name each line's file relative to the scanned folder."""
-    url = F.col("_metadata.file_path")
-    if source.is_folder():
-        depth = len([part for part in source.qualified().split("/") if part])
-        relative = F.regexp_replace(url, f"^(?:[^/]++/++){{{depth}}}", "")
-    else:
-        relative = F.substring_index(url, "/", -1)
+def _placed(text: DataFrame) -> DataFrame:
+    origin = F.col("_metadata")
     return text.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        (F.explode(split_records(F.col("value"))) if multiline else F.col("value")).alias("value"),
+        origin.file_path.alias("url"), origin.file_size.alias("file_size"), origin.file_block_start.alias("offset"), "value"
     )
+
+
+def _with_file_name(text: DataFrame, source: SharedPath) -> DataFrame:
+    """Name each line's file relative to the scanned folder, or to the folder of the scanned file."""
+    names = [name for name in source.qualified().split("/") if name]
+    depth = len(names) - (names[-1].endswith(PARTS_SUFFIX) or not source.is_folder())
+    relative = F.regexp_replace("url", rf"^(?:[^/]++/++){{{depth}}}|\Q{PARTS_SUFFIX}\E/.*", "")
+    return text.withColumn("file_name", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))

@@ -63,6 +63,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder another name on its file system. Raises if that name is taken."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def create_text(self, text: str) -> None:
         """Make a small UTF-8 file appear in one step. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")

@@ -12,7 +12,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import groupby
@@ -21,31 +21,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from boltgrid.session import session_setting
+from boltgrid.sources import csv_dialect
 from boltgrid.sources.files import SharedPath
 from boltgrid.sources.scratch import scratch_folder
 
 # Each write is one folder, named like a partition so that Spark reads many of them as one table.
 _LOAD = "load="
 
-# Standard CSV that reads back as it was written: quotes are doubled, padding is kept and empty values stay bare.
-_CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-_WRITE_OPTIONS = {
-    "csv": {
-        **_CSV_DIALECT,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "emptyValue": "",
-    }
-}
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
+_WRITE_OPTIONS = {"csv": csv_dialect.WRITE_OPTIONS}
+_READ_OPTIONS = {"csv": csv_dialect.READ_OPTIONS}
 
 
 @dataclass(frozen=True)
@@ -58,6 +42,7 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     location: str | None = None
+    options: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> "Table":
@@ -156,37 +141,32 @@ class Change(Version):
         """Drop a table if it exists."""
         self._tables.pop(_name(table), None)
 
-    def replace(
-        self, table: Table, rows: DataFrame, also: Sequence[str] = (), options: Mapping | None = None
-    ) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
         Columns named in ``also`` are written and returned too, but readers of the table do not see them.
         """
-        types = dict(rows.dtypes)
-        widened = replace(table, columns={**table.columns, **{name: types[name] for name in also}})
-        folder = self._write(widened, rows, options or {})
-        self._point(table, [folder])
-        return self._scan(widened, [folder])
+        return self._add(table, [], rows, also)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching stored files, creating the table if need be. Returns them as read back."""
-        stored = self.layout(table)
-        folder = self._write(stored, rows, {})
-        self._point(stored, [*self._folders(table), folder])
-        return self._scan(stored, [folder])
+        return self._add(self.layout(table), self._folders(table), rows)
 
-    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
-        """Replace the given values of the table's first partition column by ``rows`` and keep all others."""
+    def replace_partitions(
+        self, table: Table, values: Iterable[int | str], rows: DataFrame, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """As :meth:`replace`, but only for the given values of the table's first partition column."""
         stored = self.layout(table)
         prefix = f"{stored.partition_by[0]}="
         partitions = []
         for folder in self._folders(table):
-            inside = (f"{folder}/{name}" for name in self._locate(folder).names(prefix))
-            partitions += [folder] if prefix in folder else inside
+            if prefix in folder:
+                partitions.append(folder)
+            else:
+                partitions += [f"{folder}/{name}" for name in self._locate(folder).names(prefix)]
         replaced = tuple(f"/{prefix}{value}" for value in values)
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
-        self._point(stored, [*kept, self._write(stored, rows, {})])
+        return self._add(stored, kept, rows, also)
 
     def gather(self, table: Table, small_bytes: int) -> int:
         """Rewrite a table's folders of less than ``small_bytes`` as one, and return how many were gathered.
@@ -197,8 +177,8 @@ class Change(Version):
         small = [folder for folder in self._folders(table) if self._locate(folder).size() < small_bytes]
         if len(small) < 2:
             return 0
-        gathered = self._write(stored, self._scan(stored, small).hint("rebalance", *stored.partition_by), {})
-        self._point(stored, [*sorted(set(self._folders(table)) - set(small)), gathered])
+        large = sorted(set(self._folders(table)) - set(small))
+        self._add(stored, large, self._scan(stored, small).hint("rebalance", *stored.partition_by))
         return len(small)
 
     def record_sources(self, table: Table, sources: Iterable[Table]) -> None:
@@ -215,14 +195,21 @@ class Change(Version):
     def _point(self, table: Table, folders: list[str]) -> None:
         self._tables[table.name] = {"definition": asdict(table), "folders": folders}
 
-    def _write(self, table: Table, rows: DataFrame, options: Mapping) -> str:
+    def _add(self, table: Table, kept: list[str], rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        types = dict(rows.dtypes)
+        widened = replace(table, columns={**table.columns, **{name: types[name] for name in also}})
+        folder = self._write(widened, rows)
+        self._point(table, [*kept, folder])
+        return self._scan(widened, [folder])
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         """Each task writes its own rows: there is no shuffle, so a crowded partition is shared by many tasks."""
         home = SharedPath(self.spark, table.location).qualified() if table.location else table.name
         folder = f"{home}/{_LOAD}v{self.number}-{uuid4().hex[:12]}"
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows = rows.selectExpr(*(f"cast({_quoted(n)} as {kind}) as {_quoted(n)}" for n, kind in table.columns.items()))
-        writer = rows.write.options(**_WRITE_OPTIONS.get(table.file_format, {}), **options)
+        writer = rows.write.options(**_WRITE_OPTIONS.get(table.file_format, {}), **table.options)
         # Spark's default timestamp encoding has no minimum and maximum for time filters to skip by.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             writer.save(str(self._locate(folder)), table.file_format, partitionBy=list(table.partition_by))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boltgrid.operators.validation import require_columns
 from boltgrid.plans.csv_ingest import CSV_FILES, LEDGER, ingest_text, require_apart
-from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch
+from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch, tidy_rejects
 from boltgrid.sources.csv_files import watch_text
 from boltgrid.sources.store import Store
 from boltgrid.streaming.runner import start_stream
@@ -22,6 +22,7 @@ def start_feed_ingest(
     An id stays known for ever, because the strike table itself is what each batch is checked against.
     """
     require_columns(feed, FEED_COLUMNS)
+    tidy_rejects(store, options)
     return start_stream(feed, store, f"ingest_{options.source}", partial(ingest_batch, options=options), interval)
 
 
@@ -35,10 +36,11 @@ def start_folder_ingest(
 ) -> StreamingQuery:
     """Ingest each file that appears below a folder once, and enter it in the file ledger.
 
-    Senders should write under a name that starts with ``.`` or ``_`` and rename the file when it is complete.
+    Senders should write under a name that starts with ``.`` or ``_`` and rename the file when it is complete. A
+    folder of parts must reach one batch as a whole, so it does not go with ``files_per_batch``.
     """
     require_apart(store.spark, folder, str(store.root), reject_path)
-    text = watch_text(store.spark, folder, options.multiline, files_per_batch)
+    text = watch_text(store.spark, folder, files_per_batch)
     if not store.current().has(LEDGER):
         with store.change(f"create {LEDGER.name}") as change:
             change.create(LEDGER)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boltgrid.analytics.sites import QUIET_PERIOD, alert_fragments, join_alerts
+from boltgrid.analytics.sites import QUIET_PERIOD, alert_fragments, alerts_touched_by, join_alerts
 from boltgrid.domain import COVERAGE, Area
 from boltgrid.functions.grid import map_cell
 from boltgrid.functions.measures import merged_tallies
 from boltgrid.functions.numbers import each_of, floor_div
-from boltgrid.functions.times import date_in, micros, slot_start, time_slot, utc_year
+from boltgrid.functions.times import date_in, micros, month_key, slot_start, time_slot
 from boltgrid.operators.validation import check_rows, is_valid
 from boltgrid.operators.views import tally_by_state
-from boltgrid.plans.merge import accumulate_with, merge_into, partition_values, upsert_on
+from boltgrid.plans.merge import accumulate_on, merge_into, partition_values, upsert_on
 from boltgrid.session import session_setting
 from boltgrid.sources.scratch import stage
 from boltgrid.sources.store import Change, Store, Table
@@ -98,7 +98,7 @@ def start_state_windows(
 ) -> StreamingQuery:
     """Keep strike counts per state name in sliding windows. Strikes are tallied per step before they fan out."""
     length = micros(step)
-    keys = ("window_start", "window_end", "state_name", "window_year")
+    keys = ("window_start", "window_end", "state_name", "window_month")
     measures = ("total_strikes", "high_count", "max_radiance")
 
     def merged(parts: DataFrame) -> DataFrame:
@@ -111,11 +111,11 @@ def start_state_windows(
             .withColumn("steps_back", each_of(range(steps_per_window)))
             .withColumn("window_start", slot_start(first, length))
             .withColumn("window_end", slot_start(first + steps_per_window, length))
-            .withColumn("window_year", utc_year("window_start"))
+            .withColumn("window_month", month_key(date_in("window_start")))
             .select(*keys, *measures)
         )
-        table = Table.like(STATE_WINDOWS, parts, partition_by=("window_year",), sort_by=("window_start",))
-        merge_into(change, table, parts, accumulate_with(merged))
+        table = Table.like(STATE_WINDOWS, parts, partition_by=("window_month",), sort_by=("window_start",))
+        merge_into(change, table, parts, accumulate_on(keys, merged))
 
     return start_stream(strikes, store, STATE_WINDOWS, add_batch, interval)
 
@@ -125,20 +125,25 @@ def start_site_alerts(
 ) -> StreamingQuery:
     """Keep each site's alerts. A late strike extends or joins earlier alerts, and those it joins disappear.
 
-    Alerts are stored by the year in which they were cleared. One cleared before a batch's earliest strike cannot
-    change, so a batch of recent strikes rewrites only the current year.
+    Alerts are stored by the month in which they were cleared. A batch merges only the alerts that its strikes touch,
+    and rewrites only the months that those leave or enter.
     """
 
-    def with_year(alerts: DataFrame) -> DataFrame:
-        return alerts.withColumn("clear_year", utc_year("all_clear"))
+    def with_month(alerts: DataFrame) -> DataFrame:
+        return alerts.withColumn("clear_month", month_key(date_in("all_clear")))
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        fragments = stage(with_year(alert_fragments(batch, sites, quiet)))
-        table = Table.like(SITE_ALERTS, fragments, partition_by=("clear_year",), sort_by=("site_id", "alert_start"))
+        fragments, key = stage(with_month(alert_fragments(batch, sites, quiet))), ["site_id", "alert_start"]
+        table = Table.like(SITE_ALERTS, fragments, partition_by=("clear_month",), sort_by=key)
         change.create(table)
-        first_year = fragments.agg(F.min(utc_year("alert_start"))).first()[0]
-        if first_year is not None:
-            affected = change.read(table).where(F.col("clear_year") >= first_year).unionByName(fragments)
-            change.replace_partitions(table, partition_values(affected, "clear_year"), with_year(join_alerts(affected)))
+        first_month = fragments.agg(F.min(month_key(date_in("alert_start")))).first()[0]
+        if first_month is None:
+            return
+        stored = change.read(table).where(F.col("clear_month") >= first_month)
+        touched = stage(alerts_touched_by(stored, fragments))
+        merged = stage(with_month(join_alerts(touched.unionByName(fragments))))
+        months = partition_values(touched.unionByName(merged), "clear_month")
+        untouched = stored.where(F.col("clear_month").isin(months)).join(touched, key, "left_anti")
+        change.replace_partitions(table, months, untouched.unionByName(merged).hint("rebalance", "clear_month"))
 
     return start_stream(strikes, store, SITE_ALERTS, add_batch, interval)

@@ -1,9 +1,25 @@
 """The base and derived tables of a strike store."""
 
+from dataclasses import dataclass, replace
+
 from boltgrid.domain import COORDINATE_TYPE, POINT_TYPE, RADIANCE_TYPE, SHAPE_TYPE
 from boltgrid.functions.measures import CATEGORY_COUNTS
 from boltgrid.sources.store import Table
 
+
+@dataclass(frozen=True)
+class Grain:
+    """How finely a sorted table is cut. Readers skip by files, row groups and pages, so one grain suits every size."""
+
+    rows_per_file: int = 8_000_000
+    rows_per_group: int = 1_000_000
+    rows_per_page: int = 1_000
+
+    def parquet_options(self) -> dict[str, int]:
+        """The settings for Parquet's writer."""
+        return {"parquet.block.row.count.limit": self.rows_per_group, "parquet.page.row.count.limit": self.rows_per_page}
+
+
 _EVENT_COLUMNS = {
     "event_id": "bigint",
     "latitude": COORDINATE_TYPE,
@@ -47,10 +63,16 @@ MASTER = Table(
         "strike_year": "int",
     },
     partition_by=("strike_year",),
-    sort_by=("strike_time",),
+    sort_by=("state_name", "strike_time"),
+    options=Grain().parquet_options(),
+)
+
+# A copy of the strikes for map viewports.
+STRIKES_BY_LOCATION = Table(
+    "strikes_by_location", STRIKES.columns, STRIKES.partition_by, ("curve_position",), options=Grain().parquet_options()
 )
 
-# radiance_sum and radiance_count let late strikes be merged into the mean exactly.
+# radiance_sum and radiance_count let late strikes be merged into the mean exactly. Months read like 202307.
 DAILY_SUMMARY = Table(
     "daily_summary",
     {
@@ -64,13 +86,15 @@ DAILY_SUMMARY = Table(
         "radiance_sum": "decimal(30,4)",
         "radiance_count": "bigint",
         "strike_year": "int",
+        "strike_month": "int",
     },
-    partition_by=("strike_year",),
+    partition_by=("strike_month",),
     sort_by=("strike_date", "state_name"),
 )
 
 # The stored event ids as bits, 64 consecutive ids to a word. A word may have several rows, to be combined by OR.
-STORED_IDS = Table("stored_ids", {"word": "bigint", "bits": "bigint"})
+STORED_IDS = Table("stored_ids", {"word": "bigint", "bits": "bigint", "id_range": "int"}, ("id_range",), ("word",))
+ARCHIVED_IDS = replace(STORED_IDS, name="archived_ids")
 
 BASE_TABLES = (STATES, STRIKES)
 DERIVED_TABLES = (MASTER, DAILY_SUMMARY)

@@ -2,16 +2,17 @@
 
 import csv
 import gzip
+import io
+import random
 
 import pytest
 
-from boltgrid.operators import csv_records
+from boltgrid.operators import csv_records, quoted_lines
 from boltgrid.plans.csv_ingest import LEDGER, ingest_csv, ledger_totals
 from boltgrid.plans.export import export_csv, read_export
-from boltgrid.plans.ingest import IngestOptions
 from boltgrid.queries.common import OBSERVATION
 from boltgrid.session import session_setting
-from boltgrid.sources.csv_files import numbered_lines, scan_text
+from boltgrid.sources.csv_files import open_records, scan_text
 from boltgrid.tables import STRIKES
 from tests.comparison import assert_same_rows
 from tests.rows import HEADER, csv_record, frame, strike
@@ -25,8 +26,14 @@ def inbox(tmp_path):
 
 
 def reject_parts(folder, file_name):
-    parts = sorted(folder.glob(f"*/file_name={file_name}/*/part-*"))
-    return [list(csv.reader(part.read_text().splitlines())) for part in parts]
+    parts = sorted(folder.glob(f"file_name={file_name}/*.csv"))
+    return [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in parts]
+
+
+def records_of(spark, path, block_bytes):
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(block_bytes)):
+        with open_records(scan_text(spark, str(path))) as (_, records):
+            return sorted(records.collect())
 
 
 def test_lines_keep_their_numbers_marks_and_names_however_files_are_split(spark, inbox):
@@ -37,9 +44,12 @@ def test_lines_keep_their_numbers_marks_and_names_however_files_are_split(spark,
     (inbox / "plain.txt").write_bytes(b"one\ntwo")
     (inbox / "packed.csv.gz").write_bytes(gzip.compress("\n".join(many).encode()))
     (inbox / "_unfinished.csv").write_bytes(b"not yet")
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        found = sorted(numbered_lines(scan_text(spark, str(inbox))).collect())
+    (inbox / "cut.csv.parts").mkdir()
+    for name, content in {"part-10": "last", "part-0": "", "part-1": "one\ntwo\n", "part-9": "\N{BOM}three\n"}.items():
+        (inbox / "cut.csv.parts" / name).write_text(content)
+    found = records_of(spark, inbox, block_bytes=4096)
     files = {
+        "cut.csv": ["one", "two", "\N{BOM}three", "last"],
         "packed.csv.gz": many,
         "plain.txt": ["one", "two"],
         "sub/a+b %41.csv": ["\N{BOM}" + many[0], *many[1:]],
@@ -69,11 +79,11 @@ def test_each_file_is_bound_by_its_own_header_and_gets_its_own_rejects(spark, st
         ("c.csv", "refused", 0, 0, 0, 0, "radiance"),
         ("d.csv", "loaded", 0, 0, 0, 0, ""),
     ]
-    assert [folder.name for folder in rejects.glob("*/file_name=*")] == ["file_name=b.txt"]
+    assert [folder.name for folder in rejects.iterdir()] == ["file_name=b.txt"]
     assert reject_parts(rejects, "b.txt") == [
         [
             [*reordered.split(","), "_errors"],
-            [' a,"b" ', "0", "i,c", "5", "2021-01-01", "70", "7", "3", "invalid flash_type: I,C"],
+            [' a,"b" ', "0", "i,c", "5", "2021-01-01", "70", "7", "3", "invalid flash_type: I,C", "9"],
             ["z", *[""] * 7, "invalid lat/lon"],
         ]
     ]
@@ -97,12 +107,12 @@ def test_each_run_may_name_its_own_reject_folder(spark, store, inbox, tmp_path):
     for day in ("monday", "tuesday"):
         ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / day))
         assert len(reject_parts(tmp_path / day, "a.csv")) == 1
-    assert store.read("files_rejects").count() == 4
+    assert reject_parts(tmp_path / "monday", "a.csv") == reject_parts(tmp_path / "tuesday", "a.csv")
     per_run = ledger_totals(store.read(LEDGER), "version").select("version", "inserted", "duplicates", "rejected")
     assert sorted(per_run.collect()) == [(1, 1, 0, 1), (2, 0, 1, 1)]
 
 
-def test_quoted_line_breaks_stay_in_their_field_when_asked_for(spark, store, inbox, tmp_path):
+def test_quoted_line_breaks_stay_in_their_field(spark, store, inbox, tmp_path):
     lines = [
         f"{HEADER},note",
         csv_record(1) + ',"two\nlines, ""quoted"""',
@@ -110,10 +120,41 @@ def test_quoted_line_breaks_stay_in_their_field_when_asked_for(spark, store, inb
         csv_record(3),
     ]
     (inbox / "notes.csv").write_bytes("\r\n".join(lines).encode())
-    ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"), IngestOptions(multiline=True))
+    ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"))
     assert ledger.select("total", "inserted").collect() == [(3, 3)]
 
 
+def test_records_span_lines_blocks_and_chunks_just_as_they_were_written(spark, inbox, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "_CHUNK_BITS", 2)
+    draw, written = random.Random(1), []
+    for _ in range(400):
+        text = io.StringIO()
+        csv.writer(text).writerow("".join(draw.choices(['"', ",", "\n", "\r\n", "a", "\n" * 9], k=draw.randrange(5))) for _ in range(3))
+        written.append(text.getvalue())
+    (inbox / "a.csv").write_bytes("".join(written).encode())
+    assert [record.line_text + "\r\n" for record in records_of(spark, inbox, block_bytes=1024)] == written
+
+
+def test_a_quote_that_is_never_closed_joins_no_lines(spark, inbox):
+    lines = ['1,"stray', "2,plain", '3,"quoted, well"', '4,"two', 'lines"', '5,"stray', "6,last"]
+    (inbox / "a.csv").write_text("\n".join(lines))
+    assert [record.line_id for record in records_of(spark, inbox, block_bytes=20)] == [1, 2, 3, 4, 6, 7]
+
+
+def test_a_redelivery_replaces_only_its_own_rejects_and_an_empty_file_keeps_them(spark, store, inbox, tmp_path):
+    def deliver(**files):
+        for name, content in files.items():
+            (inbox / f"{name} é%41").write_text(content)
+        ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"))
+        on_disk = (row for file in tmp_path.glob("rejects/**/*.csv") for row in csv.DictReader(file.read_text().splitlines()))
+        return [status for _, status in sorted(ledger.select("file_name", "status").collect())], sorted(row["event_id"] for row in on_disk)
+
+    assert deliver(**{name: f"{HEADER}\n{name}1" for name in "abcd"}) == (["loaded"] * 4, ["a1", "b1", "c1", "d1"])
+    statuses, rejects = deliver(a=f"{HEADER}\na2", b=f"{HEADER}\n{csv_record(1)}", c="")
+    assert (statuses, rejects) == (["loaded", "loaded", "refused", "loaded"], ["a2", "c1", "d1"])
+    assert len(list(tmp_path.glob("rejects.history/*/superseded/*/*.csv"))) == 3
+
+
 def test_bad_paths_fail_before_anything_is_written(spark, store, inbox, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_csv(spark, str(tmp_path / "absent"), str(store.root), str(tmp_path / "rejects"))
@@ -129,6 +170,8 @@ def test_an_export_replaces_the_last_and_can_be_ingested_without_loss(spark, sto
     ]
     strikes, path = frame(spark, "strikes", rows), str(tmp_path / "export")
     export_csv(frame(spark, "strikes", [strike(9)]), path)
-    ingest_csv(spark, export_csv(strikes, path), str(store.root), str(tmp_path / "rejects"))
-    assert read_export(spark, path).count() == 2
+    export_csv(strikes, path)
+    ingest_csv(spark, path, str(store.root), str(tmp_path / "rejects"))
+    kept = [row for file in tmp_path.glob("export.history/**/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert read_export(spark, path).count() == 2 and [row["event_id"] for row in kept] == ["9"]
     assert_same_rows(store.read(STRIKES).select(*OBSERVATION, "geom"), strikes.select(*OBSERVATION, "geom"))

@@ -1,21 +1,21 @@
 """Ingesting feed rows: outcomes, reruns, interruptions and repairs. The faulty rows are made up for the tests."""
 
 import csv
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from boltgrid.functions.times import instant
+from boltgrid.operators.dedup import words_around
 from boltgrid.operators.validation import MissingColumnsError
 from boltgrid.plans import ingest
 from boltgrid.plans.ingest import IngestCounts, IngestOptions
 from boltgrid.plans.load import bulk_load, import_tables
 from boltgrid.plans.repair import replay_swapped
 from boltgrid.sources.store import Store
-from boltgrid.tables import STRIKES
+from boltgrid.tables import STORED_IDS, STRIKES
 from tests.comparison import assert_same_rows
+from tests.plans import scan_metric
 from tests.rows import at, backfill_row, feed_row, frame, strike
 
 FEED = [
@@ -38,6 +38,10 @@ def stored(store):
     return sorted((row.event_id, float(row.radiance)) for row in store.read(STRIKES).collect())
 
 
+def rows_on_disk(folder):
+    return [row for file in folder.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+
+
 def rejected_ids(store):
     return sorted(row.row_id for row in store.read("feed_rejects").collect())
 
@@ -98,15 +102,46 @@ def test_a_failure_inside_a_batch_loses_and_repeats_nothing(spark, seeded, monke
 def test_rejects_are_standard_csv_and_a_clean_feed_leaves_none(spark, store, tmp_path):
     options = IngestOptions(reject_path=str(tmp_path / "rejects"))
     ingest.check_feed(store, frame(spark, "strike_feed", FEED[2:]), options)
-    folder = Path(urlparse(store.current().paths(options.quarantine)[0]).path)
-    (row,) = [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
-    assert folder.parent == tmp_path / "rejects"
+    (row,) = rows_on_disk(tmp_path / "rejects")
     assert (row["flash_type"], row["remark"]) == (" x,y ", 'say "hi"\\')
     assert list(row.items())[-1] == ("_errors", "invalid flash_type: X,Y")
 
     ingest.check_feed(store, frame(spark, "strike_feed", FEED[:1]), options)
     assert not store.current().has(options.quarantine)
-    assert list((tmp_path / "rejects").iterdir()) == [folder]
+    assert not any(path.is_file() for path in (tmp_path / "rejects").rglob("*"))
+    assert rows_on_disk(tmp_path / "rejects.history") == [row]
+
+
+def test_a_feed_replaces_only_its_own_rejects(spark, store, tmp_path):
+    def rejects_after(radiance, feed_id=None):
+        options = IngestOptions(feed_id=feed_id, reject_path=str(tmp_path / "rejects"))
+        ingest.ingest_feed(store, frame(spark, "strike_feed", [feed_row(1, radiance=radiance)]), options)
+        on_disk = sorted(row["radiance"] for row in rows_on_disk(tmp_path / "rejects"))
+        assert on_disk == sorted(row.radiance for row in store.read("feed_rejects").collect())
+        return on_disk
+
+    assert [rejects_after(radiance) for radiance in "aba"] == [["a"], ["a", "b"], ["a", "b"]]
+    assert [rejects_after(radiance, "monday") for radiance in "cd1"] == [["a", "b", "c"], ["a", "b", "d"], ["a", "b"]]
+
+
+@pytest.mark.parametrize("stop_after", [None, 1])
+def test_a_second_feed_with_the_same_row_ids_is_loaded_in_full(spark, store, stop_after):
+    first = frame(spark, "strike_feed", map(feed_row, (1, 2, 3)))
+    second = frame(spark, "strike_feed", [feed_row(row_id, event_id=f"1{row_id}") for row_id in (1, 2, 3, 4)])
+    ingest.ingest_feed_in_batches(store, first, batches=2, stop_after=stop_after)
+    assert ingest.ingest_feed_in_batches(store, second, batches=1) == [IngestCounts(4, 4, 0, 0)]
+    ingest.ingest_feed_in_batches(store, first, batches=1)
+    assert [event_id for event_id, _ in stored(store)] == [1, 2, 3, 11, 12, 13, 14]
+
+
+def test_a_batch_reads_only_its_own_ranges_of_the_stored_ids(spark, store):
+    ids = [-(2**63), -(2**45), -7, 7, 2**30, 2**31, 2**45, 10**18, 2**63 - 1]
+    import_tables(store, frame(spark, "strikes", map(strike, ids)))
+    feed = frame(spark, "strike_feed", map(feed_row, [*ids, -8, 2**63 - 2]))
+    assert ingest.ingest_feed(store, feed) == IngestCounts(11, 2, 9, 0)
+    for batch in ([8], [-7, 2**63 - 1], ids):
+        words = words_around(store.read(STORED_IDS), frame(spark, "strikes", map(strike, batch)))
+        assert scan_metric(words, "numPartitions") == len(batch)
 
 
 def test_replaying_swapped_rows_stores_them_once_and_leaves_other_rejects(spark, seeded):

@@ -8,15 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from boltgrid.functions.times import TimeRange
-from boltgrid.operators.filters import during, of_flash_types, of_intensity
+from boltgrid.operators.checksums import RewriteError
+from boltgrid.operators.filters import during, in_states, in_viewport, of_flash_types, of_intensity
 from boltgrid.operators.hilbert import with_curve_position
 from boltgrid.plans import layout
+from boltgrid.plans.enrich import enrich_states
 from boltgrid.plans.ingest import ingest_feed
+from boltgrid.plans.load import append_synthetic, import_tables
+from boltgrid.plans.reports import run_report
 from boltgrid.sources.dataset import read_input
 from boltgrid.sources.store import Change
-from boltgrid.tables import STRIKES
+from boltgrid.tables import MASTER, STRIKES, STRIKES_BY_LOCATION, Grain
+from tests.comparison import assert_same_rows
+from tests.plans import scan_metric
 from tests.rows import at, feed_row, frame, strike
 
+FINE_GROUPS = Grain(rows_per_file=10_000, rows_per_group=200)
+
 
 @pytest.fixture
 def sample(spark, sample_dir):
@@ -40,12 +48,11 @@ def rows_in_groups_touching(table, **ranges):
 
 
 def partitions_read(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numPartitions").value()
+    return scan_metric(rows, "numPartitions")
 
 
 def test_a_short_range_touches_little_of_a_time_ordered_table_and_only_its_years(store, sample):
-    layout.cluster_by_time(store, sample.repartition(4))
+    layout.cluster_by_time(store, sample.repartition(4), FINE_GROUPS)
     table = store.read(STRIKES)
     assert 0 < rows_in_groups_touching(table, strike_time=(at("2024-07-01"), at("2024-07-08"))) < 0.03 * table.count()
     assert partitions_read(during(table, TimeRange.of("2024-01-01", "2024-03-31"))) == 1
@@ -53,12 +60,39 @@ def test_a_short_range_touches_little_of_a_time_ordered_table_and_only_its_years
 
 
 def test_a_viewport_touches_little_beyond_its_own_rows(store, sample):
-    layout.cluster_by_location(store, sample)
-    table = store.read(layout.STRIKES_BY_LOCATION)
+    layout.cluster_by_location(store, sample, FINE_GROUPS)
+    table = store.read(STRIKES_BY_LOCATION)
     wanted = table.where("geom.x between 87.5 and 88.5 and geom.y between 23.5 and 24.5").count()
     assert wanted <= rows_in_groups_touching(table, x=(87.5, 88.5), y=(23.5, 24.5)) < 2 * wanted
 
 
+def test_viewports_and_state_reports_stay_current_and_read_little_at_the_default_grain(spark, store, sample_dir):
+    def assert_viewport_is_current():
+        seen = in_viewport(layout.read_by_location(store.current()), 78, 20, 79, 21)
+        assert_same_rows(seen, in_viewport(store.read(STRIKES), 78, 20, 79, 21))
+        assert scan_metric(seen, "numOutputRows") < 20_000
+
+    import_tables(store, states=read_input(spark, sample_dir, "states"))
+    append_synthetic(store, 300_000)
+    layout.cluster_by_location(store)
+    first_files = set(store.read(STRIKES_BY_LOCATION).inputFiles())
+    ingest_feed(store, frame(spark, "strike_feed", [feed_row(-1)]))
+    assert first_files < set(store.read(STRIKES_BY_LOCATION).inputFiles())
+    append_synthetic(store, 5000)
+    assert_viewport_is_current()
+    enrich_states(store)
+    assert_viewport_is_current()
+
+    points = run_report(store.current(), "map_points", TimeRange.of("2023-01-01", "2023-12-31"), ["Quorvath"])
+    assert partitions_read(points) == 1 and points.count() > 0
+    assert scan_metric(points, "numOutputRows") < store.read(MASTER).where("strike_year = 2023").count() / 4
+
+
+def test_state_names_reach_the_scan_as_ids(spark, sample, sample_dir):
+    chosen = in_states(sample, read_input(spark, sample_dir, "states"), ["Quorvath"])
+    assert "EqualTo(state_id," in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_curve_visits_every_cell_of_a_square_by_single_steps(spark):
     cells = frame(spark, "strikes", [strike(0, 64.25 + x / 2, 0.25 + y / 2) for x in range(64) for y in range(64)])
     path = [row.geom for row in with_curve_position(cells).orderBy("curve_position").collect()]
@@ -83,6 +117,6 @@ def test_flash_types_can_be_kept_apart_with_untyped_strikes_among_them(spark, st
 def test_a_rewrite_that_changes_rows_is_not_published(spark, store, monkeypatch):
     write = Change.replace
     monkeypatch.setattr(Change, "replace", lambda self, table, rows, **_: write(self, table, rows.replace("CG", "IC")))
-    with pytest.raises(layout.RewriteError):
+    with pytest.raises(RewriteError):
         layout.cluster_by_time(store, frame(spark, "strikes", [strike()]))
     assert not store.current().has(STRIKES)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 
-_AREAS = ("feed", "tables", "spatial", "reports", "audits", "streams", "storms")
+_AREAS = ("feed", "tables", "spatial", "reports", "audits", "streams", "storms", "upkeep")
 
 
 def _queries_with_sql() -> dict:

@@ -101,3 +101,20 @@ def test_a_late_strike_joins_two_alerts_across_new_year(spark, store, deliver):
 
     assert alerts_after("2023-12-31T23:20", "2024-01-01T00:20") == [("23:20", "23:50", 1), ("00:20", "00:50", 1)]
     assert alerts_after("2023-12-31T23:50") == [("23:20", "00:50", 3)]
+
+
+@pytest.mark.parametrize("table", [monitors.SITE_ALERTS, monitors.STATE_WINDOWS])
+def test_a_late_strike_rewrites_only_its_own_month(spark, store, deliver, table):
+    sites = frame(spark, "watch_sites", [{"site_id": 1, "x": 80.0, "y": 20.0, "radius_deg": 0.1}])
+    start, lookup, rows_per_strike = {
+        monitors.SITE_ALERTS: (monitors.start_site_alerts, sites, 1),
+        monitors.STATE_WINDOWS: (monitors.start_state_windows, frame(spark, "states", []), 4),
+    }[table]
+
+    def files_after(*days):
+        start(deliver("strikes", [strike(time=f"{day}T12:00") for day in days]), lookup, store).awaitTermination()
+        return set(store.read(table).inputFiles())
+
+    before = files_after("2021-01-15", "2021-02-15", "2021-02-20", "2021-03-15", "2024-01-15")
+    assert {name.split("/")[-2][-6:] for name in before ^ files_after("2021-02-15")} == {"202102"}
+    assert dict(store.read(table).groupBy("total_strikes").count().collect()) == {1: 4 * rows_per_strike, 2: rows_per_strike}

@@ -4,16 +4,19 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from boltgrid.operators.assignment import Mode, index_states
+from boltgrid.operators.boundaries import check_features
 from boltgrid.operators.views import daily_summary, master_rows
-from boltgrid.plans import boundaries, enrich, install, migrate, refresh
+from boltgrid.plans import archive, boundaries, enrich, install, migrate, refresh
 from boltgrid.plans.compact import compact
+from boltgrid.plans.corrections import REPLACED_STRIKES, apply_corrections
 from boltgrid.plans.ingest import IngestOptions, ingest_feed
 from boltgrid.plans.load import HELD_BACK, append_synthetic, bulk_load, import_tables
-from boltgrid.plans.repair import REMOVED_STRIKES, remove_repeats
+from boltgrid.plans.repair import REMOVED_STRIKES, number_namesakes, remove_repeats
 from boltgrid.queries.common import DAILY_REPORT
-from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STRIKES
+from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STORED_IDS, STRIKES
 from tests import awkward_tables
 from tests.comparison import assert_same_rows
 from tests.rows import HEADER, backfill_row, box, csv_record, feed_row, frame, state, strike
@@ -40,6 +43,20 @@ def fail(*_):
     raise ConnectionError
 
 
+def files_of(store, *tables):
+    return {name for table in tables for name in store.read(table).inputFiles()}
+
+
+def edition(spark, states):
+    """Boundary features from a code, a name and a ring each."""
+    shapes = (json.dumps({"type": "Polygon", "coordinates": [ring]}) for *_, ring in states)
+    rows = (
+        {"feature_no": number, "state_code": code, "state_name": name, "geojson": shape}
+        for number, ((code, name, _), shape) in enumerate(zip(states, shapes))
+    )
+    return frame(spark, "boundary_features", rows)
+
+
 def assert_derived_tables_are_current(store):
     strikes, states = store.read(STRIKES), store.read(STATES)
     assert_same_rows(store.read(MASTER), master_rows(strikes, states))
@@ -75,21 +92,113 @@ def test_enrichment_changes_only_states_counts_its_passes_and_can_be_undone(fill
     assert filled.read(MASTER).select("state_name", "state_id").distinct().collect() == [("Ocean/Unknown", None)]
 
 
+def test_a_fill_rewrites_only_the_years_in_which_a_state_changes_and_lists_repeated_keys(spark, filled):
+    enrich.enrich_states(filled, Mode.FILL)
+    ingest_feed(filled, frame(spark, "strike_feed", [feed_row(10, strike_time="2030-05-05")]))
+    other_years = {name for name in files_of(filled, STRIKES, MASTER, DAILY_SUMMARY, STORED_IDS) if "=2030" not in name}
+    enrich.enrich_states(filled, Mode.FILL)
+    after_fill = files_of(filled, STRIKES, MASTER, DAILY_SUMMARY, STORED_IDS)
+    assert other_years < after_fill and filled.history()[-1]["rewritten_years"] == [2030]
+    assert filled.read("master_key_breaches").collect() == [(1, 2)]
+    assert_derived_tables_are_current(filled)
+
+    enrich.enrich_states(filled, Mode.FILL)
+    assert files_of(filled, STRIKES, MASTER, DAILY_SUMMARY, STORED_IDS) == after_fill
+    assert filled.history()[-1]["daily_summary_key_breaches"] == 1
+
+
+def test_a_new_edition_moves_only_the_strikes_that_its_borders_match_differently(spark, filled):
+    shapes = {"S1": box(78, 20, 79.75, 21), "S2": box(79.75, 20, 80, 21)}
+    features = edition(spark, [(code, f"New {code}", ring) for code, ring in shapes.items()])
+    other_years = {name for name in files_of(filled, STRIKES) if "=2021" not in name}
+    moved = enrich.adopt_edition(filled, features).where("reassigned")
+    assert moved.select("event_id", "old_state_id", "state_id").collect() == [(3, None, 1)]
+    assert dict(filled.read(STRIKES).select("event_id", "state_id").collect()) == {1: 2, 2: 1, 3: 1, 4: None, 5: None}
+    assert other_years < files_of(filled, STRIKES)
+    assert_derived_tables_are_current(filled)
+    assert enrich.adopt_edition(filled, features).where("reassigned").isEmpty()
+
+
+def test_a_reload_may_not_renumber_the_states_that_strikes_use(spark, filled):
+    first, second, version = ("S1", "West", box(78, 20, 79, 21)), ("S2", "East", box(79, 20, 80, 21)), filled.current()
+    for features in ([second, first], [first]):
+        with pytest.raises(boundaries.StatesInUseError):
+            boundaries.load_states(filled, edition(spark, features))
+    assert filled.current().number == version.number
+
+    ids = boundaries.try_load_states(filled, edition(spark, [first, second, ("S3", "Isle", box(1, 1, 2, 2))]))
+    assert sorted(ids.select("state_id", "change", "total_strikes", "applied", "stored_name").collect()) == [
+        (1, "same", 1, True, "West"),
+        (2, "same", 2, True, "East"),
+        (3, "added", 0, True, "Isle"),
+    ]
+    assert_derived_tables_are_current(filled)
+
+
+@pytest.mark.parametrize("tail", ['],"x":[1', ',"x":1', '],"closed":true}', ',"closed":true}', " 1", "]"])
+def test_anything_after_a_geometry_makes_it_bad(spark, tail):
+    features = edition(spark, [("S1", "West", box(78, 20, 79, 21))]).withColumn("geojson", F.concat("geojson", F.lit(tail)))
+    assert check_features(features).first().status == "bad_geometry"
+
+
+def test_corrections_move_strikes_between_years_and_states_and_keep_each_old_row_once(spark, filled):
+    stays = {"latitude": "20.5", "longitude": "78.5", "radiance": "1"}
+    rows = [feed_row(1, radiance="9"), feed_row(6, event_id="1", **stays), feed_row(3, strike_time="2019-01-01"), feed_row(9)]
+    feed, untouched = frame(spark, "strike_feed", rows), {name for name in files_of(filled, STRIKES) if "=2030" in name}
+    revised = apply_corrections(filled, feed).where("revised")
+    assert sorted(revised.select("event_id", "intensity_category", "geom.x", "state_id", "strike_year").collect()) == [
+        *[(1, "Low", 78.5, 2, 2023)] * 2,
+        (3, "Medium", 78.25, 1, 2019),
+    ]
+    assert apply_corrections(filled, feed).where("revised").isEmpty()
+    replaced = filled.read(REPLACED_STRIKES).select("event_id", "strike_year", "correction_row_id")
+    assert sorted(replaced.collect()) == [(1, 2023, 6), (1, 2023, 6), (3, 2021, 3)]
+    assert filled.read(STRIKES).count() == len(RECORD) and untouched < files_of(filled, STRIKES)
+    assert_derived_tables_are_current(filled)
+
+
+def test_archiving_survives_a_stop_rewrites_no_kept_year_and_keeps_ids_known(spark, filled, tmp_path, monkeypatch):
+    before, path = filled.read(STRIKES), str(tmp_path / "cold")
+    kept_files = {name for name in files_of(filled, STRIKES) if "=2021" not in name}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(archive, "replace_years", fail)
+        archive.archive_years(filled, path, 2023)
+    assert [archive.archive_years(filled, path, 2023)["archived"] for _ in range(2)] == [2, 0]
+    assert files_of(filled, STRIKES) == kept_files and all(path in name for name in files_of(filled, archive.ARCHIVE))
+    assert_same_rows(filled.read(STRIKES).union(filled.read(archive.ARCHIVE)), before)
+    assert_derived_tables_are_current(filled)
+
+    remove_repeats(filled)
+    assert ingest_feed(filled, frame(spark, "strike_feed", [feed_row(3), feed_row(6)])).duplicates == 1
+
+
+def test_a_strict_refresh_publishes_both_tables_or_neither(filled):
+    published = files_of(filled, MASTER, DAILY_SUMMARY)
+    remove_repeats(filled, update=False)
+    assert refresh.strict_refresh(filled) == {"master_key_breaches": 0, "daily_summary_key_breaches": 1, "published": False}
+    assert filled.read("daily_summary_key_breaches").select("state_name", "copies").collect() == [("Twin", 2)]
+    assert files_of(filled, MASTER, DAILY_SUMMARY) == published
+
+    number_namesakes(filled)
+    assert refresh.strict_refresh(filled)["published"]
+    assert_derived_tables_are_current(filled)
+
+
 def test_a_stopped_enrichment_leaves_the_old_table(filled, monkeypatch):
     before = filled.read(STRIKES)
-    monkeypatch.setattr(enrich, "rebuild_derived", fail)
+    monkeypatch.setattr(enrich, "audit_derived", fail)
     with pytest.raises(ConnectionError):
         enrich.enrich_states(filled, Mode.OVERWRITE)
     assert_same_rows(filled.read(STRIKES), before)
 
 
-def test_new_strikes_are_merged_into_their_own_year_only_and_only_once(spark, filled):
-    other_years = {name for name in filled.read(DAILY_SUMMARY).inputFiles() if "strike_year=2023" not in name}
-    feed = frame(spark, "strike_feed", [feed_row(10, radiance="10"), feed_row(11, strike_time="2023-02-02")])
+def test_new_strikes_are_merged_into_their_own_month_only_and_only_once(spark, filled):
+    other_months = {name for name in filled.read(DAILY_SUMMARY).inputFiles() if "strike_month=202306" not in name}
+    feed = frame(spark, "strike_feed", [feed_row(10, radiance="10"), feed_row(11, strike_time="2021-02-02")])
     options = IngestOptions(states=index_states(filled.read(STATES)), update_derived=True)
     assert [ingest_feed(filled, feed, options).inserted for _ in range(2)] == [2, 0]
     assert_derived_tables_are_current(filled)
-    assert other_years < set(filled.read(DAILY_SUMMARY).inputFiles())
+    assert len(other_months) == 2 and other_months < set(filled.read(DAILY_SUMMARY).inputFiles())
 
 
 def test_an_update_takes_in_all_appends_since_the_last_and_starts_over_when_states_change(spark, filled):
