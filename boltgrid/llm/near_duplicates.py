@@ -164,7 +164,9 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _sets_in(similarity, batches):
-        yield pa.record_batch({"id": ids, "shingles": pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))})
+        yield pa.record_batch(
+            {"id": ids, "shingles": pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))}
+        )
 
 
 def _sets_in(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:

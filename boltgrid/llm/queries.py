@@ -23,7 +23,9 @@ CORPUS_SCHEMAS = {
 }
 
 # Host, path and verdict of each URL rule.
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)
+)
 
 # The mix is half as large again as the corpus and repeats no source more than twice. Sources take weights in turn.
 MIX = MixSettings(total_share=1.5, max_epochs=2)

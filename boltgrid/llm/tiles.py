@@ -55,7 +55,9 @@ def block_tiles(members: DataFrame, block_load: int) -> DataFrame:
         )
     )
     seekers = parties.withColumn("sought", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("outsider")))))
-    hosts = parties.select("bucket", F.col("outsider").alias("sought"), F.struct("block", "least", "greatest").alias("host"))
+    hosts = parties.select(
+        "bucket", F.col("outsider").alias("sought"), F.struct("block", "least", "greatest").alias("host")
+    )
     are_apart = F.least("least", "host.least") < F.greatest("greatest", "host.greatest")
     visits = join_lookup(seekers, hosts, ["bucket", "sought"], condition=are_apart)
     own, other = F.col("block"), F.col("other")
@@ -81,7 +83,9 @@ def _home_blocks(members: DataFrame, block_load: int) -> DataFrame:
 
     Documents with a leader in common stay together in small bundles. A large component has blocks to itself.
     """
-    docs = members.groupBy("id", "component").agg(F.max("n_shingles").alias("n_shingles"), F.min("leader").alias("home"))
+    docs = members.groupBy("id", "component").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("leader").alias("home")
+    )
     docs = stage(with_component(docs, members.select("id", "leader").distinct(), "neighbourhood"))
     bundled = _with_block(docs, block_load / _BUNDLES_PER_BLOCK).withColumnRenamed("block", "bundle")
     large = docs.groupBy("component").agg((F.sum(load()) > block_load).alias("large")).where("large")

@@ -12,7 +12,9 @@ PAGES = "host string, text string"
 
 def cleaned_by_hand(pages, ratio, least):
     totals = Counter(host for host, _ in pages)
-    seen = Counter((host, line) for host, text in pages for line in set(map(str.strip, (text or "").split("\n"))) - {""})
+    seen = Counter(
+        (host, line) for host, text in pages for line in set(map(str.strip, (text or "").split("\n"))) - {""}
+    )
 
     def stays(host, line):
         count = seen[host, line.strip()]

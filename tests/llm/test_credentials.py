@@ -60,7 +60,9 @@ def test_the_gap_is_exact_wherever_the_parts_lie(spark, max_gap):
 
 def test_strong_spans_equal_a_plain_scan_of_each_row(spark):
     draw = random.Random(6)
-    bits = ["Token", "to\N{KELVIN SIGN}en", "api_key", "=", ": ", '"', " ", "😀", "AKIA", "ABCD1234", HEX[:16], "\n\n", "x"]
+    bits = [
+        "Token", "to\N{KELVIN SIGN}en", "api_key", "=", ": ", '"', " ", "😀", "AKIA", "ABCD1234", HEX[:16], "\n\n", "x"
+    ]
     rows = [(n % 250 or None, "".join(draw.choices(bits, k=draw.randrange(40)))) for n in range(500)]
     rows += [(1, "filler " * 200_000 + f"secret={HEX}"), (2, "user=a pin=1 token=12345678 " * 3000), rows[3]]
     found = find_credentials(texts(spark, rows)).collect()

@@ -32,7 +32,8 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, index_bytes
     items = [(size, prose(size, size)) for size in (1, 3, 5, 6, 7, 9, 14, 20, 21, 37, 54, 300)]
     docs = []
     for size, _ in items * 8:
-        kept, gap = words(size, size)[: size - draw.choice([0, 0, 1, (size - 4) // 5, size // 5 + 1])], draw.randrange(size)
+        kept = words(size, size)[: size - draw.choice([0, 0, 1, (size - 4) // 5, size // 5 + 1])]
+        gap = draw.randrange(size)
         parts = [prose(draw.randrange(300), "a"), *kept[:gap], prose(draw.choice([0, 0, 90]), "b"), *kept[gap:]]
         docs.append((len(docs), " ".join(parts)))
     items += [(None, "Où est l’été, ce soir?"), (400, None), (401, " ?! "), (14, prose(13, 14)), items[3]]
@@ -44,7 +45,9 @@ def test_items_of_every_size_are_found_whole_cut_or_scattered(spark, index_bytes
 
 
 def test_leaks_are_flagged_or_dropped_and_clean_documents_left_alone(spark):
-    docs = texts(spark, [(1, f"{prose(20, 2)} {prose(20, 1)}"), *[(2, prose(10, 1))] * 2, (3, None), (None, prose(20, 1))])
+    docs = texts(
+        spark, [(1, f"{prose(20, 2)} {prose(20, 1)}"), *[(2, prose(10, 1))] * 2, (3, None), (None, prose(20, 1))]
+    )
     leaks = find_leaks(docs, table(spark, [(1, prose(20, 1)), (2, prose(20, 2))], ITEMS))
     flagged, clean = flag_leaks(docs, leaks).collect(), drop_leaks(docs, leaks).collect()
     assert Counter((row.doc_id, row.contaminated, row.containment, *row.item_ids) for row in flagged) == {

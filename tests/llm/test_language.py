@@ -53,7 +53,9 @@ def test_far_texts_are_rejected_and_letterless_ones_undetermined(spark, model):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = table(spark, examples(40, 3), LABELLED)
-    one, other = (fit_languages(rows, docs_per_language=3, centroids_per_language=9) for rows in (docs, docs.repartition(5)))
+    one, other = (
+        fit_languages(rows, docs_per_language=3, centroids_per_language=9) for rows in (docs, docs.repartition(5))
+    )
     assert one.languages == ["ka"] * 3 + ["or"] * 3 and np.array_equal(one.centroids, other.centroids)
 
 

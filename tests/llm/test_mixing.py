@@ -41,7 +41,9 @@ def sample_by_hand(rows, wanted):
 
 def test_targets_are_reshared_and_each_source_takes_its_pareto_sample(spark):
     draw = random.Random(3)
-    rows = [(n, draw.choice(["B", "a", "a", "a", "é", "é", None]), int(draw.paretovariate(1.2) * 20)) for n in range(900)]
+    rows = [
+        (n, draw.choice(["B", "a", "a", "a", "é", "é", None]), int(draw.paretovariate(1.2) * 20)) for n in range(900)
+    ]
     rows += [(900, "a", None), (901, "a", 0), (902, "zero", -5), (None, "a", 30), (903, "a", 40), (903, "a", 40)]
     docs = table(spark, rows, SIZED)
     result = mix_sources(docs, rotating_weights(docs), F.col("size"), MIX)

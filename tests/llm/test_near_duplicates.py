@@ -50,7 +50,9 @@ def test_tiles_seat_every_open_pair_but_do_not_pair_up_a_large_component(spark):
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    rows = [(3, prose(50, 1)), (1, prose(52, 1)), (2, prose(50, 2)), (2, prose(50, 2)), (None, "x"), (4, None), (5, None)]
+    rows = [
+        (3, prose(50, 1)), (1, prose(52, 1)), (2, prose(50, 2)), (2, prose(50, 2)), (None, "x"), (4, None), (5, None)
+    ]
     kept = drop_near_duplicates(texts(spark, rows)).collect()
     assert Counter(row.doc_id for row in kept) == Counter([1, 2, None, 4, 5]) and keeps_own_columns(kept)
 

@@ -71,7 +71,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, sample):
     prose = sorted({doc.text for doc in sample.values() if doc.lang == "en" and 1500 < len(doc.text) < 1600})[::2]
     item = queries.read_corpus(spark, sample_dir, "benchmark").first().text
     clean = [(n, " ".join(reversed(text.split())), "en", "web", None) for n, text in enumerate(prose[2:])]
-    unlabelled, leaky = (None, " ".join(sorted(prose[0].split())) * 300, None, None, 0), (50, f"{prose[1]} {item}", "en", "web", 0)
+    unlabelled = (None, " ".join(sorted(prose[0].split())) * 300, None, None, 0)
+    leaky = (50, f"{prose[1]} {item}", "en", "web", 0)
     unreadable = [(n, text, None, "web", 0) for n, text in enumerate([None, "", "人人生而自由"], start=60)]
     near_copy = (70, f"{clean[0][1]} the end", "en", "web", 0)
     docs = documents(spark, [*clean, clean[1], unlabelled, leaky, *unreadable, near_copy])

@@ -61,7 +61,8 @@ def test_orphans_are_roots_and_cycles_and_repeats_do_no_harm(spark):
 
 
 def test_any_role_and_text_survives_the_round_trip_and_forges_nothing(spark):
-    draw, bits = random.Random(5), ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "$1", "😀", "assistant", "%", "+"]
+    draw = random.Random(5)
+    bits = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "$1", "😀", "assistant", "%", "+"]
 
     def jumble():
         return "".join(draw.choices(bits, k=draw.randrange(8)))

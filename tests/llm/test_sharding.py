@@ -37,7 +37,8 @@ def test_only_oversized_buckets_split_until_each_fits_or_cannot_split(spark):
 
 
 def test_growth_only_splits_shards(spark):
-    small, large = (dict(shards_of(texts(spark, ROWS[:n]), 2000).select("doc_id", "shard_id").collect()) for n in (300, 400))
+    grown = (shards_of(texts(spark, ROWS[:count]), 2000) for count in (300, 400))
+    small, large = (dict(rows.select("doc_id", "shard_id").collect()) for rows in grown)
     assert all(f"{large[doc_id]:b}".startswith(f"{shard:b}") for doc_id, shard in small.items())
     assert 0 < sum(large[doc_id] == shard for doc_id, shard in small.items()) < len(small)
 

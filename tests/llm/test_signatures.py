@@ -18,7 +18,8 @@ _TEXTS = st.none() | st.lists(st.sampled_from(_PIECES)).map("".join)
 @settings(database=None, deadline=None, derandomize=True)
 def test_hashed_sets_overlap_exactly_as_the_word_sets_do(batch, width):
     hashed = shingles(spaced_words(pa.array(batch, pa.string())), width).distinct()
-    found, expected = [hashed[row].tolist() for row in range(len(hashed))], [shingle_set(spaced(t), width) for t in batch]
+    found = [hashed[row].tolist() for row in range(len(hashed))]
+    expected = [shingle_set(spaced(t), width) for t in batch]
     assert [sum(map(b.count, a)) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
 
 

@@ -42,7 +42,7 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     }
     result = judged(spark, [*cases, *cases], URL_RULES)
     rows = result.collect()
-    assert Counter((row.url, (row.host, row.path, row.rule, row.verdict)) for row in rows) == Counter([*cases.items()] * 2)
+    assert Counter((row.url, row[-4:]) for row in rows) == Counter([*cases.items()] * 2)
     assert keeps_own_columns(rows) and runs_no_python(result)
     assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
 
@@ -51,7 +51,8 @@ def test_a_long_list_in_several_passes_matches_trying_every_rule(spark):
     draw = random.Random(2)
 
     def place():
-        return ".".join(draw.choices("abc", k=draw.randint(1, 4))), "".join(draw.choices(["/x", "/y"], k=draw.randrange(3)))
+        labels, folders = draw.choices("abc", k=draw.randint(1, 4)), draw.choices(["/x", "/y"], k=draw.randrange(3))
+        return ".".join(labels), "".join(folders)
 
     rules, places = [(*place(), draw.choice(["allow", "block"])) for _ in range(60)], [place() for _ in range(400)]
     unusable = [(None, "/", "block"), ("", "", "block"), ("a", "/x", None), ("a", "/x", "maybe"), ("a.", "b", "block")]
