@@ -80,7 +80,8 @@ def _id_runs(strikes: DataFrame) -> DataFrame:
         return F.transform(places, lambda place: F.shiftleft("word", 6) + place).alias(name)
 
     words = strikes.groupBy(word_of("event_id")).agg(F.bit_or(bit_of("event_id")).alias("bits"))
-    firsts, lasts = ids_without(F.shiftleft("bits", 1), "first_id"), ids_without(F.shiftrightunsigned("bits", 1), "last_id")
+    firsts = ids_without(F.shiftleft("bits", 1), "first_id")
+    lasts = ids_without(F.shiftrightunsigned("bits", 1), "last_id")
     return words.select(F.inline(F.arrays_zip(firsts, lasts)))
 
 

@@ -70,7 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     states = command("load-states", _load_states, "load state boundaries from GeoJSON")
     _add_boundary_options(states)
     states.add_argument("--merge", action="store_true", help="merge by state code, keeping existing ids")
-    _add_boundary_options(command("adopt-states", _adopt_states, "merge new boundaries and move the strikes they affect"))
+    _add_boundary_options(
+        command("adopt-states", _adopt_states, "merge new boundaries and move the strikes they affect")
+    )
 
     generate = command(
         "generate", lambda store, args: load.append_synthetic(store, args.rows, args.seed), "append synthetic strikes"

@@ -70,7 +70,9 @@ def compare_ids(old: DataFrame, new: DataFrame, strikes: DataFrame) -> DataFrame
     """
 
     def labels(states: DataFrame, age: str) -> DataFrame:
-        return states.select("state_id", F.col("state_name").alias(f"{age}_name"), F.col("state_code").alias(f"{age}_code"))
+        return states.select(
+            "state_id", F.col("state_name").alias(f"{age}_name"), F.col("state_code").alias(f"{age}_code")
+        )
 
     old_name, new_name, old_code, total = map(F.col, ("old_name", "new_name", "old_code", "total_strikes"))
     change = (

@@ -63,7 +63,9 @@ def _quote_states(lines: DataFrame) -> DataFrame:
     effects = marks.withColumns({"fixed": F.when(opens == stays, opens), "flips": opens & ~stays})
     steps = _chained(effects, _within_chunk())
 
-    chunks = steps.groupBy("file_name", "chunk").agg(*(F.max_by(name, "line_id").alias(name) for name in ("fixed", "flips")))
+    chunks = steps.groupBy("file_name", "chunk").agg(
+        *(F.max_by(name, "line_id").alias(name) for name in ("fixed", "flips"))
+    )
     entering = F.lag(_state_after(F.lit(False)), default=False).over(_across_chunks())
     entered = _chained(chunks, _across_chunks()).select("file_name", "chunk", entering.alias("entering"))
     return (

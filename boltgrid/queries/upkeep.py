@@ -46,7 +46,7 @@ def archive_old_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a strict refresh does after a load, after removing repeats, after numbering namesakes and after a backfill."""
+    """What a strict refresh does after each of a load, removing repeats, numbering namesakes and a backfill."""
     store = store_holding(spark, data_dir, "states")
     upgrade(store)
 

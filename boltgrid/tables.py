@@ -17,7 +17,10 @@ class Grain:
 
     def parquet_options(self) -> dict[str, int]:
         """The settings for Parquet's writer."""
-        return {"parquet.block.row.count.limit": self.rows_per_group, "parquet.page.row.count.limit": self.rows_per_page}
+        return {
+            "parquet.block.row.count.limit": self.rows_per_group,
+            "parquet.page.row.count.limit": self.rows_per_page,
+        }
 
 
 _EVENT_COLUMNS = {

@@ -1,5 +1,6 @@
 """Building small input tables by hand."""
 
+import csv
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -80,6 +81,11 @@ def csv_record(event_id, latitude="20.5", time="2023-06-01 12:00:00") -> str:
     return f"{event_id},{latitude},78.25,{time},75.5,CG,0"
 
 
+def csv_rows_below(folder: Path) -> list[dict]:
+    """What Python's own reader finds in all CSV files below a folder."""
+    return [row for file in folder.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+
+
 def box(west: float, south: float, east: float, north: float) -> list[tuple]:
     """A closed rectangular ring."""
     return [(west, south), (east, south), (east, north), (west, north), (west, south)]

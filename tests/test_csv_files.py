@@ -15,7 +15,7 @@ from boltgrid.session import session_setting
 from boltgrid.sources.csv_files import open_records, scan_text
 from boltgrid.tables import STRIKES
 from tests.comparison import assert_same_rows
-from tests.rows import HEADER, csv_record, frame, strike
+from tests.rows import HEADER, csv_record, csv_rows_below, frame, strike
 
 
 @pytest.fixture
@@ -129,7 +129,9 @@ def test_records_span_lines_blocks_and_chunks_just_as_they_were_written(spark, i
     draw, written = random.Random(1), []
     for _ in range(400):
         text = io.StringIO()
-        csv.writer(text).writerow("".join(draw.choices(['"', ",", "\n", "\r\n", "a", "\n" * 9], k=draw.randrange(5))) for _ in range(3))
+        csv.writer(text).writerow(
+            "".join(draw.choices(['"', ",", "\n", "\r\n", "a", "\n" * 9], k=draw.randrange(5))) for _ in range(3)
+        )
         written.append(text.getvalue())
     (inbox / "a.csv").write_bytes("".join(written).encode())
     assert [record.line_text + "\r\n" for record in records_of(spark, inbox, block_bytes=1024)] == written
@@ -146,8 +148,8 @@ def test_a_redelivery_replaces_only_its_own_rejects_and_an_empty_file_keeps_them
         for name, content in files.items():
             (inbox / f"{name} é%41").write_text(content)
         ledger = ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"))
-        on_disk = (row for file in tmp_path.glob("rejects/**/*.csv") for row in csv.DictReader(file.read_text().splitlines()))
-        return [status for _, status in sorted(ledger.select("file_name", "status").collect())], sorted(row["event_id"] for row in on_disk)
+        on_disk = sorted(row["event_id"] for row in csv_rows_below(tmp_path / "rejects"))
+        return [row.status for row in ledger.orderBy("file_name").collect()], on_disk
 
     assert deliver(**{name: f"{HEADER}\n{name}1" for name in "abcd"}) == (["loaded"] * 4, ["a1", "b1", "c1", "d1"])
     statuses, rejects = deliver(a=f"{HEADER}\na2", b=f"{HEADER}\n{csv_record(1)}", c="")
@@ -172,6 +174,6 @@ def test_an_export_replaces_the_last_and_can_be_ingested_without_loss(spark, sto
     export_csv(frame(spark, "strikes", [strike(9)]), path)
     export_csv(strikes, path)
     ingest_csv(spark, path, str(store.root), str(tmp_path / "rejects"))
-    kept = [row for file in tmp_path.glob("export.history/**/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    kept = csv_rows_below(tmp_path / "export.history")
     assert read_export(spark, path).count() == 2 and [row["event_id"] for row in kept] == ["9"]
     assert_same_rows(store.read(STRIKES).select(*OBSERVATION, "geom"), strikes.select(*OBSERVATION, "geom"))

@@ -1,7 +1,5 @@
 """Ingesting feed rows: outcomes, reruns, interruptions and repairs. The faulty rows are made up for the tests."""
 
-import csv
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from boltgrid.sources.store import Store
 from boltgrid.tables import STORED_IDS, STRIKES
 from tests.comparison import assert_same_rows
 from tests.plans import scan_metric
-from tests.rows import at, backfill_row, feed_row, frame, strike
+from tests.rows import at, backfill_row, csv_rows_below, feed_row, frame, strike
 
 FEED = [
     feed_row(1, event_id="+0100", strike_time="2026-01-01"),
@@ -38,10 +36,6 @@ def stored(store):
     return sorted((row.event_id, float(row.radiance)) for row in store.read(STRIKES).collect())
 
 
-def rows_on_disk(folder):
-    return [row for file in folder.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
-
-
 def rejected_ids(store):
     return sorted(row.row_id for row in store.read("feed_rejects").collect())
 
@@ -102,21 +96,21 @@ def test_a_failure_inside_a_batch_loses_and_repeats_nothing(spark, seeded, monke
 def test_rejects_are_standard_csv_and_a_clean_feed_leaves_none(spark, store, tmp_path):
     options = IngestOptions(reject_path=str(tmp_path / "rejects"))
     ingest.check_feed(store, frame(spark, "strike_feed", FEED[2:]), options)
-    (row,) = rows_on_disk(tmp_path / "rejects")
+    (row,) = csv_rows_below(tmp_path / "rejects")
     assert (row["flash_type"], row["remark"]) == (" x,y ", 'say "hi"\\')
     assert list(row.items())[-1] == ("_errors", "invalid flash_type: X,Y")
 
     ingest.check_feed(store, frame(spark, "strike_feed", FEED[:1]), options)
     assert not store.current().has(options.quarantine)
     assert not any(path.is_file() for path in (tmp_path / "rejects").rglob("*"))
-    assert rows_on_disk(tmp_path / "rejects.history") == [row]
+    assert csv_rows_below(tmp_path / "rejects.history") == [row]
 
 
 def test_a_feed_replaces_only_its_own_rejects(spark, store, tmp_path):
     def rejects_after(radiance, feed_id=None):
         options = IngestOptions(feed_id=feed_id, reject_path=str(tmp_path / "rejects"))
         ingest.ingest_feed(store, frame(spark, "strike_feed", [feed_row(1, radiance=radiance)]), options)
-        on_disk = sorted(row["radiance"] for row in rows_on_disk(tmp_path / "rejects"))
+        on_disk = sorted(row["radiance"] for row in csv_rows_below(tmp_path / "rejects"))
         assert on_disk == sorted(row.radiance for row in store.read("feed_rejects").collect())
         return on_disk
 

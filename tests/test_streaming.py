@@ -117,4 +117,7 @@ def test_a_late_strike_rewrites_only_its_own_month(spark, store, deliver, table)
 
     before = files_after("2021-01-15", "2021-02-15", "2021-02-20", "2021-03-15", "2024-01-15")
     assert {name.split("/")[-2][-6:] for name in before ^ files_after("2021-02-15")} == {"202102"}
-    assert dict(store.read(table).groupBy("total_strikes").count().collect()) == {1: 4 * rows_per_strike, 2: rows_per_strike}
+    assert dict(store.read(table).groupBy("total_strikes").count().collect()) == {
+        1: 4 * rows_per_strike,
+        2: rows_per_strike,
+    }

@@ -137,13 +137,20 @@ def test_a_reload_may_not_renumber_the_states_that_strikes_use(spark, filled):
 
 @pytest.mark.parametrize("tail", ['],"x":[1', ',"x":1', '],"closed":true}', ',"closed":true}', " 1", "]"])
 def test_anything_after_a_geometry_makes_it_bad(spark, tail):
-    features = edition(spark, [("S1", "West", box(78, 20, 79, 21))]).withColumn("geojson", F.concat("geojson", F.lit(tail)))
+    features = edition(spark, [("S1", "West", box(78, 20, 79, 21))]).withColumn(
+        "geojson", F.concat("geojson", F.lit(tail))
+    )
     assert check_features(features).first().status == "bad_geometry"
 
 
 def test_corrections_move_strikes_between_years_and_states_and_keep_each_old_row_once(spark, filled):
     stays = {"latitude": "20.5", "longitude": "78.5", "radiance": "1"}
-    rows = [feed_row(1, radiance="9"), feed_row(6, event_id="1", **stays), feed_row(3, strike_time="2019-01-01"), feed_row(9)]
+    rows = [
+        feed_row(1, radiance="9"),
+        feed_row(6, event_id="1", **stays),
+        feed_row(3, strike_time="2019-01-01"),
+        feed_row(9),
+    ]
     feed, untouched = frame(spark, "strike_feed", rows), {name for name in files_of(filled, STRIKES) if "=2030" in name}
     revised = apply_corrections(filled, feed).where("revised")
     assert sorted(revised.select("event_id", "intensity_category", "geom.x", "state_id", "strike_year").collect()) == [
@@ -175,7 +182,11 @@ def test_archiving_survives_a_stop_rewrites_no_kept_year_and_keeps_ids_known(spa
 def test_a_strict_refresh_publishes_both_tables_or_neither(filled):
     published = files_of(filled, MASTER, DAILY_SUMMARY)
     remove_repeats(filled, update=False)
-    assert refresh.strict_refresh(filled) == {"master_key_breaches": 0, "daily_summary_key_breaches": 1, "published": False}
+    assert refresh.strict_refresh(filled) == {
+        "master_key_breaches": 0,
+        "daily_summary_key_breaches": 1,
+        "published": False,
+    }
     assert filled.read("daily_summary_key_breaches").select("state_name", "copies").collect() == [("Twin", 2)]
     assert files_of(filled, MASTER, DAILY_SUMMARY) == published
 

@@ -50,7 +50,11 @@ def test_a_range_ends_at_the_midnight_that_begins_its_last_date(answer):
 
 def test_namesakes_merge_and_ties_share_a_rank(answer):
     rows = [strike(n, state_id=state_id, radiance=10 * n) for n, state_id in enumerate([1, 2, None, 99, 3], start=1)]
-    assert answer(reports.state_ranking, strikes=rows) == [(OCEAN, 2, 35.0, 1), ("Quorvath", 1, 50.0, 3), ("Twin", 2, 15.0, 1)]
+    assert answer(reports.state_ranking, strikes=rows) == [
+        (OCEAN, 2, 35.0, 1),
+        ("Quorvath", 1, 50.0, 3),
+        ("Twin", 2, 15.0, 1),
+    ]
     points = [(row[0], *row[-2:]) for row in answer(reports.map_points, strikes=rows)]
     assert points == [(3, OCEAN, None), (4, OCEAN, None), (5, "Quorvath", "North")]
 
@@ -127,7 +131,9 @@ def test_saved_filters_include_their_ends_and_count_a_strike_once(answer):
         ([], at("2023-01-01T00:00:00.000001"), at("2023-05-01")),
         ([], at("2023-05-01"), at("2023-01-01")),
     ]
-    filters = [dict(zip(("filter_id", "state_names", "start_time", "end_time"), (n, *rest))) for n, rest in enumerate(choices)]
+    filters = [
+        dict(zip(("filter_id", "state_names", "start_time", "end_time"), (n, *rest))) for n, rest in enumerate(choices)
+    ]
     assert answer(reports.dashboard_filter_totals, strikes=[*rows, strike(radiance=None)], map_filters=filters) == [
         (0, 3, 2, 105.0, 200),
         (1, 2, 1, 105.0, 200),
@@ -142,7 +148,10 @@ def test_border_reports_on_a_lake_a_shared_border_an_overlap_and_a_coast(answer)
     rows = [*(strike(n, x, y, state_id=1) for n, (x, y) in enumerate(places)), *[strike(9, geom=None, state_id=4)] * 2]
     assert answer(spatial.match_coverage, strikes=rows) == [(8, 2, 2, 4, 4, 0.5)]
     assert answer(spatial.contested_strikes, strikes=rows) == [(1, 2, 1, 0), (2, 3, 1, 1)]
-    assert [(row[0], *row[-2:]) for row in answer(spatial.nearest_state_distance, strikes=rows)] == [(1, 1, 0.25), (5, 1, 3.0)]
+    assert [(row[0], *row[-2:]) for row in answer(spatial.nearest_state_distance, strikes=rows)] == [
+        (1, 1, 0.25),
+        (5, 1, 3.0),
+    ]
     assert answer(spatial.assignment_audit, strikes=rows) == [
         (1, "Twin", 6, 0, 2, 2, 2),
         (2, "Twin", 0, 0, 0, 0, 0),
@@ -176,8 +185,14 @@ def test_gaps_in_ids_and_in_time_and_repeated_keys(answer):
     rows = [strike(-2, time=three), strike(1, time=two, state_id=1), strike(1, time=one), strike(200, time=one)]
     rows += [strike(event_id, time=two, state_id=2) for event_id in range(2, 129)]
     assert answer(audits.missing_id_ranges, strikes=rows) == [(-1, 0, 2, three, one), (129, 199, 71, two, one)]
-    assert answer(audits.detection_gaps, strikes=rows) == [(1, one, two, 86_400 * 10**6), (2, two, three, 86_400 * 10**6)]
-    assert answer(audits.unique_key_audit, strikes=rows) == [("daily_summary", "2023-06-02|Twin", 2), ("master", "1", 2)]
+    assert answer(audits.detection_gaps, strikes=rows) == [
+        (1, one, two, 86_400 * 10**6),
+        (2, two, three, 86_400 * 10**6),
+    ]
+    assert answer(audits.unique_key_audit, strikes=rows) == [
+        ("daily_summary", "2023-06-02|Twin", 2),
+        ("master", "1", 2),
+    ]
 
 
 def test_latitude_batches_run_from_one_to_ten_thousand(answer):
@@ -206,7 +221,12 @@ def test_a_storm_crosses_new_year_by_a_corner_and_another_stays_apart(answer):
 
 def test_a_jump_needs_an_hour_of_history_ten_strikes_and_more_than_two_deviations(answer):
     # The changes in 8, 9, 8, 9, 8, 8 have a standard deviation of exactly 1.
-    counts = {70: [8, 9, 8, 9, 8, 8, 11], 72: [8, 9, 8, 9, 8, 8, 10], 74: [1, 2, 1, 2, 1, 1, 9], 76: [8, 9, 8, 9, 8, 30]}
+    counts = {
+        70: [8, 9, 8, 9, 8, 8, 11],
+        72: [8, 9, 8, 9, 8, 8, 10],
+        74: [1, 2, 1, 2, 1, 1, 9],
+        76: [8, 9, 8, 9, 8, 30],
+    }
     rows = [
         strike(1, x, 20, at("2023-06-01") + timedelta(minutes=10 * step))
         for x, series in counts.items()
@@ -220,7 +240,10 @@ def test_a_jump_needs_an_hour_of_history_ten_strikes_and_more_than_two_deviation
 def test_flashes_are_counted_by_their_distinct_strokes(answer):
     double = [strike(1, time="2023-12-31T23:59:59.9"), strike(2, time="2024-01-01T00:00:00.1")]
     singles = [strike(3), strike(3), strike(4, x=85), strike(5, time="2023-06-01T12:01")]
-    assert answer(storms.flash_multiplicity, strikes=double + singles) == [(2023, 1, 3, 0.0, 0.75), (2023, 2, 1, 200.0, 0.25)]
+    assert answer(storms.flash_multiplicity, strikes=double + singles) == [
+        (2023, 1, 3, 0.0, 0.75),
+        (2023, 2, 1, 200.0, 0.25),
+    ]
 
 
 def test_map_cells_split_as_the_zoom_grows(answer):
@@ -273,7 +296,10 @@ def test_a_strike_right_on_the_radius_exposes_a_site(answer):
 
 
 def test_a_window_holds_its_start_but_not_its_end(answer):
-    rows = [strike(time="2023-06-30T23:59", state_id=1, radiance=5), strike(time="2023-07-01T00:30", state_id=2, radiance=None)]
+    rows = [
+        strike(time="2023-06-30T23:59", state_id=1, radiance=5),
+        strike(time="2023-07-01T00:30", state_id=2, radiance=None),
+    ]
     windows = answer(streams.stream_state_windows, strikes=rows)
     assert [(f"{start:%H:%M}-{end:%H:%M}", *rest) for start, end, *rest in windows] == [
         ("23:00-00:00", "Twin", 1, 0, 5),
@@ -288,7 +314,10 @@ def test_a_window_holds_its_start_but_not_its_end(answer):
 
 def test_a_row_is_late_only_after_more_than_thirty_days(answer):
     times = ["2023-05-03", "2023-05-02 23:59:59", "2023-06-02", "2023-06-02 00:00:01", "never"]
-    rows = [*(feed_row(n, strike_time=time) for n, time in enumerate(times)), feed_row(9, radiance="", received_at=at("2023-06-03"))]
+    rows = [
+        *(feed_row(n, strike_time=time) for n, time in enumerate(times)),
+        feed_row(9, radiance="", received_at=at("2023-06-03")),
+    ]
     assert answer(streams.stream_feed_health, strike_feed=rows) == [
         (date(2023, 6, 2), 5, 1, 0.2, 1, 1, at("2023-05-02T23:59:59")),
         (date(2023, 6, 3), 1, 1, 1.0, 0, 0, None),
