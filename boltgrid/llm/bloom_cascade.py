@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.functions.numbers import bit_of, word_of
 from boltgrid.functions.sharing import given
 from boltgrid.sources.scratch import stage
 
@@ -31,8 +32,7 @@ class BloomLevel:
         probes = math.ceil(-math.log2(error_rate))
         words = [0] * math.ceil(count * probes / math.log(2) / _WORD_BITS)
         bits = F.transform(_probe_numbers(probes), lambda probe: _bit(F.col("key"), seed, probe, len(words)))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % _WORD_BITS).cast("int"))
-        filled = keys.select(F.explode(bits).alias("bit")).groupBy(_word(F.col("bit"))).agg(F.bit_or(mask))
+        filled = keys.select(F.explode(bits).alias("bit")).groupBy(word_of("bit")).agg(F.bit_or(bit_of("bit")))
         for place, word in filled.collect():
             words[place] = word
         return cls(seed, probes, words)
@@ -41,11 +41,11 @@ class BloomLevel:
         """True for every encoded key, and for few others."""
         words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
 
-        def is_set(probe: Column) -> Column:
-            bit = _bit(key, self.seed, probe, len(self.words))
-            return given(bit, lambda place: F.getbit(words[_word(place)], (place % _WORD_BITS).cast("int")) == 1)
+        def is_set(bit: Column) -> Column:
+            return F.getbit(words[F.shiftright(bit, 6)], (bit % _WORD_BITS).cast("int")) == 1
 
-        return F.forall(_probe_numbers(self.probes), is_set)
+        probes = _probe_numbers(self.probes)
+        return F.forall(probes, lambda probe: given(_bit(key, self.seed, probe, len(self.words)), is_set))
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,3 @@ def _probe_numbers(probes: int) -> Column:
 
 def _bit(key: Column, seed: int, probe: Column, word_count: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), probe, key), F.lit(word_count * _WORD_BITS))
-
-
-def _word(bit: Column) -> Column:
-    return F.floor(bit / _WORD_BITS).cast("int")

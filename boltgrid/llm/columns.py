@@ -14,6 +14,16 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def well_formed(text: str) -> Column:
+    """A text column in which bytes that are not UTF-8 have become replacement characters, so Python can read it."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
+
+
+def byte_count(text: Column | str) -> Column:
+    """The length in UTF-8; 0 for null."""
+    return F.octet_length(or_empty(text)).cast("long")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII takes the built-in path, which is many times faster."""
     is_ascii = F.octet_length(text) == F.length(text)

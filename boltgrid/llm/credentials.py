@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boltgrid.llm.columns import well_formed
 from boltgrid.sources.scratch import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -84,7 +85,7 @@ def find_credentials(docs: DataFrame, max_gap: int = 200, id_col: str = "doc_id"
     if max_gap < 0:
         raise ValueError("max_gap must not be negative")
     scan = F.arrow_udf(_scan, f"array<{_FOUND_TYPE}>")
-    scanned = docs.select(F.col(id_col).alias("id"), scan(F.col(text_col).cast("string")).alias("found"))
+    scanned = docs.select(F.col(id_col).alias("id"), scan(well_formed(text_col)).alias("found"))
     rows = stage(scanned.withColumn("place", F.monotonically_increasing_id()))
 
     has_weak = F.exists("found", lambda span: ~span["strong"])

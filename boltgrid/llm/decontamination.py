@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from boltgrid.llm.columns import packed, unpacked
+from boltgrid.llm.columns import packed, unpacked, well_formed
 from boltgrid.llm.shingles import GOLDEN, Ragged, bare_words, mix, shingles, text_slices
 from boltgrid.operators.joins import join_lookup, union_all
 from boltgrid.sources.scratch import stage
@@ -70,9 +70,9 @@ def find_leaks(
     neither leak nor are leaked. Repeated rows or ids, null ones too, are reported once, with their best share. Other
     columns are ignored, and if either table is empty there are no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    numbered = benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", F.col("text").cast("string"))
-    items = stage(numbered)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), well_formed(text_col).alias("text"))
+    items = benchmark.select("item_id", well_formed("text").alias("text"))
+    items = stage(items.withColumn("item", F.monotonically_increasing_id()))
     signed = stage(items.mapInArrow(partial(_sign_items, containment), _ITEM_TYPE))
 
     matches = []

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.functions.draws import unit_draw
-from boltgrid.llm.columns import packed, unpacked
+from boltgrid.llm.columns import packed, unpacked, well_formed
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import scratch_scope, stage
 
@@ -27,6 +27,7 @@ _LONGEST_GRAM = 3
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_PER_PIECE = 2**20
 _CLUSTERING_STEPS = 8
+_LEAST_COSINE = 0.1
 _MOST_MODEL_BYTES = 256 * 2**20
 
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
@@ -47,7 +48,7 @@ class LanguageModel:
     def nearest(self, features: np.ndarray, counts: np.ndarray, min_closeness: float) -> tuple[str, float, bool]:
         """The language and cosine of the centroid nearest to a text with these n-grams, and whether it is too far."""
         if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(features)
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         best = cosines.argmax()
         cosine, expected = min(float(cosines[best]), 1.0), (1 + self.noise[best] / _chars(counts)) ** -0.5
@@ -66,7 +67,7 @@ def fit_languages(
     Rows without a label, labelled as undetermined or without a letter teach nothing. A model that would exceed
     256 MiB, which is 1024 centroids, is refused, since every executor gets a copy.
     """
-    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), well_formed(text_col).alias("text"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
     with scratch_scope():
         counts = stage(rows.groupBy("lang").count())
@@ -94,8 +95,9 @@ def identify_languages(
     """Add ``lang_pred``, its cosine ``score`` and ``rejected``, replacing columns of these names.
 
     A text is rejected if its cosine is below ``min_closeness`` times the one expected at its length; it still has its
-    nearest language, the first by name in a tie. A text that is null or has no letter, or any text if nothing was
-    learnt, is undetermined and rejected, with a score of 0. Each row, repeated or not, is judged by its whole text.
+    nearest language, the first by name in a tie. A text that is null or has no letter is undetermined and rejected,
+    with a score of 0. A model that has learnt nothing leaves all other texts undetermined, but does not reject them.
+    Each row, repeated or not, is judged by its whole text.
     """
     fields = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -104,7 +106,7 @@ def identify_languages(
         shipped = LanguageModel(**fields.value)
         return pa.array([shipped.nearest(*grams, min_closeness) for grams in _gram_counts(texts)], _PREDICTION)
 
-    rows = packed(docs, prediction=classify(F.col(text_col).cast("string")))
+    rows = packed(docs, prediction=classify(well_formed(text_col)))
     return unpacked(rows, **{field.name: F.col("prediction")[field.name] for field in _PREDICTION})
 
 
@@ -176,14 +178,23 @@ def _cluster(group: pa.Table, idf: np.ndarray, most_centroids: int) -> pa.Table:
 
     nearest = np.arange(min(most_centroids, len(vectors)))
     for _ in range(_CLUSTERING_STEPS):
-        sums = np.zeros((_FEATURES, nearest.max() + 1), np.float32)
-        for (places, weights), cluster in zip(vectors, nearest):
+        clusters = np.unique(nearest, return_inverse=True)[1]
+        sums = np.zeros((_FEATURES, clusters.max() + 1))
+        for (places, weights), cluster in zip(vectors, clusters):
             sums[places, cluster] += weights
         lengths = np.linalg.norm(sums, axis=0)
-        centroids = np.ascontiguousarray(sums[:, lengths > 0] / lengths[lengths > 0])
-        cosines = np.stack([weights @ centroids.take(places, axis=0) for places, weights in vectors])
-        nearest = cosines.argmax(axis=1)
+        products = np.stack([weights @ sums.take(places, axis=0) for places, weights in vectors])
+        nearest = (products / lengths).argmax(axis=1)
 
-    noise = max(float(np.median((cosines.max(axis=1) ** -2 - 1) * [_chars(times) for times in counts])), 0.0)
+    cosines = _unseen_cosines(products, lengths, clusters)
+    noise = float(np.median((cosines**-2 - 1) * [_chars(times) for times in counts]))
+    centroids = (sums / lengths).astype(np.float32)
     language = group["lang"][0].as_py()
     return pa.Table.from_pylist([{"lang": language, "noise": noise, "centroid": c.tobytes()} for c in centroids.T])
+
+
+def _unseen_cosines(products: np.ndarray, lengths: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """Each text's best cosine had it been left out of its own cluster, as a small sample flatters itself otherwise."""
+    is_own = clusters[:, None] == np.arange(len(lengths))
+    squares = np.maximum(lengths**2 - is_own * (2 * products - 1), 1)
+    return ((products - is_own) / np.sqrt(squares)).max(axis=1).clip(_LEAST_COSINE, 1)

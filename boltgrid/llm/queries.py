@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boltgrid.llm.boilerplate import drop_site_boilerplate, visible_lines
-from boltgrid.llm.columns import ascii_lower, url_host, word_count
+from boltgrid.llm.columns import ascii_lower, byte_count, url_host, word_count
 from boltgrid.llm.credentials import find_credentials, span_list
 from boltgrid.llm.decontamination import find_leaks, flag_leaks
 from boltgrid.llm.exact_duplicates import find_exact_duplicates
@@ -40,7 +40,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, such that no shard holds more than 64 MiB of text."""
     docs = read_corpus(spark, data_dir, "documents")
-    return ShardDirectory.build(docs).assign(docs.select("doc_id"))
+    sized = stage(docs.select("doc_id", byte_count("text").alias("n_bytes")))
+    return ShardDirectory.build(sized, F.col("n_bytes")).assign(sized)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boltgrid.llm.columns import or_empty, packed, unpacked
+from boltgrid.functions.numbers import shift_right, single_bit
+from boltgrid.llm.columns import packed, unpacked
 from boltgrid.operators.joins import join_lookup, union_all
 from boltgrid.sources.scratch import stage
 
@@ -34,16 +35,16 @@ class ShardDirectory:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",), text_col: str = "text"
+        cls, docs: DataFrame, size: Column, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",)
     ) -> "ShardDirectory":
-        """Split buckets until each holds at most ``max_bytes`` of UTF-8 text. Only sums per prefix are shuffled.
+        """Split buckets until the ``size`` of each one's rows is at most ``max_bytes``. Only sums are shuffled.
 
-        A null text has no bytes, and null is a key like any other. Rows with equal keys cannot be parted, so if
+        A null size counts as 0, and null is a key like any other. Rows with equal keys cannot be parted, so if
         they, or one long text, exceed the limit they get a shard to themselves. An empty table has no shards.
         """
         if max_bytes < 1:
             raise ValueError("max_bytes must be positive")
-        size = F.octet_length(or_empty(text_col)).cast("long")
+        size = F.greatest(size.cast("long"), F.lit(0))
         rows = stage(docs.select(_key_hash(keys).alias("hash"), size.alias("bytes")))
         slot_bits = (2 * (rows.agg(F.sum("bytes")).first()[0] or 0) // max_bytes).bit_length()
 
@@ -69,7 +70,7 @@ class ShardDirectory:
         in_bucket = _prefix(F.col("hash"), F.col("depth")) == F.col("prefix")
         return unpacked(
             join_lookup(rows, stage(self._slots()), ["slot"], "left", condition=in_bucket),
-            shard_id=_shift_left(F.lit(1).cast("long"), F.col("depth")) + F.col("prefix"),
+            shard_id=single_bit(F.col("depth")) + F.col("prefix"),
             shard_depth=F.col("depth"),
             shard_bytes=F.col("shard_bytes"),
             shard_rows=F.col("shard_rows"),
@@ -87,8 +88,8 @@ class ShardDirectory:
 
     def _slots(self) -> DataFrame:
         """A shallow bucket fills several slots. Deeper ones share a slot, so they never double the directory."""
-        first_hash = _shift_left(F.col("prefix"), _HASH_BITS - F.col("depth"))
-        last_hash = _shift_left(F.col("prefix") + 1, _HASH_BITS - F.col("depth")) - 1
+        width = single_bit(_HASH_BITS - F.col("depth"))
+        first_hash, last_hash = F.col("prefix") * width, (F.col("prefix") + 1) * width - 1
         ends = (_prefix(end, F.lit(self.slot_bits)) for end in (first_hash, last_hash))
         return self.buckets.withColumn("slot", F.explode(F.sequence(*ends)))
 
@@ -124,8 +125,4 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _prefix(key_hash: Column, depth: Column) -> Column:
-    return F.call_function("shiftright", key_hash, _HASH_BITS - depth)
-
-
-def _shift_left(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
+    return shift_right(key_hash, _HASH_BITS - depth)

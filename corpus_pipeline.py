@@ -4,12 +4,10 @@ Every stage takes the session, the documents that the stage before it kept, and
 accept null, empty and very long values, repeated rows and empty tables, and hand on any further columns untouched.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boltgrid.llm.columns import packed, unpacked, word_count
+from boltgrid.llm.columns import byte_count, packed, unpacked, word_count
 from boltgrid.llm.decontamination import drop_leaks, find_leaks
 from boltgrid.llm.language import drop_rejected, fit_languages
 from boltgrid.llm.mixing import mix_sources, repeat_rows
@@ -51,7 +49,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def gather_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring all rows together in shards of at most 64 MiB of text, and add or replace the columns that name them."""
-    return ShardDirectory.build(docs).gather(docs)
+    return ShardDirectory.build(docs, byte_count("text")).gather(docs)
 
 
 STAGES = [
@@ -64,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the checkpoint folder and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the checkpoint folder, read again, and removed once the next one is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus(spark, sf_dir, "documents")
+        _, apply_stage = STAGES[count - 1]
+        return stage_result(spark, lambda: apply_stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

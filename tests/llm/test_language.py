@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boltgrid.llm.language import drop_rejected, fit_languages, identify_languages
+from boltgrid.llm.queries import read_corpus
 from tests.llm.corpus import keeps_own_columns, table
 
 LABELLED = "lang string, text string"
@@ -62,4 +63,11 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 def test_nothing_is_learnt_from_or_said_about_an_empty_table(spark, model):
     empty = table(spark, [], LABELLED)
     assert identify_languages(empty, model).collect() == []
-    assert identify_languages(table(spark, [("ka", "kaki")], LABELLED), fit_languages(empty)).first().lang_pred == "und"
+    judged = identify_languages(table(spark, [("ka", "kaki")], LABELLED), fit_languages(empty))
+    assert judged.select("lang_pred", "score", "rejected").collect() == [("und", 0, False)]
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_a_language_with_very_few_examples_does_not_reject_its_own_texts(spark, sample_dir, count):
+    docs = read_corpus(spark, sample_dir, "documents").where("lang = 'fr'")
+    assert drop_rejected(docs, fit_languages(docs, docs_per_language=count)).count() > 0.97 * docs.count()

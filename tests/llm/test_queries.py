@@ -90,3 +90,13 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in queries.CORPUS_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["benchmark_leaks", "document_languages", "document_secrets", "near_duplicates"])
+def test_bytes_that_are_not_utf8_do_not_stop_a_python_task(spark, tmp_path, name):
+    # The text is corrupted on purpose.
+    text = F.concat(F.lit("some words "), F.unhex(F.lit("C328FF")).cast("string")).alias("text")
+    rows = spark.range(2).select(F.col("id").alias("doc_id"), text, F.lit("en").alias("lang"))
+    for table in ("documents", "benchmark"):
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert len(getattr(queries, name)(spark, str(tmp_path)).collect()) == 2

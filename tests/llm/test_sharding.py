@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from boltgrid.llm.columns import byte_count
 from boltgrid.llm.sharding import ShardDirectory
 from tests.llm.corpus import keeps_own_columns, runs_no_python, texts
 
@@ -23,7 +24,7 @@ def split_by_hand(rows, limit, shard=1, depth=0):
 
 
 def shards_of(docs, limit):
-    return ShardDirectory.build(docs, limit).assign(docs)
+    return ShardDirectory.build(docs, byte_count("text"), limit).assign(docs)
 
 
 def test_only_oversized_buckets_split_until_each_fits_or_cannot_split(spark):
@@ -50,7 +51,7 @@ def test_an_empty_table_has_no_shard_and_one_right_at_the_limit_is_not_split(spa
 
 def test_each_shard_is_one_file_and_nothing_is_overwritten(spark, tmp_path):
     docs, path = texts(spark, ROWS[:200]), tmp_path / "shards"
-    directory = ShardDirectory.build(docs, 4000)
+    directory = ShardDirectory.build(docs, byte_count("text"), 4000)
     directory.write(docs, str(path))
     files = list(path.glob("*/*.parquet"))
     contents = [pq.ParquetFile(file).read()["text"].to_pylist() for file in files]
