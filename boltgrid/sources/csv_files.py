@@ -116,7 +116,10 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
 def _placed(text: DataFrame) -> DataFrame:
     origin = F.col("_metadata")
     return text.select(
-        origin.file_path.alias("url"), origin.file_size.alias("file_size"), origin.file_block_start.alias("offset"), "value"
+        origin.file_path.alias("url"),
+        origin.file_size.alias("file_size"),
+        origin.file_block_start.alias("offset"),
+        "value",
     )
 
 
