@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.domain import COVERAGE, ERRORS_COLUMN, FEED_FIELDS, Area
+from boltgrid.domain import COVERAGE, FEED_FIELDS, Area
 from boltgrid.operators.assignment import assign_states
 from boltgrid.operators.batching import ordered_batches
 from boltgrid.operators.checksums import checksum
@@ -25,10 +25,10 @@ from boltgrid.operators.validation import (
     without_valid_text,
 )
 from boltgrid.operators.views import strike_rows
+from boltgrid.plans.quarantine import FEED_ID, Quarantine
 from boltgrid.plans.refresh import catch_up, update_derived
-from boltgrid.sources.outputs import OutputFolder
 from boltgrid.sources.scratch import scratch_scope, stage
-from boltgrid.sources.store import Change, Store, Table, Version
+from boltgrid.sources.store import Change, Store, Version
 from boltgrid.tables import ARCHIVED_IDS, STORED_IDS, STRIKES, STRIKES_BY_LOCATION
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,6 @@ log = logging.getLogger(__name__)
 # Besides the seven fields as text, a feed numbers its rows uniquely in the order they were read.
 FEED_COLUMNS = ("row_id", *FEED_FIELDS)
 
-# The column of the quarantine that says which feed a row came in.
-FEED_ID = "rejected_from"
-
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -69,6 +66,11 @@ class IngestOptions:
         """The name of the table that holds this source's rejects."""
         return f"{self.source}_rejects"
 
+    @property
+    def rejects(self) -> Quarantine:
+        """That table, and where its files lie."""
+        return Quarantine(self.quarantine, self.reject_path)
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -84,9 +86,9 @@ def ingest_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOp
     """Ingest a whole feed in one commit. Its rejects replace its own earlier ones, so a rerun changes nothing."""
     options = _identified(feed, options)
     with store.change(f"ingest {options.source}") as change:
-        _forget_rejects(change, options)
+        options.rejects.forget(change, options.feed_id)
         counts = ingest_batch(change, feed, options)
-    tidy_rejects(store, options)
+    options.rejects.tidy(store)
     return counts
 
 
@@ -108,10 +110,10 @@ def ingest_feed_in_batches(
     for last_row_id, batch in ordered_batches(feed, "row_id", batches)[:stop_after]:
         with store.change(f"ingest {options.source}") as change:
             if mark not in change.progress:
-                _forget_rejects(change, options)
+                options.rejects.forget(change, options.feed_id)
             counts.append(ingest_batch(change, batch, options))
             change.progress[mark] = last_row_id
-    tidy_rejects(store, options)
+    options.rejects.tidy(store)
     return counts
 
 
@@ -125,14 +127,6 @@ def _content_id(feed: DataFrame) -> str:
     return "{}-rows-{:016x}".format(*checksum(feed, dict(sorted(feed.dtypes))))
 
 
-def _forget_rejects(change: Change, options: IngestOptions) -> None:
-    """Take one feed's earlier rejects out of the quarantine."""
-    if change.has(options.quarantine):
-        earlier = change.read(options.quarantine).where(F.col(FEED_ID) == options.feed_id)
-        if not earlier.isEmpty():
-            change.replace_partitions(change.definition(options.quarantine), [options.feed_id], earlier.limit(0))
-
-
 def ingest_batch(change: Change, batch: DataFrame, options: IngestOptions) -> IngestCounts:
     """Add one batch of feed rows to a change. The text is parsed once, whatever is derived from it."""
     with scratch_scope():
@@ -170,29 +164,8 @@ def append_new_strikes(change: Change, valid: DataFrame, order: Sequence[str], o
 
 
 def quarantine(change: Change, rejected: DataFrame, options: IngestOptions) -> None:
-    """Add rejected rows, unchanged, to the source's CSV reject output, in a folder for their feed."""
-    if FEED_ID not in rejected.columns:
-        rejected = rejected.withColumn(FEED_ID, F.lit(options.feed_id or options.source))
-    home = options.reject_path and f"{options.reject_path}/{options.quarantine}"
-    table = Table.like(options.quarantine, rejected, partition_by=(FEED_ID,), file_format="csv", location=home)
-    change.append(table, rejected)
-
-
-def tidy_rejects(store: Store, options: IngestOptions) -> None:
-    """Leave only the source's current rejects below its reject path. Replaced or uncommitted ones go to its history."""
-    if not options.reject_path:
-        return
-    output, current = OutputFolder(store.spark, options.reject_path), set(store.current().paths(options.quarantine))
-
-    def sweep(name: str) -> None:
-        if not any(f"{path}/".startswith(f"{output.path / name}/") for path in current):
-            output.supersede(name)
-        elif str(output.path / name) not in current:
-            for feed in (output.path / name).names(f"{FEED_ID}="):
-                sweep(f"{name}/{feed}")
-
-    for load in (output.path / options.quarantine).names("load="):
-        sweep(f"{options.quarantine}/{load}")
+    """Add rejected rows, unchanged, to the source's reject output. A stream is one feed, named like its source."""
+    options.rejects.add(change, rejected.withColumn(FEED_ID, F.lit(options.feed_id or options.source)))
 
 
 def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOptions("dry_run")) -> DataFrame:
@@ -202,16 +175,8 @@ def check_feed(store: Store, feed: DataFrame, options: IngestOptions = IngestOpt
         rejected = stage(rejected_rows(check_rows(feed, options.area), options.area))
         if not rejected.isEmpty():
             quarantine(change, rejected, options)
-    tidy_rejects(store, options)
-    return read_rejects(change, feed, options)
-
-
-def read_rejects(version: Version, feed: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
-    """The source's rejects, or only those of its ``feed_id``; no rows, with the feed's columns, if there are none."""
-    if not version.has(options.quarantine):
-        return feed.limit(0).withColumn(ERRORS_COLUMN, F.lit(""))
-    rejects = version.read(options.quarantine)
-    return (rejects.where(F.col(FEED_ID) == options.feed_id) if options.feed_id else rejects).drop(FEED_ID)
+    options.rejects.tidy(store)
+    return options.rejects.read(change, feed, options.feed_id or options.source)
 
 
 def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
@@ -227,7 +192,7 @@ def reconcile_feed(version: Version, feed: DataFrame, options: IngestOptions = I
         .groupBy("event_id")
         .agg(F.count("*").alias("stored_copies"), F.min("row_id").alias("stored_from"))
     )
-    own_rejects = read_rejects(version, feed, _identified(feed, options))
+    own_rejects = options.rejects.read(version, feed, _identified(feed, options).feed_id)
     rejects = own_rejects.groupBy("row_id").agg(F.count("*").alias("reject_copies"))
     outcome = (
         F.when(F.col("event_id").isNull(), "rejected")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from boltgrid.operators.dedup import first_per_id, split_repeats
 from boltgrid.operators.validation import check_rows, valid_strikes
-from boltgrid.plans.ingest import FEED_ID, IngestOptions, append_new_strikes, origin_columns, quarantine, tidy_rejects
+from boltgrid.plans.ingest import IngestOptions, append_new_strikes, origin_columns
 from boltgrid.plans.load import strikes_to_rewrite
+from boltgrid.plans.quarantine import FEED_ID
 from boltgrid.plans.refresh import update_derived
 from boltgrid.sources.scratch import scratch_scope, stage
 from boltgrid.sources.store import Store, Table
@@ -72,9 +73,9 @@ def replay_swapped(store: Store, options: IngestOptions = IngestOptions()) -> Da
         added = append_new_strikes(change, repaired, origin, options)
 
         change.drop(options.quarantine)
-        quarantine(change, rejects.join(repaired, origin, "left_anti").select(*rejects.columns), options)
+        options.rejects.add(change, rejects.join(repaired, origin, "left_anti").select(*rejects.columns))
         stored = first_per_id(repaired.select("event_id", *origin), origin).join(added, "event_id", "left_semi")
         outcomes = repaired.join(stored.select(*origin, F.lit("inserted").alias("outcome")), origin, "left")
         replayed = change.append(REPLAYED_ROWS, outcomes.fillna("duplicate", ["outcome"]))
-    tidy_rejects(store, options)
+    options.rejects.tidy(store)
     return replayed

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boltgrid.operators.validation import require_columns
 from boltgrid.plans.csv_ingest import CSV_FILES, LEDGER, ingest_text, require_apart
-from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch, tidy_rejects
+from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch
 from boltgrid.sources.csv_files import watch_text
 from boltgrid.sources.store import Store
 from boltgrid.streaming.runner import start_stream
@@ -22,7 +22,7 @@ def start_feed_ingest(
     An id stays known for ever, because the strike table itself is what each batch is checked against.
     """
     require_columns(feed, FEED_COLUMNS)
-    tidy_rejects(store, options)
+    options.rejects.tidy(store)
     return start_stream(feed, store, f"ingest_{options.source}", partial(ingest_batch, options=options), interval)
 
 

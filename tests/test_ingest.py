@@ -118,6 +118,15 @@ def test_a_feed_replaces_only_its_own_rejects(spark, store, tmp_path):
     assert [rejects_after(radiance, "monday") for radiance in "cd1"] == [["a", "b", "c"], ["a", "b", "d"], ["a", "b"]]
 
 
+def test_feeds_with_other_extra_columns_share_a_quarantine_and_are_replayed_apart(spark, store):
+    swapped = frame(spark, "strike_feed", [feed_row(1, latitude="78.25", longitude="20.5", remark="first")])
+    for feed in (swapped, swapped.drop("remark"), swapped.withColumn("sensor", F.lit("third"))):
+        ingest.ingest_feed(store, feed)
+    rejects = store.read("feed_rejects")
+    assert sorted(rejects.select("remark", "sensor").collect()) == [("", ""), ("first", ""), ("first", "third")]
+    assert sorted(row.outcome for row in replay_swapped(store).collect()) == ["duplicate", "duplicate", "inserted"]
+
+
 @pytest.mark.parametrize("stop_after", [None, 1])
 def test_a_second_feed_with_the_same_row_ids_is_loaded_in_full(spark, store, stop_after):
     first = frame(spark, "strike_feed", map(feed_row, (1, 2, 3)))
