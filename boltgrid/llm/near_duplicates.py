@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from boltgrid.llm.columns import packed, unpacked
 from boltgrid.llm.shingles import Ragged, shingles, spaced_words, text_slices
 from boltgrid.llm.superminhash import band_keys, band_width, signatures
-from boltgrid.llm.tiles import block_tiles, leader_tiles, load, with_component
+from boltgrid.llm.tiles import block_tiles, key_count, leader_tiles, load, with_component, with_totals
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage, stage_result
 
@@ -95,7 +95,8 @@ def _label(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids that connect exactly what the verified pairs of all buckets would connect."""
     members = stage(_bucket_members(sets))
-    candidates = stage(join_lookup(texts, stage(members.select("id").distinct()), ["id"], "left_semi"))
+    ids = members.select("id").distinct()
+    candidates = stage(join_lookup(texts, ids, ["id"], "left_semi", lookup_rows=key_count(members, "id")))
 
     def verified(seats: DataFrame) -> DataFrame:
         tiles = seats.join(candidates, "id").groupBy("tile")
@@ -115,19 +116,20 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
     centrality = F.sum("count").over(Window.partitionBy("id"))
     members = stage(join_lookup(entries, shared, ["bucket"]).distinct().withColumn("centrality", centrality))
-    leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("centrality"), "id"))["id"].alias("leader"))
-    return join_lookup(members, stage(leaders), ["bucket"]).select("id", "n_shingles", "bucket", "leader")
+    leader = F.min(F.struct(-F.col("centrality"), "id"))["id"].alias("leader")
+    return with_totals(members, "bucket", leader).select("id", "n_shingles", "bucket", "leader")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, with their bucket's load and ``least_size``."""
-    members = members.select("id", "n_shingles", "bucket", "leader", "component")
-    buckets = members.groupBy("bucket").agg(
+    described = with_totals(
+        members.select("id", "n_shingles", "bucket", "leader", "component"),
+        "bucket",
         (F.min("component") < F.max("component")).alias("mixed"),
         F.sum(load()).alias("bucket_load"),
         F.min("n_shingles").alias("least_size"),
     )
-    return stage(join_lookup(members, stage(buckets.where("mixed")), ["bucket"]))
+    return stage(described.where("mixed"))
 
 
 def _without_hopeless(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -14,6 +14,7 @@ from boltgrid.sources.scratch import stage
 # A short document counts as so many shingles, so that a block bounds the number of its documents too.
 _LEAST_LOAD = 512
 _BUNDLES_PER_BLOCK = 8
+_LINKS_PER_CHUNK = 100_000
 
 
 def load() -> Column:
@@ -44,8 +45,9 @@ def block_tiles(members: DataFrame, block_load: int) -> DataFrame:
     homes = stage(_home_blocks(members, block_load))
     placed = members.join(homes.drop("component"), "id")
     sizes = members.groupBy("bucket", "component").count()
-    largest = stage(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
-    sided = join_lookup(placed, largest, ["bucket"]).withColumn("outsider", F.col("component") != F.col("largest"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    sided = join_lookup(placed, largest, ["bucket"], lookup_rows=key_count(members, "bucket"))
+    sided = sided.withColumn("outsider", F.col("component") != F.col("largest"))
 
     parties = stage(
         sided.groupBy("bucket", "outsider", "block").agg(
@@ -74,10 +76,21 @@ def block_tiles(members: DataFrame, block_load: int) -> DataFrame:
 def with_component(rows: DataFrame, links: DataFrame, name: str = "component") -> DataFrame:
     """Add the least id that the pairs of ids in ``links`` connect to each row's ``id``, which may be its own."""
     edges = links.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in links.columns))
-    labels = connected_components(edges).select("node.id", F.col("component.id").alias(name))
+    full_chunks = edges.coalesce(edges.count() // _LINKS_PER_CHUNK + 1)
+    labels = connected_components(full_chunks, _LINKS_PER_CHUNK).select("node.id", F.col("component.id").alias(name))
     return join_lookup(rows, labels, ["id"], "left").withColumn(name, F.coalesce(name, "id"))
 
 
+def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates over each key's rows. Unlike a window, this never brings the rows of a hot key together."""
+    return join_lookup(rows, rows.groupBy(key).agg(*totals), [key], lookup_rows=key_count(rows, key))
+
+
+def key_count(rows: DataFrame, key: str) -> int:
+    """About how many rows a table with one per key has, which tells whether it may be broadcast."""
+    return rows.agg(F.approx_count_distinct(key)).first()[0]
+
+
 def _home_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """Fill each block from one neighbourhood of overlapping buckets, so that a document has few others to visit.
 
@@ -86,16 +99,16 @@ def _home_blocks(members: DataFrame, block_load: int) -> DataFrame:
     docs = members.groupBy("id", "component").agg(
         F.max("n_shingles").alias("n_shingles"), F.min("leader").alias("home")
     )
-    docs = stage(with_component(docs, members.select("id", "leader").distinct(), "neighbourhood"))
+    docs = stage(with_component(docs, members.select("id", "leader"), "neighbourhood"))
     bundled = _with_block(docs, block_load / _BUNDLES_PER_BLOCK).withColumnRenamed("block", "bundle")
-    large = docs.groupBy("component").agg((F.sum(load()) > block_load).alias("large")).where("large")
+    large = docs.groupBy("component").agg((F.sum(load()) > block_load).alias("large"))
     home = F.when(F.col("large"), F.xxhash64("component")).otherwise(F.col("neighbourhood"))
-    housed = join_lookup(bundled, stage(large), ["component"], "left").withColumn("home", home)
-    return _with_block(housed, block_load, unit="bundle").select("id", "component", "block")
+    housed = join_lookup(bundled, large, ["component"], lookup_rows=key_count(docs, "component"))
+    dealt = _with_block(stage(housed.withColumn("home", home)), block_load, unit="bundle")
+    return dealt.select("id", "component", "block")
 
 
 def _with_block(docs: DataFrame, block_load: float, unit: str = "id") -> DataFrame:
     """Deal the documents of each ``home``, a ``unit`` at a time, over as many blocks as they fill."""
-    split = docs.groupBy("home").agg(F.ceil(F.sum(load()) / block_load).alias("parts")).where(F.col("parts") > 1)
-    block = F.xxhash64("home", F.pmod(F.xxhash64(unit), F.coalesce("parts", F.lit(1))))
-    return join_lookup(docs, stage(split), ["home"], "left").withColumn("block", block).drop("parts")
+    counted = with_totals(docs, "home", F.ceil(F.sum(load()) / block_load).alias("parts"))
+    return counted.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64(unit), "parts"))).drop("parts")
