@@ -9,6 +9,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -125,18 +126,17 @@ def span_list(spans: Column) -> Column:
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    """All spans of each text. A linear-time screen first passes over the many texts in which nothing matches."""
-    screen = "|".join(f"(?:{detector.pattern})" for detector in DETECTORS)
-    suspect = pc.match_substring_regex(texts, screen).to_pylist()
-    found = [list(_spans(text.as_py())) if matches else [] for text, matches in zip(texts, suspect)]
+    """All spans of each text. RE2 first tells, in linear time, which few detectors match a text at all."""
+    screens = zip(*(pc.match_substring_regex(texts, detector.pattern).to_pylist() for detector in DETECTORS))
+    found = [list(_spans(text.as_py(), matching)) if any(matching) else [] for text, matching in zip(texts, screens)]
     return pa.array(found, pa.list_(_FOUND))
 
 
-def _spans(text: str) -> Iterator[tuple]:
+def _spans(text: str, matching: tuple[bool, ...]) -> Iterator[tuple]:
     """The strong spans, and the weak ones that do not repeat an earlier span."""
     breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
     seen = set()
-    for order, detector in enumerate(DETECTORS):
+    for order, detector in compress(enumerate(DETECTORS), matching):
         for match in re.finditer(detector.pattern, text, re.ASCII):
             start, end = span = match.span(match.re.groups)
             strong = detector.strong_from is not None and end - start >= detector.strong_from
