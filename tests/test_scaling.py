@@ -5,22 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from boltgrid.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING, fits_broadcast, join_lookup
+from boltgrid.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from boltgrid.queries import feed, feed_sql, reports, reports_sql, spatial, spatial_sql, storms, storms_sql
 from boltgrid.sources.scratch import stage
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """A session in which nothing fits a broadcast and a key with over 100 rows is hot."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
-    session.conf.set(HOT_KEY_SETTING, "100")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out

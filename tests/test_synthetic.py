@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from boltgrid.functions.times import date_in
-from boltgrid.queries.tables import synthetic_strikes
-from boltgrid.sources.synthetic import FLASH_TYPE_SHARES, MONTH_ACTIVITY, QUALITY_FLAG_SHARES, generate_strikes
+from boltgrid.operators.views import strike_rows
+from boltgrid.sources.dataset import read_input
+from boltgrid.sources.synthetic import (
+    FLASH_TYPE_SHARES,
+    MONTH_ACTIVITY,
+    QUALITY_FLAG_SHARES,
+    generate_strikes,
+    synthesize_strikes,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -34,7 +41,7 @@ def test_a_strike_depends_only_on_its_id_and_the_seed(spark):
 
 
 def test_a_stand_in_has_the_ids_of_the_real_table(spark, awkward_dir):
-    stand_in = synthetic_strikes(spark, awkward_dir).where(
-        "x between 68 and 97.5 and strike_year between 2021 and 2026"
+    stand_in = strike_rows(synthesize_strikes(read_input(spark, awkward_dir, "strikes"))).where(
+        "geom.x between 68 and 97.5 and strike_year between 2021 and 2026"
     )
     assert_same_rows(stand_in.select("event_id"), run_sql("SELECT event_id FROM strikes", awkward_dir))
