@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.llm.columns import packed, unpacked
+from boltgrid.llm.overlaps import overlap_matrix
 from boltgrid.llm.shingles import Ragged, shingles, spaced_words, text_slices
 from boltgrid.llm.superminhash import band_keys, band_width, signatures
 from boltgrid.llm.tiles import block_tiles, key_count, leader_tiles, load, with_component, with_totals
@@ -178,23 +179,16 @@ def _sets_in(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _verify(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Compare a tile's probes with its targets, skipping those already united, and return the unions made."""
-    sets = similarity.sets(tile["text"].combine_chunks())
-    vocabulary, numbers = np.unique(sets.values, return_inverse=True)
-    sets, sizes = Ragged(numbers, sets.offsets), sets.lengths
-    labels, waiting = tile["component"].to_numpy().copy(), tile["target"].to_numpy().copy()
-    last_probe_with = np.full(len(vocabulary), -1, np.int32)
-    sources, targets = [], []
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        waiting[probe] = False
-        last_probe_with[sets[probe]] = probe
-        sizes_allow = similarity.links(np.minimum(sizes, sizes[probe]), sizes, sizes[probe])
-        others = np.flatnonzero(waiting & sizes_allow & (labels != labels[probe]))
-        theirs = sets.take(others)
-        shared = theirs.count(last_probe_with[theirs.values] == probe)
-        united = set(labels[others[similarity.links(shared, sizes[others], sizes[probe])]].tolist())
-        sources += [labels[probe]] * len(united)
-        targets += united
-        for label in united:
-            labels[labels == label] = labels[probe]
-    return pa.table({"source": pa.array(sources, pa.int64()), "target": pa.array(targets, pa.int64())})
+    """Compare a tile's probes with its targets, and return the links that unite different components."""
+    sets, components = similarity.sets(tile["text"].combine_chunks()), tile["component"].to_numpy()
+    probes, targets = (np.flatnonzero(tile[side].to_numpy()) for side in ("probe", "target"))
+    shared = overlap_matrix(sets.take(probes), sets.take(targets))
+    linked = similarity.links(shared, sets.lengths[probes, None], sets.lengths[targets])
+
+    roots, unions = components.copy(), []
+    for row in np.flatnonzero(linked.any(axis=1)):
+        root = roots[probes[row]]
+        for other in set(roots[targets[linked[row]]].tolist()) - {root}:
+            roots[roots == other] = root
+            unions.append((root, other))
+    return pa.table(list(np.array(unions, np.int64).reshape(-1, 2).T), ["source", "target"])

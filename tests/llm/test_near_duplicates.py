@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from boltgrid.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from boltgrid.llm.tiles import block_tiles
 from tests.llm.corpus import keeps_own_columns, prose, shingle_set, spaced, texts, words
@@ -23,7 +25,9 @@ def edited(sequence, edits, draw):
     return " ".join(f"{word}{draw.randrange(2)}" if place in places else word for place, word in enumerate(sequence))
 
 
-def test_crowded_buckets_chains_and_odd_rows_lose_no_link(spark):
+@pytest.mark.parametrize("session", ["spark", "without_broadcasts"])
+def test_crowded_buckets_chains_and_odd_rows_lose_no_link(request, session):
+    spark = request.getfixturevalue(session)
     draw, chain, edge, long = random.Random(9), words(400, "chain"), words(104, "edge"), words(40_000, "long")
     bodies = [
         *(edited(words(100, "copies"), draw.randint(1, 5), draw) for _ in range(150)),

@@ -1,4 +1,4 @@
-"""Batched shingle hashing and SuperMinHash, against their one-at-a-time definitions."""
+"""Batched shingle hashing, set overlaps and SuperMinHash, against their one-at-a-time definitions."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boltgrid.llm.overlaps import overlap_matrix
 from boltgrid.llm.shingles import Ragged, shingles, spaced_words, text_slices
 from boltgrid.llm.superminhash import SLOTS, band_keys, band_width, shuffle_step, signatures
 from tests.llm.corpus import shingle_set, spaced
@@ -29,6 +30,14 @@ def test_slices_cover_every_row_once(sizes):
     assert [size for rows in text_slices(batch) for size in sizes[rows]] == sizes
 
 
+def test_overlaps_are_exact_for_rare_and_frequent_elements():
+    draw = np.random.default_rng(12)
+    sets = [np.unique(draw.geometric(1 / 2000, size)).astype(np.uint64) for size in [0, 1, *[9000] * 28]]
+    expected = [[len(np.intersect1d(one, other)) for other in sets[10:]] for one in sets[:15]]
+    assert overlap_matrix(Ragged.of(sets[:15]), Ragged.of(sets[10:])).tolist() == expected
+    assert overlap_matrix(Ragged.of(sets[:1]), Ragged.of(sets[:2])).tolist() == [[0, 0]]
+
+
 def test_stopping_early_gives_the_signature_of_full_shuffles():
     draw = np.random.default_rng(7)
     sets = [draw.integers(0, 2**64, size, np.uint64) for size in (1, 0, 2, 40, 3000)]
