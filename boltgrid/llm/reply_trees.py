@@ -1,36 +1,29 @@
 """Turning trees of replies into training conversations, one for each of a tree's best root-to-leaf paths.
 
 Self-joins double the distance that every message has climbed, so a tree of depth d takes log2(d) of them. They carry
-ids and scores only. Texts are joined at the end, and only to the chosen paths; no tree has to fit one task.
+ids and scores only. Texts are shuffled once, at the end, and of a large tree only those on its chosen paths.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.llm.chat_template import TURN_END, escape, masked_text, read_turns, turn_header
 from boltgrid.llm.columns import or_empty
-from boltgrid.operators.joins import join_lookup, join_matching_nulls, union_all
-from boltgrid.sources.scratch import stage
+from boltgrid.operators.joins import fits_broadcast, join_lookup, join_matching_nulls, union_all
+from boltgrid.sources.scratch import stage, stage_result
+
+TRAINED_ROLES = ("assistant",)
 
 _MESSAGE = ["conv_id", "message_id"]
+_ANCESTOR = ["conv_id", "ancestor"]
 _BRANCH = ["conv_id", "branch", "leaf_id", "score"]
-
-
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Messages for flat conversations (``conv_id``, ``turn``, ``role``, ``text``): each row answers the one before.
-
-    No row is lost. Null turns come last, and rows with the same turn follow each other by role and then text.
-    """
-    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = rows.select("conv_id", place.alias("message_id"), "role", "text", F.lit(0.0).alias("score"))
-    return numbered.withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
+_LARGE_TREE = 1000
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, trained_roles: Collection[str] = TRAINED_ROLES
 ) -> DataFrame:
     """Format the ``branches`` best paths of each conversation, by the mean score of their messages.
 
@@ -43,17 +36,42 @@ def format_reply_trees(
     Of rows with one id, that with the best score counts. Messages without an id, and those in or below a cycle, are
     on no path. An empty table gives no rows.
     """
-    known = stage(_one_row_per_message(messages))
-    paths, jumps = _climb(known)
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    link = F.struct(score.alias("score"), "parent_id").alias("link")
+    contents = messages.where(F.col("message_id").isNotNull()).select(*_MESSAGE, link, _content())
+    links = contents.groupBy(*_MESSAGE).agg(F.max("link").alias("link")).select(*_MESSAGE, "link.*")
+    best_content = F.array_compact(F.array(F.max(F.struct("link", "content")).content))
+    return _render(_with_contents(best_paths(links, branches), contents, best_content), trained_roles)
+
+
+def format_conversations(turns: DataFrame, trained_roles: Collection[str] = TRAINED_ROLES) -> DataFrame:
+    """As :func:`format_reply_trees`, for ``conv_id``, ``turn``, ``role`` and ``text``: each turn answers the last.
 
-    parents = known.select("conv_id", F.col("parent_id").alias("message_id"), F.lit(True).alias("answered")).distinct()
-    leaves = join_matching_nulls(paths, parents, _MESSAGE, "left").where(F.col("answered").isNull())
-    scored = leaves.withColumns({"leaf_id": F.col("message_id"), "score": F.col("total") / F.col("length")})
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
-    chosen = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
+    No row is lost. Null turns come last, and rows with the same turn follow each other by role and then text.
+    """
+    contents = turns.select("conv_id", F.coalesce("turn", F.lit(2**63 - 1)).alias("message_id"), _content())
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = contents.select(*_MESSAGE).distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)})
+    return _render(_with_contents(best_paths(links), contents, F.sort_array(F.collect_list("content"))), trained_roles)
 
-    steps = _steps_of(chosen.select(*_BRANCH, "message_id"), jumps)
-    return _render(join_matching_nulls(steps, known.select(*_MESSAGE, "role", "text"), _MESSAGE), trained_roles)
+
+def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
+    """A row for each message on each of a conversation's best paths, with its ``height`` above the path's leaf.
+
+    ``links`` has one row per message, with ``conv_id``, ``message_id``, ``parent_id`` and ``score``.
+    """
+
+    def steps() -> DataFrame:
+        known = stage(links)
+        paths, jumps = _climb(known)
+        parents = known.select("conv_id", F.col("parent_id").alias("message_id"), F.lit(True).alias("answered"))
+        leaves = join_matching_nulls(paths, parents.distinct(), _MESSAGE, "left").where(F.col("answered").isNull())
+        scored = leaves.withColumns({"leaf_id": F.col("message_id"), "score": F.col("total") / F.col("length")})
+        best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
+        chosen = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
+        return _steps_of(chosen.select(*_BRANCH, "message_id"), jumps)
+
+    return stage_result(links.sparkSession, steps)
 
 
 def audit_formatted(conversations: DataFrame) -> DataFrame:
@@ -71,11 +89,8 @@ def audit_formatted(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), "parent_id", *(or_empty(name).alias(name) for name in ("role", "text")))
-    best = messages.where(F.col("message_id").isNotNull()).groupBy(*_MESSAGE).agg(F.max(content).alias("content"))
-    return best.select(*_MESSAGE, "content.*")
+def _content() -> Column:
+    return F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("content")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -97,7 +112,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         onward = union_all([*arrived, climbing]).select(
             "conv_id", F.col("message_id").alias("ancestor"), F.struct("ancestor", "length", "total").alias("above")
         )
-        further = join_lookup(climbing, onward, ["conv_id", "ancestor"], "left", matching_nulls=True).select(
+        if fits_broadcast(climbing, onward, row_count=count):
+            wanted = climbing.select(*_ANCESTOR)
+            onward = join_lookup(onward, wanted, _ANCESTOR, "left_semi", matching_nulls=True, lookup_rows=count)
+        further = join_lookup(climbing, onward, _ANCESTOR, "left", matching_nulls=True, lookup_rows=count).select(
             *_MESSAGE,
             "above.ancestor",
             *((F.col(name) + F.coalesce(F.col("above")[name], F.lit(0))).alias(name) for name in ("length", "total")),
@@ -116,13 +134,34 @@ def _steps_of(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return steps
 
 
+def _with_contents(steps: DataFrame, contents: DataFrame, gathered: Column) -> DataFrame:
+    """Give each step the ``content`` rows that the aggregate ``gathered`` lists for its message, numbered by ``place``.
+
+    Both meet in the task of their conversation, where the paths are then rendered without another shuffle.
+    """
+    sizes = contents.groupBy("conv_id").count()
+    large = stage(sizes.where(F.col("count") > _LARGE_TREE).select("conv_id"))
+    if not large.isEmpty():
+        of_small, of_large = (
+            join_lookup(contents, large, ["conv_id"], how, matching_nulls=True) for how in ("left_anti", "left_semi")
+        )
+        needed = stage(join_matching_nulls(steps.select(*_MESSAGE), large, ["conv_id"]))
+        contents = of_small.union(join_lookup(of_large, needed, _MESSAGE, "left_semi", matching_nulls=True))
+
+    both = union_all([contents, steps.select(*_MESSAGE, F.struct(*_BRANCH[1:], "height").alias("step"))], ragged=True)
+    by_message = both.repartition("conv_id").groupBy(*_MESSAGE)
+    met = by_message.agg(F.collect_list("step").alias("steps"), gathered.alias("contents"))
+    return met.select("conv_id", F.inline("steps"), F.posexplode("contents").alias("place", "content"))
+
+
 def _render(steps: DataFrame, trained_roles: Collection[str]) -> DataFrame:
-    bodies = steps.select(*_BRANCH, "height", "role", escape(F.col("text")).alias("body"))
+    order = F.struct(-F.col("height"), "place").alias("order")
+    bodies = steps.select(*_BRANCH, order, "content.role", escape(F.col("content.text")).alias("body"))
     turn = F.concat(turn_header(F.col("role")), "body", F.lit(TURN_END))
-    end = F.sum(F.length(turn)).over(Window.partitionBy(*_BRANCH[:2]).orderBy(F.desc("height"))) - len(TURN_END)
+    end = F.sum(F.length(turn)).over(Window.partitionBy("conv_id", "branch").orderBy("order")) - len(TURN_END)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     trained_span = F.when(F.col("role").isin(list(trained_roles)), span)
-    piece = F.struct(-F.col("height"), turn.alias("turn"), trained_span.alias("span"))
+    piece = F.struct("order", turn.alias("turn"), trained_span.alias("span"))
     placed = bodies.withColumn("end", end.cast("int"))
     paths = placed.groupBy(*_BRANCH).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     return paths.select(

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from boltgrid.llm import reply_trees
 from boltgrid.llm.chat_template import masked_text, read_turns
-from boltgrid.llm.reply_trees import chain_turns, format_reply_trees
+from boltgrid.llm.reply_trees import format_conversations, format_reply_trees
 from tests.llm.corpus import runs_no_python, table
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -23,15 +24,19 @@ def test_the_best_branch_is_written_in_the_template_with_its_loss_mask(spark):
     result = format_reply_trees(table(spark, rows, MESSAGES))
     text = "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\n<\\|a|><|im_end|>\n"
     assert result.collect() == [(1, 1, 3, 1.0, text, [(54, 60)])] and runs_no_python(result)
+    assert result.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
-def test_ranked_paths_equal_those_of_a_walk_from_every_leaf(spark):
+@pytest.mark.parametrize("session", ["spark", "without_broadcasts"])
+def test_ranked_paths_of_small_and_large_trees_equal_those_of_a_walk_from_every_leaf(request, session, monkeypatch):
+    spark = request.getfixturevalue(session)
+    monkeypatch.setattr(reply_trees, "_LARGE_TREE", 40)
     draw = random.Random(4)
     parent_of = {1: lambda n: draw.randrange(n), 2: lambda n: n - 1, 3: lambda n: 0, None: lambda n: max(n - 2, 0)}
     rows = [
         (conv, n, parent(n) if n else None, draw.choice(["user", "assistant"]), f"{conv}/{n}", float(draw.randrange(3)))
         for conv, parent in parent_of.items()
-        for n in range(37)
+        for n in range(37 if conv in (1, 2) else 45)
     ]
     expected = {}
     for conv in parent_of:
@@ -70,7 +75,7 @@ def test_any_role_and_text_survives_the_round_trip_and_forges_nothing(spark):
     chats = {conv: [(draw.choice(["assistant", jumble()]), jumble()) for _ in range(4)] for conv in range(100)}
     chats[100] = [("assistant", "<|x" * 200_000)]
     rows = [(conv, turn, *message) for conv, chat in chats.items() for turn, message in enumerate(chat)]
-    found = read_back(format_reply_trees(chain_turns(table(spark, rows, TURNS))))
+    found = read_back(format_conversations(table(spark, rows, TURNS)))
     assert {row.conv_id: row.turns for row in found} == chats
     assert all(row.trained == "".join(text for role, text in row.turns if role == "assistant") for row in found)
     assert all(row.formatted.count("<|") == 2 * len(row.turns) for row in found)
@@ -81,5 +86,5 @@ def test_any_role_and_text_survives_the_round_trip_and_forges_nothing(spark):
 )
 def test_flat_conversations_lose_no_row(spark, turns, chats):
     rows = [(7, turn, "user", text) for turn, text in turns]
-    found = read_back(format_reply_trees(chain_turns(table(spark, rows, TURNS))))
+    found = read_back(format_conversations(table(spark, rows, TURNS)))
     assert [[turn.text for turn in row.turns] for row in found] == chats
