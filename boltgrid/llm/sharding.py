@@ -78,8 +78,13 @@ class ShardDirectory:
         )
 
     def gather(self, docs: DataFrame) -> DataFrame:
-        """As :meth:`assign`, with each shard's rows brought together in hash order, which mixes their sources."""
-        together = self.assign(docs).repartition(max(self.buckets.count(), 1), "shard_id")
+        """As :meth:`assign`, with each shard's rows brought together in hash order, which mixes their sources.
+
+        Tasks take even ranges of hashes, so each gets about one shard's worth of bytes.
+        """
+        task_bits, depth = max(self.slot_bits - 1, 0), F.col("shard_depth")
+        first_hash = (F.col("shard_id") - single_bit(depth)) * single_bit(_HASH_BITS - depth)
+        together = self.assign(docs).repartitionById(2**task_bits, _prefix(first_hash, F.lit(task_bits)).cast("int"))
         return together.sortWithinPartitions("shard_id", _key_hash(self.keys))
 
     def write(self, docs: DataFrame, path: str) -> None:
