@@ -64,7 +64,7 @@ def _possible_fits(rules: DataFrame) -> Column:
         domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
         return _fit(domain, F.left("path", shape["path_length"]), shape["verdict"])
 
-    return F.transform(listing, cut_to)
+    return F.transform(F.filter(listing, lambda shape: shape["path_length"] <= F.length("path")), cut_to)
 
 
 def _fit(host: Column, path: Column, verdict: Column) -> Column:

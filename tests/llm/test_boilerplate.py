@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 from boltgrid.llm.boilerplate import drop_site_boilerplate, visible_lines
-from boltgrid.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tests.llm.corpus import keeps_own_columns, runs_no_python, table
 
 PAGES = "host string, text string"
@@ -37,15 +36,12 @@ def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark):
     assert keeps_own_columns(rows) and runs_no_python(result)
 
 
-def test_odd_pages_match_a_count_by_hand_also_when_a_hot_host_is_salted(spark):
+def test_odd_pages_match_a_count_by_hand_also_when_a_hot_host_is_salted(without_broadcasts):
     draw, lines = random.Random(1), [*(f"line {n}" for n in range(40)), "", "  ", "line 1\r", "Line 1", "é"]
     pages = [(draw.choice("aaaabbcd"), "\n".join(draw.choices(lines, k=draw.randrange(30)))) for _ in range(150)]
     long = "\n".join(f"long {n}" for n in range(30_000))
     pages += [("a", None), ("b", ""), *(("long", f"{long}\nlast {n}") for n in range(3)), pages[0]]
-    session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT_SETTING, 1)
-    session.conf.set(HOT_KEY_SETTING, 20)
-    rows = drop_site_boilerplate(table(session, pages, PAGES), 0.27, 2).collect()
+    rows = drop_site_boilerplate(table(without_broadcasts, pages, PAGES), 0.27, 2).collect()
     assert Counter(((row.host, row.text), row.clean_text) for row in rows) == Counter(
         zip(pages, cleaned_by_hand(pages, 0.27, 2))
     )

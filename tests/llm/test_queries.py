@@ -30,6 +30,13 @@ def test_query_matches_its_sql(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["document_shards", "benchmark_leaks", "document_languages", "exact_duplicates", "source_mix"]
+)
+def test_the_salted_joins_of_large_corpora_give_the_same_rows(spark, without_broadcasts, sample_dir, name):
+    assert_same_rows(getattr(queries, name)(without_broadcasts, sample_dir), getattr(queries, name)(spark, sample_dir))
+
+
 def test_held_out_documents_get_their_language_without_their_labels_being_read(spark, sample_dir, sample, tmp_path):
     held_out = [doc_id for doc_id in sample if crc32(str(doc_id).encode()) % 4 == 2]
     misleading = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
