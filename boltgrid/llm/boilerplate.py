@@ -50,7 +50,7 @@ def drop_site_boilerplate(
     marked = joined.withColumn("drops", drops)
     return unpacked(
         marked,
-        clean_text=F.array_join(F.filter("lines", lambda _, place: ~F.col("drops")[place]), "\n"),
+        clean_text=F.array_join(F.zip_with("lines", "drops", lambda line, drop: F.when(~drop, line)), "\n"),
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
         n_dropped=F.coalesce(F.array_size(F.filter("drops", lambda drop: drop)), F.lit(0)),
     )

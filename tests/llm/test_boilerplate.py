@@ -48,6 +48,12 @@ def test_odd_pages_match_a_count_by_hand_also_when_a_hot_host_is_salted(without_
     assert [(row.n_lines, row.n_dropped) for row in rows if row.text is None] == [(0, 0)]
 
 
+def test_the_text_of_very_long_pages_can_be_asked_for_alone(spark):
+    menu = "\n".join(f"entry {n}" for n in range(100_000))
+    cleaned = drop_site_boilerplate(table(spark, [("site", f"{menu}\nown {n}") for n in range(3)], PAGES))
+    assert sorted(cleaned.select("clean_text").collect()) == [("own 0",), ("own 1",), ("own 2",)]
+
+
 def test_visible_lines_leave_out_code_and_markup(spark):
     html = '<!DOCTYPE html><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></ul><!-- <p>x -->'
     html += "<p>1 < <b>2</b> &amp;lt;"
