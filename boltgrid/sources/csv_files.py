@@ -35,7 +35,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """
     source = _existing(spark, path)
     text = spark.read.options(**_TEXT_OPTIONS).text(path)
-    listed = spark.createDataFrame(pa.table({"url": pa.array(text.inputFiles(), pa.string())}))
+    listed = _rows_for(spark, text.inputFiles())
     return _with_file_name(_placed(text).unionByName(listed, allowMissingColumns=True), source)
 
 
@@ -48,6 +48,15 @@ def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -
     return _with_file_name(_placed(reader.text(folder)), source)
 
 
+def with_empty_files(batch: DataFrame, folder: str, known: DataFrame) -> DataFrame:
+    """Add to a batch of :func:`watch_text` a row for each zero-byte file whose ``file_name`` is not yet ``known``."""
+    spark, source = batch.sparkSession, _existing(batch.sparkSession, folder)
+    listed = _with_file_name(_rows_for(spark, spark.read.options(**_TEXT_OPTIONS).text(folder).inputFiles()), source)
+    new = listed.where(~F.col("url").contains(f"{PARTS_SUFFIX}/")).join(known, "file_name", "left_anti")
+    empty = [file.url for file in new.collect() if not (source / file.file_name).size()]
+    return batch.unionByName(_with_file_name(_rows_for(spark, empty), source), allowMissingColumns=True)
+
+
 @contextmanager
 def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Give each scanned file's first line, and all its records, as ``file_name``, ``line_id`` and ``line_text``.
@@ -58,7 +67,7 @@ def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[Data
     spark = text.sparkSession
     with session_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
         text = text.withColumn("position", F.monotonically_increasing_id())
-        blocks = stage(_survey_blocks(text))
+        blocks = stage(_measure_blocks(text))
         first_lines = blocks.where("opens_file").select(
             "file_name", F.lit(1).cast("long").alias("line_id"), _restored(F.col("first_line"), F.lit(True))
         )
@@ -71,7 +80,7 @@ def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[Data
         yield _without_return(first_lines), _without_return(records)
 
 
-def _survey_blocks(text: DataFrame) -> DataFrame:
+def _measure_blocks(text: DataFrame) -> DataFrame:
     """Per block: the ``lines_before`` it, and its ``first_line`` if it ``opens_file``.
 
     Hadoop drops a leading byte order mark unasked. It shows as three bytes that no line accounts for, or as two if
@@ -113,6 +122,10 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return source
 
 
+def _rows_for(spark: SparkSession, urls: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
+
+
 def _placed(text: DataFrame) -> DataFrame:
     origin = F.col("_metadata")
     return text.select(

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from boltgrid.operators.validation import require_columns
 from boltgrid.plans.csv_ingest import CSV_FILES, LEDGER, ingest_text, require_apart
 from boltgrid.plans.ingest import FEED_COLUMNS, IngestOptions, ingest_batch
-from boltgrid.sources.csv_files import watch_text
-from boltgrid.sources.store import Store
+from boltgrid.sources.csv_files import watch_text, with_empty_files
+from boltgrid.sources.store import Change, Store
 from boltgrid.streaming.runner import start_stream
 
 
@@ -44,5 +44,9 @@ def start_folder_ingest(
     if not store.current().has(LEDGER):
         with store.change(f"create {LEDGER.name}") as change:
             change.create(LEDGER)
-    ingest = partial(ingest_text, options=replace(options, reject_path=reject_path))
+
+    def ingest(change: Change, batch: DataFrame) -> None:
+        files = with_empty_files(batch, folder, known=change.read(LEDGER))
+        ingest_text(change, files, replace(options, reject_path=reject_path))
+
     return start_stream(text, store, f"ingest_{options.source}", ingest, interval)

@@ -21,7 +21,7 @@ def run(spark, store, capsys, monkeypatch):
     return command
 
 
-def test_the_quick_start(run, tmp_path):
+def test_the_quick_start(run, store, tmp_path):
     feature = {"properties": {"NAME": "Midland"}, "geometry": {"type": "Polygon", "coordinates": [box(60, 0, 100, 40)]}}
     (tmp_path / "states.geojson").write_text(json.dumps({"features": [feature]}))
     (tmp_path / "new.csv").write_text("\n".join([HEADER, csv_record(30), csv_record(31)]))
@@ -36,6 +36,12 @@ def test_the_quick_start(run, tmp_path):
     assert json.loads(run("history"))[-1]["duplicates"] == 1
     assert json.loads(run("retired"))
 
+    noon = "--between", "2023-06-01T12:00", "2023-06-01T12:00"
+    assert "|Midland   |31 " in run("report", "state_ranking", "--between", "2021-01-01", "2027-01-01")
+    assert "|1 " in run("report", "range_stats", *noon, "--states", "Midland")
+    run("report", "map_points", *noon, "--states", "Midland", "--save-as", "noon_map")
+    assert store.read("noon_map").select("event_id", "state_name").collect() == [(31, "Midland")]
+
 
 def test_an_installation_and_its_upkeep(run, store, awkward_dir, tmp_path):
     (tmp_path / "states.geojson").write_text(json.dumps({"features": [{"properties": {"state_name": "Shapeless"}}]}))
@@ -51,6 +57,10 @@ def test_an_installation_and_its_upkeep(run, store, awkward_dir, tmp_path):
     for step in (["update"], ["compact"], ["rewrite", "--by", "intensity"], ["dedupe"], ["clear-states"]):
         run(*step)
     assert json.loads(run("refresh")) == {"master_key_breaches": 0, "daily_summary_key_breaches": 0}
+    run("correct", "--input", f"{awkward_dir}/strike_feed.parquet")
+    run("adopt-states", "--boundaries", tmp_path / "states.geojson")
+    assert json.loads(run("refresh", "--strict"))["published"]
+    distinct_ids -= json.loads(run("archive", "--output", tmp_path / "cold", "--keep-from", 2022))["archived"]
     assert str(tmp_path / "out") in run("export", "--output", tmp_path / "out")
     run("rollback")
     assert re.search(rf"strikes *\|true *\|{distinct_ids} .*master *\|false", run("status"), re.DOTALL)

@@ -78,6 +78,10 @@ def test_each_dropped_file_enters_the_ledger_once(store, tmp_path):
     forget_that_batch_finished(tmp_path, 0)
     (folder / "a.csv").write_text(f"note,{HEADER}\nx,{csv_record(1)}\ny,{csv_record(2)}")
     assert run() == [("a.csv", "loaded", 1, 1), *first_wave]
+    (folder / "y z.csv").touch()
+    assert run()[3:] == [("y z.csv", "refused", 0, 0)]
+    (folder / "z.csv").write_text(f'{HEADER},note\n{csv_record(3)},"two\n{csv_record(4)},lines"')
+    assert run()[3:] == [("y z.csv", "refused", 0, 0), ("z.csv", "loaded", 1, 0)]
 
 
 def test_a_late_strike_counts_on_the_live_map_but_is_not_the_latest(store, deliver, tmp_path):
