@@ -1,6 +1,7 @@
 """Moving old years out of the live tables, while their event ids stay known to the ingest."""
 
 from dataclasses import replace
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from boltgrid.operators.dedup import id_words
 from boltgrid.operators.joins import union_all
 from boltgrid.plans.merge import partition_values
 from boltgrid.plans.refresh import catch_up, replace_years
+from boltgrid.sources.outputs import OutputFolder
 from boltgrid.sources.store import Store, Version
 from boltgrid.tables import ARCHIVED_IDS, DAILY_SUMMARY, DERIVED_TABLES, MASTER, STRIKES
 
@@ -21,10 +23,12 @@ def archive_years(store: Store, archive_path: str, first_kept_year: int) -> dict
     """Move all strikes of earlier UTC years to the table ``archived_strikes``, stored by year below ``archive_path``.
 
     The archived rows are read back and verified, and leave the live and derived tables in the commit that publishes
-    them, so a stop loses and doubles nothing. No kept year is rewritten. Returns the rows and years that were moved.
+    them. What a stopped run left there goes to ``<archive_path>.history``, so no row is lost or doubled. Stores may
+    share the path. No kept year is rewritten. Returns the rows and years that were moved.
     """
+    output, home = OutputFolder(store.spark, archive_path), f"store={uuid5(NAMESPACE_URL, store.root.qualified())}"
     with store.change(f"archive before {first_kept_year}") as change:
-        archive = replace(ARCHIVE, location=archive_path)
+        archive = replace(ARCHIVE, location=str(output.path / home))
         change.create(archive)
         old = change.read(STRIKES).where(F.col("strike_year") < first_kept_year)
         years, expected = partition_values(old, "strike_year"), checksum(old, STRIKES.columns)
@@ -36,6 +40,7 @@ def archive_years(store: Store, archive_path: str, first_kept_year: int) -> dict
         for table in DERIVED_TABLES:
             catch_up(change, table)
         change.report = {"archived": expected.rows, "years": sorted(years)}
+    output.keep_only(home, change.paths(archive))
     return change.report
 
 

@@ -49,17 +49,5 @@ class Quarantine:
 
     def tidy(self, store: Store) -> None:
         """Leave only the current rows below ``path``. Replaced and uncommitted ones go to its history."""
-        if not self.path:
-            return
-        output, current = OutputFolder(store.spark, self.path), set(store.current().paths(self.name))
-        partly_current = {path.rpartition("/")[0] for path in current}
-
-        def sweep(name: str) -> None:
-            if str(output.path / name) in partly_current:
-                for feed in (output.path / name).names(f"{FEED_ID}="):
-                    sweep(f"{name}/{feed}")
-            elif str(output.path / name) not in current:
-                output.supersede(name)
-
-        for load in (output.path / self.name).names("load="):
-            sweep(f"{self.name}/{load}")
+        if self.path:
+            OutputFolder(store.spark, self.path).keep_only(self.name, store.current().paths(self.name))

@@ -1,5 +1,6 @@
 """Folders that people and other tools read directly, and in which nothing stale may therefore lie."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -30,3 +31,16 @@ class OutputFolder:
         """Take an entry into the history, if there is one of this name."""
         if (self.path / name).exists():
             (self.path / name).move_to(self._superseded / name)
+
+    def keep_only(self, name: str, current: Collection[str]) -> None:
+        """In the entry that holds a stored table, supersede the loads and partitions outside its ``current`` paths."""
+        whole, in_part = set(current), {path.rpartition("/")[0] for path in current}
+
+        def sweep(folder: str) -> None:
+            for child in (f"{folder}/{part}" for part in (self.path / folder).names() if "=" in part):
+                if str(self.path / child) in in_part:
+                    sweep(child)
+                elif str(self.path / child) not in whole:
+                    self.supersede(child)
+
+        sweep(name)

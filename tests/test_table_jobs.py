@@ -173,6 +173,7 @@ def test_archiving_survives_a_stop_rewrites_no_kept_year_and_keeps_ids_known(spa
     assert [archive.archive_years(filled, path, 2023)["archived"] for _ in range(2)] == [2, 0]
     assert files_of(filled, STRIKES) == kept_files and all(path in name for name in files_of(filled, archive.ARCHIVE))
     assert_same_rows(filled.read(STRIKES).union(filled.read(archive.ARCHIVE)), before)
+    assert spark.read.parquet(path).count() == 2
     assert_derived_tables_are_current(filled)
 
     remove_repeats(filled)
