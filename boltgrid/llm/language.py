@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boltgrid.functions.draws import unit_draw
@@ -64,13 +64,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``docs_per_language`` distinct whole texts of each language, drawn by their hash.
 
-    Rows without a label, labelled as undetermined or without a letter teach nothing. A model that would exceed
-    256 MiB, which is 1024 centroids, is refused, since every executor gets a copy.
+    Rows without a label, labelled as undetermined or without a letter teach nothing. Neither they nor copies of a
+    text, however many, take room in the sample. A model that would exceed 256 MiB, which is 1024 centroids, is
+    refused, since every executor gets a copy.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), well_formed(text_col).alias("text"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
     with scratch_scope():
-        counts = stage(rows.groupBy("lang").count())
+        counts = stage(rows.where(_has_letter()).groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
         if counts.count() * centroids_per_language * _FEATURES * 4 > _MOST_MODEL_BYTES:
             raise ValueError("too many languages for this number of centroids")
         sample = _sample(rows, counts, docs_per_language)
@@ -121,11 +122,15 @@ def drop_rejected(
 def _sample(rows: DataFrame, counts: DataFrame, most: int) -> DataFrame:
     """Texts numbered by ``place`` in their language. A draw thins them to about twice the bound before any shuffle."""
     drawn = join_lookup(rows, counts, ["lang"]).withColumn("draw", unit_draw(F.col("text")))
-    thinned = drawn.where((F.col("draw") * F.col("count") < 2 * most) & F.col("text").rlike(r"\p{L}")).distinct()
+    thinned = drawn.where((F.col("draw") * F.col("texts") < 2 * most) & _has_letter()).distinct()
     placed = thinned.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     return placed.where(F.col("place") <= most).select("lang", "place", "text")
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams = list(_gram_counts(batch["text"]))

@@ -60,6 +60,15 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert one.languages == ["ka"] * 3 + ["or"] * 3 and np.array_equal(one.centroids, other.centroids)
 
 
+def test_copies_and_letterless_rows_do_not_crowd_a_language_out_of_the_sample(spark):
+    docs = spark.createDataFrame(examples(4, 4), LABELLED)
+    crowd = spark.createDataFrame([("ka", "kaki")], LABELLED).select("*", F.explode(F.array_repeat(F.lit(0), 50_000)))
+    numbers = spark.range(50_000).select(F.lit("or"), F.col("id").cast("string"))
+    labelled = docs.union(crowd.select("lang", "text")).union(numbers)
+    crowded = fit_languages(labelled, docs_per_language=10, centroids_per_language=10)
+    assert crowded.languages == ["ka"] * 5 + ["or"] * 8
+
+
 def test_nothing_is_learnt_from_or_said_about_an_empty_table(spark, model):
     empty = table(spark, [], LABELLED)
     assert identify_languages(empty, model).collect() == []
