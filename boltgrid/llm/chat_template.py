@@ -10,9 +10,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boltgrid.functions.sharing import given
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_BLOCK_CHARS = 256
+
 
 def escape(text: Column) -> Column:
     """Defuse the control strings in a message."""
@@ -41,6 +45,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """The original text under the spans of a loss mask, in order and with nothing between."""
-    pieces = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(pieces, unescape), "")
+    """The original text under the spans of a loss mask, in order and with nothing between.
+
+    Spark finds an offset by walking a string from its start. Each span is therefore cut from just the blocks of text
+    that it touches, or a long conversation would cost the square of its length.
+    """
+
+    def under(span: Column, blocks: Column) -> Column:
+        touched = F.sequence(*(F.floor(span[end] / _BLOCK_CHARS).cast("int") for end in ("start", "end")))
+        stretch = F.array_join(F.transform(touched, lambda place: F.get(blocks, place)), "")
+        return unescape(F.substr(stretch, span["start"] % _BLOCK_CHARS + 1, span["end"] - span["start"]))
+
+    in_blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    return F.array_join(given(in_blocks, lambda blocks: F.transform(spans, lambda span: under(span, blocks))), "")

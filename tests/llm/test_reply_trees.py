@@ -81,6 +81,18 @@ def test_any_role_and_text_survives_the_round_trip_and_forges_nothing(spark):
     assert all(row.formatted.count("<|") == 2 * len(row.turns) for row in found)
 
 
+def test_a_mask_of_very_many_spans_is_cut_by_code_points_wherever_they_lie(spark):
+    draw = random.Random(6)
+    text = "".join(draw.choices("ab \r\n\x85\u2028\ufeffé😀", k=2**21))
+    starts = sorted(draw.sample(range(len(text) - 600), 20_000))
+    spans = [(start, start + draw.choice([0, 1, 40, 600])) for start in starts]
+    spans += [(0, 256), (256, 256), (255, 257), (len(text) - 3, len(text)), (len(text), len(text))]
+    rows = [(text, spans), ("", [(0, 0)]), ("short", []), (None, None)]
+    masks = spark.createDataFrame(rows, "formatted string, spans array<struct<start: int, end: int>>")
+    found = [row[0] for row in masks.select(masked_text(F.col("formatted"), F.col("spans"))).collect()]
+    assert found == ["".join(text[start:end] for start, end in spans), "", "", None]
+
+
 @pytest.mark.parametrize(
     "turns, chats", [([], []), ([(None, "z"), (5, "b"), (5, "a"), (5, "a"), (-1, None)], [["", "a", "a", "b", "z"]])]
 )
