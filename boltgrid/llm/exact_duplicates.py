@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boltgrid.llm.columns import or_empty
+from boltgrid.llm.columns import or_empty, packed, unpacked
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
@@ -62,6 +62,29 @@ def find_exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame,
+    text: Column | str = "text",
+    id_col: str = "doc_id",
+    keep: Literal["smallest", "largest"] = "smallest",
+) -> DataFrame:
+    """The rows that :func:`find_exact_duplicates` keeps, with all their columns.
+
+    A repeated id and text stays once. An id that several texts share, null too, is judged for each text on its own.
+    """
+    verdicts = find_exact_duplicates(docs, text, id_col, keep).where(F.col("group_size") > 1)
+    counted = verdicts.groupBy(F.col(id_col).alias("id"), "text_sha256").agg(
+        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    )
+    exceptions, keys = stage(counted.where(~F.col("all_stay"))), ["id", "text_sha256"]
+    rows = packed(docs, id=F.col(id_col), text_sha256=F.sha2(or_empty(text), 256))
+    staying = join_lookup(rows, exceptions, keys, "left_anti", matching_nulls=True)
+    if not (repeated := exceptions.where("one_stays")).isEmpty():
+        repeats = join_lookup(rows, repeated, keys, "left_semi", matching_nulls=True)
+        staying = staying.union(repeats.dropDuplicates(keys))
+    return unpacked(staying)
+
+
 def _tree_merge(entries: DataFrame, pick: Callable[[str], Column], bits_per_round: int) -> DataFrame:
     """Merge runs until all entries of a text have met. A round replaces some bits of ``run`` by those of its hash."""
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from boltgrid.llm.columns import ascii_lower
-from boltgrid.llm.exact_duplicates import find_exact_duplicates
-from tests.llm.corpus import texts
+from boltgrid.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
+from tests.llm.corpus import keeps_own_columns, runs_no_python, texts
 
 LONG = "long " * 100_000
 ROWS = [
@@ -42,3 +42,12 @@ def test_equal_digests_alone_merge_nothing(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_duplicates(texts(spark, [])).collect() == []
+
+
+def test_dropping_leaves_one_whole_row_of_each_text_whatever_ids_repeat(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None), (4, "")]
+    kept = drop_exact_duplicates(texts(spark, rows))
+    found = kept.collect()
+    assert len(found) == 4 and {row[:2] for row in found} == {(1, "a"), (2, "b"), (None, "c"), (3, None)}
+    assert keeps_own_columns(found) and runs_no_python(kept)
+    assert drop_exact_duplicates(texts(spark, [])).collect() == []
