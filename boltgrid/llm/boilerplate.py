@@ -9,6 +9,8 @@ from boltgrid.llm.columns import packed, unpacked
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
+BOILERPLATE_RATIO = 0.3
+
 # HTML elements that start a new line, and the common entities, with the ampersand last so that none is read twice.
 _BLOCK_TAGS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header|hr|li|"
@@ -30,7 +32,11 @@ def visible_lines(html: Column | str) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3, host_col: str = "host", text_col: str = "text"
+    pages: DataFrame,
+    max_ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = 3,
+    host_col: str = "host",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``clean_text``, without the lines found on more than ``max_ratio`` of the pages of the same host.
 
