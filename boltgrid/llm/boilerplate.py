@@ -9,7 +9,8 @@ from boltgrid.llm.columns import packed, unpacked
 from boltgrid.operators.joins import join_lookup
 from boltgrid.sources.scratch import stage
 
-BOILERPLATE_RATIO = 0.3
+# Sites rotate their menus, ads and footers, so each is on only a few percent of pages. Reprinted articles are rarer.
+BOILERPLATE_RATIO = 0.01
 
 # HTML elements that start a new line, and the common entities, with the ampersand last so that none is read twice.
 _BLOCK_TAGS = (

@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every page, without the lines that more than 30% of its host's pages have."""
+    """The visible text of every page, without the lines on more than 1% of its host's pages and on three at least."""
     pages = read_corpus(spark, data_dir, "pages")
     texts = pages.select("page_id", url_host("url").alias("host"), visible_lines("html").alias("text"))
     return drop_site_boilerplate(texts).drop("text")

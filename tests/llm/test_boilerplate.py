@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 from boltgrid.llm.boilerplate import drop_site_boilerplate, visible_lines
+from boltgrid.llm.queries import CORPUS_SCHEMAS, pages_without_boilerplate
 from tests.llm.corpus import keeps_own_columns, runs_no_python, table
 
 PAGES = "host string, text string"
@@ -22,20 +25,34 @@ def cleaned_by_hand(pages, ratio, least):
     return [text and "\n".join(line for line in text.split("\n") if stays(host, line)) for host, text in pages]
 
 
-def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark):
-    big = [("big", f"own {n}" + "\n menu " * (n < 4) * 2 + "\nrare" * (n < 3)) for n in range(10)]
+@pytest.mark.parametrize(("size", "options"), [(10, {"max_ratio": 0.3}), (300, {})])
+def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark, size, options):
+    big = [("big", f"own {n}" + "\n menu " * (n < 4) * 2 + "\nrare" * (n < 3)) for n in range(size)]
     pages = [*big, *[("small", "menu")] * 2, *[(None, "menu"), ("", "menu")] * 3]
-    result = drop_site_boilerplate(table(spark, pages, PAGES))
+    result = drop_site_boilerplate(table(spark, pages, PAGES), **options)
     rows = result.collect()
     assert Counter((row.clean_text, row.n_lines, row.n_dropped) for row in rows) == {
         **{(f"own {n}\nrare", 4, 2): 1 for n in range(3)},
         ("own 3", 3, 2): 1,
-        **{(f"own {n}", 1, 0): 1 for n in range(4, 10)},
+        **{(f"own {n}", 1, 0): 1 for n in range(4, size)},
         ("menu", 1, 0): 8,
     }
     assert keeps_own_columns(rows) and runs_no_python(result)
 
 
+def test_a_hot_host_loses_its_rotating_menus_and_ads_and_keeps_its_articles(spark, tmp_path):
+    # These pages are made up for the test. Each menu is on 2.5% of them, each ad on 1.25% and each footer on 12.5%.
+    def page(n, article):
+        top = f'<nav><ul><li><a href="/">Menu {n % 40}</a></li></ul></nav><div class="ad">Offer {n % 80}</div>'
+        return n, f"https://hot.test/{n}", f"{top}<article>{article}</article><footer>Imprint {n % 8}</footer>"
+
+    articles = [*(f"Heading {n}\nStory {n}" for n in range(397)), *["A story printed three times"] * 3]
+    pages = table(spark, [page(n, article) for n, article in enumerate(articles)], CORPUS_SCHEMAS["pages"])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    rows = pages_without_boilerplate(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [(row.clean_text, row.n_dropped) for row in rows] == [(article, 3) for article in articles]
+
+
 def test_odd_pages_match_a_count_by_hand_also_when_a_hot_host_is_salted(without_broadcasts):
     draw, lines = random.Random(1), [*(f"line {n}" for n in range(40)), "", "  ", "line 1\r", "Line 1", "é"]
     pages = [(draw.choice("aaaabbcd"), "\n".join(draw.choices(lines, k=draw.randrange(30)))) for _ in range(150)]
