@@ -40,7 +40,8 @@ class Detector:
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
-_LOGIN = r"""[^\x00-\x20/:@"'<>]{1,256}"""
+# A user or password has any length. It cannot reach over the next "://", so matching stays linear.
+_LOGIN = r"""[^\x00-\x20/:@"'<>]+"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{0,251}[A-Za-z0-9](?::[0-9]{1,5})?"
 _ACCOUNT_WORDS = r"user(?:_?name|_?id)?|login|uid|account(?:_?name|_?sid)?|(?:client|app|key)_?id"
 

@@ -46,6 +46,21 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     assert reported(spark, list(cases)) == cases
 
 
+@pytest.mark.parametrize("length", [257, 1000, 200_000])
+def test_the_user_and_password_of_a_url_may_have_any_length(spark, length):
+    # A token made up for the test, which neither the opaque nor the hex pattern fits.
+    token = ("made-up%" * length)[:length]
+    cases = {
+        f"https://{user}:{password}@db.test/": [
+            ("url_account", user), ("url_password", password), ("url_host", "db.test")
+        ]
+        for user, password in [("aws", token), (token, "pw"), (token, token)]
+    }
+    cases[f"https://{token}@db.test/ pwd=abc"] = [("url_host", "db.test"), ("passcode", "abc")]
+    cases[f"https://{token}:{token}/"] = []
+    assert reported(spark, list(cases)) == cases
+
+
 @pytest.mark.parametrize("max_gap", [9, 200])
 def test_the_gap_is_exact_wherever_the_parts_lie(spark, max_gap):
     cases = {
