@@ -74,12 +74,6 @@ def _parser() -> argparse.ArgumentParser:
         command("adopt-states", _adopt_states, "merge new boundaries and move the strikes they affect")
     )
 
-    generate = command(
-        "generate", lambda store, args: load.append_synthetic(store, args.rows, args.seed), "append synthetic strikes"
-    )
-    generate.add_argument("--rows", type=int, required=True)
-    generate.add_argument("--seed", type=int, default=0)
-
     bulk = command("bulk-load", _bulk_load, "append typed rows that meet the table's constraints")
     bulk.add_argument("--input", required=True, help="Parquet table of typed rows")
 

@@ -3,9 +3,6 @@
 Unlike ``rand``, they do not change with partitioning or when a lost task runs again.
 """
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +10,3 @@ from pyspark.sql import functions as F
 def unit_draw(*keys: Column) -> Column:
     """A uniform draw strictly between 0 and 1."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
-
-
-def uniform(draw: Column, low: float, high: float) -> Column:
-    """Turn a unit draw into a number between two bounds."""
-    return low + draw * (high - low)
-
-
-def uniform_integer(draw: Column, low: Column | int, high: Column | int) -> Column:
-    """Turn a unit draw into an integer from ``low`` to ``high``, both included."""
-    return (F.floor(draw * (high - low + 1)) + low).cast("int")
-
-
-def weighted_choice(draw: Column, weights: Mapping[str | int, float]) -> Column:
-    """Turn a unit draw into one of the mapping's keys, each in proportion to its weight."""
-    total = sum(weights.values())
-    limits = zip(weights, accumulate(weights.values()))
-    return F.coalesce(*(F.when(draw <= limit / total, value) for value, limit in limits))

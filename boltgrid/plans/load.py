@@ -10,7 +10,6 @@ from boltgrid.functions.parsing import parse_point
 from boltgrid.operators.constraints import check_constraints
 from boltgrid.operators.views import strike_rows
 from boltgrid.sources.store import Change, Store, Table
-from boltgrid.sources.synthetic import generate_strikes
 from boltgrid.tables import STATES, STRIKES
 
 log = logging.getLogger(__name__)
@@ -48,13 +47,3 @@ def bulk_load(store: Store, offered: DataFrame, loaded_at: datetime | None = Non
         change.report = {"inserted": stored.count(), "held_back": held_back.count()}
     log.info("bulk load: %s", change.report)
     return change.report
-
-
-def append_synthetic(store: Store, count: int, seed: int = 0) -> dict[str, int]:
-    """Append synthetic strikes for a load test, numbered on from the highest stored id."""
-    with store.change("generate") as change:
-        change.create(STRIKES)
-        first_id = (change.read(STRIKES).agg(F.max("event_id")).first()[0] or 0) + 1
-        change.append(STRIKES, strike_rows(generate_strikes(store.spark, count, seed, first_id)))
-        change.report = {"inserted": count, "first_id": first_id}
-    return change.report

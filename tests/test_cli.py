@@ -6,7 +6,7 @@ import re
 import pytest
 
 from boltgrid import cli
-from tests.rows import HEADER, box, csv_record
+from tests.rows import HEADER, backfill_row, box, csv_record, frame
 
 
 @pytest.fixture
@@ -25,11 +25,12 @@ def test_the_quick_start(run, store, tmp_path):
     feature = {"properties": {"NAME": "Midland"}, "geometry": {"type": "Polygon", "coordinates": [box(60, 0, 100, 40)]}}
     (tmp_path / "states.geojson").write_text(json.dumps({"features": [feature]}))
     (tmp_path / "new.csv").write_text("\n".join([HEADER, csv_record(30), csv_record(31)]))
+    historic = str(tmp_path / "historic.parquet")
+    frame(store.spark, "strike_backfill", [backfill_row(n) for n in range(1, 31)]).write.parquet(historic)
 
     run("upgrade")
     assert "Midland" in run("load-states", "--boundaries", tmp_path / "states.geojson", "--name-property", "NAME")
-    run("generate", "--rows", 10)
-    assert json.loads(run("generate", "--rows", 20)) == {"inserted": 20, "first_id": 11}
+    assert json.loads(run("bulk-load", "--input", historic)) == {"inserted": 30, "held_back": 0}
     run("assign-states", "--mode", "fill")
     assert "loaded" in run("ingest", "--input", tmp_path / "new.csv", "--rejects", tmp_path / "rejects", "--enrich")
     assert "|Midland   |31 " in run("sql", "SELECT state_name, sum(total_strikes) FROM daily_summary GROUP BY 1")
@@ -43,6 +44,13 @@ def test_the_quick_start(run, store, tmp_path):
     assert store.read("noon_map").select("event_id", "state_name").collect() == [(31, "Midland")]
 
 
+def test_no_command_invents_strikes(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    commands = capsys.readouterr().out
+    assert "bulk-load" in commands and not re.search("generate|synthetic", commands)
+
+
 def test_an_installation_and_its_upkeep(run, store, awkward_dir, tmp_path):
     (tmp_path / "states.geojson").write_text(json.dumps({"features": [{"properties": {"state_name": "Shapeless"}}]}))
     inbox = tmp_path / "inbox"

@@ -17,11 +17,11 @@ from boltgrid.operators.joins import planned_bytes
 from boltgrid.queries import estimates, feed_sql
 from boltgrid.queries.common_sql import NAMED_STRIKES
 from boltgrid.sources.dataset import read_input
-from boltgrid.sources.synthetic import generate_strikes
 from tests import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.geometry import holds, ring_distance
 from tests.rows import frame, strike
+from tests.synthetic import generate_strikes
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

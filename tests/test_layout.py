@@ -14,7 +14,7 @@ from boltgrid.operators.hilbert import with_curve_position
 from boltgrid.plans import layout
 from boltgrid.plans.enrich import enrich_states
 from boltgrid.plans.ingest import ingest_feed
-from boltgrid.plans.load import append_synthetic, import_tables
+from boltgrid.plans.load import import_tables
 from boltgrid.plans.reports import run_report
 from boltgrid.sources.dataset import read_input
 from boltgrid.sources.store import Change
@@ -22,6 +22,7 @@ from boltgrid.tables import MASTER, STRIKES, STRIKES_BY_LOCATION, Grain
 from tests.comparison import assert_same_rows
 from tests.plans import scan_metric
 from tests.rows import at, feed_row, frame, strike
+from tests.synthetic import append_synthetic
 
 FINE_GROUPS = Grain(rows_per_file=10_000, rows_per_group=200)
 

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from boltgrid.functions.times import date_in
 from boltgrid.operators.views import strike_rows
 from boltgrid.sources.dataset import read_input
-from boltgrid.sources.synthetic import (
+from tests.comparison import assert_same_rows, run_sql
+from tests.synthetic import (
     FLASH_TYPE_SHARES,
     MONTH_ACTIVITY,
     QUALITY_FLAG_SHARES,
+    append_synthetic,
     generate_strikes,
     synthesize_strikes,
 )
-from tests.comparison import assert_same_rows, run_sql
 
 
 def test_the_mix_of_a_large_draw(spark):
@@ -40,6 +41,11 @@ def test_a_strike_depends_only_on_its_id_and_the_seed(spark):
     assert generate_strikes(spark, 100, seed=2).intersect(whole).isEmpty()
 
 
+def test_appended_strikes_are_numbered_on_from_the_stored_ones(store):
+    append_synthetic(store, 10)
+    assert append_synthetic(store, 20) == {"inserted": 20, "first_id": 11}
+
+
 def test_a_stand_in_has_the_ids_of_the_real_table(spark, awkward_dir):
     stand_in = strike_rows(synthesize_strikes(read_input(spark, awkward_dir, "strikes"))).where(
         "geom.x between 68 and 97.5 and strike_year between 2021 and 2026"

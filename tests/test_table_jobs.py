@@ -13,13 +13,14 @@ from boltgrid.plans import archive, boundaries, enrich, install, migrate, refres
 from boltgrid.plans.compact import compact
 from boltgrid.plans.corrections import REPLACED_STRIKES, apply_corrections
 from boltgrid.plans.ingest import IngestOptions, ingest_feed
-from boltgrid.plans.load import HELD_BACK, append_synthetic, bulk_load, import_tables
+from boltgrid.plans.load import HELD_BACK, bulk_load, import_tables
 from boltgrid.plans.repair import REMOVED_STRIKES, number_namesakes, remove_repeats
 from boltgrid.queries.common import DAILY_REPORT
 from boltgrid.tables import DAILY_SUMMARY, MASTER, STATES, STORED_IDS, STRIKES
 from tests import awkward_tables
 from tests.comparison import assert_same_rows
 from tests.rows import HEADER, backfill_row, box, csv_record, feed_row, frame, state, strike
+from tests.synthetic import append_synthetic
 
 TWINS = [state(1, [box(78, 20, 79, 21)], name="Twin"), state(2, [box(79, 20, 80, 21)], name="Twin", region=None)]
 RECORD = [
