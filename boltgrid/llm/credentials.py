@@ -69,18 +69,27 @@ _FOUND = pa.struct(
         ("part", pa.string()),
         ("strong", pa.bool_()),
         ("scope", pa.int32()),
+        ("match_start", pa.int32()),
     ]
 )
-_FOUND_TYPE = "struct<start: int, order: int, end: int, kind: string, part: string, strong: boolean, scope: int>"
+_FOUND_TYPE = (
+    "struct<start: int, order: int, end: int, kind: string, part: string, strong: boolean, scope: int, "
+    "match_start: int>"
+)
 
 
-def find_credentials(docs: DataFrame, max_gap: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_credentials(
+    docs: DataFrame, max_gap: int = 200, id_col: str = "doc_id", text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """One row per input row: its id and its ``spans`` (``kind``, ``part``, ``strong``, ``start``, ``end``) by start.
 
     Offsets count code points from 0, with the end excluded. A weak secret is reported if an identifier or endpoint
     lies within ``max_gap`` characters of it, with no blank line between; a weak identifier or endpoint if a secret
     does. Texts are read once and never shuffled.
 
+    A span covers the value alone. With ``whole_matches``, a strong one covers all that its pattern matched, so that an
+    assignment starts at its keyword. Gaps are measured between the values either way.
+
     A null or empty text has no spans. Every row is scanned on its own, whether or not its id is null or repeated.
     Other columns are ignored, and an empty table gives no rows.
     """
@@ -95,7 +104,10 @@ def find_credentials(docs: DataFrame, max_gap: int = 200, id_col: str = "doc_id"
     linked = _linked_candidates(doubtful.select("place", F.explode("found").alias("span")), max_gap)
     settled = doubtful.join(linked, "place", "left").unionByName(rows.where(~has_weak), allowMissingColumns=True)
 
-    reported = F.concat(F.filter("found", lambda span: span["strong"]), F.coalesce("linked", F.array()))
+    strong = F.filter("found", lambda span: span["strong"])
+    if whole_matches:
+        strong = F.transform(strong, lambda span: span.withField("start", span["match_start"]))
+    reported = F.concat(strong, F.coalesce("linked", F.array()))
     fields = ("kind", "part", "strong", "start", "end")
     spans = F.transform(F.sort_array(reported), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
     return settled.select(F.col("id").alias(id_col), spans.alias("spans"))
@@ -144,4 +156,4 @@ def _spans(text: str, matching: tuple[bool, ...]) -> Iterator[tuple]:
             if (strong or span not in seen) and all(re.search(part, text[start:end]) for part in detector.having):
                 seen.add(span)
                 kind = detector.kind if strong else detector.weak_kind or detector.kind
-                yield start, order, end, kind, detector.part, strong, bisect(breaks, start)
+                yield start, order, end, kind, detector.part, strong, bisect(breaks, start), match.start()

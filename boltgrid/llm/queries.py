@@ -78,8 +78,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every document: counts and a digest of those that stand alone, and the list of all spans."""
-    found = find_credentials(read_corpus(spark, data_dir, "documents"))
+    """The secrets in every document: counts and a digest of the whole matches that stand alone, and all spans."""
+    found = find_credentials(read_corpus(spark, data_dir, "documents"), whole_matches=True)
 
     def count_of(kind: str) -> Column:
         return F.array_size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -13,11 +13,11 @@ ACCESS, HEX = "AKIA" + "MADEUP234567MADE", "0123456789abcdef" * 2
 OPAQUE = "madeUp7key/ForTests" * 2 + "xY"
 
 
-def strong_by_hand(text):
+def strong_by_hand(text, whole_matches=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = (
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -12,8 +12,8 @@ import corpus_pipeline
 from boltgrid.llm import queries, queries_sql
 from boltgrid.sources.scratch import stage
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, keeps_own_columns, spaced
-from tests.llm.test_credentials import strong_by_hand
+from tests.llm.corpus import documents, keeps_own_columns, spaced, texts
+from tests.llm.test_credentials import ACCESS, HEX, strong_by_hand
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_held_out_documents_get_their_language_without_their_labels_being_read(s
 
 def test_secret_counts_and_digests_equal_a_plain_scan(spark, sample_dir, sample):
     def expected(text):
-        spans = strong_by_hand(text)
+        spans = strong_by_hand(text, whole_matches=True)
         counts, listed = Counter(kind for kind, *_ in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         return counts["assign"], counts["access"], counts["hex"], sha256(listed.encode()).hexdigest()
 
@@ -58,6 +58,23 @@ def test_secret_counts_and_digests_equal_a_plain_scan(spark, sample_dir, sample)
     assert {row.doc_id: row[1:5] for row in rows} == {doc_id: expected(doc.text) for doc_id, doc in sample.items()}
 
 
+def test_a_listed_assignment_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"my_apikey:{ACCESS}", (1, 1, 0), "assign:3:30,access:10:30", ""),
+        ("passwd=12345678 user=ann", (1, 0, 0), "assign:0:15", ",account:21:24"),
+        ("passwd=1234567", (0, 0, 0), "", ""),
+        ("token=token: 12345678", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    texts(spark, enumerate(text for text, *_ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.document_secrets(spark, str(tmp_path)).collect()) == [
+        (n, *counts, sha256(strong.encode()).hexdigest(), strong + weak)
+        for n, (_, counts, strong, weak) in enumerate(cases)
+    ]
+
+
 def test_every_source_of_the_mix_comes_near_its_target(spark, sample_dir, sample):
     mixed = stage(queries.source_mix(spark, sample_dir))
     sizes = {doc_id: len(spaced(doc.text)) for doc_id, doc in sample.items()}
