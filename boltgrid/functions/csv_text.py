@@ -43,4 +43,5 @@ def _unquote(field: Column) -> Column:
 def quote(value: Column) -> Column:
     """Write a value as a field, with quotes only where it needs them."""
     enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike('[",\r\n]'), enclosed).otherwise(value)
+    needs_quotes = value.contains('"') | value.contains(",") | value.contains("\r") | value.contains("\n")
+    return F.when(needs_quotes, enclosed).otherwise(value)

@@ -4,6 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from boltgrid.sources.files import for_each_file
 from boltgrid.sources.outputs import OutputFolder
 
 _ENTRY_PREFIX = "file_name="
@@ -22,13 +23,14 @@ def replace_reject_files(path: str, loaded: DataFrame, lines: DataFrame | None)
         in_order.write.partitionBy("file_name", "part").text(str(written))
 
     if earlier := {unquote(entry.removeprefix(_ENTRY_PREFIX)): entry for entry in output.path.names(_ENTRY_PREFIX)}:
-        for (name,) in loaded.select("file_name").toLocalIterator():
-            if name in earlier:
-                output.supersede(earlier[name])
+        names = loaded.select("file_name").toLocalIterator()
+        for_each_file(output.supersede, (earlier[name] for (name,) in names if name in earlier))
 
-    for entry in written.names(_ENTRY_PREFIX):
+    def publish(entry: str) -> None:
         for part in (written / entry).names("part="):
             (text_file,) = (written / entry / part).names("part-")
             csv_file = f"rejects-{int(part.removeprefix('part=')):05d}.csv"
             (written / entry / part / text_file).move_to(output.drafts / entry / csv_file)
         output.publish(entry)
+
+    for_each_file(publish, written.names(_ENTRY_PREFIX))

@@ -36,7 +36,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     source = _existing(spark, path)
     text = spark.read.options(**_TEXT_OPTIONS).text(path)
     listed = _rows_for(spark, text.inputFiles())
-    return _with_file_name(_placed(text).unionByName(listed, allowMissingColumns=True), source)
+    return _with_depth(_placed(text).unionByName(listed, allowMissingColumns=True), source)
 
 
 def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -45,16 +45,17 @@ def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="100000d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_file_name(_placed(reader.text(folder)), source)
+    return _with_depth(_placed(reader.text(folder)), source)
 
 
 def with_empty_files(batch: DataFrame, folder: str, known: DataFrame) -> DataFrame:
     """Add to a batch of :func:`watch_text` a row for each zero-byte file whose ``file_name`` is not yet ``known``."""
     spark, source = batch.sparkSession, _existing(batch.sparkSession, folder)
-    listed = _with_file_name(_rows_for(spark, spark.read.options(**_TEXT_OPTIONS).text(folder).inputFiles()), source)
+    urls = spark.read.options(**_TEXT_OPTIONS).text(folder).inputFiles()
+    listed = _with_file_name(_with_depth(_rows_for(spark, urls), source))
     new = listed.where(~F.col("url").contains(f"{PARTS_SUFFIX}/")).join(known, "file_name", "left_anti")
     empty = [file.url for file in new.collect() if not (source / file.file_name).size()]
-    return batch.unionByName(_with_file_name(_rows_for(spark, empty), source), allowMissingColumns=True)
+    return batch.unionByName(_with_depth(_rows_for(spark, empty), source), allowMissingColumns=True)
 
 
 @contextmanager
@@ -71,7 +72,7 @@ def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[Data
         first_lines = blocks.where("opens_file").select(
             "file_name", F.lit(1).cast("long").alias("line_id"), _restored(F.col("first_line"), F.lit(True))
         )
-        placed = join_lookup(text, blocks.drop("file_name", "first_line"), ["url", "offset"])
+        placed = join_lookup(text, blocks.drop("depth", "first_line"), ["url", "offset"])
         line_id = F.col("position") - F.col("first_position") + F.col("lines_before") + 1
         line_text = _restored(F.col("value"), F.col("position") == F.col("first_position"))
         records = placed.select("file_name", line_id.alias("line_id"), line_text)
@@ -81,12 +82,12 @@ def open_records(text: DataFrame, multiline: bool = True) -> Iterator[tuple[Data
 
 
 def _measure_blocks(text: DataFrame) -> DataFrame:
-    """Per block: the ``lines_before`` it, and its ``first_line`` if it ``opens_file``.
+    """Per block: its ``file_name``, the ``lines_before`` it, and its ``first_line`` if it ``opens_file``.
 
     Hadoop drops a leading byte order mark unasked. It shows as three bytes that no line accounts for, or as two if
     the last line has no line feed.
     """
-    blocks = text.groupBy("file_name", "url", "offset").agg(
+    blocks = text.groupBy("url", "offset", "depth").agg(
         F.min("position").alias("first_position"),
         F.count("value").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("bytes"),
@@ -96,7 +97,7 @@ def _measure_blocks(text: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("file_name").orderBy(F.col("lines") == 0, F.length("url"), "url", "offset")
     unaccounted = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file_name", "url"))
-    return blocks.withColumns(
+    return _with_file_name(blocks).withColumns(
         {
             "lines_before": F.sum("lines").over(in_order) - F.col("lines"),
             "opens_file": F.row_number().over(in_order) == 1,
@@ -136,9 +137,15 @@ def _placed(text: DataFrame) -> DataFrame:
     )
 
 
-def _with_file_name(text: DataFrame, source: SharedPath) -> DataFrame:
-    """Name each line's file relative to the scanned folder, or to the folder of the scanned file."""
+def _with_depth(text: DataFrame, source: SharedPath) -> DataFrame:
+    """Add how many names in a ``url`` lead to the scanned folder, or to the folder of the scanned file."""
     names = [name for name in source.qualified().split("/") if name]
     depth = len(names) - (names[-1].endswith(PARTS_SUFFIX) or not source.is_folder())
-    relative = F.regexp_replace("url", rf"^(?:[^/]++/++){{{depth}}}|\Q{PARTS_SUFFIX}\E/.*", "")
-    return text.withColumn("file_name", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
+    return text.withColumn("depth", F.lit(depth))
+
+
+def _with_file_name(files: DataFrame) -> DataFrame:
+    """Name files, or their blocks, by the rest of their ``url``. This costs too much to do for every line."""
+    around = F.format_string(rf"^(?:[^/]++/++){{%d}}|\Q{PARTS_SUFFIX}\E/.*", "depth")
+    relative = F.regexp_replace("url", around, F.lit(""))
+    return files.withColumn("file_name", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))

@@ -1,11 +1,15 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_OPERATIONS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -94,3 +98,9 @@ class TemporaryFolder:
         """Remove the folder and what was written into it."""
         self.path._system.delete(self.path._path, True)
         self.path._system.cancelDeleteOnExit(self.path._path)
+
+
+def for_each_file(operation: Callable[[str], None], names: Iterable[str]) -> None:
+    """Do independent file operations several at a time, as each mostly waits. Raises the first failure."""
+    with ThreadPoolExecutor(_OPERATIONS_AT_ONCE) as pool:
+        list(pool.map(operation, names))

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from threading import Barrier
 
 import pytest
 
@@ -13,6 +14,7 @@ from boltgrid.plans.export import export_csv, read_export
 from boltgrid.queries.common import OBSERVATION
 from boltgrid.session import session_setting
 from boltgrid.sources.csv_files import open_records, scan_text
+from boltgrid.sources.outputs import OutputFolder
 from boltgrid.tables import STRIKES
 from tests.comparison import assert_same_rows
 from tests.rows import HEADER, csv_record, csv_rows_below, frame, strike
@@ -58,6 +60,29 @@ def test_lines_keep_their_numbers_marks_and_names_however_files_are_split(spark,
     assert found == [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 
 
+def test_a_files_name_is_not_worked_out_again_for_each_of_its_lines(spark, inbox, capsys):
+    (inbox / "a b.csv").write_text('1,"two\nlines"\n2,plain')
+    with open_records(scan_text(spark, str(inbox))) as (_, records):
+        records.explain("formatted")
+        assert sorted(records.collect()) == [("a b.csv", 1, '1,"two\nlines"'), ("a b.csv", 3, "2,plain")]
+    plan = capsys.readouterr().out
+    assert "Scan text" in plan and "regexp_replace" not in plan
+
+
+def test_the_rejects_of_one_file_do_not_wait_for_those_of_another(spark, store, inbox, tmp_path, monkeypatch):
+    both, publish = Barrier(2, timeout=30), OutputFolder.publish
+
+    def publish_together(output, name):
+        both.wait()
+        publish(output, name)
+
+    monkeypatch.setattr(OutputFolder, "publish", publish_together)
+    for name in "ab":
+        (inbox / name).write_text(f"{HEADER}\n{name}1")
+    ingest_csv(spark, str(inbox), str(store.root), str(tmp_path / "rejects"))
+    assert sorted(row["event_id"] for row in csv_rows_below(tmp_path / "rejects")) == ["a1", "b1"]
+
+
 def test_each_file_is_bound_by_its_own_header_and_gets_its_own_rejects(spark, store, inbox, tmp_path):
     reordered = "note,quality_flag,flash_type,radiance,timestamp,longitude,latitude,event_id"
     (inbox / "a.csv").write_text(f"{HEADER}\n{csv_record(1)}\n\n{csv_record(2)}\n")
