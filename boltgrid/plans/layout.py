@@ -66,8 +66,7 @@ def _write_sorted(change: Change, table: Table, rows: DataFrame, grain: Grain) -
     expected = checksum(rows, table.columns)
     # A row's place in the input, as a last key, lets a crowd of equal rows spread over several files.
     placed = rows.withColumn("place", F.monotonically_increasing_id())
-    files = expected.rows // grain.rows_per_file + 1
-    ranged = placed.repartitionByRange(files, *table.partition_by, *table.sort_by, "place")
+    ranged = placed.repartitionByRange(grain.ranges(expected.rows), *table.partition_by, *table.sort_by, "place")
     written = change.replace(replace(table, options=grain.parquet_options()), ranged)
     require_same_rows(table.name, expected, checksum(written, table.columns))
     change.report["rows"] = expected.rows

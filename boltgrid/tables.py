@@ -9,11 +9,19 @@ from boltgrid.sources.store import Table
 
 @dataclass(frozen=True)
 class Grain:
-    """How finely a sorted table is cut. Readers skip by files, row groups and pages, so one grain suits every size."""
+    """How finely a sorted table is cut. Readers skip by files, row groups and pages, so one grain suits every size.
+
+    A task sorts about ``rows_per_sort`` rows at most, which bounds its memory and also the files that it writes.
+    """
 
     rows_per_file: int = 8_000_000
     rows_per_group: int = 1_000_000
     rows_per_page: int = 1_000
+    rows_per_sort: int = 1_000_000
+
+    def ranges(self, rows: int) -> int:
+        """Into how many ranges to cut so many rows, each to be sorted and written by one task."""
+        return rows // min(self.rows_per_file, self.rows_per_sort) + 1
 
     def parquet_options(self) -> dict[str, int]:
         """The settings for Parquet's writer."""

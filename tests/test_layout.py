@@ -89,6 +89,13 @@ def test_viewports_and_state_reports_stay_current_and_read_little_at_the_default
     assert scan_metric(points, "numOutputRows") < store.read(MASTER).where("strike_year = 2023").count() / 4
 
 
+def test_no_task_sorts_all_of_a_large_table_even_if_its_strikes_share_one_point(spark, store):
+    crowd = spark.range(1_200_000).crossJoin(frame(spark, "strikes", [strike()]).hint("broadcast"))
+    layout.cluster_by_location(store, crowd.drop("id"))
+    sizes = [pq.read_metadata(urlparse(file).path).num_rows for file in store.read(STRIKES_BY_LOCATION).inputFiles()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 1_000_000
+
+
 def test_state_names_reach_the_scan_as_ids(spark, sample, sample_dir):
     chosen = in_states(sample, read_input(spark, sample_dir, "states"), ["Quorvath"])
     assert "EqualTo(state_id," in chosen._jdf.queryExecution().executedPlan().toString()
